@@ -64,7 +64,9 @@ def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before the shuffle, so no task receives a whole group.

@@ -91,12 +91,16 @@ def reconcile_totals(
     A difference counts if it is more than ``tolerance`` times the larger of the two totals in magnitude.
     """
     sides = {"source": source, "output": output}
-    rows = stack(frame.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in measures)) for side, frame in sides.items())
+    rows = stack(
+        frame.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in measures)) for side, frame in sides.items()
+    )
 
     def total(side: str, name: str) -> str:
         return f"CAST(coalesce(sum({side}_{name}), 0) AS {TOTAL_TYPE}) AS {side}_total"
 
-    pairs = ", ".join(f"struct('{name}' AS measure, {total('source', name)}, {total('output', name)})" for name in measures)
+    pairs = ", ".join(
+        f"struct('{name}' AS measure, {total('source', name)}, {total('output', name)})" for name in measures
+    )
     allowed = f"{tolerance} * greatest(abs(source_total), abs(output_total))" if tolerance else "0"
     return (
         rows.groupBy(*keys)

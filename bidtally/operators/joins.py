@@ -17,7 +17,9 @@ from bidtally.functions.payloads import payload
 
 def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: Mapping[str, str]) -> DataFrame:
     """Add a lookup's columns to rows. Those named in ``defaults`` take that value if unmatched or null."""
-    return rows.join(lookup, list(on), "left").fillna({name: defaults[name] for name in lookup.columns if name in defaults})
+    return rows.join(lookup, list(on), "left").fillna(
+        {name: defaults[name] for name in lookup.columns if name in defaults}
+    )
 
 
 def wide_join(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:

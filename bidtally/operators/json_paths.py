@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from bidtally.functions.payloads import json_type, payload
 
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+# Patterns for a JSON string without escapes and for a JSON number.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-# Captures a key whole, only the quotes of a string value, and nothing of a number.
-_TOKEN = rf'("{_CHARACTERS}")(?=\s*:)|("){_CHARACTERS}(")|(?<![^\s:,\[]){_NUMBER}(?![^\s,\]}}])'
-# A character that well-formed JSON never holds.
-_MARK = "\x01"
+
+# The end of a key. In well-formed JSON, a quote that follows a letter or digit always closes a string.
+_AFTER_KEY = r'":(?<=\w":) *+'
+
+# The kinds of member values that vary between payloads, each with a constant of the same type.
+_BLANKS = {
+    _PLAIN_STRING: '""',
+    rf"{_NUMBER}(?=[,}}])": "0",
+    rf"\[{_PLAIN_STRING}(?:, *+{_PLAIN_STRING})*+\]": '[""]',
+}
 
 # As deep as Spark's JSON parser goes.
 MAX_DEPTH = 1000
@@ -29,13 +36,14 @@ SELECT * FROM nodes LIMIT ALL
 
 
 def skeleton(text: str) -> Column:
-    """JSON text with every string value emptied and every number zeroed. Malformed text stays malformed.
+    """JSON text with its members' plain values blanked. It has the same paths and types, or stays malformed.
 
     Payloads have few distinct skeletons, so grouping by them leaves little to parse and walk.
     """
-    marked = F.regexp_replace(text, _TOKEN, f"$1$2$3{_MARK}")
-    blanked = F.replace(F.replace(marked, F.lit(f'"{_MARK}'), F.lit('"')), F.lit(_MARK), F.lit("0"))
-    return F.when(F.col(text).contains(_MARK), "").otherwise(blanked).alias("skeleton")
+    blanked = F.col(text)
+    for value, blank in _BLANKS.items():
+        blanked = F.regexp_replace(blanked, _AFTER_KEY + value, f'":{blank}')
+    return blanked.alias("skeleton")
 
 
 def skeleton_paths(skeletons: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The exchange's jobs and reports.
 
-Each has an entry point that takes a session and the folder of the input tables and returns a DataFrame. Those that
-write also take the folder of the ``warehouse`` and the ``hours`` to load; by default they load all the data into a
-new warehouse. Beside each group of jobs, ``sql.py`` states their results in DuckDB SQL for the tests.
+Each has an entry point that takes a session and a ``source``, which is the folder of the input tables or an
+``Inputs``, and returns a DataFrame. Those that write also take the folder of the ``warehouse`` and the ``hours`` to
+load; by default they load all the data into a new warehouse. Beside each group of jobs, ``sql.py`` states their
+results in DuckDB SQL for the tests.
 """

@@ -12,7 +12,7 @@ from bidtally.operators.checks import key_violations
 from bidtally.plans.buyer_reports.lines import live_lines
 from bidtally.plans.load import DAILY, Load
 from bidtally.plans.logs import DOMAIN, on_days
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, PLACEMENT_DOMAINS, REPORT_LINES
 
 BUYER_DAY = ["event_day", "source_id"]
@@ -43,15 +43,15 @@ ADJUSTMENT_FACTORS = Load("dsp_discrepancy_adjustment", DAILY, _adjustment_facto
 
 
 def dsp_discrepancy_adjustment(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load each buyer's daily ratio of reported to measured impressions, which is 1 where either is unknown."""
-    return ADJUSTMENT_FACTORS.run_from(spark, folder, warehouse, hours)
+    return ADJUSTMENT_FACTORS.run_from(spark, source, warehouse, hours)
 
 
-def discrepancy_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def discrepancy_adjusted_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each publisher's daily gross revenue, as measured and as restated by the buyers' factors."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     fact = inputs.read(BEACON_FACT).withColumnRenamed("exchange_gross_revenue_usd", "revenue_usd")
     restated = (
         sum_measures(fact, [*BUYER_DAY, DOMAIN], ["revenue_usd"])

@@ -11,7 +11,7 @@ from bidtally.operators.conform import conform
 from bidtally.operators.joins import not_yet_stored
 from bidtally.operators.merges import latest_revisions
 from bidtally.session import in_parallel
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import REPORT_LINES
 from bidtally.sources.tables import Table, Warehouse
 
@@ -37,15 +37,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~is_number, "bad_spend")
         .when(is_number & F.isnull("spend_usd"), "spend_overflow")
     )
-    return lines.withColumn("spend_usd", F.when(is_number, spend.try_cast(REVENUE_TYPE))).withColumn("reject_reason", reason)
+    return lines.withColumn("spend_usd", F.when(is_number, spend.try_cast(REVENUE_TYPE))).withColumn(
+        "reject_reason", reason
+    )
 
 
-def dsp_report_conform(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def dsp_report_conform(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Append new report lines to a typed table, or to a quarantine with their raw values, and return the verdicts."""
     target = Warehouse(spark, warehouse)
     accepted = target.table("dsp_report_accepted", "report_day", ACCEPTED_SCHEMA)
     rejected = target.table("dsp_report_rejected", "report_day", REJECTED_SCHEMA)
-    judged = judge_lines(Inputs.from_folder(spark, folder).read(REPORT_LINES).distinct())
+    judged = judge_lines(Inputs.of(spark, source).read(REPORT_LINES).distinct())
 
     def append_new(table: Table) -> None:
         lines = judged.where(F.isnull("reject_reason") == (table is accepted))
@@ -75,25 +77,29 @@ def merge_delivery(table: Table, delivery: DataFrame) -> None:
     table.replace(merged, days, based_on=version)
 
 
-def dsp_report_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def dsp_report_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Merge report lines into the table of current lines, one delivery per date sent, and return the live ones.
 
     Only revisions above the stored ones are pending, so a restart picks up at the delivery that it stopped in.
     """
     table = current_line_table(Warehouse(spark, warehouse))
-    lines = Inputs.from_folder(spark, folder).read(REPORT_LINES).distinct()
+    lines = Inputs.of(spark, source).read(REPORT_LINES).distinct()
     stored = table.read().selectExpr(LINE_ID, "revision AS stored_revision")
-    pending = lines.join(stored, LINE_ID, "left").where("(revision <= stored_revision) IS NOT TRUE").drop("stored_revision")
+    pending = (
+        lines.join(stored, LINE_ID, "left")
+        .where("(revision <= stored_revision) IS NOT TRUE")
+        .drop("stored_revision")
+    )
     inbox = Warehouse(spark).table("pending_report_lines", "sent_day")
     for sent_day in inbox.append(pending.withColumn("sent_day", F.to_date("sent_at_local"))):
         merge_delivery(table, inbox.read([sent_day]).drop("sent_day"))
     return table.read().where("is_withdrawn IS NOT TRUE").drop("is_withdrawn", "sent_at_local", "time_zone")
 
 
-def dsp_report_delay_utc(spark: SparkSession, folder: str) -> DataFrame:
+def dsp_report_delay_utc(spark: SparkSession, source: Source) -> DataFrame:
     """How many hours after the end of a UTC day each buyer sent its last line for it, read from local clocks."""
     keys = ["report_day", "source_id"]
-    lines = Inputs.from_folder(spark, folder).read(REPORT_LINES).dropna(subset=keys)
+    lines = Inputs.of(spark, source).read(REPORT_LINES).dropna(subset=keys)
     return (
         lines.select(*REVISION_KEY, *keys, to_utc("sent_at_local", "time_zone").alias("sent_utc"))
         .distinct()

@@ -14,7 +14,7 @@ from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.measures import deal_measures, deal_table
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
 from bidtally.sources.tables import Warehouse
 
@@ -27,7 +27,11 @@ log = logging.getLogger(__name__)
 
 
 def deal_performance_daily(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None, rate: Rate = LOG_SAMPLE_RATE
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours | None = None,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """Load whole days of the deal aggregate, each tagged with its date, and return the table.
 
@@ -35,7 +39,7 @@ def deal_performance_daily(
     tags do not sort with hourly ones, so this load has a table of its own.
     """
     days = None if hours is None else hours.days
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     rows = deal_measures(inputs, hours and Hours.of_days(days), day_end, rate, DAILY_LOOKBACK_HOURS)
     table = deal_table(Warehouse(spark, warehouse), "deal_performance_daily")
     table.replace(rows.withColumn(TAG, F.expr("string(event_day)")), days)
@@ -48,11 +52,15 @@ def window_measures(inputs: Inputs, hours: Hours, rate: Rate = LOG_SAMPLE_RATE)
 
 
 def deal_performance_window(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours = DEFAULT_WINDOW, rate: Rate = LOG_SAMPLE_RATE
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours = DEFAULT_WINDOW,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """Create or replace a typed work table with the deal measures of a range of hours, for a merge or a rebuild."""
     table = deal_table(Warehouse(spark, warehouse), "deal_performance_work")
-    table.overwrite(window_measures(Inputs.from_folder(spark, folder), hours, rate))
+    table.overwrite(window_measures(Inputs.of(spark, source), hours, rate))
     return table.read()
 
 
@@ -80,12 +88,12 @@ def repair_late_days(
 
 def deal_performance_late_repair(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     warehouse: str | None = None,
     rate: Rate = LOG_SAMPLE_RATE,
     arrived_since: datetime | None = None,
 ) -> DataFrame:
     """Rebuild just the days of the deal aggregate that received rows after they ended, and return their rows."""
     target = Warehouse(spark, warehouse)
-    days = repair_late_days(Inputs.from_folder(spark, folder), target, rate, arrived_since)
+    days = repair_late_days(Inputs.of(spark, source), target, rate, arrived_since)
     return deal_table(target).read(days)

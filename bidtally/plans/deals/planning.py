@@ -15,7 +15,7 @@ from bidtally.operators.completeness import hourly_counts
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.daily import DAILY_LOOKBACK_HOURS
 from bidtally.plans.logs import REQUEST_ID
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, IMPRESSION_REQUESTS
 
 DEFAULT_MARK = datetime(2024, 4, 1, 9)
@@ -24,15 +24,19 @@ DEFAULT_RATES = SampleRates(10, {"2024-03-30T00:00": 12.5, "2024-04-02T06:00": 2
 REQUEST_COLUMNS = ("bid_request_hour", "bid_request_day AS event_day", "endpoint_source_id AS source_id", REQUEST_ID)
 
 
-def batch_window_plan(spark: SparkSession, folder: str, mark: datetime = DEFAULT_MARK) -> DataFrame:
+def batch_window_plan(spark: SparkSession, source: Source, mark: datetime = DEFAULT_MARK) -> DataFrame:
     """For each run hour, the mode, the hours read and their bid requests, under three high-water marks.
 
     The cases are an ``empty`` table, the ``fixed`` mark given, and the ``latest`` batch of the log.
     """
-    requests = Inputs.from_folder(spark, folder).read(BID_REQUESTS)
+    requests = Inputs.of(spark, source).read(BID_REQUESTS)
     counts = hourly_counts(requests.selectExpr("bid_request_hour AS run_hour"), "run_hour")
     day_counts = F.collect_list(F.struct("run_hour", "row_count")).over(Window.partitionBy(F.to_date("run_hour")))
-    marks = {"empty": F.col("run_hour"), "fixed": timestamp_literal(mark), "latest": tag_hour(requests.agg(F.max(TAG)).scalar())}
+    marks = {
+        "empty": F.col("run_hour"),
+        "fixed": timestamp_literal(mark),
+        "latest": tag_hour(requests.agg(F.max(TAG)).scalar()),
+    }
     cases = counts.withColumns({"day_counts": day_counts, **marks}).unpivot(
         ["run_hour", "day_counts"], list(marks), "mark_case", "mark_hour"
     )
@@ -45,13 +49,13 @@ def batch_window_plan(spark: SparkSession, folder: str, mark: datetime = DEFAULT
     )
 
 
-def dated_sample_rate_counts(spark: SparkSession, folder: str, rate: Rate = DEFAULT_RATES) -> DataFrame:
+def dated_sample_rate_counts(spark: SparkSession, source: Source, rate: Rate = DEFAULT_RATES) -> DataFrame:
     """Each buyer's daily bid requests scaled hour by hour, beside the count that a rebuild at 23:00 gives.
 
     The two differ because a run scales everything that it reads by the rate in force at its own hour.
     """
     rates = SampleRates.of(rate)
-    requests = Inputs.from_folder(spark, folder).read(BID_REQUESTS).selectExpr(*REQUEST_COLUMNS).distinct()
+    requests = Inputs.of(spark, source).read(BID_REQUESTS).selectExpr(*REQUEST_COLUMNS).distinct()
     hourly = requests.groupBy("bid_request_hour", "event_day", "source_id").agg(F.count("*").alias("sampled_count"))
     scaled = hourly.withColumn("forward_count", rates.scale("sampled_count", "bid_request_hour"))
     return (
@@ -62,16 +66,20 @@ def dated_sample_rate_counts(spark: SparkSession, folder: str, rate: Rate = DEFA
     )
 
 
-def lookup_window_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_window_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many bid requests find their impression request in the same hour, day, padded day, or at all.
 
     These are the windows of a forward run, a rebuild and the daily load, so the counts explain why the share of
     unknown attributes depends on how a day was loaded.
     """
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     requests = inputs.read(BID_REQUESTS).selectExpr(*REQUEST_COLUMNS)
     counts = hourly_counts(requests, *requests.columns)
-    seen = inputs.read(IMPRESSION_REQUESTS).groupBy(REQUEST_ID).agg(F.collect_set("impression_request_hour").alias("seen"))
+    seen = (
+        inputs.read(IMPRESSION_REQUESTS)
+        .groupBy(REQUEST_ID)
+        .agg(F.collect_set("impression_request_hour").alias("seen"))
+    )
     start, end = day_start("event_day"), day_end("event_day")
     found = {
         "same_hour_count": F.array_contains("seen", F.col("bid_request_hour")),

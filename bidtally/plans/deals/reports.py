@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.functions.numbers import ratio
-from bidtally.functions.payloads import exact_number
+from bidtally.functions.payloads import exact_number, payload
 from bidtally.functions.sampling import LOG_SAMPLE_RATE
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import align_facts, sum_measures, top_per_group
 from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES, OFFER_KEY, deal_offers
-from bidtally.plans.logs import NO_DEAL, REQUEST_ID, bids_of, distinct_responses, listed_deals
-from bidtally.sources.inputs import Inputs
+from bidtally.plans.logs import NO_DEAL, REQUEST_ID, bids_of, distinct_responses
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
 
 REVENUE = "exchange_gross_revenue_usd"
@@ -38,9 +38,9 @@ def deal_totals(inputs: Inputs, keys: Sequence[str], open_auction: str | None, h
     return align_facts([requests, bids, impressions], keys)
 
 
-def deal_funnel_rates(spark: SparkSession, folder: str) -> DataFrame:
+def deal_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Bid rate, win rate, render rate and revenue per thousand impressions for every buyer and deal."""
-    return deal_totals(Inputs.from_folder(spark, folder), BUYER_DEAL, NO_DEAL).select(
+    return deal_totals(Inputs.of(spark, source), BUYER_DEAL, NO_DEAL).select(
         *BUYER_DEAL,
         "bid_request_count",
         "bid_count",
@@ -54,10 +54,10 @@ def deal_funnel_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_deals_per_dsp(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def top_deals_per_dsp(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """Each buyer's highest-earning deals per day, with their share of all its deal revenue."""
     buyer_day = ["event_day", "source_id"]
-    fact = Inputs.from_folder(spark, folder).read(BEACON_FACT).where(F.col("deal_id") != NO_DEAL).dropna(subset=buyer_day)
+    fact = Inputs.of(spark, source).read(BEACON_FACT).where(F.col("deal_id") != NO_DEAL).dropna(subset=buyer_day)
     deals = sum_measures(fact, [*buyer_day, "deal_id"], [REVENUE])
     buyers = deals.groupBy(*buyer_day).agg(F.sum(REVENUE).alias("buyer_revenue"))
     return (
@@ -67,24 +67,36 @@ def top_deals_per_dsp(spark: SparkSession, folder: str, count: int = 5) -> DataF
     )
 
 
-def idle_deals(spark: SparkSession, folder: str, recent_days: int = 3) -> DataFrame:
+def idle_deals(spark: SparkSession, source: Source, recent_days: int = 3) -> DataFrame:
     """Deals that were offered to a buyer on the log's last days, on none of which it bid for them."""
-    inputs = Inputs.from_folder(spark, folder)
-    first_recent = F.lit(inputs.read(BID_REQUESTS).agg(F.date_sub(F.max("bid_request_day"), recent_days - 1)).first()[0])
+    inputs = Inputs.of(spark, source)
+    first_recent = F.lit(
+        inputs.read(BID_REQUESTS).agg(F.date_sub(F.max("bid_request_day"), recent_days - 1)).first()[0]
+    )
     recent = inputs.read(BID_REQUESTS).where(F.col("bid_request_day") >= first_recent)
-    offered = offered_requests(recent, None).groupBy(*BUYER_DEAL).agg(F.sum("bid_request_count").alias("recent_request_count"))
-    last_bids = inputs.read(BID_FACT).where("bid_count > 0").groupBy(*BUYER_DEAL).agg(F.max("event_day").alias("last_bid_day"))
+    offered = (
+        offered_requests(recent, None)
+        .groupBy(*BUYER_DEAL)
+        .agg(F.sum("bid_request_count").alias("recent_request_count"))
+    )
+    last_bids = (
+        inputs.read(BID_FACT)
+        .where("bid_count > 0")
+        .groupBy(*BUYER_DEAL)
+        .agg(F.max("event_day").alias("last_bid_day"))
+    )
     is_idle = F.col("last_bid_day").isNull() | (F.col("last_bid_day") < first_recent)
     return offered.join(last_bids, BUYER_DEAL, "left").where(is_idle)
 
 
-def deal_bid_compliance(spark: SparkSession, folder: str) -> DataFrame:
+def deal_bid_compliance(spark: SparkSession, source: Source) -> DataFrame:
     """Count each buyer's deal bids by whether the deal was offered in that request and its floor was met."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     request, offer = [REQUEST_ID, "source_id"], [REQUEST_ID, *BUYER_DEAL]
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
+    deals = payload("imp_pmp_json", "struct<deals: array<struct<id: string, bidfloor: variant>>>")["deals"]
     floors = (
-        requests.select(*request, F.inline(listed_deals("id: string, bidfloor: variant")).alias("deal_id", "bidfloor"))
+        requests.select(*request, F.inline(deals).alias("deal_id", "bidfloor"))
         .groupBy(*offer)
         .agg(F.min(exact_number(F.col("bidfloor"))).alias("floor"), F.lit(True).alias("is_offered"))
     )

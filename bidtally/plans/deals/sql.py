@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from bidtally.plans.sql import ATTRIBUTES, BEACON_SUMS, BID_SUMS, KNOWN_ATTRIBUTES, TAG_FORMAT, WITH_LOGS, counts, dollars
+from bidtally.plans.sql import (
+    ATTRIBUTES,
+    BEACON_SUMS,
+    BID_SUMS,
+    KNOWN_ATTRIBUTES,
+    TAG_FORMAT,
+    WITH_LOGS,
+    counts,
+    dollars,
+)
 
 KEY = f"event_day, source_id, deal_id, {ATTRIBUTES}"
 
@@ -45,7 +54,8 @@ def windowed_deal_sql(window_end: str, lookback_hours: int = 0, tag_format: str
 
 def _rebuilt(run_hour: str, after: str) -> str:
     mark = f"(SELECT max(data_hour) FROM data_hours WHERE data_hour <= '{after}')"
-    return f"WHEN h::DATE = '{run_hour}'::DATE AND greatest(h, TIMESTAMP '{run_hour}') <= {mark} THEN least({mark}, {DAY_END})"
+    is_rebuilt = f"h::DATE = '{run_hour}'::DATE AND greatest(h, TIMESTAMP '{run_hour}') <= {mark}"
+    return f"WHEN {is_rebuilt} THEN least({mark}, {DAY_END})"
 
 
 DEAL_PERFORMANCE_DAILY_SQL = windowed_deal_sql(DAY_END, lookback_hours=1, tag_format="'%Y-%m-%d'")
@@ -61,9 +71,9 @@ DEAL_PERFORMANCE_WINDOW_SQL = windowed_deal_sql(
     "CASE WHEN h BETWEEN '2024-03-28 02:00:00' AND '2024-04-03 21:00:00' THEN TIMESTAMP '2024-04-03 21:00:00' END"
 )
 
-DEAL_PERFORMANCE_LATE_REPAIR_SQL = windowed_deal_sql(
-    f"CASE WHEN h::DATE IN (SELECT data_hour::DATE FROM data_hours WHERE arrival_day > data_hour::DATE) THEN {DAY_END} END"
-)
+_STALE_DAYS = "SELECT data_hour::DATE FROM data_hours WHERE arrival_day > data_hour::DATE"
+
+DEAL_PERFORMANCE_LATE_REPAIR_SQL = windowed_deal_sql(f"CASE WHEN h::DATE IN ({_STALE_DAYS}) THEN {DAY_END} END")
 
 MERGE_STRICT_NULL_KEYS_SQL = f"""
 WITH marked AS (
@@ -90,7 +100,8 @@ WITH cases AS (
     FROM cases WHERE run_hour <= mark_hour
 )
 SELECT *, strftime(end_hour, {TAG_FORMAT}) AS etl_batch_tag,
-       (SELECT count(*) FROM raw_log_bid_request_imp WHERE bid_request_hour BETWEEN start_hour AND end_hour) AS input_rows
+       (SELECT count(*) FROM raw_log_bid_request_imp WHERE bid_request_hour BETWEEN start_hour
+        AND end_hour) AS input_rows
 FROM windows
 """
 
@@ -139,7 +150,8 @@ DEAL_FUNNEL_RATES_SQL = f"""{WITH_LOGS}, requests AS (
     FULL JOIN (SELECT source_id, deal_id, {BEACON_SUMS} FROM beacon_metric_fact GROUP BY ALL) USING (source_id, deal_id)
     GROUP BY ALL
 )
-SELECT *, bid_count / nullif(bid_request_count, 0) AS bid_rate, server_impression_count / nullif(bid_count, 0) AS win_rate,
+SELECT *, bid_count / nullif(bid_request_count, 0) AS bid_rate,
+       server_impression_count / nullif(bid_count, 0) AS win_rate,
        impression_rendered_count / nullif(server_impression_count, 0) AS render_rate,
        1000 * exchange_gross_revenue_usd::DOUBLE / nullif(impression_rendered_count, 0) AS ecpm_usd
 FROM funnel
@@ -158,7 +170,8 @@ QUALIFY deal_rank <= 5
 
 IDLE_DEALS_SQL = f"""{WITH_LOGS}, recent AS (SELECT max(bid_request_day) - 2 AS since FROM raw_log_bid_request_imp),
 offered AS (
-    SELECT source_id, listed_id AS deal_id, 10 * count(DISTINCT (bid_request_hour, adserver_request_id)) AS recent_request_count
+    SELECT source_id, listed_id AS deal_id,
+           10 * count(DISTINCT (bid_request_hour, adserver_request_id)) AS recent_request_count
     FROM listings WHERE listed_id IS NOT NULL AND bid_request_day >= (FROM recent) GROUP BY ALL
 )
 SELECT source_id, deal_id, recent_request_count, max(event_day) FILTER (bid_count > 0) AS last_bid_day
@@ -176,7 +189,8 @@ DEAL_BID_COMPLIANCE_SQL = f"""{WITH_LOGS}, judged AS (
         FROM (SELECT listed_id = bid.deal_id AS is_listed,
                      CASE WHEN json_type(deal, '$.bidfloor') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                           THEN (deal ->> '$.bidfloor')::DECIMAL(38,20) END AS floor
-              FROM listings WHERE listings.adserver_request_id = bid.adserver_request_id AND listings.source_id = bid.source_id)
+              FROM listings WHERE listings.adserver_request_id = bid.adserver_request_id
+              AND listings.source_id = bid.source_id)
     ) AS outcome
     FROM logged_bids AS bid WHERE deal_id IS NOT NULL
 )

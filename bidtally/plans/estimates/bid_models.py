@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.plans.estimates.evaluation import model_folder, report_error
-from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, bid_count, bids_of, first_attributes, listed_deals
+from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, bid_count, bids_of, first_attributes, listed_deal_ids
 from bidtally.session import checkpointed
 from bidtally.sources.files import Folder
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, RESPONSES
 from bidtally.sources.tables import Warehouse
 
@@ -47,30 +47,40 @@ MAX_LOG_PRICE = math.log(1e8)
 
 def with_features(inputs: Inputs, examples: DataFrame) -> DataFrame:
     """Add what was known about each pair of request and buyer before the buyer answered."""
-    return examples.join(_offers(inputs).drop("day"), EXAMPLE, "left").join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left")
+    return examples.join(_offers(inputs).drop("day"), EXAMPLE, "left").join(
+        first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left"
+    )
 
 
 def score_propensity(model_path: str, examples: DataFrame) -> DataFrame:
     """Add the ``bid_probability`` of a saved propensity model to examples with features."""
     probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
     bounded = F.least(F.greatest(probability, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    return PipelineModel.load(model_path).transform(examples).select(*examples.columns, bounded.alias("bid_probability"))
+    return (
+        PipelineModel.load(model_path)
+        .transform(examples)
+        .select(*examples.columns, bounded.alias("bid_probability"))
+    )
 
 
 def score_price(model_path: str, examples: DataFrame) -> DataFrame:
     """Add the ``predicted_cpm_usd`` of a saved price model to examples with features."""
     price = F.exp(F.least(F.greatest("prediction", F.lit(-MAX_LOG_PRICE)), F.lit(MAX_LOG_PRICE)))
-    return PipelineModel.load(model_path).transform(examples).select(*examples.columns, price.alias("predicted_cpm_usd"))
+    return (
+        PipelineModel.load(model_path)
+        .transform(examples)
+        .select(*examples.columns, price.alias("predicted_cpm_usd"))
+    )
 
 
 def bid_propensity_model(
-    spark: SparkSession, folder: str, warehouse: str | None = None, first_scored_day: date = DEFAULT_FIRST_SCORED_DAY
+    spark: SparkSession, source: Source, warehouse: str | None = None, first_scored_day: date = DEFAULT_FIRST_SCORED_DAY
 ) -> DataFrame:
     """Learn from earlier days how likely a buyer is to bid, save the model, and score the later requests with it.
 
     Throttling can then hold back hopeless requests. With nothing to learn from, every probability is a half.
     """
-    inputs, saved = Inputs.from_folder(spark, folder), model_folder(Warehouse(spark, warehouse), "bid_propensity_model")
+    inputs, saved = Inputs.of(spark, source), model_folder(Warehouse(spark, warehouse), "bid_propensity_model")
     bidders = inputs.read(RESPONSES).where(bid_count() > 0).selectExpr(*EXAMPLE, "1.0D AS label").distinct()
     labelled = _offers(inputs).join(bidders, EXAMPLE, "left").fillna({"label": 0.0})
     examples = checkpointed(labelled.join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left"))
@@ -80,20 +90,24 @@ def bid_propensity_model(
         share, scored = 0.5, held_out.withColumn("bid_probability", F.lit(0.5))
     else:
         scored = score_propensity(f"{saved.path}/model", held_out)
-    report_error(saved, scored, "log loss", "-avg(ln(IF(label = 1, {0}, 1 - {0})))", "bid_probability", f"double({share})")
+    report_error(
+        saved, scored, "log loss", "-avg(ln(IF(label = 1, {0}, 1 - {0})))", "bid_probability", f"double({share})"
+    )
     return scored.selectExpr(*EXAMPLE, "label = 1 AS did_bid", "bid_probability")
 
 
 def bid_price_model(
-    spark: SparkSession, folder: str, warehouse: str | None = None, first_scored_day: date = DEFAULT_FIRST_SCORED_DAY
+    spark: SparkSession, source: Source, warehouse: str | None = None, first_scored_day: date = DEFAULT_FIRST_SCORED_DAY
 ) -> DataFrame:
     """Learn from earlier days the logarithm of a buyer's top bid, save the model, and score the later bids with it.
 
     The predictions are a guide for deal floors. With nothing to learn from, every price is one dollar.
     """
-    inputs, saved = Inputs.from_folder(spark, folder), model_folder(Warehouse(spark, warehouse), "bid_price_model")
+    inputs, saved = Inputs.of(spark, source), model_folder(Warehouse(spark, warehouse), "bid_price_model")
     bids = bids_of(inputs.read(RESPONSES).dropna(subset=[*EXAMPLE, "event_timestamp"])).where("price_cpm_usd > 0")
-    prices = bids.groupBy(*EXAMPLE).agg(F.expr("max(price_cpm_usd) AS top_price_cpm_usd"), F.expr("date(min(event_timestamp)) AS day"))
+    prices = bids.groupBy(*EXAMPLE).agg(
+        F.expr("max(price_cpm_usd) AS top_price_cpm_usd"), F.expr("date(min(event_timestamp)) AS day")
+    )
     examples = checkpointed(with_features(inputs, prices.withColumn("label", F.ln("top_price_cpm_usd"))))
     held_out = examples.where(F.col("day") >= first_scored_day)
     mean = _train(examples.where(F.col("day") < first_scored_day), LinearRegression, 8.0, saved)
@@ -101,14 +115,16 @@ def bid_price_model(
         mean, scored = 0.0, held_out.withColumn("predicted_cpm_usd", F.lit(1.0))
     else:
         scored = score_price(f"{saved.path}/model", held_out)
-    report_error(saved, scored, "log RMSE", "sqrt(avg(power({0} - label, 2)))", "ln(predicted_cpm_usd)", f"double({mean})")
+    report_error(
+        saved, scored, "log RMSE", "sqrt(avg(power({0} - label, 2)))", "ln(predicted_cpm_usd)", f"double({mean})"
+    )
     return scored.select(*EXAMPLE, "top_price_cpm_usd", "predicted_cpm_usd")
 
 
 def _offers(inputs: Inputs) -> DataFrame:
     """One row per request and buyer asked, with its first day and what was on offer."""
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
-    requests = requests.dropna(subset=EXAMPLE).withColumn("deals", listed_deals()["id"])
+    requests = requests.dropna(subset=EXAMPLE).withColumn("deals", listed_deal_ids())
     features = (F.expr(f"{aggregate} AS {name}") for name, aggregate in OFFER_FEATURES.items())
     return requests.groupBy(*EXAMPLE).agg(F.min("bid_request_day").alias("day"), *features)
 

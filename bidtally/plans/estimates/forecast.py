@@ -11,7 +11,7 @@ from bidtally.operators.aggregates import sum_measures
 from bidtally.operators.completeness import hourly_counts
 from bidtally.plans.estimates.evaluation import model_folder, report_error
 from bidtally.session import checkpointed
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS
 from bidtally.sources.tables import Warehouse
 
@@ -27,16 +27,19 @@ def usual_volumes(history: DataFrame) -> DataFrame:
     return working.groupBy("hour_of_day").agg(F.avg("row_count").alias("usual_volume"))
 
 
-def hourly_volume_forecast(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def hourly_volume_forecast(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Forecast the log's last day from the days before it, so that readiness thresholds can follow the time of day.
 
     A buyer's forecast is its share of all earlier requests times the exchange's usual volume at that hour. The error
     of the hourly totals is reported against that of a flat forecast.
     """
-    requests = Inputs.from_folder(spark, folder).read(BID_REQUESTS)
+    requests = Inputs.of(spark, source).read(BID_REQUESTS)
     counts = checkpointed(
         hourly_counts(requests, "endpoint_source_id", "bid_request_day", "bid_request_hour").selectExpr(
-            "endpoint_source_id AS source_id", "bid_request_day AS day", "hour(bid_request_hour) AS hour_of_day", "row_count"
+            "endpoint_source_id AS source_id",
+            "bid_request_day AS day",
+            "hour(bid_request_hour) AS hour_of_day",
+            "row_count",
         )
     )
     *earlier, (last_day, _) = sorted(sum_measures(counts, ["day"], ["row_count"]).collect()) or [(None, 0)]
@@ -58,5 +61,7 @@ def hourly_volume_forecast(spark: SparkSession, folder: str, warehouse: str | No
     totals = sum_measures(forecast, ["event_hour"], ["actual_count", "forecast_count"])
     flat = earlier_rows / HOURS_PER_DAY / max(len(earlier), 1)
     saved = model_folder(Warehouse(spark, warehouse), "hourly_volume_forecast")
-    report_error(saved, totals, "mean absolute error", "avg(abs({0} - actual_count))", "forecast_count", f"double({flat})")
+    report_error(
+        saved, totals, "mean absolute error", "avg(abs({0} - actual_count))", "forecast_count", f"double({flat})"
+    )
     return forecast

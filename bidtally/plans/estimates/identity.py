@@ -9,16 +9,16 @@ from bidtally.operators.aggregates import with_group_aggregate
 from bidtally.operators.components import component_roots
 from bidtally.plans.logs import OPTED_OUT
 from bidtally.session import checkpointed
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import IMPRESSION_REQUESTS
 
 
-def uid_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def uid_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the uids that chains of shared sync ids link, and name each cluster by its smallest uid.
 
     The uids of a sync id are each linked to the smallest of them, never to one another.
     """
-    requests = Inputs.from_folder(spark, folder).read(IMPRESSION_REQUESTS).where(F.col("uid") != OPTED_OUT)
+    requests = Inputs.of(spark, source).read(IMPRESSION_REQUESTS).where(F.col("uid") != OPTED_OUT)
     sightings = checkpointed(requests.select("uid", "sync_uid").distinct())
     links = with_group_aggregate(sightings.dropna(), "sync_uid", F.min("uid").alias("first_uid"), "uid")
     roots = component_roots(links.select("uid", "first_uid")).toDF("uid", "cluster_uid")

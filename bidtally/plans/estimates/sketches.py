@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bidtally.hours import Hours
 from bidtally.plans.deals.measures import deal_offers
 from bidtally.plans.load import DAILY, Load
-from bidtally.plans.logs import OPTED_OUT, REQUEST_ID, bids_of, distinct_responses, listed_deals
-from bidtally.sources.inputs import Inputs
+from bidtally.plans.logs import OPTED_OUT, REQUEST_ID, bids_of, distinct_responses, listed_deal_ids
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse
 
@@ -27,8 +27,17 @@ def _reach_sketches(inputs: Inputs, hours: Hours | None) -> DataFrame:
     users = inputs.read(IMPRESSION_REQUESTS).where(F.col("uid") != OPTED_OUT)
     # Hashing makes the empty uid count, which the sketch would skip.
     per_request = users.groupBy(REQUEST_ID).agg(F.hll_sketch_agg(F.xxhash64("uid"), REGISTER_BITS).alias("users"))
-    offers = deal_offers(inputs.read(BID_REQUESTS, hours), None).select("deal_id", "event_day", REQUEST_ID).dropna().distinct()
-    return offers.join(per_request, REQUEST_ID).groupBy("deal_id", "event_day").agg(F.hll_union_agg("users").alias("users"))
+    offers = (
+        deal_offers(inputs.read(BID_REQUESTS, hours), None)
+        .select("deal_id", "event_day", REQUEST_ID)
+        .dropna()
+        .distinct()
+    )
+    return (
+        offers.join(per_request, REQUEST_ID)
+        .groupBy("deal_id", "event_day")
+        .agg(F.hll_union_agg("users").alias("users"))
+    )
 
 
 REACH_SKETCHES = Load("deal_reach_sketches", DAILY, _reach_sketches)
@@ -40,20 +49,22 @@ def deal_reach(warehouse: Warehouse, days: Iterable[date] | None = None) -> Data
     return sketches.groupBy("deal_id").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_count"))
 
 
-def approx_deal_reach(spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None) -> DataFrame:
+def approx_deal_reach(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
     """Store a daily sketch of the users that each deal was offered for, and estimate their number.
 
     There is a row per deal and day, and one with a null day for all these days together.
     """
     target = Warehouse(spark, warehouse)
-    sketches = REACH_SKETCHES.run(Inputs.from_folder(spark, folder), target, hours)
+    sketches = REACH_SKETCHES.run(Inputs.of(spark, source), target, hours)
     daily = sketches.select("deal_id", "event_day", F.hll_sketch_estimate("users").alias("user_count"))
     return daily.unionByName(deal_reach(target, REACH_SKETCHES.slices(hours)), allowMissingColumns=True)
 
 
-def approx_bid_price_quantiles(spark: SparkSession, folder: str, hours: Hours | None = None) -> DataFrame:
+def approx_bid_price_quantiles(spark: SparkSession, source: Source, hours: Hours | None = None) -> DataFrame:
     """The median, 90th and 99th percentile of each buyer's positive bid prices per day."""
-    responses = distinct_responses(Inputs.from_folder(spark, folder), hours).dropna(subset="event_timestamp")
+    responses = distinct_responses(Inputs.of(spark, source), hours).dropna(subset="event_timestamp")
     return (
         bids_of(responses)
         .where("price_cpm_usd > 0")
@@ -66,15 +77,17 @@ def approx_bid_price_quantiles(spark: SparkSession, folder: str, hours: Hours |
     )
 
 
-def approx_heavy_deals(spark: SparkSession, folder: str, hours: Hours | None = None, min_share: float = 0.005) -> DataFrame:
+def approx_heavy_deals(
+    spark: SparkSession, source: Source, hours: Hours | None = None, min_share: float = 0.005
+) -> DataFrame:
     """The deals that make up at least ``min_share`` of a day's listings in bid requests.
 
     The counts are exact. Tasks combine them per deal before the shuffle, which is about as small as a sketch of
     frequent items would be, and does not merge a whole day in one task as that would.
     """
-    requests = Inputs.from_folder(spark, folder).read(BID_REQUESTS, hours)
+    requests = Inputs.of(spark, source).read(BID_REQUESTS, hours)
     listings = requests.select(
-        F.col("bid_request_day").alias("event_day"), F.explode(F.array_distinct(listed_deals()["id"])).alias("deal_id")
+        F.col("bid_request_day").alias("event_day"), F.explode(F.array_distinct(listed_deal_ids())).alias("deal_id")
     )
     deals = listings.dropna().groupBy("event_day", "deal_id").agg(F.count("*").alias("listing_count"))
     days = deals.groupBy("event_day").agg(F.sum("listing_count").alias("day_listing_count"))

@@ -35,12 +35,14 @@ FROM logged_bids WHERE event_timestamp IS NOT NULL AND price_cpm_usd > 0 GROUP B
 BID_PROPENSITY_EXAMPLES_SQL = f"""{WITH_LOGS}
 SELECT adserver_request_id, source_id, bool_or(did_bid IS NOT NULL) AS did_bid, min(bid_request_day) AS example_day
 FROM (SELECT *, endpoint_source_id AS source_id FROM raw_log_bid_request_imp WHERE adserver_request_id IS NOT NULL)
-LEFT JOIN (SELECT DISTINCT adserver_request_id, source_id, true AS did_bid FROM logged_bids) USING (adserver_request_id, source_id)
+LEFT JOIN (SELECT DISTINCT adserver_request_id, source_id, true AS did_bid FROM logged_bids)
+USING (adserver_request_id, source_id)
 GROUP BY ALL
 """
 
 BID_PRICE_EXAMPLES_SQL = f"""{WITH_LOGS}
-SELECT adserver_request_id, source_id, max(price_cpm_usd) AS top_price_cpm_usd, min(event_timestamp)::DATE AS example_day
+SELECT adserver_request_id, source_id, max(price_cpm_usd) AS top_price_cpm_usd,
+       min(event_timestamp)::DATE AS example_day
 FROM logged_bids
 WHERE price_cpm_usd > 0 AND adserver_request_id IS NOT NULL AND source_id IS NOT NULL AND event_timestamp IS NOT NULL
 GROUP BY ALL

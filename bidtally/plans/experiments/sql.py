@@ -56,13 +56,16 @@ SELECT strftime(event_hour, {TAG_FORMAT}) AS etl_batch_tag, {PAIR}, groups AS dr
 FROM decided WHERE NOT is_stored
 """
 
-WITH_SOLE_GROUPS = f"{WITH_LOGS}, members AS (SELECT *, count(*) OVER (PARTITION BY {PAIR}) = 1 AS is_sole FROM memberships)"
+WITH_SOLE_GROUPS = f"""{WITH_LOGS}, members AS (
+    SELECT *, count(*) OVER (PARTITION BY {PAIR}) = 1 AS is_sole FROM memberships
+)"""
 
 EXPERIMENT_LIFT_SQL = f"""{WITH_SOLE_GROUPS}, requests AS (
     SELECT {PAIR}, experiment_group, coalesce(sum(gross_revenue_usd), 0) AS revenue
     FROM members LEFT JOIN beacons USING (adserver_request_id) WHERE is_sole GROUP BY ALL
 ), results AS (
-    SELECT experiment_label, experiment_group, count(*) AS n, avg(revenue)::DOUBLE AS mean, var_samp(revenue) AS variance
+    SELECT experiment_label, experiment_group, count(*) AS n, avg(revenue)::DOUBLE AS mean,
+           var_samp(revenue) AS variance
     FROM requests GROUP BY ALL
 )
 SELECT g.experiment_label, g.experiment_group, g.n AS request_count, g.mean AS mean_revenue_usd,
@@ -74,10 +77,12 @@ LEFT JOIN results AS c
 """
 
 EXPERIMENT_SPLIT_CHECK_SQL = f"""{WITH_SOLE_GROUPS}, sizes AS (
-    SELECT experiment_label, count(*) FILTER (is_sole) AS size, avg(size) OVER (PARTITION BY experiment_label) AS expected
+    SELECT experiment_label, count(*) FILTER (is_sole) AS size,
+           avg(size) OVER (PARTITION BY experiment_label) AS expected
     FROM members GROUP BY experiment_label, experiment_group
 )
-SELECT experiment_label, count(DISTINCT experiment_group) AS group_count, count(DISTINCT adserver_request_id) AS request_count,
+SELECT experiment_label, count(DISTINCT experiment_group) AS group_count,
+       count(DISTINCT adserver_request_id) AS request_count,
        count(DISTINCT adserver_request_id) FILTER (NOT is_sole) AS conflict_count,
        (SELECT sum((size - expected) ** 2 / nullif(expected, 0))
         FROM sizes WHERE sizes.experiment_label = members.experiment_label) AS chi_square

@@ -51,7 +51,8 @@ FROM raw_log_bid_request_imp {WITH_ATTRIBUTES} GROUP BY 1, 2, 3, 4, 5, 6
 THROTTLED_BID_REQUEST_FACT_LOAD_SQL = f"""{WITH_LOGS}
 SELECT event_hour, buyer ->> '$.sourceId' AS source_id, buyer ->> '$.reason' AS throttle_reason, {KNOWN_DOMAIN},
        count(DISTINCT [adserver_request_id]) AS throttled_request_count
-FROM (SELECT *, unnest({elements("doc", "$.data.throttled")}) AS buyer FROM adserver_events WHERE event_type = 'smart-throttling')
+FROM (SELECT *, unnest({elements("doc", "$.data.throttled")}) AS buyer FROM adserver_events
+      WHERE event_type = 'smart-throttling')
 {WITH_DOMAIN} GROUP BY 1, 2, 3, 4
 """
 
@@ -69,7 +70,8 @@ FROM logged_bids {WITH_ATTRIBUTES} WHERE event_hour IS NOT NULL GROUP BY 1, 2, 3
 """
 
 BID_ERROR_FACT_LOAD_SQL = f"""{WITH_LOGS}, errors AS (
-    SELECT DISTINCT event_hour, adserver_request_id, doc ->> '$.data.sourceId' AS source_id, doc ->> '$.data.code' AS error_code
+    SELECT DISTINCT event_hour, adserver_request_id, doc ->> '$.data.sourceId' AS source_id,
+           doc ->> '$.data.code' AS error_code
     FROM adserver_events WHERE event_type = 'bid-error' AND json_type(doc) = 'OBJECT'
 )
 SELECT event_hour, source_id, error_code, {KNOWN_DOMAIN}, count(*) AS error_count,
@@ -99,7 +101,8 @@ AUCTION_BID_RESPONSE_JOINED_SQL = f"""{WITH_LOGS}, auctions AS (
            list(logged_bids ORDER BY price_cpm_usd DESC, event_timestamp, source_id, seat_id, deal_id) AS ranked
     FROM logged_bids WHERE adserver_request_id IS NOT NULL AND price_cpm_usd > 0 GROUP BY ALL
 )
-SELECT adserver_request_id, bid_count, source_count, ranked[1].source_id AS top_source_id, ranked[1].seat_id AS top_seat_id,
+SELECT adserver_request_id, bid_count, source_count, ranked[1].source_id AS top_source_id,
+       ranked[1].seat_id AS top_seat_id,
        ranked[1].deal_id AS top_deal_id, ranked[1].price_cpm_usd AS top_price_cpm_usd,
        ranked[2].price_cpm_usd AS second_price_cpm_usd,
        EXISTS (FROM beacons WHERE event_type = 'served' AND beacons.adserver_request_id = auctions.adserver_request_id
@@ -108,7 +111,8 @@ FROM auctions
 """
 
 AUDIENCE_SEGMENTS_LOAD_SQL = f"""{WITH_LOGS}
-SELECT adserver_request_id, event_hour, coalesce(segments, []) AS audience_segments, len(audience_segments)::INT AS segment_count
+SELECT adserver_request_id, event_hour, coalesce(segments, []) AS audience_segments,
+       len(audience_segments)::INT AS segment_count
 FROM (SELECT adserver_request_id, min(event_hour) AS event_hour FROM responses GROUP BY ALL)
 LEFT JOIN {SEGMENTS} USING (adserver_request_id) WHERE adserver_request_id IS NOT NULL
 """
@@ -116,8 +120,10 @@ LEFT JOIN {SEGMENTS} USING (adserver_request_id) WHERE adserver_request_id IS NO
 BEACON_ADSERVER_JOINED_SQL = f"""{WITH_LOGS}
 SELECT adserver_request_id, event_hour, placement_domain_key, country_code, uid,
        coalesce(buyers, 0) AS requested_source_count, coalesce(bid_count, 0) AS bid_count, top_price_cpm_usd,
-       coalesce(segments, []) AS audience_segments, served_count, rendered_count, click_count, share_count, gross_revenue_usd
-FROM (SELECT adserver_request_id, min(event_hour) AS event_hour, {_beacon_counts("served", "rendered", "click", "share")},
+       coalesce(segments, []) AS audience_segments, served_count, rendered_count, click_count, share_count,
+       gross_revenue_usd
+FROM (SELECT adserver_request_id, min(event_hour) AS event_hour,
+             {_beacon_counts("served", "rendered", "click", "share")},
              {dollars("gross_revenue_usd")}
       FROM beacons WHERE adserver_request_id IS NOT NULL GROUP BY ALL)
 LEFT JOIN {first_request("placement_domain_key", "country_code", "uid")} USING (adserver_request_id)

@@ -1,26 +1,31 @@
 """Loading folders of JSON event files into a staging table, with a quarantine for lines that cannot be used.
 
-The files hold one event per line and lie in ``<root>/event_hour=<hour>/event_type=<type>/``.
+The files hold one event per line and lie in folders like ``<root>/event_hour=2024-04-01T02/event_type=bid-error/``.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtally.functions.times import batch_tag, try_timestamp
+from bidtally.functions.times import try_timestamp
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack
 from bidtally.operators.conform import conform
 from bidtally.operators.joins import with_payload
 from bidtally.operators.merges import TAG
-from bidtally.plans.logs import REQUEST_ID, during
+from bidtally.plans.logs import REQUEST_ID
 from bidtally.session import in_parallel, staged
+from bidtally.sources.files import Folder
 from bidtally.sources.tables import Table, Warehouse
 
 STAGED = "staged"
 
-FILE_SCHEMA = "value string, event_hour timestamp_ntz, event_type string"
+HOUR_FOLDER = "event_hour=%Y-%m-%dT%H"
+
+FILE_SCHEMA = "value string, event_hour string, event_type string"
 EVENT_SCHEMA = "struct<timestamp: string, data: struct<adserverRequestId: string>>"
 STAGING_SCHEMA = """etl_batch_tag string NOT NULL, event_type string, adserver_request_id string NOT NULL,
     event_timestamp timestamp_ntz NOT NULL, src string NOT NULL"""
@@ -37,16 +42,24 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("adserver_quarantine", TAG, QUARANTINE_SCHEMA, sort_by=["event_type"])
 
 
-def read_event_files(spark: SparkSession, root: str, hours: Hours | None = None) -> DataFrame:
-    """The lines of all folders, or only of those of the given hours."""
-    return during(spark.read.schema(FILE_SCHEMA).text(root), hours).withColumnRenamed("value", "src")
+def delivered_hours(spark: SparkSession, root: str) -> Hours:
+    """The hours that have a folder."""
+    names = Folder(spark, root).names(".")
+    return Hours(datetime.strptime(name, HOUR_FOLDER) for name in names if name.startswith("event_hour="))
+
+
+def read_event_files(spark: SparkSession, root: str, hours: Hours) -> DataFrame:
+    """Each line in the folders of some hours as ``src``, with its batch tag and event type."""
+    folders = [f"{root}/{hour:{HOUR_FOLDER}}" for hour in sorted(set(hours).intersection(delivered_hours(spark, root)))]
+    lines = spark.read.schema(FILE_SCHEMA).option("basePath", root).text(folders)
+    lines = lines.selectExpr(f"event_hour || ':00:00' AS {TAG}", "event_type", "value AS src")
+    return lines if folders else lines.limit(0)
 
 
 def judge_events(lines: DataFrame) -> DataFrame:
-    """Add each line's batch tag, request id, time and ``outcome``, which is ``staged`` or its first fault."""
+    """Add each line's request id, time and ``outcome``, which is ``staged`` or its first fault."""
     events = with_payload(lines, "src", EVENT_SCHEMA).withColumns(
         {
-            TAG: batch_tag("event_hour"),
             REQUEST_ID: F.expr("nullif(payload.data.adserverRequestId, '')"),
             "event_timestamp": try_timestamp(F.col("payload.timestamp")),
         }
@@ -60,12 +73,14 @@ def judge_events(lines: DataFrame) -> DataFrame:
     return events.withColumn("outcome", outcome).drop("payload")
 
 
-def ingest_event_files(spark: SparkSession, root: str, warehouse: str | None = None, hours: Hours | None = None) -> DataFrame:
+def ingest_event_files(
+    spark: SparkSession, root: str, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
     """Replace the batches of the folders in staging and quarantine, and count their lines by outcome from there."""
     target = Warehouse(spark, warehouse)
     staging, quarantine = staging_table(target), quarantine_table(target)
-    with staged(judge_events(read_event_files(spark, root, hours))) as events:
-        batches = [tag for (tag,) in events.select(TAG).distinct().collect()] if hours is None else hours
+    batches = delivered_hours(spark, root) if hours is None else hours
+    with staged(judge_events(read_event_files(spark, root, batches))) as events:
 
         def replace(table: Table) -> None:
             rows = events.where((F.col("outcome") == STAGED) == (table is staging))

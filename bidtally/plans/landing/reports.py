@@ -11,7 +11,7 @@ from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.operators.json_paths import skeleton, skeleton_paths
 from bidtally.plans.landing.retention import KEEP_DAYS
 from bidtally.session import checkpointed
-from bidtally.sources.inputs import Inputs, create_access_views
+from bidtally.sources.inputs import Inputs, Source, create_access_views
 from bidtally.sources.schemas import ADSERVER_EVENTS, REQUEST_BODIES
 
 BATCH_REPORT = """
@@ -38,7 +38,9 @@ FROM compared
 """
 
 
-def batch_tag_sql_report(spark: SparkSession, folder: str, namespace: str = "sandbox", keep_days: int = KEEP_DAYS) -> DataFrame:
+def batch_tag_sql_report(
+    spark: SparkSession, folder: str, namespace: str = "sandbox", keep_days: int = KEEP_DAYS
+) -> DataFrame:
     """Per batch and event type, its neighbour, its retention cutoff and its volume against the hour before.
 
     This is the way in for SQL users: plain SQL over an access view, with the tag rules as functions.
@@ -48,16 +50,20 @@ def batch_tag_sql_report(spark: SparkSession, folder: str, namespace: str = "san
     return spark.sql(BATCH_REPORT, args={"events": f"{namespace}.{ADSERVER_EVENTS.name}", "keep_days": keep_days})
 
 
-def payload_schema_drift(spark: SparkSession, folder: str, hours: Hours | None = None) -> DataFrame:
-    """Every JSON path and type in the landing tables, with the rows that hold it and when it was first and last seen."""
-    inputs = Inputs.from_folder(spark, folder)
+def payload_schema_drift(spark: SparkSession, source: Source, hours: Hours | None = None) -> DataFrame:
+    """Every JSON path and type in the landing tables, with its number of rows and its first and last hour."""
+    inputs = Inputs.of(spark, source)
     payloads = stack(
-        inputs.read(table, hours).where("src IS NOT NULL").select(F.lit(table.name).alias("table_name"), skeleton("src"), "event_hour")
+        inputs.read(table, hours)
+        .where("src IS NOT NULL")
+        .select(F.lit(table.name).alias("table_name"), skeleton("src"), "event_hour")
         for table in (ADSERVER_EVENTS, REQUEST_BODIES)
     )
     skeletons = checkpointed(
         payloads.groupBy("table_name", "skeleton").agg(
-            F.count("*").alias("row_count"), F.min("event_hour").alias("first_hour"), F.max("event_hour").alias("last_hour")
+            F.count("*").alias("row_count"),
+            F.min("event_hour").alias("first_hour"),
+            F.max("event_hour").alias("last_hour"),
         )
     )
     seen = F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")

@@ -4,7 +4,7 @@ The tables are partitioned by the day that retention goes by, and by whether a r
 midnight, so expired rows are whole partitions: a trim reads no row, never touches a kept one, and can stop anywhere.
 
 The job deletes only from working copies that it has just made. For live tables with the same partitioning,
-``trim_statement`` gives their owner the statement to run.
+``trim_statements`` gives their owner the statements to run.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidtally.hours import DAY
 from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.session import in_parallel, run_folder
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACONS, BID_REQUESTS, REQUEST_BODIES, RESPONSES, InputTable
 
 KEEP_DAYS = 3
@@ -42,7 +42,9 @@ class Policy:
 
     def classify(self, inputs: Inputs) -> DataFrame:
         """The table's rows with their ``row_day``, which is null for rows that never expire, and ``is_exempt``."""
-        return inputs.read(self.table).selectExpr("*", f"date({self.aged_by}) AS row_day", f"{self.exempt} AS is_exempt")
+        return inputs.read(self.table).selectExpr(
+            "*", f"date({self.aged_by}) AS row_day", f"{self.exempt} AS is_exempt"
+        )
 
 
 POLICIES = (
@@ -87,14 +89,23 @@ def trim_statement(spark: SparkSession, table: str, retention: Retention) -> str
     return f"ALTER TABLE {table} DROP IF EXISTS {partitions}" if expired else None
 
 
+def trim_statements(
+    spark: SparkSession, namespace: str, run_day: date, today: date, keep_days: int = KEEP_DAYS
+) -> list[str]:
+    """The statements that would trim the five live tables of a catalog namespace, for their owner to run."""
+    retention = Retention(run_day, keep_days, today)
+    statements = (trim_statement(spark, f"{namespace}.{policy.table.name}", retention) for policy in POLICIES)
+    return [statement for statement in statements if statement]
+
+
 class WorkingCopies:
     """Writable copies of the tables under retention, as managed tables in a new namespace in the shared folder."""
 
     def __init__(self, inputs: Inputs):
         self.spark, self.location = inputs.spark, run_folder(inputs.spark)
-        namespace = f"retention_{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE SCHEMA {namespace} LOCATION '{self.location}'")
-        self.names = {policy: f"{namespace}.{policy.table.name}" for policy in POLICIES}
+        self.namespace = f"retention_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE SCHEMA {self.namespace} LOCATION '{self.location}'")
+        self.names = {policy: f"{self.namespace}.{policy.table.name}" for policy in POLICIES}
 
         def copy(policy: Policy) -> None:
             policy.classify(inputs).write.partitionBy(*PARTITIONING).saveAsTable(self.names[policy], format="parquet")
@@ -117,36 +128,46 @@ class WorkingCopies:
 
 
 def trim_three_day_tables(
-    spark: SparkSession, folder: str, run_day: date = DEFAULT_RUN_DAY, keep_days: int = KEEP_DAYS, today: date = DEFAULT_TODAY
+    spark: SparkSession,
+    source: Source,
+    run_day: date = DEFAULT_RUN_DAY,
+    keep_days: int = KEEP_DAYS,
+    today: date = DEFAULT_TODAY,
 ) -> DataFrame:
     """Trim copies of the five tables to their last days, sparing replayed beacons, and count what is left per day."""
     retention = Retention(run_day, keep_days, today)
-    copies = WorkingCopies(Inputs.from_folder(spark, folder))
+    copies = WorkingCopies(Inputs.of(spark, source))
     copies.trim(retention)
     return copies.rows_per_day()
 
 
 def retention_dry_run(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     run_days: Sequence[date] = (DEFAULT_RUN_DAY, date(2024, 4, 6)),
-    keep_days: Sequence[int] = (KEEP_DAYS, 7),
+    periods: Sequence[int] = (KEEP_DAYS, 7),
     today: date = DEFAULT_TODAY,
 ) -> DataFrame:
-    """What each run day and retention period would delete, spare and keep, from one scan that changes nothing."""
-    inputs = Inputs.from_folder(spark, folder)
+    """What each run day and number of days kept would delete, spare and keep, from one scan that changes nothing."""
+    inputs = Inputs.of(spark, source)
     rows = stack(
-        policy.classify(inputs).selectExpr(f"'{policy.table.name}' AS table_name", *PARTITIONING, "1L AS rows") for policy in POLICIES
+        policy.classify(inputs).selectExpr(f"'{policy.table.name}' AS table_name", *PARTITIONING, "1L AS rows")
+        for policy in POLICIES
+    )
+    every_table = spark.range(1).select(
+        F.explode(F.lit([policy.table.name for policy in POLICIES])).alias("table_name")
     )
-    every_table = spark.range(1).select(F.explode(F.lit([policy.table.name for policy in POLICIES])).alias("table_name"))
     counts = sum_measures(stack([rows, every_table]), ["table_name", *PARTITIONING], ["rows"])
-    runs = [Retention(day, keep, today) for day, keep in product(set(run_days), set(keep_days))]
+    runs = [Retention(day, keep, today) for day, keep in product(set(run_days), set(periods))]
     cases = ", ".join(f"(DATE '{run.run_day}', {run.keep_days}, DATE '{run.cutoff}', {run.may_delete})" for run in runs)
     expired = "may_delete AND row_day < cutoff_day"
-    outcomes = counts.selectExpr("*", f"inline(array({cases})) AS (run_day, keep_days, cutoff_day, may_delete)").selectExpr(
+    per_run = counts.selectExpr("*", f"inline(array({cases})) AS (run_day, keep_days, cutoff_day, may_delete)")
+    outcomes = per_run.selectExpr(
         "*",
         f"IF({expired} AND NOT is_exempt, rows, 0) AS delete_count",
         f"IF({expired} AND is_exempt, rows, 0) AS exempt_count",
         f"IF({expired} AND NOT is_exempt, 0, rows) AS keep_count",
     )
-    return sum_measures(outcomes, ["table_name", "run_day", "keep_days", "cutoff_day"], ["delete_count", "exempt_count", "keep_count"])
+    return sum_measures(
+        outcomes, ["table_name", "run_day", "keep_days", "cutoff_day"], ["delete_count", "exempt_count", "keep_count"]
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from bidtally.plans.sql import TAG_FORMAT, parsed
 
 AGED_ROWS = """(
-    SELECT 'bidrequest_ingest_initial' AS table_name, event_timestamp AS age, false AS replayed FROM bidrequest_ingest_initial
+    SELECT 'bidrequest_ingest_initial' AS table_name, event_timestamp AS age, false AS replayed
+    FROM bidrequest_ingest_initial
     UNION ALL SELECT 'adserver_ingest_initial', event_timestamp, false FROM adserver_ingest_initial
     UNION ALL SELECT 'beacon_ingest_initial', event_timestamp, source_bucket IS NOT NULL FROM beacon_ingest_initial
-    UNION ALL SELECT 'raw_log_enriched_bid_response_seat', event_timestamp, false FROM raw_log_enriched_bid_response_seat
+    UNION ALL SELECT 'raw_log_enriched_bid_response_seat', event_timestamp, false
+              FROM raw_log_enriched_bid_response_seat
     UNION ALL SELECT 'raw_log_bid_request_imp', etl_batch_tag::TIMESTAMP, false FROM raw_log_bid_request_imp)"""
 
 TRIM_THREE_DAY_TABLES_SQL = f"""
@@ -59,7 +61,8 @@ WITH RECURSIVE payloads AS MATERIALIZED (
 )
 SELECT table_name, json_path,
        CASE WHEN node IS NULL THEN 'malformed' WHEN json_type(node) = 'VARCHAR' THEN 'string'
-            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(json_type(node)) END AS value_type,
+            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(node)) END AS value_type,
        count(DISTINCT payload) AS row_count, min(event_hour) AS first_hour, max(event_hour) AS last_hour
 FROM nodes JOIN payloads USING (payload) GROUP BY 1, 2, 3
 """

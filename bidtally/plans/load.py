@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidtally.hours import Hours
 from bidtally.operators.checks import WARNING, Check, expect_no_rows, reconcile_totals
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.tables import Table, Warehouse
 
 HOURLY = "event_hour"
@@ -49,12 +49,8 @@ class Load:
         return hours.days if hours is not None and self.grain == DAILY else hours
 
     def write(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> None:
-        """Replace the given hours or their days, clearing those without rows; or else the whole table."""
-        rows = self.query(inputs, hours)
-        if hours is None:
-            self.table(warehouse).overwrite(rows)
-        else:
-            self.table(warehouse).replace(rows, self.slices(hours))
+        """Replace the given hours or their days, clearing those without rows; or else all that the inputs hold."""
+        self.table(warehouse).replace(self.query(inputs, hours), self.slices(hours))
 
     def read(self, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
         """The stored rows of the given hours or their days."""
@@ -80,6 +76,6 @@ class Load:
             expect_no_rows([check], self.grain)
         return self.read(warehouse, hours)
 
-    def run_from(self, spark: SparkSession, folder: str, warehouse: str | None, hours: Hours | None) -> DataFrame:
-        """``run`` for the input tables in one folder and the warehouse in another."""
-        return self.run(Inputs.from_folder(spark, folder), Warehouse(spark, warehouse), hours)
+    def run_from(self, spark: SparkSession, source: Source, warehouse: str | None, hours: Hours | None) -> DataFrame:
+        """``run`` with the arguments of an entry point."""
+        return self.run(Inputs.of(spark, source), Warehouse(spark, warehouse), hours)

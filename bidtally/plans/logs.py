@@ -46,18 +46,49 @@ BEACON_IDENTITY = (
 )
 
 
-def listed_deals(fields: str = "id: string") -> Column:
-    """The deals that a bid request lists, with the declared fields; null without a well-formed array."""
-    return payload("imp_pmp_json", f"struct<deals: array<struct<{fields}>>>")["deals"]
+def listed_deal_ids() -> Column:
+    """The id, or null, of each deal that a bid request lists; null without a well-formed array of deals."""
+    return payload("imp_pmp_json", "struct<deals: array<struct<id: string>>>")["deals"]["id"]
 
 
-def first_attributes(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
-    """One row per request id with the attributes of its first impression request, of any hour."""
+def during(rows: DataFrame, hours: Hours | None, column: str = "event_hour") -> DataFrame:
+    """The rows whose time in ``column`` lies in the given hours."""
+    return rows if hours is None else rows.where(hours.cover(column))
+
+
+def on_days(rows: DataFrame, hours: Hours | None, column: str = "event_day") -> DataFrame:
+    """The rows whose date in ``column`` is a day that the given hours touch."""
+    return rows if hours is None else rows.where(F.col(column).isin(hours.days))
+
+
+def _first_attributes(inputs: Inputs, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     requests = inputs.read(IMPRESSION_REQUESTS).dropna(subset=REQUEST_ID)
     firsts = first_per_key(requests, REQUEST_ID, ["impression_request_timestamp", *attributes])
     return firsts.drop("impression_request_timestamp")
 
 
+def _distinct_responses(inputs: Inputs) -> DataFrame:
+    return inputs.read(RESPONSES).distinct()
+
+
+def _distinct_beacons(inputs: Inputs) -> DataFrame:
+    return inputs.read(BEACONS).selectExpr(*BEACON_IDENTITY).distinct()
+
+
+# Each of these costs a shuffle of a whole log and is read by six or more tasks of the hourly run.
+COMMON_LOGS = (_first_attributes, _distinct_responses, _distinct_beacons)
+
+
+def first_attributes(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
+    """One row per request id with the attributes of its first impression request, of any hour.
+
+    Ties are broken by the attributes in order, so the first row by all four is also the first by the leading ones.
+    """
+    if _first_attributes in inputs.shared and tuple(attributes) == ATTRIBUTES[: len(attributes)]:
+        return inputs.derive(_first_attributes).select(REQUEST_ID, *attributes)
+    return _first_attributes(inputs, attributes)
+
+
 def first_requests(inputs: Inputs, columns: Sequence[str], hours: Hours | None = None) -> DataFrame:
     """Each request once, with the ``event_hour`` and columns of its first row that has an hour.
 
@@ -69,19 +100,10 @@ def first_requests(inputs: Inputs, columns: Sequence[str], hours: Hours | None =
     return during(firsts.drop("impression_request_timestamp"), hours)
 
 
-def during(rows: DataFrame, hours: Hours | None, column: str = "event_hour") -> DataFrame:
-    """The rows whose time in ``column`` lies in the given hours."""
-    return rows if hours is None else rows.where(hours.cover(column))
-
-
-def on_days(rows: DataFrame, hours: Hours | None, column: str = "event_day") -> DataFrame:
-    """The rows whose date in ``column`` is a day that the given hours touch."""
-    return rows if hours is None else rows.where(F.col(column).isin(hours.days))
-
-
 def distinct_responses(inputs: Inputs, hours: Hours | None = None) -> DataFrame:
     """Each response once, with the ``event_hour`` of its timestamp."""
-    return inputs.read(RESPONSES, hours).distinct().withColumn("event_hour", batch_hour("event_timestamp"))
+    responses = during(inputs.derive(_distinct_responses), hours, "event_timestamp")
+    return responses.withColumn("event_hour", batch_hour("event_timestamp"))
 
 
 def bid_count() -> Column:
@@ -97,10 +119,10 @@ def bids_of(responses: DataFrame) -> DataFrame:
 
 def distinct_beacons(inputs: Inputs, types: Sequence[str] = (), hours: Hours | None = None) -> DataFrame:
     """Each beacon once, of the given types or of all. Its ``event_hour`` is when it happened, not when it arrived."""
-    beacons = during(inputs.read(BEACONS), hours, "event_timestamp")
+    beacons = during(inputs.derive(_distinct_beacons), hours, "event_timestamp")
     if types:
         beacons = beacons.where(F.col("event_type").isin(*types))
-    return beacons.selectExpr(*BEACON_IDENTITY).distinct().withColumn("event_hour", batch_hour("event_timestamp"))
+    return beacons.withColumn("event_hour", batch_hour("event_timestamp"))
 
 
 def beacon_measures(types: Sequence[str]) -> list[Column]:
@@ -119,7 +141,9 @@ def adserver_events(
     ``data``. They arrive in the column ``payload``.
     """
     data = f"data: struct<{', '.join(['adserverRequestId: string', *fields])}>"
-    events = with_payload(landing.where(F.col("event_type").isin(*types)), "src", f"struct<{', '.join([*envelope, data])}>")
+    events = with_payload(
+        landing.where(F.col("event_type").isin(*types)), "src", f"struct<{', '.join([*envelope, data])}>"
+    )
     return events.where("payload IS NOT NULL").selectExpr(
         "event_type", "event_hour", f"payload.data.adserverRequestId AS {REQUEST_ID}", "payload"
     )

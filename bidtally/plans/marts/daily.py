@@ -17,7 +17,7 @@ from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES
 from bidtally.plans.deals.reports import deal_totals
 from bidtally.plans.load import DAILY, Load
 from bidtally.plans.logs import DOMAIN, NO_DEAL, distinct_beacons, on_days
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, DEAL_AUDIENCES, PLACEMENT_DOMAINS
 from bidtally.sources.tables import Warehouse
 
@@ -48,7 +48,9 @@ def _due(retention: DataFrame, inputs: Inputs, hours: Hours | None) -> DataFrame
 def _publisher_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
     domains = sum_measures(inputs.read(BEACON_FACT, _with_day_before(hours)), ["event_day", DOMAIN], [EARNINGS])
     owned = domains.join(inputs.read(PLACEMENT_DOMAINS).dropna(subset="publisher_id"), DOMAIN)
-    retention = entity_retention(owned.withColumnRenamed(EARNINGS, "earnings_usd"), ["publisher_id"], "event_day", "earnings_usd")
+    retention = entity_retention(
+        owned.withColumnRenamed(EARNINGS, "earnings_usd"), ["publisher_id"], "event_day", "earnings_usd"
+    )
     return _due(retention, inputs, hours).drop("is_active", "was_active")
 
 
@@ -68,7 +70,9 @@ def _seat_status(inputs: Inputs, hours: Hours | None) -> DataFrame:
 
 def _scans_and_renders(inputs: Inputs, hours: Hours | None) -> DataFrame:
     scans = distinct_beacons(inputs, ["qr_scan"], hours).dropna(subset="event_timestamp").fillna({"deal_id": NO_DEAL})
-    scaled = scans.selectExpr("date(event_timestamp) AS event_day", "source_id", "deal_id", f"{LOG_SAMPLE_RATE}L AS scan_count")
+    scaled = scans.selectExpr(
+        "date(event_timestamp) AS event_day", "source_id", "deal_id", f"{LOG_SAMPLE_RATE}L AS scan_count"
+    )
     return stack([scaled, inputs.read(BEACON_FACT, hours).select(*DEAL_DAY, "impression_rendered_count", REVENUE)])
 
 
@@ -109,44 +113,44 @@ AUDIENCE_PERFORMANCE = Load("audience_deal_bid_performance", DAILY, _audience_pe
 
 
 def dsp_seat_daily_earnings(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load daily publisher earnings and gross revenue per buyer and seat. Fails if its totals are not the fact's."""
-    return SEAT_EARNINGS.run_from(spark, folder, warehouse, hours)
+    return SEAT_EARNINGS.run_from(spark, source, warehouse, hours)
 
 
 def primary_publisher_retention(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load each publisher's daily earnings against the day before, to show who grows, shrinks or leaves."""
-    return PUBLISHER_RETENTION.run_from(spark, folder, warehouse, hours)
+    return PUBLISHER_RETENTION.run_from(spark, source, warehouse, hours)
 
 
 def trader_seat_retention(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load each buyer seat's daily gross revenue against the day before."""
-    return SEAT_RETENTION.run_from(spark, folder, warehouse, hours)
+    return SEAT_RETENTION.run_from(spark, source, warehouse, hours)
 
 
 def trader_seat_retention_status(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load each seat's daily status, new, retained, churned or returned, once its retention has passed its check."""
-    inputs, target = Inputs.from_folder(spark, folder), Warehouse(spark, warehouse)
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
     SEAT_RETENTION.run(inputs, target, hours)
     return SEAT_STATUS.run(inputs, target, hours)
 
 
 def daily_qrcode_metrics(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load daily QR-code scans, scaled up from the log, beside impressions and revenue per buyer and deal."""
-    return QRCODE_METRICS.run_from(spark, folder, warehouse, hours)
+    return QRCODE_METRICS.run_from(spark, source, warehouse, hours)
 
 
 def audience_deal_bid_performance(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
     """Load daily deal performance by the audiences that the deals target. A deal counts fully for each of them."""
-    return AUDIENCE_PERFORMANCE.run_from(spark, folder, warehouse, hours)
+    return AUDIENCE_PERFORMANCE.run_from(spark, source, warehouse, hours)

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from bidtally.plans.sql import BEACON_SUMS, BID_SUMS, KNOWN_DOMAIN, WITH_LOGS, counts, dollars, elements, first_dated_request, parsed
+from bidtally.plans.sql import (
+    BEACON_SUMS,
+    BID_SUMS,
+    KNOWN_DOMAIN,
+    WITH_LOGS,
+    counts,
+    dollars,
+    elements,
+    first_dated_request,
+    parsed,
+)
 
 SOLD = f"{counts('impression_rendered_count')}, {dollars('exchange_gross_revenue_usd')}"
 
@@ -15,7 +25,8 @@ FROM beacon_metric_fact GROUP BY ALL
 
 ALL_DOMAINS_METRICS_SQL = f"""
 WITH requests AS (
-    SELECT impression_request_hour AS event_hour, {KNOWN_DOMAIN}, 10 * count(DISTINCT adserver_request_id) AS impression_request_count
+    SELECT impression_request_hour AS event_hour, {KNOWN_DOMAIN},
+           10 * count(DISTINCT adserver_request_id) AS impression_request_count
     FROM impression_requests WHERE adserver_request_id IS NOT NULL AND impression_request_hour IS NOT NULL GROUP BY 1, 2
 ), domains AS (
     SELECT event_hour, placement_domain_key, domain_name, publisher_id, {counts("impression_request_count")}, {SOLD}
@@ -32,7 +43,8 @@ def _reached(log: str) -> str:
     return f"count(*) FILTER (adserver_request_id IN (SELECT adserver_request_id FROM {log}))"
 
 
-_THROTTLING = f"adserver_events WHERE event_type = 'smart-throttling' AND len({elements('doc', '$.data.throttled')}) > 0"
+_HELD_BACK = elements("doc", "$.data.throttled")
+_THROTTLING = f"adserver_events WHERE event_type = 'smart-throttling' AND len({_HELD_BACK}) > 0"
 
 MULTI_LEVEL_IMPRESSION_REQUEST_SUPPLY_SQL = f"""{WITH_LOGS}
 SELECT impression_request_hour AS event_hour, {KNOWN_DOMAIN}, count(*) AS impression_request_count,
@@ -91,12 +103,14 @@ ORTB_HEALTH_METRICS_SQL = f"""{WITH_FIELDS}
 SELECT event_hour::DATE AS event_day,
        CASE WHEN json_type(doc, '$.site.domain') = 'VARCHAR' AND replace(doc ->> '$.site.domain', ' ', '') <> ''
             THEN doc ->> '$.site.domain' ELSE '[unknown_placement_domain]' END AS site_domain,
-       field_path, count(*) AS request_count, count(*) FILTER (is_filled) AS filled_count, avg(is_filled::INT) AS filled_share
+       field_path, count(*) AS request_count, count(*) FILTER (is_filled) AS filled_count,
+       avg(is_filled::INT) AS filled_share
 FROM fields GROUP BY 1, 2, 3
 """
 
 ORTB_HEALTH_BEACON_METRICS_SQL = f"""{WITH_FIELDS}, requests AS (
-    SELECT doc ->> '$.id' AS adserver_request_id, field_path, min(event_hour) AS event_hour, bool_or(is_filled) AS is_filled
+    SELECT doc ->> '$.id' AS adserver_request_id, field_path, min(event_hour) AS event_hour,
+           bool_or(is_filled) AS is_filled
     FROM fields WHERE adserver_request_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT requests.event_hour, field_path, is_filled, count(DISTINCT adserver_request_id) AS request_count,
@@ -123,21 +137,26 @@ WITH_PUBLISHERS = _with_retention(
     "publisher_earnings_usd",
     "beacon_metric_fact JOIN placement_domains USING (placement_domain_key) WHERE publisher_id IS NOT NULL",
 )
-WITH_SEATS = _with_retention("source_id, seat_id", "exchange_gross_revenue_usd", "beacon_metric_fact WHERE seat_id IS NOT NULL")
+WITH_SEATS = _with_retention(
+    "source_id, seat_id", "exchange_gross_revenue_usd", "beacon_metric_fact WHERE seat_id IS NOT NULL"
+)
 
 PRIMARY_PUBLISHER_RETENTION_SQL = f"""{WITH_PUBLISHERS}
-SELECT event_day, publisher_id, today AS earnings_usd, yesterday AS previous_earnings_usd, retention_ratio FROM retention
+SELECT event_day, publisher_id, today AS earnings_usd, yesterday AS previous_earnings_usd, retention_ratio
+FROM retention
 """
 
 TRADER_SEAT_RETENTION_SQL = f"""{WITH_SEATS}
-SELECT event_day, source_id, seat_id, today AS revenue_usd, yesterday AS previous_revenue_usd, retention_ratio FROM retention
+SELECT event_day, source_id, seat_id, today AS revenue_usd, yesterday AS previous_revenue_usd, retention_ratio
+FROM retention
 """
 
 TRADER_SEAT_RETENTION_STATUS_SQL = f"""{WITH_SEATS}
 SELECT event_day, source_id, seat_id, first_active_day,
        CASE WHEN is_active AND was_active THEN 'retained' WHEN was_active THEN 'churned'
             WHEN event_day > first_active_day THEN 'returned' ELSE 'new' END AS status
-FROM retention JOIN (SELECT source_id, seat_id, min(event_day) AS first_active_day FROM daily GROUP BY ALL) USING (source_id, seat_id)
+FROM retention JOIN (SELECT source_id, seat_id, min(event_day) AS first_active_day FROM daily GROUP BY ALL)
+USING (source_id, seat_id)
 """
 
 DSP_SEAT_DAILY_EARNINGS_SQL = f"""
@@ -146,7 +165,8 @@ FROM beacon_metric_fact GROUP BY ALL
 """
 
 DAILY_QRCODE_METRICS_SQL = f"""{WITH_LOGS}, scans AS (
-    SELECT event_timestamp::DATE AS event_day, source_id, coalesce(deal_id, '[no_deal_id]') AS deal_id, 10 * count(*) AS scan_count
+    SELECT event_timestamp::DATE AS event_day, source_id, coalesce(deal_id, '[no_deal_id]') AS deal_id,
+           10 * count(*) AS scan_count
     FROM beacons WHERE event_type = 'qr_scan' AND event_timestamp IS NOT NULL GROUP BY 1, 2, 3
 )
 SELECT *, scan_count / nullif(impression_rendered_count, 0) AS scan_rate

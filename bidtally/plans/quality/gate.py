@@ -12,7 +12,7 @@ from bidtally.plans.load import HOURLY, Load
 from bidtally.plans.logs import DOMAIN, UNKNOWN
 from bidtally.plans.quality.integrity import CHECKED_KEY, IMBALANCE, known_keys
 from bidtally.session import in_parallel
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT
 from bidtally.sources.tables import Warehouse
 
@@ -68,21 +68,20 @@ GATE_REPORT = Load("quality_gate_report", HOURLY, _report)
 GATE_EXAMPLES = Load("quality_gate_examples", HOURLY, _examples)
 
 
-def write_gate_report(inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
-    """Store the report of some hours and a few offending rows of each failed check, and return the report."""
-    in_parallel(inputs.spark, lambda load: load.write(inputs, warehouse, hours), [GATE_REPORT, GATE_EXAMPLES])
-    return GATE_REPORT.read(warehouse, hours)
-
+def quality_gate_report(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
+    """Write the fatal and warning checks of the facts, hour by hour, with whether later loads may go ahead.
 
-def pass_gate(inputs: Inputs, warehouse: Warehouse, hours: Hours) -> list[Finding]:
-    """Report on some hours, then raise ``CheckFailed`` if a fatal check failed, or else return the warnings."""
-    failed = write_gate_report(inputs, warehouse, hours).where("NOT passed")
-    checks = [Check("quality_gate", severity, failed.where(F.col("severity") == severity)) for severity in (FATAL, WARNING)]
-    return expect_no_rows(checks, HOURLY)
+    A few offending rows of each failed check go to ``quality_gate_examples``.
+    """
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
+    in_parallel(spark, lambda load: load.write(inputs, target, hours), [GATE_REPORT, GATE_EXAMPLES])
+    return GATE_REPORT.read(target, hours)
 
 
-def quality_gate_report(
-    spark: SparkSession, folder: str, warehouse: str | None = None, hours: Hours | None = None
-) -> DataFrame:
-    """Write the fatal and warning checks of the facts, hour by hour, with whether later loads may go ahead."""
-    return write_gate_report(Inputs.from_folder(spark, folder), Warehouse(spark, warehouse), hours)
+def pass_quality_gate(spark: SparkSession, source: Source, warehouse: str, hours: Hours) -> list[Finding]:
+    """Write the report of some hours, then fail if a fatal check failed, or else return the warnings."""
+    failed = quality_gate_report(spark, source, warehouse, hours).where("NOT passed")
+    checks = [Check("quality_gate", level, failed.where(F.col("severity") == level)) for level in (FATAL, WARNING)]
+    return expect_no_rows(checks, HOURLY)

@@ -9,16 +9,27 @@ from bidtally.functions.times import add_hours, hours_between, tag_hour
 from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.operators.completeness import fill_gaps, hour_gaps, hourly_counts
 from bidtally.operators.merges import TAG
-from bidtally.sources.inputs import Inputs
-from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS, LANDING_TABLES, TAGGED_TABLES
+from bidtally.sources.inputs import Inputs, Source
+from bidtally.sources.schemas import (
+    BEACON_FACT,
+    BID_FACT,
+    BID_REQUESTS,
+    IMPRESSION_REQUESTS,
+    LANDING_TABLES,
+    TAGGED_TABLES,
+)
 
+BUYER_COLUMNS = {BID_FACT: "source_id", BEACON_FACT: "source_id", BID_REQUESTS: "endpoint_source_id"}
 
-def missing_hour_ranges(spark: SparkSession, folder: str) -> DataFrame:
+
+def missing_hour_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of hours missing between a buyer's rows in the facts and the bid-request log, for backfills."""
-    inputs, buyer = Inputs.from_folder(spark, folder), ["table_name", "source_id"]
+    inputs, buyer = Inputs.of(spark, source), ["table_name", "source_id"]
     sightings = stack(
-        inputs.read(table).selectExpr(f"'{table.name}' AS table_name", f"{source} AS source_id", f"{table.time} AS hour")
-        for table, source in ((BID_FACT, "source_id"), (BEACON_FACT, "source_id"), (BID_REQUESTS, "endpoint_source_id"))
+        inputs.read(table).selectExpr(
+            f"'{table.name}' AS table_name", f"{buyer_column} AS source_id", f"{table.time} AS hour"
+        )
+        for table, buyer_column in BUYER_COLUMNS.items()
     )
     gaps = hour_gaps(sightings.distinct(), buyer, "hour").where("missing_hours > 0")
     return gaps.select(
@@ -29,9 +40,9 @@ def missing_hour_ranges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hourly_volume_anomalies(spark: SparkSession, folder: str, deviation: float = 0.5) -> DataFrame:
+def hourly_volume_anomalies(spark: SparkSession, source: Source, deviation: float = 0.5) -> DataFrame:
     """The hours whose row count is off by more than ``deviation`` from the median of that hour on all other days."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     rows = stack(
         inputs.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.time} AS event_hour")
         for table in (IMPRESSION_REQUESTS, BID_REQUESTS, BID_FACT, BEACON_FACT)
@@ -51,13 +62,15 @@ def hourly_volume_anomalies(spark: SparkSession, folder: str, deviation: float =
     )
 
 
-def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How many hours after their own hour the rows of each input arrive, for choosing waits and rerun windows."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     delays = {table: hours_between("event_timestamp", "event_hour") for table in LANDING_TABLES}
     delays |= {table: hours_between(table.time, tag_hour(TAG)) for table in TAGGED_TABLES}
     rows = stack(
-        inputs.read(table).select(F.lit(table.name).alias("table_name"), delay.alias("delay_hours"), F.expr("1L AS row_count"))
+        inputs.read(table).select(
+            F.lit(table.name).alias("table_name"), delay.alias("delay_hours"), F.expr("1L AS row_count")
+        )
         for table, delay in delays.items()
     )
     counts = sum_measures(rows, ["table_name", "delay_hours"], ["row_count"]).dropna()

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import preview_distinct, sum_measures
 from bidtally.plans.deals.measures import KEY
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT
 
 DEFAULT_DAYS = (date(2024, 3, 31), date(2024, 4, 1))
 DEFAULT_HOURS = Hours.between("2024-03-30T22:00", "2024-03-31T02:00")
 
 
-def daily_control_totals(spark: SparkSession, folder: str, hours: Hours | None = None) -> DataFrame:
+def daily_control_totals(spark: SparkSession, source: Source, hours: Hours | None = None) -> DataFrame:
     """Each day's revenue, rows, and first and last hour with data, for checking a load or bounding a rebuild."""
     return sum_measures(
-        Inputs.from_folder(spark, folder).read(BEACON_FACT, hours),
+        Inputs.of(spark, source).read(BEACON_FACT, hours),
         ["event_day"],
         ["exchange_gross_revenue_usd"],
         F.count("*").alias("row_count"),
@@ -32,17 +32,19 @@ def daily_control_totals(spark: SparkSession, folder: str, hours: Hours | None =
 
 
 def spot_check_slice(
-    spark: SparkSession, folder: str, days: Sequence[date] = DEFAULT_DAYS, hours: Hours = DEFAULT_HOURS
+    spark: SparkSession, source: Source, days: Sequence[date] = DEFAULT_DAYS, hours: Hours = DEFAULT_HOURS
 ) -> DataFrame:
     """Rows and revenue per hour and buyer, for some days, some hours, and the latest hour loaded."""
-    fact = Inputs.from_folder(spark, folder).read(BEACON_FACT)
+    fact = Inputs.of(spark, source).read(BEACON_FACT)
     is_latest = F.col("event_hour") == fact.agg(F.max("event_hour")).scalar()
     chosen = fact.where(F.col("event_day").isin(list(days)) | F.expr(hours.cover("event_hour")) | is_latest)
     return sum_measures(
-        chosen.selectExpr("*", "1L AS row_count"), ["event_hour", "source_id"], ["row_count", "exchange_gross_revenue_usd"]
+        chosen.selectExpr("*", "1L AS row_count"),
+        ["event_hour", "source_id"],
+        ["row_count", "exchange_gross_revenue_usd"],
     )
 
 
-def preview_distinct_values(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def preview_distinct_values(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The first few distinct days in the bid fact, and the first few distinct values of each dimension."""
-    return preview_distinct(Inputs.from_folder(spark, folder).read(BID_FACT), KEY, count)
+    return preview_distinct(Inputs.of(spark, source).read(BID_FACT), KEY, count)

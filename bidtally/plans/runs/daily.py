@@ -25,7 +25,7 @@ from bidtally.plans.marts.field_health import HEALTH_BY_SITE
 from bidtally.plans.quality.readiness import MinRows, hour_readiness
 from bidtally.plans.runs.tasks import BLOCKED, LOADED, WAITING, Run
 from bidtally.session import in_parallel
-from bidtally.sources.inputs import Inputs
+from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse
 
@@ -45,7 +45,9 @@ NEEDS = {
 SEAT_CHAIN = (SEAT_EARNINGS, SEAT_RETENTION, SEAT_STATUS)
 
 
-def run_daily(inputs: Inputs, warehouse: Warehouse, days: Sequence[date], min_rows: MinRows = 1, reload: bool = False) -> DataFrame:
+def run_daily(
+    inputs: Inputs, warehouse: Warehouse, days: Sequence[date], min_rows: MinRows = 1, reload: bool = False
+) -> DataFrame:
     """Run the daily loads whose inputs are complete, and return each task's status and stored rows per day.
 
     A table is complete when each of the day's 24 hours holds ``min_rows`` rows. The status is ``loaded``,
@@ -78,24 +80,28 @@ def _task_report(run: Run, days: Sequence[date]) -> DataFrame:
         loaded = run.finished(load.name, days)
         statuses = ",".join(f"{day}:{LOADED if day in loaded else run.outcome(load.name, day)}" for day in days)
         rows = run.inputs.spark.range(1).selectExpr(f"explode(str_to_map(nullif('{statuses}', ''))) AS (day, status)")
-        parts.append(rows.selectExpr("date(day) AS run_day", f"'{load.name}' AS task_name", "status", "0L AS rows_written"))
+        parts.append(
+            rows.selectExpr("date(day) AS run_day", f"'{load.name}' AS task_name", "status", "0L AS rows_written")
+        )
         if loaded:
             rows = load.table(run.warehouse).read(loaded)
             parts.append(
-                rows.selectExpr("event_day AS run_day", f"'{load.name}' AS task_name", f"'{LOADED}' AS status", "1L AS rows_written")
+                rows.selectExpr(
+                    "event_day AS run_day", f"'{load.name}' AS task_name", f"'{LOADED}' AS status", "1L AS rows_written"
+                )
             )
     return sum_measures(stack(parts), ["run_day", "task_name", "status"], ["rows_written"])
 
 
 def daily_aggregates_run(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     warehouse: str | None = None,
     hours: Hours | None = None,
     min_rows: MinRows = 1,
     reload: bool = False,
 ) -> DataFrame:
     """The whole daily run, for the days that ``hours`` touch: readiness, the eight loads, and their checks."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     hours = inputs.span(BEACON_FACT) if hours is None else hours
     return run_daily(inputs, Warehouse(spark, warehouse), hours.days, min_rows, reload)

@@ -41,7 +41,8 @@ _TASK_REPORTS = "\nUNION ALL\n".join(
     f"""SELECT run_day, '{task}' AS task_name,
                CASE WHEN list_has_all(complete_tables, {needs}) THEN 'loaded' ELSE 'waiting' END AS status,
                CASE WHEN status = 'loaded' THEN coalesce(size, 0) ELSE 0 END AS rows_written
-        FROM run_days LEFT JOIN (SELECT event_day AS run_day, count(*) AS size FROM ({rows}) GROUP BY ALL) USING (run_day)"""
+        FROM run_days LEFT JOIN (SELECT event_day AS run_day, count(*) AS size FROM ({rows}) GROUP BY ALL)
+        USING (run_day)"""
     for task, (rows, needs) in _DAILY_TASKS.items()
 )
 
@@ -50,7 +51,8 @@ WITH complete AS (
     SELECT table_name, event_hour::DATE AS run_day FROM {INPUT_ROWS} GROUP BY ALL HAVING count(DISTINCT event_hour) = 24
 ), run_days AS (
     SELECT run_day, list(table_name) AS complete_tables
-    FROM (SELECT unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE AS run_day FROM beacon_metric_fact)
+    FROM (SELECT unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE AS run_day
+          FROM beacon_metric_fact)
     LEFT JOIN complete USING (run_day) GROUP BY ALL
 )
 {_TASK_REPORTS}

@@ -7,7 +7,9 @@ TAG_FORMAT = "'%Y-%m-%dT%H:00:00'"
 ATTRIBUTES = "placement_domain_key, country_code, user_agent_device_category, user_agent_browser"
 KNOWN_DOMAIN = "coalesce(placement_domain_key, '[unknown_placement_domain]') AS placement_domain_key"
 KNOWN_COUNTRY = "coalesce(country_code, 'unknown_country') AS country_code"
-KNOWN_DEVICE = "coalesce(user_agent_device_category, '[unknown_user_agent_device_category]') AS user_agent_device_category"
+KNOWN_DEVICE = (
+    "coalesce(user_agent_device_category, '[unknown_user_agent_device_category]') AS user_agent_device_category"
+)
 KNOWN_BROWSER = "coalesce(user_agent_browser, '[unknown_user_agent_browser]') AS user_agent_browser"
 KNOWN_ATTRIBUTES = f"{KNOWN_DOMAIN}, {KNOWN_COUNTRY}, {KNOWN_DEVICE}, {KNOWN_BROWSER}"
 
@@ -41,7 +43,8 @@ def dollars(*names: str) -> str:
 def first_request(*order: str, where: str = "true") -> str:
     """Each request id's first impression request, by its timestamp and then the given columns."""
     sort = ", ".join(f"{name} NULLS LAST" for name in ("impression_request_timestamp", *order))
-    return f"""(SELECT * EXCLUDE (etl_batch_tag) FROM impression_requests WHERE adserver_request_id IS NOT NULL AND {where}
+    return f"""(SELECT * EXCLUDE (etl_batch_tag) FROM impression_requests WHERE adserver_request_id IS NOT NULL
+                AND {where}
         QUALIFY row_number() OVER (PARTITION BY adserver_request_id ORDER BY {sort}) = 1)"""
 
 
@@ -51,7 +54,9 @@ def first_dated_request(*order: str) -> str:
 
 
 BID_SUMS = f"{counts('bid_count')}, coalesce(sum(bid_amount_usd), 0)::DECIMAL(20,10) AS bid_amount_usd"
-BEACON_SUMS = f"{counts('impression_rendered_count', 'server_impression_count')}, {dollars('exchange_gross_revenue_usd')}"
+BEACON_SUMS = (
+    f"{counts('impression_rendered_count', 'server_impression_count')}, {dollars('exchange_gross_revenue_usd')}"
+)
 
 # The start of a statement: the logs, parsed and without copies.
 WITH_LOGS = f"""

@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.hours import Hours
-from bidtally.session import run_folder
+from bidtally.session import checkpointed, in_parallel, run_folder
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
 
 
 class Inputs:
     """The input tables of one run. Each is opened once, so a load and its check see the same files."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[InputTable], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[InputTable], DataFrame],
+        shared: Mapping[Derivation, DataFrame] | None = None,
+    ):
         self.spark = spark
+        self.shared = shared or {}
         self._open = cache(open_table)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Inputs:
+        """The given inputs, or those in the given folder."""
+        return source if isinstance(source, cls) else cls.from_folder(spark, source)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder, read with declared schemas."""
@@ -47,6 +58,15 @@ class Inputs:
         """These inputs with every row outside the given hours hidden, from lookups too."""
         return Inputs(self.spark, lambda table: self.read(table, hours))
 
+    def derive(self, derivation: Derivation) -> DataFrame:
+        """What a function makes of these inputs, from its stored copy if it is shared."""
+        return self.shared[derivation] if derivation in self.shared else derivation(self)
+
+    def sharing(self, derivations: Sequence[Derivation]) -> Inputs:
+        """These inputs with some derived logs computed once and stored, for a run in which many loads read them."""
+        copies = in_parallel(self.spark, lambda derivation: checkpointed(derivation(self)), derivations)
+        return Inputs(self.spark, self._open, dict(zip(derivations, copies)))
+
     def span(self, *tables: InputTable) -> Hours:
         """Every hour from the first to the last in which any of the tables has a row."""
         times = reduce(DataFrame.union, (self.read(table).selectExpr(f"{table.time} AS time") for table in tables))
@@ -54,6 +74,10 @@ class Inputs:
         return Hours.between(first, last) if first else Hours()
 
 
+Source = str | Inputs
+Derivation = Callable[[Inputs], DataFrame]
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: InputTable, files_per_delivery: int | None = None
 ) -> DataFrame:

@@ -19,15 +19,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from bidtally.session import run_folder
 from bidtally.sources.files import Folder
 
+# The key of the slice of rows without a time, and the name that Spark gives its folder.
 NO_TIME = "none"
-DATE_LENGTH = len("2024-04-01")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Slice = date | str | None
 
@@ -51,6 +51,7 @@ class Version:
 
     number: int = 0
     slices: dict[str, list[str]] = field(default_factory=dict)
+    slice_by: str | None = None
     schema: dict | None = None
     last_write: str | None = None
     last_delivery: int | None = None
@@ -61,9 +62,10 @@ def slice_key(value: Slice) -> str:
     return value.isoformat() if isinstance(value, date) else value or NO_TIME
 
 
-def slice_key_of(column: str) -> Column:
-    """``slice_key`` for a column."""
-    return F.expr(f"coalesce(replace(string({column}), ' ', 'T'), '{NO_TIME}')")
+def slice_keys(rows: DataFrame, column: str) -> list[str]:
+    """The keys of the distinct hours, days or batch tags in a column, ascending. The calendar bounds their number."""
+    values = rows.select(column).distinct().selectExpr(f"replace(string({column}), ' ', 'T')")
+    return sorted(slice_key(value) for (value,) in values.collect())
 
 
 class Table:
@@ -81,8 +83,7 @@ class Table:
 
     def latest(self) -> Version:
         """The current version."""
-        number = self.folder.count("versions")
-        return self._version(number) if number else Version()
+        return _latest_version(self.folder)
 
     def read(self, slices: Iterable[Slice] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all slices or of the given ones. Only the folders of their days are listed."""
@@ -93,10 +94,11 @@ class Table:
         keys = version.slices if slices is None else {slice_key(value) for value in slices}
         parts = sorted((write, key) for key in keys for write in version.slices.get(key, ()))
         if not parts:
-            return self.spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
         folders = sorted({f"{self.path}/{_day_folder(write, key)}" for write, key in parts})
-        current = ", ".join(f"'{key}/{write}'" for write, key in parts)
-        stored = self.spark.read.schema(schema.add("_part", "string")).parquet(*folders)
+        slice_type = schema[self.slice_by].dataType.simpleString()
+        current = ", ".join(_part(write, _slice_literal(key, slice_type)) for write, key in parts)
+        stored = self.spark.read.schema(schema.add("_part", "long")).parquet(*folders)
         return stored.where(f"_part IN ({current})").drop("_part")
 
     def replace(
@@ -122,7 +124,7 @@ class Table:
         """Add rows and return the keys of their slices. A stream's replay of its last delivery adds nothing."""
         latest = self.latest()
         if delivery is not None and delivery == latest.last_delivery:
-            return [key for key, writes in latest.slices.items() if latest.last_write in writes]
+            return sorted(key for key, writes in latest.slices.items() if latest.last_write in writes)
         write = self.write(rows)
         self.publish(write, delivery=delivery)
         return write.slices
@@ -132,17 +134,16 @@ class Table:
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
         (
-            rows.withColumn("_part", F.concat(slice_key_of(self.slice_by), F.lit(f"/{name}")))
-            .withColumn("_day", F.expr(f"left(substring_index(_part, '/', 1), {DATE_LENGTH})"))
-            .sortWithinPartitions("_day", "_part", *self.sort_by)
+            rows.selectExpr("*", f"{_part(name, self.slice_by)} AS _part", f"date({self.slice_by}) AS _day")
+            .sortWithinPartitions("_day", self.slice_by, *self.sort_by)
             .write.partitionBy("_day")
             .parquet(path)
         )
-        keys = [entry.removeprefix("_day=") for entry in self.folder.names(f"data/{name}") if entry.startswith("_day=")]
-        if keys and rows.schema[self.slice_by].dataType != DateType():
-            parts = self.spark.read.schema("_part string").parquet(path).select("_part").distinct()
-            keys = [part.split("/")[0] for (part,) in parts.collect()]
-        return Write(name, rows.schema.jsonValue(), sorted(keys))
+        if rows.schema[self.slice_by].dataType == DateType():
+            keys = sorted(day.replace(NULL_PARTITION, NO_TIME) for day in self._days_of(name))
+        else:
+            keys = slice_keys(self.spark.read.schema(rows.schema).parquet(path), self.slice_by)
+        return Write(name, rows.schema.jsonValue(), keys)
 
     def publish(
         self, write: Write, replacing: Iterable[str] = (), based_on: Version | None = None, delivery: int | None = None
@@ -153,32 +154,28 @@ class Table:
         ``WriteConflict`` if one of their slices has changed since. Changes to other slices never conflict.
         """
         cleared = {key: [] for key in replacing}
+        touched = {*cleared, *write.slices}
         while True:
             latest = self.latest()
-            if based_on and any(latest.slices.get(key) != based_on.slices.get(key) for key in (*cleared, *write.slices)):
+            if based_on and any(latest.slices.get(key) != based_on.slices.get(key) for key in touched):
                 raise WriteConflict(self.path)
             slices = latest.slices | cleared
             slices |= {key: [*slices.get(key, ()), write.name] for key in write.slices}
-            version = Version(latest.number + 1, slices, write.schema, write.name, delivery)
+            version = Version(latest.number + 1, slices, self.slice_by, write.schema, write.name, delivery)
             draft = f"data/{write.name}/_{write.name}-{version.number}"
             self.folder.create(f"{draft}/version.json", json.dumps(asdict(version)))
             self.folder.rename(draft, f"versions/{version.number}")
-            if self._version(version.number).last_write == write.name:
+            if _version(self.folder, version.number).last_write == write.name:
                 return
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not read, which the owner may delete while no job runs."""
         used = {_day_folder(write, key) for key, writes in self.latest().slices.items() for write in writes}
-        stored = {
-            f"data/{write}/{entry}"
-            for write in self.folder.names("data")
-            for entry in self.folder.names(f"data/{write}")
-            if entry.startswith("_day=")
-        }
+        stored = {f"data/{write}/_day={day}" for write in self.folder.names("data") for day in self._days_of(write)}
         return [f"{self.path}/{folder}" for folder in sorted(stored - used)]
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self.folder.read(f"versions/{number}/version.json")))
+    def _days_of(self, write: str) -> list[str]:
+        return [name.removeprefix("_day=") for name in self.folder.names(f"data/{write}") if name.startswith("_day=")]
 
 
 class Warehouse:
@@ -195,10 +192,32 @@ class Warehouse:
         """The table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}", slice_by, schema, sort_by)
 
+    def existing(self, name: str) -> Table:
+        """A table that a job has written."""
+        return self.table(name, _latest_version(Folder(self.spark, f"{self.root}/{name}")).slice_by)
+
     def read(self, name: str, slices: Iterable[Slice] | None = None) -> DataFrame:
         """The current rows of a table that a job has written."""
-        return self.table(name, slice_by="").read(slices)
+        return self.existing(name).read(slices)
+
+
+def _version(table: Folder, number: int) -> Version:
+    return Version(**json.loads(table.read(f"versions/{number}/version.json")))
+
+
+def _latest_version(table: Folder) -> Version:
+    number = table.count("versions")
+    return _version(table, number) if number else Version()
 
 
 def _day_folder(write: str, key: str) -> str:
-    return f"data/{write}/_day={key[:DATE_LENGTH]}"
+    return f"data/{write}/_day={NULL_PARTITION if key == NO_TIME else key.split('T')[0]}"
+
+
+def _slice_literal(key: str, slice_type: str) -> str:
+    return "NULL" if key == NO_TIME else f"CAST('{key}' AS {slice_type})"
+
+
+def _part(write: str, slice_value: str) -> str:
+    """SQL for the number that marks one slice of one write, by which readers skip hours that were replaced since."""
+    return f"xxhash64('{write}', {slice_value})"

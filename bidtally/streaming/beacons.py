@@ -25,7 +25,9 @@ MATCH_SCHEMA = """adserver_request_id string, impression_request_timestamp times
     event_type string, event_timestamp timestamp_ntz, delay_ms bigint, event_hour timestamp_ntz"""
 
 
-def stream_beacon_dedup(spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_beacon_dedup(
+    spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each beacon to a raw log exactly once, however late a copy comes, and return the log.
 
     A copy has the date of its original, so only the dates in a delivery are looked up. Rows without a type, a time
@@ -72,7 +74,9 @@ def match_beacons(with_requests: DataFrame, with_beacons: DataFrame) -> DataFram
     )
 
 
-def stream_request_beacon_join(spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_request_beacon_join(
+    spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Give renders and clicks the domain of each request made up to an hour before them, whichever arrives first."""
     target = Warehouse(spark, warehouse)
     seen = target.table("request_beacon_events", "event_hour", EVENT_SCHEMA)
@@ -82,7 +86,9 @@ def stream_request_beacon_join(spark: SparkSession, folder: str, warehouse: str
     )
     beacons = pace.read(spark, folder, BEACONS).where("event_type IN ('rendered', 'click')")
     events = stack([requests, beacons.select(REQUEST_ID, "event_type", "event_timestamp")])
-    events = events.dropna(subset=[REQUEST_ID, "event_timestamp"]).withColumn("event_hour", batch_hour("event_timestamp"))
+    events = events.dropna(subset=[REQUEST_ID, "event_timestamp"]).withColumn(
+        "event_hour", batch_hour("event_timestamp")
+    )
 
     def apply(rows: DataFrame, delivery: int) -> None:
         before, new = seen.latest(), rows.distinct()

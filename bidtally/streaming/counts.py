@@ -21,12 +21,16 @@ READINESS_SCHEMA = "event_day date, min_rows bigint, full_hours bigint, is_compl
 RELEASE_SCHEMA = "event_day date, min_rows bigint"
 
 
-def stream_hourly_counts(spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a table of impression requests per event-time hour. A delivery rewrites only the hours that it changes."""
     table = Warehouse(spark, warehouse).table("hourly_request_counts", "window_start", WINDOW_SCHEMA)
-    windows = hourly_counts(pace.read(spark, folder, IMPRESSION_REQUESTS), F.window("impression_request_timestamp", "1 hour"))
+    windows = hourly_counts(
+        pace.read(spark, folder, IMPRESSION_REQUESTS), F.window("impression_request_timestamp", "1 hour")
+    )
     counts = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "row_count")
-    return pace.consume(counts, table, lambda changed, _: table.replace(changed.repartition("window_start")))
+    return pace.consume(counts, table, lambda changed, _: table.replace(changed.repartition(F.to_date("window_start"))))
 
 
 def day_readiness(counts: DataFrame, thresholds: Sequence[int]) -> DataFrame:

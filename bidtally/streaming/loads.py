@@ -32,7 +32,9 @@ def stream_deal_performance(
     def apply(bid_requests: DataFrame, delivery: int) -> None:
         days = offers.append(deal_offers(bid_requests), delivery)
         hours = Hours.of_days(map(date.fromisoformat, days))
-        rows = deal_measures(Inputs.from_folder(spark, folder), hours, lambda hour: hour, rate, offers=offers.read(days))
+        rows = deal_measures(
+            Inputs.from_folder(spark, folder), hours, lambda hour: hour, rate, offers=offers.read(days)
+        )
         aggregate.replace(rows, days)
 
     return pace.consume(pace.read(spark, folder, BID_REQUESTS), aggregate, apply).drop(TAG)
@@ -47,7 +49,9 @@ def affected_batches(touched: Hours, stored: Hours) -> Hours:
     return Hours(affected)
 
 
-def stream_experiment_assignments(spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_experiment_assignments(
+    spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a table of experiment assignments current from the stream of ad-server events.
 
     A late row can turn the next hour's row into a repeat, and so the one after that back into an assignment.

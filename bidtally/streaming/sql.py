@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from bidtally.plans.deals.sql import windowed_deal_sql
 
-_STREAMED_DAYS = windowed_deal_sql("CASE WHEN h::DATE IN (SELECT bid_request_day FROM raw_log_bid_request_imp) THEN h END")
+_STREAMED_DAYS = windowed_deal_sql(
+    "CASE WHEN h::DATE IN (SELECT bid_request_day FROM raw_log_bid_request_imp) THEN h END"
+)
 
 STREAM_DEAL_PERFORMANCE_SQL = f"SELECT * EXCLUDE (etl_batch_tag) FROM ({_STREAMED_DAYS})"
 
