@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.functions.payloads import payload
+from bidtally.session import spread
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: Mapping[str, str]) -> DataFrame:
@@ -34,8 +35,8 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
 
 def with_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add the JSON in the column ``text`` as the column ``payload`` of the declared type, null if malformed.
+    """Add the JSON in a scan's column ``text`` as the column ``payload`` of the declared type, null if malformed.
 
     The value comes from a generator. Spark would copy a plain expression into each later filter and parse again.
     """
-    return rows.withColumn("payload", F.explode(F.array(payload(text, schema))))
+    return spread(rows).withColumn("payload", F.explode(F.array(payload(text, schema))))

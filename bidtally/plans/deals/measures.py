@@ -20,6 +20,7 @@ from bidtally.operators.conform import conform
 from bidtally.operators.joins import enrich
 from bidtally.operators.merges import TAG
 from bidtally.plans.logs import ATTRIBUTES, NO_DEAL, REQUEST_ID, UNKNOWN, listed_deal_ids
+from bidtally.session import spread
 from bidtally.sources.inputs import Inputs
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Table, Warehouse
@@ -72,7 +73,7 @@ def deal_offers(bid_requests: DataFrame, open_auction: str | None = NO_DEAL) ->
 
     A request without deals, and a listed deal without an id, give a row whose deal is ``open_auction``.
     """
-    listings = bid_requests.withColumn("listed_id", F.explode_outer(listed_deal_ids()))
+    listings = spread(bid_requests).withColumn("listed_id", F.explode_outer(listed_deal_ids()))
     return listings.withColumn("deal_id", F.coalesce("listed_id", F.lit(open_auction))).selectExpr(
         "bid_request_hour AS event_hour",
         "bid_request_day AS event_day",

@@ -14,6 +14,7 @@ from bidtally.hours import Hours
 from bidtally.operators.aggregates import align_facts, sum_measures, top_per_group
 from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES, OFFER_KEY, deal_offers
 from bidtally.plans.logs import NO_DEAL, REQUEST_ID, bids_of, distinct_responses
+from bidtally.session import spread
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
 
@@ -96,7 +97,8 @@ def deal_bid_compliance(spark: SparkSession, source: Source) -> DataFrame:
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
     deals = payload("imp_pmp_json", "struct<deals: array<struct<id: string, bidfloor: variant>>>")["deals"]
     floors = (
-        requests.select(*request, F.inline(deals).alias("deal_id", "bidfloor"))
+        spread(requests)
+        .select(*request, F.inline(deals).alias("deal_id", "bidfloor"))
         .groupBy(*offer)
         .agg(F.min(exact_number(F.col("bidfloor"))).alias("floor"), F.lit(True).alias("is_offered"))
     )

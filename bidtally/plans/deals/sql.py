@@ -75,6 +75,19 @@ _STALE_DAYS = "SELECT data_hour::DATE FROM data_hours WHERE arrival_day > data_h
 
 DEAL_PERFORMANCE_LATE_REPAIR_SQL = windowed_deal_sql(f"CASE WHEN h::DATE IN ({_STALE_DAYS}) THEN {DAY_END} END")
 
+# What holds per day, buyer and deal in whatever order the hours ran. Conflicting lookup rows count in some windows.
+DEAL_TOTAL_BOUNDS_SQL = f"""{WITH_LOGS}, variants AS (
+    SELECT adserver_request_id, impression_request_hour::DATE AS bid_request_day, count(DISTINCT [{ATTRIBUTES}]) AS n
+    FROM impression_requests GROUP BY ALL
+), requests AS (
+    SELECT DISTINCT bid_request_day AS event_day, source_id, coalesce(listed_id, '[no_deal_id]') AS deal_id,
+           bid_request_hour, adserver_request_id, 10 AS fewest_requests, 10 * coalesce(n, 1) AS most_requests
+    FROM listings LEFT JOIN variants USING (adserver_request_id, bid_request_day)
+)
+SELECT event_day, source_id, deal_id, {counts("fewest_requests", "most_requests")}, {BID_SUMS}, {BEACON_SUMS}
+FROM (FROM requests UNION ALL BY NAME FROM bid_fact UNION ALL BY NAME FROM beacon_metric_fact) GROUP BY ALL
+"""
+
 MERGE_STRICT_NULL_KEYS_SQL = f"""
 WITH marked AS (
     SELECT *, country_code IS NULL OR user_agent_device_category IS NULL OR user_agent_browser IS NULL AS has_null

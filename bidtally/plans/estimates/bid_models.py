@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bidtally.plans.estimates.evaluation import model_folder, report_error
 from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, bid_count, bids_of, first_attributes, listed_deal_ids
-from bidtally.session import checkpointed
+from bidtally.session import checkpointed, spread
 from bidtally.sources.files import Folder
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, RESPONSES
@@ -124,7 +124,7 @@ def bid_price_model(
 def _offers(inputs: Inputs) -> DataFrame:
     """One row per request and buyer asked, with its first day and what was on offer."""
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
-    requests = requests.dropna(subset=EXAMPLE).withColumn("deals", listed_deal_ids())
+    requests = spread(requests.dropna(subset=EXAMPLE)).withColumn("deals", listed_deal_ids())
     features = (F.expr(f"{aggregate} AS {name}") for name, aggregate in OFFER_FEATURES.items())
     return requests.groupBy(*EXAMPLE).agg(F.min("bid_request_day").alias("day"), *features)
 

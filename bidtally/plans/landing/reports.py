@@ -10,7 +10,7 @@ from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.operators.json_paths import skeleton, skeleton_paths
 from bidtally.plans.landing.retention import KEEP_DAYS
-from bidtally.session import checkpointed
+from bidtally.session import checkpointed, spread
 from bidtally.sources.inputs import Inputs, Source, create_access_views
 from bidtally.sources.schemas import ADSERVER_EVENTS, REQUEST_BODIES
 
@@ -54,7 +54,7 @@ def payload_schema_drift(spark: SparkSession, source: Source, hours: Hours | Non
     """Every JSON path and type in the landing tables, with its number of rows and its first and last hour."""
     inputs = Inputs.of(spark, source)
     payloads = stack(
-        inputs.read(table, hours)
+        spread(inputs.read(table, hours))
         .where("src IS NOT NULL")
         .select(F.lit(table.name).alias("table_name"), skeleton("src"), "event_hour")
         for table in (ADSERVER_EVENTS, REQUEST_BODIES)

@@ -48,6 +48,15 @@ def run_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="bidtally-")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan's rows on all cores, ahead of costly parsing, if its files would keep under half of them busy.
+
+    JSON compresses so well that a few small files can hold minutes of work. A large scan is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The same rows, read back from a copy in the shared folder, which cuts their lineage and outlives executors."""
     path = f"{run_folder(rows.sparkSession)}/checkpoint"
