@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
 HOUR = timedelta(hours=1)
@@ -55,6 +55,11 @@ class Hours(tuple[datetime, ...]):
         """The hours of the given days, which need not be adjacent."""
         return cls(hour for day in days for hour in cls.between_days(day))
 
+    @classmethod
+    def of_periods(cls, periods: Sequence[date]) -> Hours:
+        """The given hours, or the hours of the given days."""
+        return cls(periods) if all(isinstance(period, datetime) for period in periods) else cls.of_days(periods)
+
     @property
     def first(self) -> datetime:
         return self[0]

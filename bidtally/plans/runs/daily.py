@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.hours import Hours
-from bidtally.operators.aggregates import stack, sum_measures
+from bidtally.operators.aggregates import align_facts
 from bidtally.plans.buyer_reports.discrepancy import ADJUSTMENT_FACTORS
 from bidtally.plans.load import Load
 from bidtally.plans.marts.daily import (
@@ -23,8 +22,8 @@ from bidtally.plans.marts.daily import (
 )
 from bidtally.plans.marts.field_health import HEALTH_BY_SITE
 from bidtally.plans.quality.readiness import MinRows, hour_readiness
-from bidtally.plans.runs.tasks import BLOCKED, LOADED, WAITING, Run
-from bidtally.session import in_parallel
+from bidtally.plans.runs.tasks import BLOCKED, LOADED, WAITING, TaskRecord
+from bidtally.session import in_parallel, text_rows
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse
@@ -45,63 +44,58 @@ NEEDS = {
 SEAT_CHAIN = (SEAT_EARNINGS, SEAT_RETENTION, SEAT_STATUS)
 
 
-def run_daily(
-    inputs: Inputs, warehouse: Warehouse, days: Sequence[date], min_rows: MinRows = 1, reload: bool = False
+def daily_aggregates_run(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours | None = None,
+    min_rows: MinRows = 1,
+    reload: bool = False,
 ) -> DataFrame:
-    """Run the daily loads whose inputs are complete, and return each task's status and stored rows per day.
+    """The whole daily run, for the days that ``hours`` touch: readiness, the eight loads, and their checks.
 
-    A table is complete when each of the day's 24 hours holds ``min_rows`` rows. The status is ``loaded``,
-    ``waiting`` for input, ``failed`` by a fatal check, or ``blocked`` by one. Days do not block each other.
+    A table is complete when each of the day's 24 hours holds ``min_rows`` rows. Returns each task's stored rows per
+    day and its status: ``loaded``, ``waiting`` for input, ``failed`` by a fatal check, or ``blocked`` by one. Days
+    do not block each other.
     """
-    run = Run(inputs, warehouse, "daily_run_tasks", days, reload)
-    tables = list(dict.fromkeys(table for needs in NEEDS.values() for table in needs))
-    short = hour_readiness(inputs, tables, Hours.of_days(days), min_rows).where("NOT is_ready")
-    incomplete = set(map(tuple, short.select("table_name", F.to_date("batch_hour")).distinct().collect()))
-    chains = [SEAT_CHAIN, *((load,) for load in NEEDS if load not in SEAT_CHAIN)]
-    with run.stage():
-        in_parallel(inputs.spark, partial(_run_chain, run, days, incomplete), chains)
-    return _task_report(run, days)
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
+    days = (inputs.span(BEACON_FACT) if hours is None else hours).days
+    record = TaskRecord(target, "daily_run_tasks", days, reload)
+    incomplete = _incomplete_tables(inputs, days, min_rows)
 
+    def run_chain(chain: Sequence[Load]) -> None:
+        released = set(days)
+        for load in chain:
+            pending = set(record.unfinished(load.name, days))
+            waiting = {day for day in pending if any((table.name, day) in incomplete for table in NEEDS[load])}
+            record.note(load.name, pending - released, BLOCKED)
+            record.note(load.name, waiting, WAITING)
+            record.run_load(load, inputs, sorted(released - waiting))
+            released = set(record.finished(load.name, days))
 
-def _run_chain(run: Run, days: Sequence[date], incomplete: set[tuple[str, date]], chain: Sequence[Load]) -> None:
-    released = set(days)
-    for load in chain:
-        pending = set(run.unfinished(load.name, days))
-        waiting = {day for day in pending if any((table.name, day) in incomplete for table in NEEDS[load])}
-        run.note(load.name, pending - released, BLOCKED)
-        run.note(load.name, waiting, WAITING)
-        run.load(load, sorted(pending & released - waiting))
-        released = set(run.finished(load.name, days))
+    with record.stage():
+        in_parallel(spark, run_chain, [SEAT_CHAIN, *((load,) for load in NEEDS if load not in SEAT_CHAIN)])
+    return _task_report(record, days)
 
 
-def _task_report(run: Run, days: Sequence[date]) -> DataFrame:
-    parts = []
-    for load in NEEDS:
-        loaded = run.finished(load.name, days)
-        statuses = ",".join(f"{day}:{LOADED if day in loaded else run.outcome(load.name, day)}" for day in days)
-        rows = run.inputs.spark.range(1).selectExpr(f"explode(str_to_map(nullif('{statuses}', ''))) AS (day, status)")
-        parts.append(
-            rows.selectExpr("date(day) AS run_day", f"'{load.name}' AS task_name", "status", "0L AS rows_written")
-        )
-        if loaded:
-            rows = load.table(run.warehouse).read(loaded)
-            parts.append(
-                rows.selectExpr(
-                    "event_day AS run_day", f"'{load.name}' AS task_name", f"'{LOADED}' AS status", "1L AS rows_written"
-                )
-            )
-    return sum_measures(stack(parts), ["run_day", "task_name", "status"], ["rows_written"])
+def _incomplete_tables(inputs: Inputs, days: Sequence[date], min_rows: MinRows) -> set[tuple[str, date]]:
+    tables = list(dict.fromkeys(table for needs in NEEDS.values() for table in needs))
+    short = hour_readiness(inputs, tables, Hours.of_days(days), min_rows).where("NOT is_ready")
+    return set(map(tuple, short.select("table_name", F.to_date("batch_hour")).distinct().collect()))
 
 
-def daily_aggregates_run(
-    spark: SparkSession,
-    source: Source,
-    warehouse: str | None = None,
-    hours: Hours | None = None,
-    min_rows: MinRows = 1,
-    reload: bool = False,
-) -> DataFrame:
-    """The whole daily run, for the days that ``hours`` touch: readiness, the eight loads, and their checks."""
-    inputs = Inputs.of(spark, source)
-    hours = inputs.span(BEACON_FACT) if hours is None else hours
-    return run_daily(inputs, Warehouse(spark, warehouse), hours.days, min_rows, reload)
+def _task_report(record: TaskRecord, days: Sequence[date]) -> DataFrame:
+    keys = ["run_day", "task_name", "status"]
+    loaded = {load: record.finished(load.name, days) for load in NEEDS}
+    statuses = [
+        (str(day), load.name, LOADED if day in loaded[load] else record.outcome(load.name, day))
+        for load in NEEDS
+        for day in days
+    ]
+    tasks = text_rows(record.warehouse.spark, statuses, keys).selectExpr("date(run_day)", "task_name", "status", "0L")
+    written = [
+        load.table(record.warehouse).read(loaded[load]).selectExpr("event_day", f"'{load.name}'", f"'{LOADED}'", "1L")
+        for load in NEEDS
+        if loaded[load]
+    ]
+    return align_facts((rows.toDF(*keys, "rows_written") for rows in (tasks, *written)), keys)

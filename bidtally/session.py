@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,12 @@ def run_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="bidtally-")
 
 
+def text_rows(spark: SparkSession, rows: Iterable[Sequence[str]], columns: Sequence[str]) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python process on the executors."""
+    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A scan's rows on all cores, ahead of costly parsing, if its files would keep under half of them busy.
 

@@ -34,8 +34,8 @@ BUYERS = ["s1", "s1", "s1", "s2", "S2", "sé", "sé"]
 DEALS = ["d1", "d1", "d2", "D2", "7", "", "[no_deal_id]", 'd"3\\', "\U0001f600", "～"]
 SEATS = [None, "seat-1", "seat-1", "seat-2", ""]
 DOMAINS = ["pd-1", "pd-1", "pd-2", "pd-3", "pd-4"]
-# The first five fall into the one-in-ten sample of users.
-UIDS = ["u3", "u12", "u24", "u37", "u42", "", None, "000000000000", *(f"v{number}" for number in range(6))]
+SAMPLED_UIDS = ["u3", "u12", "u24", "u37", "u42"]
+UIDS = [*SAMPLED_UIDS, "", None, "000000000000", *(f"v{number}" for number in range(6))]
 AMOUNTS = [None, "0", "0.00001", "1.5", "1.5", "3", "-1.5", "123456.78901"]
 PRICES = [None, "0", "-1", "1.25", "1.25", "1.2499", "2", "99999999.9999"]
 TEXTS = [MISSING, None, "", "  ", "\t", "a.example", "a.example", " b.example", 7, True, {"x": 1}, ["y"]]

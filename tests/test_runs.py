@@ -20,6 +20,7 @@ from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS, hourly_aggre
 from bidtally.sources import schemas
 from tests.building import at, beacon, bid_request, experiment_event, fact_row, impression_request, response
 from tests.comparing import assert_same_rows
+from tests.odd_rows import SAMPLED_UIDS
 from tests.stopping import stopped_in_write_to
 
 ALL_LOADS = [*FACT_LOADS, *AGGREGATE_LOADS, TARGETING_PERFORMANCE, *NEEDS, REACH_SKETCHES]
@@ -105,6 +106,22 @@ def test_the_hourly_run_skips_bad_hours_and_restarts_where_it_stopped(spark, del
     assert warehouse.read("deal_performance").agg(F.sum("bid_count")).first()[0] == 30
 
 
+def test_a_run_that_is_overtaken_keeps_the_hour_of_the_other(spark, deliver, warehouse):
+    tables = traffic(Hours.between(at("01:00"), at("02:00"))) | DIMENSIONS
+    for request in tables[schemas.IMPRESSION_REQUESTS]:
+        request["uid"] = SAMPLED_UIDS[0]
+    folder = deliver(tables)
+
+    class Overtaken(Inputs):
+        def sharing(self, derivations):
+            hourly_aggregates_run(spark, folder, warehouse.root, Hours([at("02:00")]))
+            return super().sharing(derivations)
+
+    hourly_aggregates_run(spark, Overtaken.from_folder(spark, folder), warehouse.root, Hours([at("01:00")]))
+    assert warehouse.read("deal_performance").agg(F.sum("bid_count")).first()[0] == 20
+    assert warehouse.read("dsp_targeting_performance").first().rendered_count == 20
+
+
 def test_warning_checks_find_rows_that_arrived_after_the_load(spark, deliver, warehouse):
     folder = deliver(traffic(Hours.between(at("01:00"), at("02:00"))))
     assert post_load_warning_checks(spark, folder, warehouse.root).isEmpty()
