@@ -23,7 +23,7 @@ def _adjustment_factors(inputs: Inputs, hours: Hours | None) -> DataFrame:
         "report_line_id", "revision", "is_withdrawn", "report_day AS event_day", "source_id", "reported_impressions"
     )
     reported = on_days(live_lines(lines).dropna(subset=BUYER_DAY), hours).select(*BUYER_DAY, "reported_impressions")
-    measured = inputs.read(BEACON_FACT, hours).select(*BUYER_DAY, "impression_rendered_count")
+    measured = inputs.read_by_day(BEACON_FACT, hours).select(*BUYER_DAY, "impression_rendered_count")
     return (
         stack([reported, measured])
         .groupBy(*BUYER_DAY)

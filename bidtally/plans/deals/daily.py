@@ -15,7 +15,7 @@ from bidtally.operators.aggregates import stack
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.measures import deal_measures, deal_table
 from bidtally.sources.inputs import Inputs, Source
-from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
+from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, InputTable
 from bidtally.sources.tables import Warehouse
 
 # An auction that starts just before midnight sends its bid requests on the next day.
@@ -47,8 +47,12 @@ def deal_performance_daily(
 
 
 def window_measures(inputs: Inputs, hours: Hours, rate: Rate = LOG_SAMPLE_RATE) -> DataFrame:
-    """The deal measures of some hours as one window, tagged with its last hour."""
-    return deal_measures(inputs, hours, lambda _: timestamp_literal(hours.last), rate)
+    """The deal measures of some hours as one window, tagged with its last hour. A row's day is its hour's date."""
+
+    def dated_by_hour(table: InputTable) -> DataFrame:
+        return inputs.read(table, hours).withColumn(table.day, F.to_date(table.time))
+
+    return deal_measures(Inputs(inputs.spark, dated_by_hour), None, lambda _: timestamp_literal(hours.last), rate)
 
 
 def deal_performance_window(

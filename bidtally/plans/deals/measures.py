@@ -98,14 +98,14 @@ def deal_measures(
     in for the ``deal_offers`` of the bid-request log. Computing the rows fails if they break the schema.
     """
     if offers is None:
-        offers = deal_offers(inputs.read(BID_REQUESTS, hours))
+        offers = deal_offers(inputs.read_by_day(BID_REQUESTS, hours))
     window = window_end(F.col("event_hour"))
     # Deduplicating before the join cuts a hot request id down to one row per hour, buyer and deal.
     requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS).withColumn("window_end", window)
     lookup = _attributes_by_window(inputs, hours, window_end, lookback_hours)
     attributed = enrich(requests, lookup, [REQUEST_ID, "window_end"], UNKNOWN)
     facts = [
-        inputs.read(table, hours).withColumn("window_end", window).selectExpr(*KEY, "window_end", *measures)
+        inputs.read_by_day(table, hours).withColumn("window_end", window).selectExpr(*KEY, "window_end", *measures)
         for table, measures in ((BID_FACT, BID_MEASURES), (BEACON_FACT, BEACON_MEASURES))
     ]
     rows = stack([_scaled_counts(attributed, SampleRates.of(rate)), *facts])

@@ -33,9 +33,11 @@ def offered_requests(bid_requests: DataFrame, open_auction: str | None) -> DataF
 
 def deal_totals(inputs: Inputs, keys: Sequence[str], open_auction: str | None, hours: Hours | None = None) -> DataFrame:
     """Requests, bids, impressions and revenue by day, buyer or deal. Without attributes there is no lookup to join."""
-    requests = offered_requests(inputs.read(BID_REQUESTS, hours), open_auction).select(*keys, "bid_request_count")
-    bids = inputs.read(BID_FACT, hours).select(*keys, *BID_MEASURES)
-    impressions = inputs.read(BEACON_FACT, hours).select(*keys, *BEACON_MEASURES)
+    requests = offered_requests(inputs.read_by_day(BID_REQUESTS, hours), open_auction).select(
+        *keys, "bid_request_count"
+    )
+    bids = inputs.read_by_day(BID_FACT, hours).select(*keys, *BID_MEASURES)
+    impressions = inputs.read_by_day(BEACON_FACT, hours).select(*keys, *BEACON_MEASURES)
     return align_facts([requests, bids, impressions], keys)
 
 

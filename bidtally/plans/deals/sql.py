@@ -18,13 +18,20 @@ KEY = f"event_day, source_id, deal_id, {ATTRIBUTES}"
 DAY_END = "date_trunc('day', h) + INTERVAL 23 HOUR"
 FIRST_WINDOW = "greatest(h, (SELECT min(data_hour) FROM data_hours))"
 
+# The two ways to settle a fact row whose hour is not on its day.
+BY_DAY = "least(greatest(event_hour, event_day), event_day + INTERVAL 23 HOUR) AS event_hour"
+BY_HOUR = "event_hour::DATE AS event_day"
 
-def windowed_deal_sql(window_end: str, lookback_hours: int = 0, tag_format: str = TAG_FORMAT) -> str:
+
+def windowed_deal_sql(
+    window_end: str, lookback_hours: int = 0, tag_format: str = TAG_FORMAT, facts: str = BY_DAY
+) -> str:
     """The deal aggregate, given the last hour of the window of each hour ``h``, or null to leave the hour out."""
-    return f"""{WITH_LOGS}, data_hours AS (
+    return f"""{WITH_LOGS}, facts AS (
+        SELECT * REPLACE ({facts}) FROM (FROM bid_fact UNION ALL BY NAME FROM beacon_metric_fact)
+    ), data_hours AS (
         SELECT bid_request_hour AS data_hour, etl_batch_tag::DATE AS arrival_day FROM raw_log_bid_request_imp
-        UNION SELECT event_hour, etl_batch_tag::DATE FROM bid_fact
-        UNION SELECT event_hour, etl_batch_tag::DATE FROM beacon_metric_fact
+        UNION SELECT event_hour, etl_batch_tag::DATE FROM facts
     ), sightings AS (
         SELECT *, unnest([impression_request_hour, impression_request_hour + INTERVAL {lookback_hours} HOUR]) AS h
         FROM impression_requests WHERE impression_request_hour IS NOT NULL
@@ -39,9 +46,7 @@ def windowed_deal_sql(window_end: str, lookback_hours: int = 0, tag_format: str
                (bid_request_hour, adserver_request_id) AS request, COLUMNS('^has_')
         FROM listings JOIN windows ON h = bid_request_hour LEFT JOIN visible USING (adserver_request_id, window_end)
     ), everything AS (
-        FROM requests
-        UNION ALL BY NAME FROM bid_fact JOIN windows ON h = event_hour
-        UNION ALL BY NAME FROM beacon_metric_fact JOIN windows ON h = event_hour
+        FROM requests UNION ALL BY NAME FROM facts JOIN windows ON h = event_hour
     )
     SELECT strftime(max(window_end), {tag_format}) AS etl_batch_tag, {KEY},
            10 * count(DISTINCT request) AS bid_request_count,
@@ -68,7 +73,8 @@ DEAL_PERFORMANCE_RERUN_SQL = windowed_deal_sql(
 )
 
 DEAL_PERFORMANCE_WINDOW_SQL = windowed_deal_sql(
-    "CASE WHEN h BETWEEN '2024-03-28 02:00:00' AND '2024-04-03 21:00:00' THEN TIMESTAMP '2024-04-03 21:00:00' END"
+    "CASE WHEN h BETWEEN '2024-03-28 02:00:00' AND '2024-04-03 21:00:00' THEN TIMESTAMP '2024-04-03 21:00:00' END",
+    facts=BY_HOUR,
 )
 
 _STALE_DAYS = "SELECT data_hour::DATE FROM data_hours WHERE arrival_day > data_hour::DATE"

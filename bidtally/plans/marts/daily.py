@@ -28,11 +28,11 @@ DEAL_DAY = ["event_day", "source_id", "deal_id"]
 
 
 def _seat_earnings(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    return sum_measures(inputs.read(BEACON_FACT, hours), ["event_day", *SEAT], [EARNINGS, REVENUE])
+    return sum_measures(inputs.read_by_day(BEACON_FACT, hours), ["event_day", *SEAT], [EARNINGS, REVENUE])
 
 
 def _earnings_totals(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    return inputs.read(BEACON_FACT, hours).select("event_day", EARNINGS, REVENUE)
+    return inputs.read_by_day(BEACON_FACT, hours).select("event_day", EARNINGS, REVENUE)
 
 
 def _with_day_before(hours: Hours | None) -> Hours | None:
@@ -46,7 +46,7 @@ def _due(retention: DataFrame, inputs: Inputs, hours: Hours | None) -> DataFrame
 
 
 def _publisher_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    domains = sum_measures(inputs.read(BEACON_FACT, _with_day_before(hours)), ["event_day", DOMAIN], [EARNINGS])
+    domains = sum_measures(inputs.read_by_day(BEACON_FACT, _with_day_before(hours)), ["event_day", DOMAIN], [EARNINGS])
     owned = domains.join(inputs.read(PLACEMENT_DOMAINS).dropna(subset="publisher_id"), DOMAIN)
     retention = entity_retention(
         owned.withColumnRenamed(EARNINGS, "earnings_usd"), ["publisher_id"], "event_day", "earnings_usd"
@@ -60,7 +60,7 @@ def _seat_activity(fact: DataFrame) -> DataFrame:
 
 
 def _seat_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    retention = _seat_activity(inputs.read(BEACON_FACT, _with_day_before(hours)))
+    retention = _seat_activity(inputs.read_by_day(BEACON_FACT, _with_day_before(hours)))
     return _due(retention, inputs, hours).drop("is_active", "was_active")
 
 
@@ -73,7 +73,9 @@ def _scans_and_renders(inputs: Inputs, hours: Hours | None) -> DataFrame:
     scaled = scans.selectExpr(
         "date(event_timestamp) AS event_day", "source_id", "deal_id", f"{LOG_SAMPLE_RATE}L AS scan_count"
     )
-    return stack([scaled, inputs.read(BEACON_FACT, hours).select(*DEAL_DAY, "impression_rendered_count", REVENUE)])
+    return stack(
+        [scaled, inputs.read_by_day(BEACON_FACT, hours).select(*DEAL_DAY, "impression_rendered_count", REVENUE)]
+    )
 
 
 def _qrcode_metrics(inputs: Inputs, hours: Hours | None) -> DataFrame:

@@ -17,7 +17,7 @@ from bidtally.plans.sql import (
 SOLD = f"{counts('impression_rendered_count')}, {dollars('exchange_gross_revenue_usd')}"
 
 BEACON_METRIC_FACT_LITE_SQL = f"""
-SELECT event_hour, event_day, source_id, seat_id, placement_domain_key, user_agent_device_category,
+SELECT event_hour, event_hour::DATE AS event_day, source_id, seat_id, placement_domain_key, user_agent_device_category,
        {counts("impression_rendered_count", "server_impression_count", "click_count")},
        {dollars("exchange_gross_revenue_usd", "publisher_earnings_usd", "fees_usd")}
 FROM beacon_metric_fact GROUP BY ALL

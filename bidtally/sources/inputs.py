@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtally.hours import Hours
+from bidtally.functions.times import day_end, day_start
+from bidtally.hours import HOUR, Hours, last_hour, midnight
 from bidtally.session import checkpointed, in_parallel, run_folder
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
 
@@ -47,12 +49,26 @@ class Inputs:
         rows = self._open(table)
         if hours is None or table.time is None:
             return rows
-        condition = hours.cover(table.time)
         if table.day and hours:
             # Parquet cannot skip data by a zone-less timestamp, but the date prunes partitions and row groups.
-            days = f"{table.day} BETWEEN DATE '{hours.first.date()}' AND DATE '{hours.last.date()}'"
-            condition += f" AND ({days} OR {table.day} IS NULL)"
-        return rows.where(condition)
+            # A row from the hour before or after midnight may carry the date of the other side.
+            rows = rows.where(_days_between(table, hours.first - HOUR, hours.last + HOUR))
+        return rows.where(hours.cover(table.time))
+
+    def read_by_day(self, table: InputTable, hours: Hours | None = None) -> DataFrame:
+        """``read`` for jobs that keep totals per day, where a row belongs to its stored day.
+
+        Should its hour lie on another day, it becomes the nearest hour of its own. So every row is in exactly one
+        run of its day, however the hours are divided into runs.
+        """
+        is_astray = F.expr(f"(date({table.time}) <> {table.day}) IS TRUE")
+        if hours is not None and not any(hour in (midnight(hour), last_hour(hour)) for hour in hours):
+            return self.read(table, hours).where(~is_astray)
+        nearest = F.least(F.greatest(table.time, day_start(table.day)), day_end(table.day))
+        rows = self.read(table).withColumn(table.time, F.when(is_astray, nearest).otherwise(F.col(table.time)))
+        if hours is None:
+            return rows
+        return rows.where(_days_between(table, hours.first, hours.last)).where(hours.cover(table.time))
 
     def within(self, hours: Hours) -> Inputs:
         """These inputs with every row outside the given hours hidden, from lookups too."""
@@ -100,6 +116,10 @@ def create_access_views(
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{table.name} AS SELECT * FROM parquet.{files}")
 
 
+def _days_between(table: InputTable, first: datetime, last: datetime) -> str:
+    return f"{table.day} BETWEEN DATE '{first.date()}' AND DATE '{last.date()}' OR {table.day} IS NULL"
+
+
 def _path(folder: str, table: InputTable) -> str:
     return f"{folder}/{table.name}.parquet"
 

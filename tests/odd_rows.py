@@ -42,7 +42,7 @@ TEXTS = [MISSING, None, "", "  ", "\t", "a.example", "a.example", " b.example",
 
 
 class OddRows:
-    """A seeded source of tables that keep only the promises of the schemas."""
+    """A seeded source of tables. Around midnight, some fact rows even carry the date of the other side."""
 
     def __init__(self, seed: int):
         self.random = Random(seed)
@@ -161,7 +161,8 @@ class OddRows:
     def fact(self, **measures) -> dict:
         time = self.time()
         keys = {"source_id": self.pick(BUYERS), "seat_id": self.pick(SEATS), **self.attributes()}
-        return building.fact_row(time, self.pick(DEALS), etl_batch_tag=self.arrival(time), **keys, **measures)
+        row = building.fact_row(time, self.pick(DEALS), etl_batch_tag=self.arrival(time), **keys, **measures)
+        return row | {"event_day": (time + self.rarely(self.pick([-1, 1]), 0, one_in=3) * HOUR).date()}
 
     def count(self) -> int | None:
         return self.pick([None, 0, 1, 2, 10, -1, 2**33])
