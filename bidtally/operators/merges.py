@@ -38,6 +38,6 @@ def high_water_mark(table: Table, version: Version) -> datetime | None:
     return utc_hour(table.read([max(days)], version).agg(F.max(TAG)).first()[0]) if days else None
 
 
-def latest_revisions(rows: DataFrame, key: str, revision: str) -> DataFrame:
+def latest_revisions(rows: DataFrame, keys: Sequence[str], revision: str) -> DataFrame:
     """The row with the highest revision of each key, unchanged, nulls included."""
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), revision).alias("latest")).select("latest.*")
+    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), revision).alias("latest")).select("latest.*")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidtally.functions.numbers import REVENUE_TYPE
@@ -13,7 +16,7 @@ from bidtally.operators.merges import latest_revisions
 from bidtally.session import in_parallel
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import REPORT_LINES
-from bidtally.sources.tables import Table, Warehouse
+from bidtally.sources.tables import Table, Warehouse, slice_key
 
 LINE_ID = "report_line_id"
 REVISION_KEY = [LINE_ID, "revision"]
@@ -60,7 +63,7 @@ def dsp_report_conform(spark: SparkSession, source: Source, warehouse: str | Non
 
 def live_lines(lines: DataFrame) -> DataFrame:
     """The highest revision of each line, unless that withdraws it."""
-    return latest_revisions(lines, LINE_ID, "revision").where("is_withdrawn IS NOT TRUE")
+    return latest_revisions(lines, [LINE_ID], "revision").where("is_withdrawn IS NOT TRUE")
 
 
 def current_line_table(warehouse: Warehouse) -> Table:
@@ -68,13 +71,27 @@ def current_line_table(warehouse: Warehouse) -> Table:
     return warehouse.table("dsp_report_current", "report_day", REPORT_LINES.schema)
 
 
-def merge_delivery(table: Table, delivery: DataFrame) -> None:
-    """Insert, update and withdraw lines, rewriting only the report days that the delivery's lines have or had."""
+def pending_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each line's highest revision per ``sent_day``, if it is above the stored one.
+
+    A revision may move its line to another report day, so ``affected_days`` lists every day that may hold the line.
+    """
+    sent = latest_revisions(lines.withColumn("sent_day", F.to_date("sent_at_local")), [LINE_ID, "sent_day"], "revision")
+    current = stored.selectExpr(LINE_ID, "revision AS stored_revision", "array(report_day) AS stored_day")
+    pending_days = F.flatten(F.collect_set(F.array("report_day")).over(Window.partitionBy(LINE_ID)))
+    return (
+        sent.join(current, LINE_ID, "left")
+        .where("(revision <= stored_revision) IS NOT TRUE")
+        .withColumn("affected_days", F.concat(pending_days, F.coalesce("stored_day", F.array())))
+        .drop("stored_revision", "stored_day")
+    )
+
+
+def merge_delivery(table: Table, delivery: DataFrame, days: Sequence[date | None]) -> None:
+    """Insert, update and withdraw lines, rewriting only the report days that may hold them."""
     version = table.latest()
-    revised = table.read(version=version).join(delivery.select(LINE_ID), LINE_ID, "left_semi")
-    days = [day for (day,) in delivery.union(revised).select("report_day").distinct().collect()]
-    merged = latest_revisions(table.read(days, version).unionByName(delivery), LINE_ID, "revision")
-    table.replace(merged, days, based_on=version)
+    stored = table.read(days, version)
+    table.replace(latest_revisions(stored.union(delivery.select(stored.columns)), [LINE_ID], "revision"), days, version)
 
 
 def dsp_report_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -83,16 +100,12 @@ def dsp_report_upsert(spark: SparkSession, source: Source, warehouse: str | None
     Only revisions above the stored ones are pending, so a restart picks up at the delivery that it stopped in.
     """
     table = current_line_table(Warehouse(spark, warehouse))
-    lines = Inputs.of(spark, source).read(REPORT_LINES).distinct()
-    stored = table.read().selectExpr(LINE_ID, "revision AS stored_revision")
-    pending = (
-        lines.join(stored, LINE_ID, "left")
-        .where("(revision <= stored_revision) IS NOT TRUE")
-        .drop("stored_revision")
-    )
     inbox = Warehouse(spark).table("pending_report_lines", "sent_day")
-    for sent_day in inbox.append(pending.withColumn("sent_day", F.to_date("sent_at_local"))):
-        merge_delivery(table, inbox.read([sent_day]).drop("sent_day"))
+    deliveries = inbox.append(pending_lines(Inputs.of(spark, source).read(REPORT_LINES), table.read()))
+    affected = inbox.read().selectExpr("sent_day", "explode(affected_days)").distinct().collect()
+    for delivery in deliveries:
+        days = [day for sent_day, day in affected if slice_key(sent_day) == delivery]
+        merge_delivery(table, inbox.read([delivery]), days)
     return table.read().where("is_withdrawn IS NOT TRUE").drop("is_withdrawn", "sent_at_local", "time_zone")
 
 

@@ -1,13 +1,14 @@
 """Models of whether and what a buyer bids, given what the exchange knows before it asks.
 
 Both are linear in hashed categorical features, so their size is fixed however many deals and domains there are,
-and a value that was never seen simply adds nothing.
+and they can score buyers and attributes that they have never seen.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,13 +16,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtally.plans.estimates.evaluation import model_folder, report_error
+from bidtally.plans.estimates.evaluation import Metric, log_loss, model_folder, report_error, root_mean_squared_error
 from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, bid_count, bids_of, first_attributes, listed_deal_ids
 from bidtally.session import checkpointed, spread
-from bidtally.sources.files import Folder
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, RESPONSES
 from bidtally.sources.tables import Warehouse
@@ -38,39 +38,85 @@ OFFER_FEATURES = {
 }
 FEATURES = ["source_id", *OFFER_FEATURES, *ATTRIBUTES]
 FEATURE_BUCKETS = 2**15
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 15
 
-# Predictions stay this far inside the range of what is possible.
-MIN_PROBABILITY = 1e-6
-MAX_LOG_PRICE = math.log(1e8)
 
+@dataclass(frozen=True)
+class BidModel:
+    """How to learn, apply and judge a prediction of the column ``label``.
 
-def with_features(inputs: Inputs, examples: DataFrame) -> DataFrame:
-    """Add what was known about each pair of request and buyer before the buyer answered."""
-    return examples.join(_offers(inputs).drop("day"), EXAMPLE, "left").join(
-        first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left"
-    )
-
+    The ridge ``penalty`` is divided by the number of examples, so it shrinks rare values and spares common ones.
+    ``output`` reads the learner's answer, which is kept within ``bounds``.
+    """
 
-def score_propensity(model_path: str, examples: DataFrame) -> DataFrame:
-    """Add the ``bid_probability`` of a saved propensity model to examples with features."""
-    probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    bounded = F.least(F.greatest(probability, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    return (
-        PipelineModel.load(model_path)
-        .transform(examples)
-        .select(*examples.columns, bounded.alias("bid_probability"))
-    )
+    name: str
+    learner: Callable[..., Estimator]
+    penalty: float
+    output: Callable[[], Column]
+    bounds: tuple[float, float]
+    metric: Metric
+
+    def train(self, examples: DataFrame, path: str) -> float | None:
+        """Fit a model and save it, and return the mean label; ``None`` if there are no examples."""
+        count, mean = examples.agg(F.count("*"), F.avg("label")).first()
+        if count:
+            hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_BUCKETS)
+            ridge = self.learner(regParam=self.penalty / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+            Pipeline(stages=[hasher, ridge]).fit(examples).save(path)
+        return mean
+
+    def score(self, examples: DataFrame, path: str) -> DataFrame:
+        """Add the ``prediction`` of a saved model to examples with features."""
+        lowest, highest = map(F.lit, self.bounds)
+        prediction = F.least(F.greatest(self.output(), lowest), highest).alias("prediction")
+        return PipelineModel.load(path).transform(examples).select(*examples.columns, prediction)
+
+    def backtest(self, examples: DataFrame, warehouse: Warehouse, first_scored_day: date) -> DataFrame:
+        """Train on the examples before a ``day``, score the others, and report the error against the mean label.
+
+        With nothing to learn from, every prediction is the middle of the bounds.
+        """
+        folder, examples = model_folder(warehouse, self.name), checkpointed(examples)
+        held_out = examples.where(F.col("day") >= first_scored_day)
+        baseline = self.train(examples.where(F.col("day") < first_scored_day), f"{folder.path}/model")
+        if baseline is None:
+            baseline = sum(self.bounds) / 2
+            scored = held_out.withColumn("prediction", F.lit(baseline))
+        else:
+            scored = self.score(held_out, f"{folder.path}/model")
+        report_error(folder, scored, self.metric, baseline)
+        return scored
+
+
+PROPENSITY = BidModel(
+    "bid_propensity_model",
+    LogisticRegression,
+    penalty=4,
+    output=lambda: F.get(vector_to_array(F.col("probability")), 1),
+    bounds=(1e-6, 1 - 1e-6),
+    metric=log_loss,
+)
+LOG_PRICE = BidModel(
+    "bid_price_model",
+    LinearRegression,
+    penalty=8,
+    output=lambda: F.col("prediction"),
+    bounds=(math.log(1e-8), math.log(1e8)),
+    metric=root_mean_squared_error,
+)
+
+
+def offer_features(inputs: Inputs) -> DataFrame:
+    """One row per request and buyer asked, with its first ``day`` and what was on offer."""
+    requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
+    requests = spread(requests.dropna(subset=EXAMPLE)).withColumn("deals", listed_deal_ids())
+    features = (F.expr(f"{aggregate} AS {name}") for name, aggregate in OFFER_FEATURES.items())
+    return requests.groupBy(*EXAMPLE).agg(F.min("bid_request_day").alias("day"), *features)
 
 
-def score_price(model_path: str, examples: DataFrame) -> DataFrame:
-    """Add the ``predicted_cpm_usd`` of a saved price model to examples with features."""
-    price = F.exp(F.least(F.greatest("prediction", F.lit(-MAX_LOG_PRICE)), F.lit(MAX_LOG_PRICE)))
-    return (
-        PipelineModel.load(model_path)
-        .transform(examples)
-        .select(*examples.columns, price.alias("predicted_cpm_usd"))
-    )
+def with_request_features(inputs: Inputs, offers: DataFrame) -> DataFrame:
+    """Complete the features of offers with the attributes of their requests."""
+    return offers.join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left")
 
 
 def bid_propensity_model(
@@ -78,22 +124,13 @@ def bid_propensity_model(
 ) -> DataFrame:
     """Learn from earlier days how likely a buyer is to bid, save the model, and score the later requests with it.
 
-    Throttling can then hold back hopeless requests. With nothing to learn from, every probability is a half.
+    Throttling can then hold back hopeless requests.
     """
-    inputs, saved = Inputs.of(spark, source), model_folder(Warehouse(spark, warehouse), "bid_propensity_model")
+    inputs = Inputs.of(spark, source)
     bidders = inputs.read(RESPONSES).where(bid_count() > 0).selectExpr(*EXAMPLE, "1.0D AS label").distinct()
-    labelled = _offers(inputs).join(bidders, EXAMPLE, "left").fillna({"label": 0.0})
-    examples = checkpointed(labelled.join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left"))
-    held_out = examples.where(F.col("day") >= first_scored_day)
-    share = _train(examples.where(F.col("day") < first_scored_day), LogisticRegression, 4.0, saved)
-    if share is None:
-        share, scored = 0.5, held_out.withColumn("bid_probability", F.lit(0.5))
-    else:
-        scored = score_propensity(f"{saved.path}/model", held_out)
-    report_error(
-        saved, scored, "log loss", "-avg(ln(IF(label = 1, {0}, 1 - {0})))", "bid_probability", f"double({share})"
-    )
-    return scored.selectExpr(*EXAMPLE, "label = 1 AS did_bid", "bid_probability")
+    labelled = offer_features(inputs).join(bidders, EXAMPLE, "left").fillna({"label": 0.0})
+    scored = PROPENSITY.backtest(with_request_features(inputs, labelled), Warehouse(spark, warehouse), first_scored_day)
+    return scored.selectExpr(*EXAMPLE, "label = 1 AS did_bid", "prediction AS bid_probability")
 
 
 def bid_price_model(
@@ -101,42 +138,16 @@ def bid_price_model(
 ) -> DataFrame:
     """Learn from earlier days the logarithm of a buyer's top bid, save the model, and score the later bids with it.
 
-    The predictions are a guide for deal floors. With nothing to learn from, every price is one dollar.
+    The predictions are a guide for deal floors.
     """
-    inputs, saved = Inputs.of(spark, source), model_folder(Warehouse(spark, warehouse), "bid_price_model")
-    bids = bids_of(inputs.read(RESPONSES).dropna(subset=[*EXAMPLE, "event_timestamp"])).where("price_cpm_usd > 0")
-    prices = bids.groupBy(*EXAMPLE).agg(
-        F.expr("max(price_cpm_usd) AS top_price_cpm_usd"), F.expr("date(min(event_timestamp)) AS day")
-    )
-    examples = checkpointed(with_features(inputs, prices.withColumn("label", F.ln("top_price_cpm_usd"))))
-    held_out = examples.where(F.col("day") >= first_scored_day)
-    mean = _train(examples.where(F.col("day") < first_scored_day), LinearRegression, 8.0, saved)
-    if mean is None:
-        mean, scored = 0.0, held_out.withColumn("predicted_cpm_usd", F.lit(1.0))
-    else:
-        scored = score_price(f"{saved.path}/model", held_out)
-    report_error(
-        saved, scored, "log RMSE", "sqrt(avg(power({0} - label, 2)))", "ln(predicted_cpm_usd)", f"double({mean})"
+    inputs = Inputs.of(spark, source)
+    labelled = (
+        bids_of(inputs.read(RESPONSES).dropna(subset=[*EXAMPLE, "event_timestamp"]))
+        .where("price_cpm_usd > 0")
+        .groupBy(*EXAMPLE)
+        .agg(F.expr("max(price_cpm_usd) AS top_price_cpm_usd"), F.expr("date(min(event_timestamp)) AS day"))
+        .withColumn("label", F.ln("top_price_cpm_usd"))
+        .join(offer_features(inputs).drop("day"), EXAMPLE, "left")
     )
-    return scored.select(*EXAMPLE, "top_price_cpm_usd", "predicted_cpm_usd")
-
-
-def _offers(inputs: Inputs) -> DataFrame:
-    """One row per request and buyer asked, with its first day and what was on offer."""
-    requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
-    requests = spread(requests.dropna(subset=EXAMPLE)).withColumn("deals", listed_deal_ids())
-    features = (F.expr(f"{aggregate} AS {name}") for name, aggregate in OFFER_FEATURES.items())
-    return requests.groupBy(*EXAMPLE).agg(F.min("bid_request_day").alias("day"), *features)
-
-
-def _train(examples: DataFrame, learner: Callable[..., Estimator], penalty: float, saved: Folder) -> float | None:
-    """Fit and save a model, and return the mean label; ``None`` if there are no examples.
-
-    The ridge ``penalty`` is divided by the number of examples, so it shrinks rare values and spares common ones.
-    """
-    count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-    if count:
-        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_BUCKETS)
-        ridge = learner(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-        Pipeline(stages=[hasher, ridge]).fit(examples).save(f"{saved.path}/model")
-    return mean
+    scored = LOG_PRICE.backtest(with_request_features(inputs, labelled), Warehouse(spark, warehouse), first_scored_day)
+    return scored.selectExpr(*EXAMPLE, "top_price_cpm_usd", "exp(prediction) AS predicted_cpm_usd")

@@ -5,32 +5,47 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.sources.files import Folder
 from bidtally.sources.tables import Warehouse
 
+# An aggregate that measures how far predictions lie from the column ``label``.
+Metric = Callable[[Column], Column]
+
 log = logging.getLogger(__name__)
 
 
+def log_loss(probability: Column) -> Column:
+    """The error of probabilities for a label of 0 or 1."""
+    return -F.avg(F.ln(F.when(F.col("label") == 1, probability).otherwise(1 - probability)))
+
+
+def root_mean_squared_error(prediction: Column) -> Column:
+    """The error of numbers, in which large misses weigh most."""
+    return F.sqrt(F.avg((prediction - F.col("label")) ** 2))
+
+
+def mean_absolute_error(prediction: Column) -> Column:
+    """The error of numbers, in which all misses weigh alike."""
+    return F.avg(F.abs(prediction - F.col("label")))
+
+
 def model_folder(warehouse: Warehouse, name: str) -> Folder:
     """A new folder for one training of a model, so that earlier ones stay in use."""
     return Folder(warehouse.spark, f"{warehouse.root}/{name}/{uuid.uuid4().hex}")
 
 
-def report_error(folder: Folder, scored: DataFrame, metric: str, error: str, prediction: str, baseline: str) -> dict:
-    """Log the error of a prediction beside that of a baseline, and save both as ``evaluation.json``.
-
-    ``error`` is a SQL aggregate in which ``{0}`` stands for either of the two SQL expressions.
-    """
+def report_error(folder: Folder, scored: DataFrame, metric: Metric, baseline: float) -> None:
+    """Log the error of the column ``prediction`` beside that of a constant, and save both as ``evaluation.json``."""
     errors = scored.agg(
         F.count("*").alias("rows"),
-        F.expr(error.format(prediction)).alias("model_error"),
-        F.expr(error.format(baseline)).alias("baseline_error"),
+        metric(F.col("prediction")).alias("model_error"),
+        metric(F.lit(baseline)).alias("baseline_error"),
     )
-    report = {"metric": metric, **errors.first().asDict()}
+    report = {"metric": metric.__name__, **errors.first().asDict()}
     folder.create("evaluation.json", json.dumps(report))
     log.info("%s: %s", folder.path, report)
-    return report

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.functions.times import add_hours, day_start
 from bidtally.hours import HOURS_PER_DAY
 from bidtally.operators.aggregates import sum_measures
 from bidtally.operators.completeness import hourly_counts
-from bidtally.plans.estimates.evaluation import model_folder, report_error
+from bidtally.plans.estimates.evaluation import mean_absolute_error, model_folder, report_error
 from bidtally.session import checkpointed
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS
@@ -19,12 +19,16 @@ from bidtally.sources.tables import Warehouse
 OUTAGE_SHARE = 0.4
 
 
-def usual_volumes(history: DataFrame) -> DataFrame:
+def usual_volumes(history: DataFrame, day_count: int) -> DataFrame:
     """The exchange's mean volume at each ``hour_of_day``, over the days on which that hour was not an outage."""
-    totals = sum_measures(history, ["day", "hour_of_day"], ["row_count"])
-    median = F.median("row_count").over(Window.partitionBy("hour_of_day"))
-    working = totals.withColumn("median", median).where(f"row_count >= {OUTAGE_SHARE} * median")
-    return working.groupBy("hour_of_day").agg(F.avg("row_count").alias("usual_volume"))
+    every_day = f"sort_array(concat(collect_list(row_count), array_repeat(0L, int({day_count} - count(*)))))"
+    return (
+        sum_measures(history, ["day", "hour_of_day"], ["row_count"])
+        .groupBy("hour_of_day")
+        .agg(F.expr(every_day).alias("volumes"))
+        .withColumn("usual", F.expr(f"filter(volumes, volume -> volume >= {OUTAGE_SHARE} * volumes[{day_count // 2}])"))
+        .selectExpr("hour_of_day", "aggregate(usual, 0L, (sum, volume) -> sum + volume) / size(usual) AS usual_volume")
+    )
 
 
 def hourly_volume_forecast(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -33,35 +37,34 @@ def hourly_volume_forecast(spark: SparkSession, source: Source, warehouse: str |
     A buyer's forecast is its share of all earlier requests times the exchange's usual volume at that hour. The error
     of the hourly totals is reported against that of a flat forecast.
     """
-    requests = Inputs.of(spark, source).read(BID_REQUESTS)
-    counts = checkpointed(
-        hourly_counts(requests, "endpoint_source_id", "bid_request_day", "bid_request_hour").selectExpr(
-            "endpoint_source_id AS source_id",
-            "bid_request_day AS day",
-            "hour(bid_request_hour) AS hour_of_day",
-            "row_count",
+    requests = (
+        Inputs.of(spark, source)
+        .read(BID_REQUESTS)
+        .selectExpr(
+            "endpoint_source_id AS source_id", "bid_request_day AS day", "hour(bid_request_hour) AS hour_of_day"
         )
     )
-    *earlier, (last_day, _) = sorted(sum_measures(counts, ["day"], ["row_count"]).collect()) or [(None, 0)]
-    earlier_rows, day = sum(rows for _, rows in earlier), F.lit(last_day).cast("date")
-    history, actual = counts.where(F.col("day") < day), counts.where(F.col("day") == day)
+    counts = checkpointed(hourly_counts(requests, *requests.columns))
+    rows_per_day = dict(sum_measures(counts, ["day"], ["row_count"]).collect())
+    last_day = max(rows_per_day, default=None)
+    earlier = [rows for day, rows in rows_per_day.items() if day != last_day]
+    forecast_day = F.lit(last_day).cast("date")
+    history, actual = counts.where(F.col("day") < forecast_day), counts.where(F.col("day") == forecast_day)
     forecast = (
         history.groupBy("source_id")
-        .agg((F.sum("row_count") / max(earlier_rows, 1)).alias("share"))
+        .agg(F.try_divide(F.sum("row_count"), F.lit(sum(earlier))).alias("share"))
         .withColumn("hour_of_day", F.expr(f"explode(sequence(0, {HOURS_PER_DAY - 1}))"))
-        .join(usual_volumes(history), "hour_of_day", "left")
+        .join(usual_volumes(history, len(earlier)), "hour_of_day", "left")
         .join(actual, ["source_id", "hour_of_day"], "left")
         .select(
             "source_id",
-            add_hours(day_start(day), F.col("hour_of_day")).alias("event_hour"),
+            add_hours(day_start(forecast_day), F.col("hour_of_day")).alias("event_hour"),
             F.expr("coalesce(row_count, 0) AS actual_count"),
             F.expr("coalesce(share * usual_volume, 0) AS forecast_count"),
         )
     )
     totals = sum_measures(forecast, ["event_hour"], ["actual_count", "forecast_count"])
-    flat = earlier_rows / HOURS_PER_DAY / max(len(earlier), 1)
-    saved = model_folder(Warehouse(spark, warehouse), "hourly_volume_forecast")
-    report_error(
-        saved, totals, "mean absolute error", "avg(abs({0} - actual_count))", "forecast_count", f"double({flat})"
-    )
+    flat = sum(earlier) / HOURS_PER_DAY / max(len(earlier), 1)
+    folder = model_folder(Warehouse(spark, warehouse), "hourly_volume_forecast")
+    report_error(folder, totals.toDF("event_hour", "label", "prediction"), mean_absolute_error, flat)
     return forecast

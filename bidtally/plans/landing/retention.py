@@ -23,6 +23,7 @@ from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.session import in_parallel, run_folder
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACONS, BID_REQUESTS, REQUEST_BODIES, RESPONSES, InputTable
+from bidtally.sources.tables import NULL_PARTITION
 
 KEEP_DAYS = 3
 
@@ -81,12 +82,15 @@ class Retention:
 
 def trim_statement(spark: SparkSession, table: str, retention: Retention) -> str | None:
     """The statement that drops a catalog table's expired partitions, or ``None`` if it has none."""
-    if not retention.may_delete:
-        return None
-    day = F.regexp_extract("partition", r"^row_day=([-0-9]+)/is_exempt=false$", 1).try_cast("date").alias("day")
-    expired = spark.sql(f"SHOW PARTITIONS {table}").select(day).where(F.col("day") < retention.cutoff).collect()
-    partitions = ", ".join(f"PARTITION (row_day = '{day}', is_exempt = false)" for (day,) in expired)
-    return f"ALTER TABLE {table} DROP IF EXISTS {partitions}" if expired else None
+    expired = []
+    for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        values = dict(part.split("=", 1) for part in partition.split("/"))
+        if tuple(values) != PARTITIONING:
+            raise ValueError(f"retention needs {table} partitioned by {', '.join(PARTITIONING)}")
+        day, is_exempt = values.values()
+        if is_exempt == "false" and day != NULL_PARTITION and day < str(retention.cutoff):
+            expired.append(f"PARTITION (row_day = '{day}', is_exempt = false)")
+    return f"ALTER TABLE {table} DROP IF EXISTS {', '.join(expired)}" if expired and retention.may_delete else None
 
 
 def trim_statements(

@@ -35,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs only in some settings, leaving the first as it is."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def run_folder(spark: SparkSession) -> str:
     """A new folder name that all executors can reach, below the cluster's shared folder.
 
@@ -73,9 +83,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. Spark recomputes what a lost executor held."""
+    """Compute rows once for all that the block does with them. Spark recomputes what a lost executor held."""
     rows = rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -23,10 +23,10 @@ class Inputs:
         self,
         spark: SparkSession,
         open_table: Callable[[InputTable], DataFrame],
+        horizon: Hours | None = None,
         shared: Mapping[Derivation, DataFrame] | None = None,
     ):
-        self.spark = spark
-        self.shared = shared or {}
+        self.spark, self.horizon, self.shared = spark, horizon, shared or {}
         self._open = cache(open_table)
 
     @classmethod
@@ -72,7 +72,7 @@ class Inputs:
 
     def within(self, hours: Hours) -> Inputs:
         """These inputs with every row outside the given hours hidden, from lookups too."""
-        return Inputs(self.spark, lambda table: self.read(table, hours))
+        return Inputs(self.spark, lambda table: self.read(table, hours), hours)
 
     def derive(self, derivation: Derivation) -> DataFrame:
         """What a function makes of these inputs, from its stored copy if it is shared."""
@@ -81,7 +81,7 @@ class Inputs:
     def sharing(self, derivations: Sequence[Derivation]) -> Inputs:
         """These inputs with some derived logs computed once and stored, for a run in which many loads read them."""
         copies = in_parallel(self.spark, lambda derivation: checkpointed(derivation(self)), derivations)
-        return Inputs(self.spark, self._open, dict(zip(derivations, copies)))
+        return Inputs(self.spark, self._open, self.horizon, dict(zip(derivations, copies)))
 
     def span(self, *tables: InputTable) -> Hours:
         """Every hour from the first to the last in which any of the tables has a row."""

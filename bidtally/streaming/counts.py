@@ -12,10 +12,14 @@ from bidtally.operators.completeness import hourly_counts, with_thresholds
 from bidtally.operators.joins import not_yet_stored
 from bidtally.operators.merges import TAG
 from bidtally.plans.quality.readiness import FACT_ROWS_PER_HOUR
+from bidtally.session import session_like
 from bidtally.sources.schemas import BEACON_FACT, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse
 from bidtally.streaming.deliveries import Pace
 
+# Every delivery commits one state store per shuffle partition, which is wasted on a state of one count per hour.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, row_count bigint"
 READINESS_SCHEMA = "event_day date, min_rows bigint, full_hours bigint, is_complete boolean, ready_batch_tag string"
 RELEASE_SCHEMA = "event_day date, min_rows bigint"
@@ -26,9 +30,8 @@ def stream_hourly_counts(
 ) -> DataFrame:
     """Keep a table of impression requests per event-time hour. A delivery rewrites only the hours that it changes."""
     table = Warehouse(spark, warehouse).table("hourly_request_counts", "window_start", WINDOW_SCHEMA)
-    windows = hourly_counts(
-        pace.read(spark, folder, IMPRESSION_REQUESTS), F.window("impression_request_timestamp", "1 hour")
-    )
+    requests = pace.read(session_like(spark, SMALL_STATE), folder, IMPRESSION_REQUESTS)
+    windows = hourly_counts(requests, F.window("impression_request_timestamp", "1 hour"))
     counts = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "row_count")
     return pace.consume(counts, table, lambda changed, _: table.replace(changed.repartition(F.to_date("window_start"))))
 

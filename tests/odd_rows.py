@@ -200,7 +200,7 @@ class OddRows:
         stamp = self.rarely(self.pick(odd_stamps), self.pick(stamps), one_in=6)
         return {
             "event_type": self.rarely(
-                self.pick([None, "", "Bid-Error"]), self.pick(kinds + ["experimental-group"] * 7)
+                self.pick([None, "", "Bid-Error", "a/b=c: é", "1"]), self.pick(kinds + ["experimental-group"] * 7)
             ),
             "event_hour": utc_hour(time),
             "event_timestamp": self.rarely(self.pick([None, self.time()]), time),

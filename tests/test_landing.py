@@ -8,7 +8,7 @@ import pytest
 
 from bidtally import Hours, Inputs
 from bidtally.plans.landing.ingest import ingest_event_files
-from bidtally.plans.landing.retention import Retention, WorkingCopies, trim_statements
+from bidtally.plans.landing.retention import Retention, WorkingCopies, trim_statement, trim_statements
 from bidtally.sources.schemas import BEACONS, BID_REQUESTS
 from tests.building import adserver_event, at, beacon, bid_request
 from tests.comparing import assert_same_rows
@@ -56,6 +56,13 @@ def test_a_trim_that_stopped_midway_is_finished_by_the_next(spark, copies):
     assert trim_statements(spark, copies.namespace, RUN_DAY, NEXT_DAY) == []
 
 
+def test_a_table_with_another_layout_is_refused(spark, copies):
+    table = f"{copies.namespace}.by_type"
+    spark.sql(f"CREATE TABLE {table} USING parquet PARTITIONED BY (kind) AS SELECT 1 AS n, 'click' AS kind")
+    with pytest.raises(ValueError, match="partitioned by row_day, is_exempt"):
+        trim_statement(spark, table, Retention(RUN_DAY, 3, NEXT_DAY))
+
+
 def test_retention_keeps_at_least_one_day():
     with pytest.raises(ValueError):
         Retention(RUN_DAY, 0, NEXT_DAY)
