@@ -7,7 +7,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,9 @@ from bidtally.functions.sampling import SampleRates
 from bidtally.hours import Hours
 from bidtally.jobs import JOBS
 from bidtally.operators.checks import CheckFailed
+from bidtally.plans.runs.daily import daily_aggregates_run
+from bidtally.plans.runs.hourly import hourly_aggregates_run
+from bidtally.plans.runs.tasks import FAILED, WAITING
 from bidtally.session import build_session
 from bidtally.sources.inputs import Inputs
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
@@ -32,13 +34,16 @@ log = logging.getLogger(__name__)
 def hours(text: str) -> Hours:
     """``FIRST`` or ``FIRST..LAST``, as days or as hours."""
     bounds = text.split("..")
-    return Hours.between(*bounds) if "T" in text else Hours.between_days(*map(date.fromisoformat, bounds))
+    chosen = Hours.between(*bounds) if "T" in text else Hours.between_days(*map(date.fromisoformat, bounds))
+    if not chosen:
+        raise argparse.ArgumentTypeError(f"{text} ends before it begins")
+    return chosen
 
 
 def rates(text: str) -> SampleRates:
     """``RATE``, optionally followed by ``,HOUR=RATE`` for each change."""
     initial, *changes = text.split(",")
-    return SampleRates(Decimal(initial), dict(change.split("=") for change in changes))
+    return SampleRates(float(initial), {hour: float(rate) for hour, rate in (pair.split("=") for pair in changes)})
 
 
 def rows_per_hour(text: str) -> int | dict[str, int]:
@@ -119,7 +124,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.write.parquet(output)
     else:
         result.show(truncate=False)
-    return 0
+    return _exit_code(result) if job in (hourly_aggregates_run, daily_aggregates_run) else 0
+
+
+def _exit_code(run_report: DataFrame) -> int:
+    statuses = {status for (status,) in run_report.select("status").distinct().collect()}
+    return CHECK_FAILED if FAILED in statuses else NOT_READY if WAITING in statuses else 0
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:

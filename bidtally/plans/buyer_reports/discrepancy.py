@@ -45,7 +45,11 @@ ADJUSTMENT_FACTORS = Load("dsp_discrepancy_adjustment", DAILY, _adjustment_facto
 def dsp_discrepancy_adjustment(
     spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
-    """Load each buyer's daily ratio of reported to measured impressions, which is 1 where either is unknown."""
+    """Load each buyer's daily ratio of reported to measured impressions, which is 1 where either is unknown.
+
+    Only the highest revision of a report line counts, and not if it withdraws the line. A repeated key or a factor
+    that is not positive gives a warning.
+    """
     return ADJUSTMENT_FACTORS.run_from(spark, source, warehouse, hours)
 
 

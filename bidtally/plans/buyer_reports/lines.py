@@ -46,7 +46,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def dsp_report_conform(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Append new report lines to a typed table, or to a quarantine with their raw values, and return the verdicts."""
+    """Append new report lines to a typed table, or to a quarantine with their raw values, and return the verdicts.
+
+    A line is rejected for a null day, buyer or impression count, or for a spend that is not a plain number or is too
+    large. Revisions that are stored already are skipped, so a rerun appends nothing twice.
+    """
     target = Warehouse(spark, warehouse)
     accepted = target.table("dsp_report_accepted", "report_day", ACCEPTED_SCHEMA)
     rejected = target.table("dsp_report_rejected", "report_day", REJECTED_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
-from bidtally.functions.times import day_end, timestamp_literal
+from bidtally.functions.times import day_end, day_start, timestamp_literal
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack
 from bidtally.operators.merges import TAG
@@ -35,12 +35,13 @@ def deal_performance_daily(
 ) -> DataFrame:
     """Load whole days of the deal aggregate, each tagged with its date, and return the table.
 
-    The days are those that ``hours`` touch, as in ``Hours.between_days``, and a day without input is cleared. Date
-    tags do not sort with hourly ones, so this load has a table of its own.
+    The days are those that ``hours`` touch, as in ``Hours.between_days``. Each is scaled at the rate in force at its
+    midnight, and one without input is cleared. Date tags do not sort with hourly ones, so this load has a table of
+    its own.
     """
     days = None if hours is None else hours.days
     inputs = Inputs.of(spark, source)
-    rows = deal_measures(inputs, hours and Hours.of_days(days), day_end, rate, DAILY_LOOKBACK_HOURS)
+    rows = deal_measures(inputs, hours and Hours.of_days(days), day_start, rate, DAILY_LOOKBACK_HOURS)
     table = deal_table(Warehouse(spark, warehouse), "deal_performance_daily")
     table.replace(rows.withColumn(TAG, F.expr("string(event_day)")), days)
     return table.read()
@@ -71,7 +72,7 @@ def deal_performance_window(
 def stale_days(inputs: Inputs, arrived_since: datetime | None = None) -> list[date]:
     """The days with a bid request or fact row that was loaded on a later date, optionally only since some batch."""
     late = stack(
-        inputs.read(table).where(f"left({TAG}, 10) > string({table.day})").selectExpr(f"{table.day} AS day", TAG)
+        inputs.read(table).where(f"date({TAG}) > {table.day}").selectExpr(f"{table.day} AS day", TAG)
         for table in (BID_REQUESTS, BID_FACT, BEACON_FACT)
     )
     if arrived_since:

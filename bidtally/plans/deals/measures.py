@@ -3,6 +3,9 @@
 A *window* is a stretch of hours computed together: one new hour, a day so far, or a whole day. It matters because
 a bid request finds its attributes only among the impression requests of its own window. All windows of a run go
 through one plan, in which a row's window is just one more join key.
+
+Per key, each distinct pair of hour and request id is one sampled request, and one of each format that any of its
+rows offers. The other measures are the sums of the two facts. A key that only some of the three have gets zeros.
 """
 
 from __future__ import annotations
@@ -59,8 +62,8 @@ SCHEMA = """
 
 OFFER_KEY = ("event_hour", "event_day", REQUEST_ID, "source_id", "deal_id")
 
-# Maps an hour to the last hour of its window.
-WindowEnd = Callable[[Column], Column]
+# Maps an hour to the hour that names its window, which gives the window's tag and sample rate.
+WindowOf = Callable[[Column], Column]
 
 
 def deal_table(warehouse: Warehouse, name: str = "deal_performance") -> Table:
@@ -87,50 +90,50 @@ def deal_offers(bid_requests: DataFrame, open_auction: str | None = NO_DEAL) ->
 def deal_measures(
     inputs: Inputs,
     hours: Hours | None,
-    window_end: WindowEnd,
+    window_of: WindowOf,
     rate: Rate = LOG_SAMPLE_RATE,
     lookback_hours: int = 0,
     offers: DataFrame | None = None,
 ) -> DataFrame:
-    """The deal aggregate's rows for some hours, each tagged with the end of the last window that it has data in.
+    """The deal aggregate's rows for some hours, each tagged with the last window that it has data in.
 
     ``lookback_hours`` lets a window also see the impression requests of so many hours before it. ``offers`` stands
     in for the ``deal_offers`` of the bid-request log. Computing the rows fails if they break the schema.
     """
     if offers is None:
         offers = deal_offers(inputs.read_by_day(BID_REQUESTS, hours))
-    window = window_end(F.col("event_hour"))
+    window = window_of(F.col("event_hour"))
     # Deduplicating before the join cuts a hot request id down to one row per hour, buyer and deal.
-    requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS).withColumn("window_end", window)
-    lookup = _attributes_by_window(inputs, hours, window_end, lookback_hours)
-    attributed = enrich(requests, lookup, [REQUEST_ID, "window_end"], UNKNOWN)
+    requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS).withColumn("window_hour", window)
+    lookup = _attributes_by_window(inputs, hours, window_hour, lookback_hours)
+    attributed = enrich(requests, lookup, [REQUEST_ID, "window_hour"], UNKNOWN)
     facts = [
-        inputs.read_by_day(table, hours).withColumn("window_end", window).selectExpr(*KEY, "window_end", *measures)
+        inputs.read_by_day(table, hours).withColumn("window_hour", window).selectExpr(*KEY, "window_hour", *measures)
         for table, measures in ((BID_FACT, BID_MEASURES), (BEACON_FACT, BEACON_MEASURES))
     ]
     rows = stack([_scaled_counts(attributed, SampleRates.of(rate)), *facts])
-    totals = sum_measures(rows, KEY, MEASURES, F.expr("max(window_end) AS window_end"))
-    return conform(totals.withColumn(TAG, batch_tag("window_end")), SCHEMA)
+    totals = sum_measures(rows, KEY, MEASURES, F.expr("max(window_hour) AS window_hour"))
+    return conform(totals.withColumn(TAG, batch_tag("window_hour")), SCHEMA)
 
 
-def _attributes_by_window(inputs: Inputs, hours: Hours | None, window_end: WindowEnd, lookback_hours: int) -> DataFrame:
+def _attributes_by_window(inputs: Inputs, hours: Hours | None, window_of: WindowOf, lookback_hours: int) -> DataFrame:
     """Each request's distinct attributes in every window that sees them. Conflicting rows all count."""
     hour = F.col("impression_request_hour")
-    windows = F.array(window_end(hour), *(window_end(add_hours(hour, step + 1)) for step in range(lookback_hours)))
+    windows = F.array(window_of(hour), *(window_of(add_hours(hour, step + 1)) for step in range(lookback_hours)))
     return (
         inputs.read(IMPRESSION_REQUESTS, hours and hours.padded(before=lookback_hours))
         .dropna(subset=[REQUEST_ID, "impression_request_hour"])
-        .select(REQUEST_ID, F.explode(F.array_distinct(windows)).alias("window_end"), *ATTRIBUTES)
+        .select(REQUEST_ID, F.explode(F.array_distinct(windows)).alias("window_hour"), *ATTRIBUTES)
         .fillna(UNKNOWN)
         .distinct()
     )
 
 
 def _scaled_counts(requests: DataFrame, rates: SampleRates) -> DataFrame:
-    """Sampled requests as counts of all traffic, at the rate of each window's last hour."""
+    """Sampled requests as counts of all traffic, at the rate of each window."""
     formats = (f"bigint({flag}) AS {count}" for flag, count in FORMAT_COUNTS.items())
-    counts = requests.selectExpr(*KEY, "window_end", "1L AS bid_request_count", *formats)
+    counts = requests.selectExpr(*KEY, "window_hour", "1L AS bid_request_count", *formats)
     if not rates.are_whole:
         # A fractional rate is rounded once per key and window, which takes a shuffle that whole rates can skip.
-        counts = sum_measures(counts, [*KEY, "window_end"], REQUEST_MEASURES)
-    return counts.withColumns({name: rates.scale(name, "window_end") for name in REQUEST_MEASURES})
+        counts = sum_measures(counts, [*KEY, "window_hour"], REQUEST_MEASURES)
+    return counts.withColumns({name: rates.scale(name, "window_hour") for name in REQUEST_MEASURES})

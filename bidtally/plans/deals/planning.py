@@ -75,6 +75,7 @@ def lookup_window_coverage(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs.of(spark, source)
     requests = inputs.read(BID_REQUESTS).selectExpr(*REQUEST_COLUMNS)
     counts = hourly_counts(requests, *requests.columns)
+    # One row per id, with a set that the calendar bounds, keeps the join from pairing an id's rows.
     seen = (
         inputs.read(IMPRESSION_REQUESTS)
         .groupBy(REQUEST_ID)

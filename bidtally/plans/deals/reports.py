@@ -93,7 +93,11 @@ def idle_deals(spark: SparkSession, source: Source, recent_days: int = 3) -> Dat
 
 
 def deal_bid_compliance(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each buyer's deal bids by whether the deal was offered in that request and its floor was met."""
+    """Count each buyer's deal bids by whether the deal was offered in that request and its floor was met.
+
+    A bid's outcome is the first that applies of ``no_request``, ``not_offered``, ``no_price``, ``below_floor`` and
+    ``ok``. Where a deal was offered with several floors, the lowest counts.
+    """
     inputs = Inputs.of(spark, source)
     request, offer = [REQUEST_ID, "source_id"], [REQUEST_ID, *BUYER_DEAL]
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")

@@ -48,33 +48,35 @@ class Load:
         """The hours, or for a daily table the days, that a run replaces."""
         return hours.days if hours is not None and self.grain == DAILY else hours
 
-    def write(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> None:
-        """Replace the given hours or their days, clearing those without rows; or else all that the inputs hold."""
-        self.table(warehouse).replace(self.query(inputs, hours), self.slices(hours))
+    def write(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> list[str]:
+        """Replace the given hours or their days, or else all that the inputs hold, and return their keys.
+
+        A given hour or day without rows is cleared.
+        """
+        return self.table(warehouse).replace(self.query(inputs, hours), self.slices(hours))
 
     def read(self, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
         """The stored rows of the given hours or their days."""
         return self.table(warehouse).read(self.slices(hours))
 
-    def check(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> Check | None:
-        """The check of the stored rows, if this load has one."""
+    def check(self, inputs: Inputs, stored: DataFrame, hours: Hours | None = None) -> Check | None:
+        """The check of the rows stored for some hours, if this load has one."""
         if self.violations:
-            return Check(self.name, self.severity, self.violations(self.read(warehouse, hours)))
+            return Check(self.name, self.severity, self.violations(stored))
         if self.source_totals:
             source = self.source_totals(inputs, hours)
             measures = [name for name in source.columns if name != self.grain]
-            differences = reconcile_totals(source, self.read(warehouse, hours), [self.grain], measures)
-            return Check(self.name, self.severity, differences)
+            return Check(self.name, self.severity, reconcile_totals(source, stored, [self.grain], measures))
         return None
 
     def run(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
-        """Write, check, and return the stored rows. A daily table loads the whole days that the hours touch."""
+        """Write, check, and return what was stored. A daily table loads the whole days that the hours touch."""
         if hours is not None and self.grain == DAILY:
             hours = Hours.of_days(hours.days)
-        self.write(inputs, warehouse, hours)
-        if check := self.check(inputs, warehouse, hours):
+        stored = self.table(warehouse).read(self.write(inputs, warehouse, hours))
+        if check := self.check(inputs, stored, hours):
             expect_no_rows([check], self.grain)
-        return self.read(warehouse, hours)
+        return stored
 
     def run_from(self, spark: SparkSession, source: Source, warehouse: str | None, hours: Hours | None) -> DataFrame:
         """``run`` with the arguments of an entry point."""

@@ -35,6 +35,16 @@ def _earnings_totals(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return inputs.read_by_day(BEACON_FACT, hours).select("event_day", EARNINGS, REVENUE)
 
 
+SEAT_EARNINGS = Load("dsp_seat_daily_earnings", DAILY, _seat_earnings, _earnings_totals, severity=FATAL)
+
+
+def dsp_seat_daily_earnings(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
+    """Load daily publisher earnings and gross revenue per buyer and seat. Fails if its totals are not the fact's."""
+    return SEAT_EARNINGS.run_from(spark, source, warehouse, hours)
+
+
 def _with_day_before(hours: Hours | None) -> Hours | None:
     return hours and hours.padded(before=HOURS_PER_DAY)
 
@@ -54,6 +64,26 @@ def _publisher_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return _due(retention, inputs, hours).drop("is_active", "was_active")
 
 
+PUBLISHER_RETENTION = Load(
+    "primary_publisher_retention",
+    DAILY,
+    _publisher_retention,
+    violations=partial(key_violations, keys=["event_day", "publisher_id"]),
+    severity=FATAL,
+)
+
+
+def primary_publisher_retention(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
+    """Load each publisher's daily earnings against the day before, to show who grows, shrinks or leaves.
+
+    A publisher has a row on each day with a fact row of one of its domains, and on the day after. The load fails if a
+    key is repeated or null.
+    """
+    return PUBLISHER_RETENTION.run_from(spark, source, warehouse, hours)
+
+
 def _seat_activity(fact: DataFrame) -> DataFrame:
     seats = fact.dropna(subset="seat_id").withColumnRenamed(REVENUE, "revenue_usd")
     return entity_retention(seats, SEAT, "event_day", "revenue_usd")
@@ -64,10 +94,45 @@ def _seat_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return _due(retention, inputs, hours).drop("is_active", "was_active")
 
 
+SEAT_RETENTION = Load(
+    "trader_seat_retention",
+    DAILY,
+    _seat_retention,
+    violations=partial(key_violations, keys=["event_day", *SEAT]),
+    severity=FATAL,
+)
+
+
+def trader_seat_retention(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
+    """Load each buyer seat's daily gross revenue against the day before.
+
+    A seat is named by its buyer and its id, and has a row on each day that it is active and on the day after. The
+    load fails if a key is repeated or null.
+    """
+    return SEAT_RETENTION.run_from(spark, source, warehouse, hours)
+
+
 def _seat_status(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return _due(retention_status(_seat_activity(inputs.read(BEACON_FACT)), SEAT, "event_day"), inputs, hours)
 
 
+SEAT_STATUS = Load("trader_seat_retention_status", DAILY, _seat_status)
+
+
+def trader_seat_retention_status(
+    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+) -> DataFrame:
+    """Load each seat's daily status, new, retained, churned or returned, once its retention has passed its check.
+
+    A pause of any length gives one churned row, on its first day.
+    """
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
+    SEAT_RETENTION.run(inputs, target, hours)
+    return SEAT_STATUS.run(inputs, target, hours)
+
+
 def _scans_and_renders(inputs: Inputs, hours: Hours | None) -> DataFrame:
     scans = distinct_beacons(inputs, ["qr_scan"], hours).dropna(subset="event_timestamp").fillna({"deal_id": NO_DEAL})
     scaled = scans.selectExpr(
@@ -87,68 +152,24 @@ def _qrcode_totals(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return _scans_and_renders(inputs, hours).drop("source_id", "deal_id")
 
 
-def _audience_performance(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    audiences = inputs.read(DEAL_AUDIENCES).dropna().distinct()
-    deals = deal_totals(inputs, DEAL_DAY, None, hours).join(audiences, "deal_id").selectExpr("*", "1L AS deal_count")
-    measures = ["deal_count", "bid_request_count", *BID_MEASURES, *BEACON_MEASURES]
-    return sum_measures(deals, ["event_day", "audience_id", "source_id"], measures)
-
-
-SEAT_EARNINGS = Load("dsp_seat_daily_earnings", DAILY, _seat_earnings, _earnings_totals, severity=FATAL)
-PUBLISHER_RETENTION = Load(
-    "primary_publisher_retention",
-    DAILY,
-    _publisher_retention,
-    violations=partial(key_violations, keys=["event_day", "publisher_id"]),
-    severity=FATAL,
-)
-SEAT_RETENTION = Load(
-    "trader_seat_retention",
-    DAILY,
-    _seat_retention,
-    violations=partial(key_violations, keys=["event_day", *SEAT]),
-    severity=FATAL,
-)
-SEAT_STATUS = Load("trader_seat_retention_status", DAILY, _seat_status)
 QRCODE_METRICS = Load("daily_qrcode_metrics", DAILY, _qrcode_metrics, _qrcode_totals)
-AUDIENCE_PERFORMANCE = Load("audience_deal_bid_performance", DAILY, _audience_performance)
-
-
-def dsp_seat_daily_earnings(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
-) -> DataFrame:
-    """Load daily publisher earnings and gross revenue per buyer and seat. Fails if its totals are not the fact's."""
-    return SEAT_EARNINGS.run_from(spark, source, warehouse, hours)
 
 
-def primary_publisher_retention(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
-) -> DataFrame:
-    """Load each publisher's daily earnings against the day before, to show who grows, shrinks or leaves."""
-    return PUBLISHER_RETENTION.run_from(spark, source, warehouse, hours)
-
-
-def trader_seat_retention(
+def daily_qrcode_metrics(
     spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
 ) -> DataFrame:
-    """Load each buyer seat's daily gross revenue against the day before."""
-    return SEAT_RETENTION.run_from(spark, source, warehouse, hours)
+    """Load daily QR-code scans, scaled up from the log, beside impressions and revenue per buyer and deal."""
+    return QRCODE_METRICS.run_from(spark, source, warehouse, hours)
 
 
-def trader_seat_retention_status(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
-) -> DataFrame:
-    """Load each seat's daily status, new, retained, churned or returned, once its retention has passed its check."""
-    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
-    SEAT_RETENTION.run(inputs, target, hours)
-    return SEAT_STATUS.run(inputs, target, hours)
+def _audience_performance(inputs: Inputs, hours: Hours | None) -> DataFrame:
+    audiences = inputs.read(DEAL_AUDIENCES).dropna().distinct()
+    deals = deal_totals(inputs, DEAL_DAY, None, hours).join(audiences, "deal_id").selectExpr("*", "1L AS deal_count")
+    measures = ["deal_count", "bid_request_count", *BID_MEASURES, *BEACON_MEASURES]
+    return sum_measures(deals, ["event_day", "audience_id", "source_id"], measures)
 
 
-def daily_qrcode_metrics(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
-) -> DataFrame:
-    """Load daily QR-code scans, scaled up from the log, beside impressions and revenue per buyer and deal."""
-    return QRCODE_METRICS.run_from(spark, source, warehouse, hours)
+AUDIENCE_PERFORMANCE = Load("audience_deal_bid_performance", DAILY, _audience_performance)
 
 
 def audience_deal_bid_performance(

@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,12 +67,12 @@ def text_rows(spark: SparkSession, rows: Iterable[Sequence[str]], columns: Seque
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A scan's rows on all cores, ahead of costly parsing, if its files would keep under half of them busy.
+    """A scan's rows on all cores, ahead of costly parsing, if its files would keep a quarter or less busy.
 
     JSON compresses so well that a few small files can hold minutes of work. A large scan is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

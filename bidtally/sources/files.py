@@ -13,6 +13,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self, name: str) -> bool:
+        """Whether there is a file, and not a folder, of that name."""
+        return self._system.isFile(self._child(name))
+
     def count(self, name: str) -> int:
         """The number of entries in a subfolder, 0 if there is no such folder."""
         return len(self._entries(name))

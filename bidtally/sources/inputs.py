@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bidtally.functions.times import day_end, day_start
 from bidtally.hours import HOUR, Hours, last_hour, midnight
 from bidtally.session import checkpointed, in_parallel, run_folder
+from bidtally.sources.files import Folder
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
 
 
@@ -101,7 +102,9 @@ def read_stream(
     reader = spark.readStream.schema(table.schema)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    # A plain path would have to be a folder, whereas a pattern also matches a table that is a single file.
+    if not Folder(spark, folder).is_file(f"{table.name}.parquet"):
+        return reader.parquet(_path(folder, table))
+    # Spark streams a single file only if a pattern names it.
     literal_folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", folder)
     return reader.parquet(f"{literal_folder}/{{{table.name}.parquet}}")
 

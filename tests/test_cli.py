@@ -57,6 +57,13 @@ def test_exit_codes_tell_a_scheduler_what_to_do(run, folder, warehouse):
     assert run(f"pass_quality_gate --folder {folder} --warehouse {warehouse.root} --hours 2024-04-01") == CHECK_FAILED
 
 
-def test_a_load_needs_a_warehouse():
+@pytest.mark.parametrize(("hour", "code"), [("02", CHECK_FAILED), ("03", NOT_READY)])
+def test_a_run_that_holds_an_hour_back_does_not_succeed(run, folder, warehouse, hour, code):
+    command = f"hourly_aggregates_run --folder {folder} --warehouse {warehouse.root} --hours 2024-04-01T{hour}"
+    assert run(command) == code
+
+
+@pytest.mark.parametrize("options", ["", "--warehouse w --rate ten", "--warehouse w --hours 2024-04-02..2024-04-01"])
+def test_missing_or_bad_options_are_refused(options):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["bid_fact_load", "--folder", "anywhere"])
+        build_parser().parse_args(shlex.split(f"deal_performance_hourly --folder anywhere {options}"))

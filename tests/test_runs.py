@@ -76,6 +76,13 @@ def test_a_load_warns_of_lost_rows_and_a_fatal_check_fails_it(spark, deliver, wa
         doubled.run(inputs, warehouse)
 
 
+def test_loading_all_input_keeps_days_that_have_left_the_input(spark, deliver, warehouse):
+    inputs = Inputs.from_folder(spark, deliver(traffic(Hours([at("01:00"), at("04-02 01:00")]))))
+    SEAT_EARNINGS.run(inputs, warehouse)
+    assert SEAT_EARNINGS.run(inputs.within(Hours([at("04-02 01:00")])), warehouse).count() == 1
+    assert SEAT_EARNINGS.read(warehouse).count() == 2
+
+
 def test_the_hourly_run_skips_bad_hours_and_restarts_where_it_stopped(spark, deliver, warehouse):
     tables = traffic(Hours.between(at("00:00"), at("03:00"))) | DIMENSIONS
     tables[schemas.BID_REQUESTS][0]["endpoint_source_id"] = "stranger"

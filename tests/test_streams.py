@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from bidtally import Hours
+from bidtally import Hours, Inputs
 from bidtally.plans.experiments.sql import EXPERIMENT_ASSIGNMENT_LOAD_SQL
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BEACONS, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.streaming import sql
@@ -70,6 +70,13 @@ def test_shuffled_deliveries_a_replay_and_a_stop_do_not_change_the_result(spark,
     assert_matches_sql(stream(spark, folder, warehouse.root, Pace(files_per_delivery=1)), folder, statement)
 
 
+def test_a_stream_reads_a_table_that_is_partitioned_by_day(spark, odd_tables, tmp_path):
+    fact = Inputs.from_folder(spark, odd_tables).read(BEACON_FACT)
+    fact.write.partitionBy("event_day").parquet(f"{tmp_path}/{BEACON_FACT.name}.parquet")
+    readiness = stream_day_readiness(spark, str(tmp_path), pace=Pace(files_per_delivery=4))
+    assert_matches_sql(readiness, odd_tables, sql.STREAM_DAY_READINESS_SQL)
+
+
 def test_a_late_assignment_changes_all_the_hours_that_follow_it(spark, deliver, warehouse):
     def stored_hours(*times: str):
         folder = deliver({ADSERVER_EVENTS: [experiment_event("r1", at(time), a="g1") for time in times]})
