@@ -24,8 +24,8 @@ class SampleRates:
     """
 
     def __init__(self, initial: Number = LOG_SAMPLE_RATE, changes: Mapping[datetime | str, Number] | None = None):
-        self.initial = Decimal(str(initial))
-        self.changes = sorted((utc_hour(since), Decimal(str(rate))) for since, rate in (changes or {}).items())
+        self.initial = _exact(initial)
+        self.changes = sorted((utc_hour(since), _exact(rate)) for since, rate in (changes or {}).items())
         rates = [self.initial, *(rate for _, rate in self.changes)]
         if not all(rate.is_finite() and rate > 0 for rate in rates):
             raise ValueError("inverse sample rates must be finite and above 0")
@@ -53,6 +53,11 @@ class SampleRates:
 Rate = Number | SampleRates
 
 
+def _exact(rate: Number) -> Decimal:
+    """A rate as written, without trailing zeros, so that a whole one multiplies as an integer."""
+    return Decimal(str(rate)).normalize()
+
+
 def in_sample(identifier: Column | str, one_in: int) -> Column:
     """Whether an id is in a stable one-in-N sample: the first 32 bits of its MD5 are a multiple of N."""
     return F.conv(F.substring(F.md5(identifier), 1, 8), 16, 10).cast("bigint") % one_in == 0

@@ -105,7 +105,7 @@ def deal_measures(
     window = window_of(F.col("event_hour"))
     # Deduplicating before the join cuts a hot request id down to one row per hour, buyer and deal.
     requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS).withColumn("window_hour", window)
-    lookup = _attributes_by_window(inputs, hours, window_hour, lookback_hours)
+    lookup = _attributes_by_window(inputs, hours, window_of, lookback_hours)
     attributed = enrich(requests, lookup, [REQUEST_ID, "window_hour"], UNKNOWN)
     facts = [
         inputs.read_by_day(table, hours).withColumn("window_hour", window).selectExpr(*KEY, "window_hour", *measures)
