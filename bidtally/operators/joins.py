@@ -1,7 +1,7 @@
 """Joins and unnesting.
 
-No join carries a broadcast hint: Spark broadcasts a side only if its size is under the session's threshold, and
-shuffles otherwise. Callers aggregate a large side first, which shrinks a hot key to its few distinct groups.
+These joins carry no broadcast hint: Spark broadcasts a side only if its size is under the session's threshold, and
+shuffles otherwise. Callers aggregate a large side first, which shrinks a hot key to its distinct groups.
 """
 
 from __future__ import annotations

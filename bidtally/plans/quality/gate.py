@@ -34,34 +34,44 @@ EXAMPLES_PER_CHECK = 5
 HOUR_CHECK = ["event_hour", "check_name"]
 
 
-def _offences(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    """Each fact row once per check that it fails, with the row as JSON."""
-    bids, impressions = inputs.read(BID_FACT, hours), inputs.read(BEACON_FACT, hours)
+def _used_keys(bids: DataFrame) -> DataFrame:
+    """Each row of the bid fact once per key that a fatal check has to look up."""
     keys = ", ".join(f"'{check}', {key}" for check, key in FATAL_KEYS.items())
     used = bids.selectExpr("*", f"stack({len(FATAL_KEYS)}, {keys}) AS ({', '.join(CHECKED_KEY)})")
-    unknown = used.dropna(subset="missing_key").join(known_keys(inputs), CHECKED_KEY, "left_anti")
-    faulty = rule_violations(impressions, WARNING_FAULTS, "check_name")
-    return stack(
-        offences.select(*HOUR_CHECK, F.to_json(F.struct(*fact.columns)).alias("fact_row"))
-        for offences, fact in ((unknown, bids), (faulty, impressions))
-    )
+    return used.dropna(subset="missing_key")
+
+
+def _unknown_keys(inputs: Inputs, hours: Hours | None) -> DataFrame:
+    used = _used_keys(inputs.read(BID_FACT, hours))
+    counts = used.groupBy("event_hour", *CHECKED_KEY).agg(F.count("*").alias("violation_count"))
+    return counts.join(known_keys(inputs), CHECKED_KEY, "left_anti")
 
 
 def _report(inputs: Inputs, hours: Hours | None) -> DataFrame:
     fact_hours = stack(inputs.read(fact, hours).select("event_hour") for fact in (BID_FACT, BEACON_FACT)).distinct()
     every_check = fact_hours.withColumn("check_name", F.explode(F.lit([*FATAL_KEYS, *WARNING_FAULTS])))
-    offences = _offences(inputs, hours).selectExpr(*HOUR_CHECK, "1L AS violation_count")
+    faults = rule_violations(inputs.read(BEACON_FACT, hours), WARNING_FAULTS, "check_name")
+    counts = stack([every_check, _unknown_keys(inputs, hours), faults.selectExpr(*HOUR_CHECK, "1L AS violation_count")])
     severity = F.when(F.col("check_name").isin(*FATAL_KEYS), FATAL).otherwise(WARNING).alias("severity")
     all_fatal_passed = F.bool_and(F.col("passed") | (F.col("severity") != FATAL)).over(Window.partitionBy("event_hour"))
     return (
-        sum_measures(stack([every_check, offences]), HOUR_CHECK, ["violation_count"])
+        sum_measures(counts, HOUR_CHECK, ["violation_count"])
         .select(*HOUR_CHECK, severity, "violation_count", F.expr("violation_count = 0 AS passed"))
         .withColumn("may_load", all_fatal_passed)
     )
 
 
 def _examples(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    return top_per_group(_offences(inputs, hours), HOUR_CHECK, ["fact_row"], EXAMPLES_PER_CHECK, "example_number")
+    bids, impressions = inputs.read(BID_FACT, hours), inputs.read(BEACON_FACT, hours)
+    # At most twenty keys per hour, whatever the size of the fact, so they can always be broadcast.
+    shown = top_per_group(_unknown_keys(inputs, hours), HOUR_CHECK, ["missing_key"], EXAMPLES_PER_CHECK, "place")
+    unknown = _used_keys(bids).join(F.broadcast(shown), ["event_hour", *CHECKED_KEY], "left_semi")
+    faulty = rule_violations(impressions, WARNING_FAULTS, "check_name")
+    offences = stack(
+        rows.select(*HOUR_CHECK, F.to_json(F.struct(*fact.columns)).alias("fact_row"))
+        for rows, fact in ((unknown, bids), (faulty, impressions))
+    )
+    return top_per_group(offences, HOUR_CHECK, ["fact_row"], EXAMPLES_PER_CHECK, "example_number")
 
 
 GATE_REPORT = Load("quality_gate_report", HOURLY, _report)

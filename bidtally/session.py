@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # An hourly run has several hundred generated classes, and a stream reuses its own with every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
