@@ -79,7 +79,8 @@ from bidtally.plans.quality.readiness import (
 )
 from bidtally.plans.quality.spot_checks import daily_control_totals, preview_distinct_values, spot_check_slice
 from bidtally.plans.runs.daily import daily_aggregates_run
-from bidtally.plans.runs.hourly import hourly_aggregates_run, post_load_warning_checks
+from bidtally.plans.runs.hourly import hourly_aggregates_run
+from bidtally.plans.runs.reconciliation import deal_aggregate_control_totals, post_load_warning_checks
 from bidtally.streaming.beacons import stream_beacon_dedup, stream_request_beacon_join
 from bidtally.streaming.counts import stream_day_readiness, stream_hourly_counts
 from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments
@@ -87,8 +88,9 @@ from bidtally.streaming.loads import stream_deal_performance, stream_experiment_
 _ENTRY_POINTS = (
     # Whole runs
     hourly_aggregates_run,
-    post_load_warning_checks,
     daily_aggregates_run,
+    post_load_warning_checks,
+    deal_aggregate_control_totals,
     # The deal aggregate
     deal_performance_daily,
     deal_performance_window,

@@ -44,6 +44,10 @@ class Load:
         """The table that this load writes."""
         return warehouse.table(self.name, self.grain)
 
+    def whole_periods(self, hours: Hours | None) -> Hours | None:
+        """The given hours, or for a daily table the whole days that they touch."""
+        return Hours.of_days(hours.days) if hours and self.grain == DAILY else hours
+
     def slices(self, hours: Hours | None) -> Sequence[date] | None:
         """The hours, or for a daily table the days, that a run replaces."""
         return hours.days if hours is not None and self.grain == DAILY else hours
@@ -70,9 +74,8 @@ class Load:
         return None
 
     def run(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
-        """Write, check, and return what was stored. A daily table loads the whole days that the hours touch."""
-        if hours is not None and self.grain == DAILY:
-            hours = Hours.of_days(hours.days)
+        """Write and check the ``whole_periods`` of some hours, and return what was stored."""
+        hours = self.whole_periods(hours)
         stored = self.table(warehouse).read(self.write(inputs, warehouse, hours))
         if check := self.check(inputs, stored, hours):
             expect_no_rows([check], self.grain)

@@ -203,7 +203,8 @@ FROM beacon_metric_fact GROUP BY ALL
 SPOT_CHECK_SLICE_SQL = f"""
 SELECT event_hour, source_id, count(*) AS row_count, {dollars("exchange_gross_revenue_usd")}
 FROM beacon_metric_fact
-WHERE event_hour BETWEEN '2024-03-30 22:00:00' AND '2024-04-01 23:00:00'
+WHERE event_day BETWEEN '2024-03-31' AND '2024-04-01'
+   OR event_hour BETWEEN '2024-03-30 22:00:00' AND '2024-03-31 02:00:00'
    OR event_hour = (SELECT max(event_hour) FROM beacon_metric_fact)
 GROUP BY ALL
 """

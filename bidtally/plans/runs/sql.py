@@ -5,7 +5,7 @@ from __future__ import annotations
 from bidtally.plans.buyer_reports.sql import DSP_DISCREPANCY_ADJUSTMENT_SQL
 from bidtally.plans.marts import sql as marts
 from bidtally.plans.quality.sql import HOURLY_INPUTS_READY_SQL, INPUT_ROWS, UNKNOWN_USES
-from bidtally.plans.sql import WITH_LOGS, dollars
+from bidtally.plans.sql import BEACON_SUMS, BID_SUMS, WITH_LOGS, dollars
 
 HOURLY_AGGREGATES_RUN_SQL = f"""{WITH_LOGS}, statuses AS (
     SELECT batch_hour, CASE WHEN batch_hour IN (SELECT event_hour FROM {UNKNOWN_USES}) THEN 'failed'
@@ -23,6 +23,14 @@ UNION ALL BY NAME
 FROM statuses WHERE status <> 'loaded'
 """
 
+DEAL_AGGREGATE_CONTROL_TOTALS_SQL = f"""
+SELECT *, COLUMNS(* EXCLUDE (event_day)) AS 'fact_\\0', true AS is_consistent
+FROM (SELECT event_day, {BID_SUMS}, {BEACON_SUMS}
+      FROM (FROM bid_fact UNION ALL BY NAME FROM beacon_metric_fact
+            UNION ALL BY NAME SELECT DISTINCT bid_request_day AS event_day FROM raw_log_bid_request_imp)
+      GROUP BY ALL)
+"""
+
 _DAILY_TASKS = {
     "primary_publisher_retention": (marts.PRIMARY_PUBLISHER_RETENTION_SQL, ["beacon_metric_fact"]),
     "dsp_seat_daily_earnings": (marts.DSP_SEAT_DAILY_EARNINGS_SQL, ["beacon_metric_fact"]),

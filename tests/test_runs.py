@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidtally import Hours, Inputs
 from bidtally.operators.checks import CheckFailed
+from bidtally.plans.deals.hourly import deal_performance_hourly
 from bidtally.plans.estimates.sketches import REACH_SKETCHES
 from bidtally.plans.facts.hourly import LOGGED_BID_FACT
 from bidtally.plans.load import DAILY, Load
@@ -16,7 +17,8 @@ from bidtally.plans.logs import during, on_days
 from bidtally.plans.marts.daily import SEAT_EARNINGS, SEAT_RETENTION
 from bidtally.plans.marts.users import TARGETING_PERFORMANCE
 from bidtally.plans.runs.daily import NEEDS, daily_aggregates_run
-from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS, hourly_aggregates_run, post_load_warning_checks
+from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS, hourly_aggregates_run
+from bidtally.plans.runs.reconciliation import deal_aggregate_control_totals, post_load_warning_checks
 from bidtally.sources import schemas
 from tests.building import at, beacon, bid_request, experiment_event, fact_row, impression_request, response
 from tests.comparing import assert_same_rows
@@ -136,18 +138,28 @@ def test_warning_checks_find_rows_that_arrived_after_the_load(spark, deliver, wa
         {
             schemas.BID_REQUESTS: [bid_request("late", at("02:30"))],
             schemas.BID_FACT: [fact_row(at("01:00"), bid_count=10)],
+            schemas.BEACONS: [beacon("qr_scan", "late", at("02:30"))],
         }
     )
     assert_same_rows(
         post_load_warning_checks(spark, folder, warehouse.root),
         [
-            ("bid_request_fact", at("02:00"), "bid_request_count", 20, 10, -10),
-            ("multi_level_bid_demand", at("01:00"), "bid_count", 20, 10, -10),
-            ("bid_fact", at("01:00"), "events", 10, 20, 10),
+            ("bid_request_fact", "2024-04-01T02:00:00", "bid_request_count", 20, 10, -10),
+            ("multi_level_bid_demand", "2024-04-01T01:00:00", "bid_count", 20, 10, -10),
+            ("bid_fact", "2024-04-01T01:00:00", "bid_count", 10, 20, 10),
+            ("daily_qrcode_metrics", "2024-04-01", "scan_count", 10, 0, -10),
         ],
     )
 
 
+def test_control_totals_show_a_skipped_hour_but_not_one_that_is_still_to_come(spark, deliver, warehouse):
+    hours = Hours(map(at, ["01:00", "02:00", "04-02 01:00", "04-02 02:00"]))
+    folder = deliver(traffic(hours))
+    deal_performance_hourly(spark, folder, warehouse.root, Hours(hours[::2]))
+    totals = deal_aggregate_control_totals(spark, folder, warehouse.root)
+    assert_same_rows(totals.select("bid_count", "fact_bid_count", "is_consistent"), [(10, 20, False), (10, 10, True)])
+
+
 def test_the_daily_run_waits_for_complete_days_and_repeats_nothing(spark, deliver, warehouse):
     folder = deliver(traffic(Hours.between(at("00:00"), at("04-02 22:00"))) | DIMENSIONS)
     report = daily_aggregates_run(spark, folder, warehouse.root).collect()
