@@ -86,8 +86,11 @@ class Hours(tuple[datetime, ...]):
         return Hours(set(self).difference(others))
 
     def padded(self, before: int = 0, after: int = 0) -> Hours:
-        """These hours, each with so many earlier and later neighbours."""
-        return Hours(hour + step * HOUR for hour in self for step in range(-before, after + 1))
+        """These hours, each with so many earlier and later neighbours, as far as the calendar goes."""
+        steps = [count * HOUR for count in range(-before, after + 1)]
+        return Hours(
+            hour + step for hour in self for step in steps if datetime.min - hour <= step <= datetime.max - hour
+        )
 
     def since_midnight(self) -> Hours:
         """These hours, each with all earlier hours of its day."""

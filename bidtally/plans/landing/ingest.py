@@ -53,7 +53,8 @@ def read_event_files(spark: SparkSession, root: str, hours: Hours) -> DataFrame:
     folders = [f"{root}/{hour:{HOUR_FOLDER}}" for hour in sorted(set(hours).intersection(delivered_hours(spark, root)))]
     lines = spark.read.schema(FILE_SCHEMA).option("basePath", root).text(folders)
     lines = lines.selectExpr(f"event_hour || ':00:00' AS {TAG}", "event_type", "value AS src")
-    return lines if folders else lines.limit(0)
+    # Without a file, Spark cannot tell which columns come from folder names, and refuses to scan.
+    return lines if lines.inputFiles() else lines.limit(0)
 
 
 def judge_events(lines: DataFrame) -> DataFrame:

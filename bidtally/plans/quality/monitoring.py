@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtally.functions.times import add_hours, hours_between, tag_hour
 from bidtally.operators.aggregates import stack, sum_measures
-from bidtally.operators.completeness import fill_gaps, hour_gaps, hourly_counts
+from bidtally.operators.completeness import fill_gaps, hour_gaps, hourly_counts, with_usual_count
 from bidtally.operators.merges import TAG
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import (
@@ -48,18 +48,10 @@ def hourly_volume_anomalies(spark: SparkSession, source: Source, deviation: floa
         for table in (IMPRESSION_REQUESTS, BID_REQUESTS, BID_FACT, BEACON_FACT)
     )
     counts = fill_gaps(hourly_counts(rows.dropna(), *rows.columns), ["table_name"], "event_hour")
-    same_time = Window.partitionBy("table_name", F.hour("event_hour")).orderBy("event_hour")
-    earlier = F.collect_list("row_count").over(same_time.rowsBetween(Window.unboundedPreceding, -1))
-    later = F.collect_list("row_count").over(same_time.rowsBetween(1, Window.unboundedFollowing))
-    median = "(get(others, (size(others) - 1) DIV 2) + get(others, size(others) DIV 2)) / 2"
     direction = f"""CASE WHEN row_count < usual_count * {1 - deviation} THEN 'low'
-                         WHEN row_count > usual_count * {1 + deviation} THEN 'high' END"""
-    return (
-        counts.withColumn("others", F.sort_array(F.concat(earlier, later)))
-        .selectExpr(*counts.columns, f"{median} AS usual_count")
-        .withColumn("direction", F.expr(direction))
-        .dropna(subset="direction")
-    )
+                         WHEN row_count > usual_count * {1 + deviation} THEN 'high' END AS direction"""
+    compared = with_usual_count(counts, ["table_name", F.hour("event_hour")])
+    return compared.selectExpr("*", direction).dropna(subset="direction")
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:

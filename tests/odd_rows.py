@@ -27,6 +27,8 @@ BUSY_HOURS = [
         *("09:00", "10:00", "04-02 05:00", "04-02 06:00", "04-03 21:00", "04-03 22:00"),
     )
 ]
+# What broken clocks and unset fields send.
+FAR_TIMES = [datetime.min, datetime(1970, 1, 1), datetime.max]
 FULL_DAY = [at("00:00") + step * HOUR for step in range(24)]
 
 REQUESTS = [None, "", "R1", "r1 ", *(f"r{number}" for number in range(25)), *["hot"] * 12]
@@ -150,7 +152,7 @@ class OddRows:
 
         time = self.time()
         return building.response(self.pick(REQUESTS), time) | {
-            "event_timestamp": self.rarely(None, time),
+            "event_timestamp": self.rarely(self.pick([None, None, *FAR_TIMES]), time),
             "etl_batch_tag": self.arrival(time),
             "source_id": self.pick([None, *BUYERS]),
             "seat_id": self.pick(SEATS),
@@ -187,6 +189,7 @@ class OddRows:
         time = self.time()
         stamps = [time.isoformat(), f"{time.isoformat()}Z", (time - HOUR).isoformat(), (time + HOUR).isoformat()]
         odd_stamps = [MISSING, None, "", "2024", 1711929600, "2024-13-41T25:61:00", f"{time.isoformat()}+05:30"]
+        odd_stamps.append(self.pick(FAR_TIMES).isoformat())
         data = self.object(
             adserverRequestId=self.pick([MISSING, *REQUESTS]),
             experiments=self.array(experiment),
@@ -211,7 +214,7 @@ class OddRows:
         kinds = [None, "Served", "served", "rendered", "rendered", "visible", "video", "click", "share", "qr_scan"]
         time, revenue = self.time(), self.pick(AMOUNTS)
         return building.beacon(self.pick(kinds), self.pick(REQUESTS), time) | {
-            "event_timestamp": self.rarely(None, time),
+            "event_timestamp": self.rarely(self.pick([None, None, *FAR_TIMES]), time),
             "source_bucket": self.rarely("archive", None),
             "source_id": self.pick([None, *BUYERS]),
             "deal_id": self.pick([None, *DEALS]),

@@ -33,6 +33,7 @@ def test_hours_are_sorted_distinct_and_in_utc():
     assert hours.since_midnight() == Hours.between(at("00:00"), at("02:00"))
     assert len(Hours.between_days(date(2024, 3, 31))) == 24
     assert not Hours.between(at("02:00"), at("01:00"))
+    assert len(Hours([datetime.min, datetime.max]).padded(1, 1)) == 4
 
 
 @given(st.sets(st.integers(0, 100)), st.integers(0, 100))

@@ -89,6 +89,9 @@ def test_ingest_stages_good_lines_quarantines_the_rest_and_replaces_batches(spar
     ingest_event_files(spark, str(tmp_path / "files"), warehouse.root)
     assert_same_rows(warehouse.read("adserver_quarantine").select("src", "outcome"), faults.items())
 
+    (tmp_path / "files" / "event_hour=2024-04-01T03").mkdir()
+    assert ingest_event_files(spark, str(tmp_path / "files"), warehouse.root, Hours([at("03:00")])).isEmpty()
+
     put("01", [line("r3")] * 2)
     counts = ingest_event_files(spark, str(tmp_path / "files"), warehouse.root, Hours.between(at("00:00"), at("01:00")))
     assert_same_rows(counts, [("2024-04-01T01:00:00", "bid-error", "staged", 2)])
