@@ -11,7 +11,7 @@ from bidtally.operators.aggregates import stack
 from bidtally.operators.joins import not_yet_stored
 from bidtally.plans.logs import BEACON_IDENTITY, DOMAIN, REQUEST_ID
 from bidtally.sources.schemas import BEACONS, IMPRESSION_REQUESTS
-from bidtally.sources.tables import Warehouse
+from bidtally.sources.tables import Warehouse, slice_keys
 from bidtally.streaming.deliveries import Pace
 
 LOG_SCHEMA = """event_type string, event_timestamp timestamp_ntz, adserver_request_id string, source_id string,
@@ -40,14 +40,14 @@ def stream_beacon_dedup(
     def apply(rows: DataFrame, delivery: int) -> None:
         quarantine.append(rows.where(f"NOT ({IS_USABLE})").withColumn("arrival_day", F.to_date("event_hour")), delivery)
         beacons = rows.where(IS_USABLE).selectExpr(*BEACON_IDENTITY, "date(event_timestamp) AS event_day")
-        days = [day for (day,) in beacons.select("event_day").distinct().collect()]
-        log.append(not_yet_stored(beacons.distinct(), log.read(days), BEACON_IDENTITY), delivery)
+        stored = log.read(slice_keys(beacons, "event_day"))
+        log.append(not_yet_stored(beacons.distinct(), stored, BEACON_IDENTITY), delivery)
 
     return pace.consume(pace.read(spark, folder, BEACONS), log, apply).drop("event_day")
 
 
 def match_beacons(with_requests: DataFrame, with_beacons: DataFrame) -> DataFrame:
-    """Pair the requests among some events with the beacons among others that follow within an hour.
+    """Match the requests of one set of events with the beacons of another that follow them within an hour.
 
     The hour is part of the join key, so an id that is in use for days does not pair across all of them.
     """
@@ -77,7 +77,11 @@ def match_beacons(with_requests: DataFrame, with_beacons: DataFrame) -> DataFram
 def stream_request_beacon_join(
     spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Give renders and clicks the domain of each request made up to an hour before them, whichever arrives first."""
+    """Give renders and clicks the domain of each request made up to an hour before them, whichever arrives first.
+
+    A delivery's beacons meet all stored requests of the hours around them, and its requests meet the beacons that
+    came before it.
+    """
     target = Warehouse(spark, warehouse)
     seen = target.table("request_beacon_events", "event_hour", EVENT_SCHEMA)
     matches = target.table("request_beacon_matches", "event_hour", MATCH_SCHEMA)
@@ -85,9 +89,10 @@ def stream_request_beacon_join(
         REQUEST_ID, "'request' AS event_type", "impression_request_timestamp AS event_timestamp", DOMAIN
     )
     beacons = pace.read(spark, folder, BEACONS).where("event_type IN ('rendered', 'click')")
-    events = stack([requests, beacons.select(REQUEST_ID, "event_type", "event_timestamp")])
-    events = events.dropna(subset=[REQUEST_ID, "event_timestamp"]).withColumn(
-        "event_hour", batch_hour("event_timestamp")
+    events = (
+        stack([requests, beacons.select(REQUEST_ID, "event_type", "event_timestamp")])
+        .dropna(subset=[REQUEST_ID, "event_timestamp"])
+        .withColumn("event_hour", batch_hour("event_timestamp"))
     )
 
     def apply(rows: DataFrame, delivery: int) -> None:

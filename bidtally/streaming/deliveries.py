@@ -31,6 +31,8 @@ class Pace:
 
         Progress is saved beside the table. After a stop Spark repeats the last delivery, which ``apply`` must survive.
         """
+        if table.latest().number and not table.folder.count("progress"):
+            raise RuntimeError(f"{table.path} has lost its saved progress; start the stream again in a new warehouse")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress")
         query = writer.trigger(**trigger).foreachBatch(apply).start()

@@ -10,7 +10,7 @@ from bidtally.plans.experiments.sql import EXPERIMENT_ASSIGNMENT_LOAD_SQL
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BEACONS, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.streaming import sql
 from bidtally.streaming.beacons import stream_beacon_dedup, stream_request_beacon_join
-from bidtally.streaming.counts import stream_day_readiness, stream_hourly_counts
+from bidtally.streaming.counts import WINDOW_SCHEMA, stream_day_readiness, stream_hourly_counts
 from bidtally.streaming.deliveries import Pace
 from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments
 from tests.building import at, beacon, experiment_event, fact_row
@@ -77,6 +77,13 @@ def test_a_stream_reads_a_table_that_is_partitioned_by_day(spark, odd_tables, tm
     assert_matches_sql(readiness, odd_tables, sql.STREAM_DAY_READINESS_SQL)
 
 
+def test_a_stream_refuses_a_table_without_its_progress(spark, deliver, warehouse):
+    counts = warehouse.table("hourly_request_counts", "window_start", WINDOW_SCHEMA)
+    counts.append(counts.read())
+    with pytest.raises(RuntimeError, match="lost its saved progress"):
+        stream_hourly_counts(spark, deliver({}), warehouse.root)
+
+
 def test_a_late_assignment_changes_all_the_hours_that_follow_it(spark, deliver, warehouse):
     def stored_hours(*times: str):
         folder = deliver({ADSERVER_EVENTS: [experiment_event("r1", at(time), a="g1") for time in times]})
