@@ -11,7 +11,9 @@ ARTICLE, MAIN, PLAIN, FURNITURE = "a", "m", "p", "f"
 _UNSEEN = "u"
 
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _BLOCK_TAGS = _FURNITURE_TAGS | set(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5"

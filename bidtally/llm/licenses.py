@@ -147,10 +147,11 @@ def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int) -> DataF
 
     A word with less than half the IDF of the template's rarest would cost many hits and add little evidence.
     """
-    postings = known.select("template", F.size("wording").alias("length"), F.posexplode("wording").alias("offset", "word"))
+    postings = known.selectExpr("template", "size(wording) AS length", "posexplode(wording) AS (offset, word)")
     present = texts.select(F.explode(F.array_distinct("words")).alias("word"))
     frequencies = present.join(F.broadcast(postings.select("word")), "word", "left_semi").groupBy("word").count()
-    weighted = frequencies.join(F.broadcast(postings), "word").withColumn("idf", F.log1p(texts.count() / F.col("count")))
+    idf = F.log1p(texts.count() / F.col("count"))
+    weighted = frequencies.join(F.broadcast(postings), "word").withColumn("idf", idf)
     template = Window.partitionBy("template")
     is_rare = (F.row_number().over(template.orderBy(F.desc("idf"), "offset")) <= rare_words) & (
         2 * F.col("idf") >= F.max("idf").over(template)

@@ -31,7 +31,7 @@ SALTS = 63
 
 
 class VantageTree:
-    """A complete binary tree over 64-bit points. Each node splits its points at their median distance to one of them."""
+    """A complete binary tree over 64-bit points. A node splits its points at their median distance to one of them."""
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []

@@ -87,7 +87,7 @@ class FmIndex:
         self.shifts = first_rows - self.preceding.follow(np.arange(len(first_rows)), np.zeros_like(first_rows))
 
     def matching_statistics(self, stream: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each end in the stream of indexed symbols, the length of the longest run up to it that starts earlier too."""
+        """For each end in the stream of indexed symbols, the length of the longest match that also starts earlier."""
         lengths = np.zeros(len(ends), np.int64)
         searches, rows = np.arange(len(ends)), np.tile([[0], [self.size]], len(ends))
         while len(searches):

@@ -35,7 +35,7 @@ def brute_force(docs, items):
 @pytest.mark.parametrize("gram", [2, 8, 13])
 def test_quotes_of_every_length_and_odd_rows(spark, gram):
     long = prose(1, 40).split()
-    items = [(1, " ".join(long)), (1, " ".join(long)), (10, " ".join(long[20:35])), (2, "Red, green & BLUE"), (3, "solo")]
+    items = [*[(1, " ".join(long))] * 2, (10, " ".join(long[20:35])), (2, "Red, green & BLUE"), (3, "solo")]
     items += [(4, None), (5, "?!"), (None, prose(6, 12)), (7, "la " * 30), (8, prose(8, 40, vocabulary=2))]
     texts = [f"{prose(n, n % 5)} {' '.join(long[n % 25 : n % 25 + 10 + n % 7])} {prose(-n, 3)}" for n in range(10, 70)]
     texts += [*ODD_TEXTS, "red-GREEN-blue", "red green", "SOLO", prose(6, 12), prose(6, 11), "la " * 12, "la " * 500]
@@ -51,7 +51,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_tables):
-    docs, items = stored(sample_tables, "documents", "doc_id", "text"), stored(sample_tables, "benchmark", "item_id", "text")
+    docs = stored(sample_tables, "documents", "doc_id", "text")
+    items = stored(sample_tables, "benchmark", "item_id", "text")
     expected = [
         (*row[:3], len(row[3]), sha256(",".join(sorted(map(str, row[3]))).encode()).hexdigest(), row[4])
         for row in brute_force(docs, items)

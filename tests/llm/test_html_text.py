@@ -26,11 +26,13 @@ def texts_of(spark, rows, **options):
 def unmarked_page(number):
     menu = "".join(f"<li>{item}" for item in ("Home", "News", "Shop", "About"))
     footer = f"Printed on day {number}. No part of this site may be copied without asking"
-    return f"<ul>{menu}</ul><div>{GREETING}</div><div>{prose(number, 30)}</div><p>The end</p><p>{number}</p><div>{footer}</div>"
+    story = f"<div>{prose(number, 30)}</div><p>The end</p><p>{number}</p>"
+    return f"<ul>{menu}</ul><div>{GREETING}</div>{story}<div>{footer}</div>"
 
 
 def test_what_a_host_repeats_goes_without_any_help_from_markup(spark):
-    rows = [(number, f"https://{'WWW' if number % 2 else 'www'}.big.test:80/{number}", unmarked_page(number)) for number in range(300)]
+    hosts = ["https://www.big.test", "http://WWW.big.test:80"]
+    rows = [(number, f"{hosts[number % 2]}/{number}", unmarked_page(number)) for number in range(300)]
     rows += [(300, "https://small.test/", f"<div>{GREETING}</div><div>Hello</div>")]
     expected = [f"{prose(number, 30)}\nThe end\n{number}" for number in range(300)] + [f"{GREETING}\nHello"]
     assert texts_of(spark, rows) == expected
@@ -47,12 +49,14 @@ def test_copies_and_republished_articles_keep_their_text(spark):
 
 def test_markup_references_white_space_and_odd_rows(spark):
     cases = {
-        "<title>T</title><style>p{}</style><script>a='</p>'</script><p> a&amp;b \n &#233;&nbsp;<b>c</b>d<br>e": "a&b é cd\ne",
+        "<title>T</title><style>p{}</style><script>a='</p>'</script>"
+        "<p> a&amp;b \n &#233;&nbsp;<b>c</b>d<br>e": "a&b é cd\ne",
         "<header>H</header><nav>N</nav><article><header><h1>Title</h1></header><p>One<p>Two<aside>S</aside>"
-        "<form><p>F</form><div id='comments'><article>C</article></div></article><p>Other<footer>F</footer>": "Title\nOne\nTwo",
+        "<form><p>F</form><div id='comments'><article>C</article></div></article>"
+        "<p>Other<footer>F</footer>": "Title\nOne\nTwo",
         "<body class='sidebar'><div class='has-sidebar'><p class=cookie-notice>N<p>A <span class=ad>X</span>B": "A B",
         "<p>Outside</p><main><p>Inside</p><p hidden>H</p><p style='display: none'>H</p></main>": "Inside",
-        "<p><a href=x>Only a link</a></p><p>A sentence with <a href=x>a link</a> in it</p>": "A sentence with a link in it",
+        "<p><a href=x>Only a link</a></p><p>A line with <a href=x>a link</a> in it</p>": "A line with a link in it",
         "</div></p>1 < 2<![broken><!-- c -->": "1 < 2",
         "<nav>Nothing else</nav>": "",
         "<div>" * 20_000 + prose(1, 200_000): prose(1, 200_000),
@@ -64,7 +68,7 @@ def test_markup_references_white_space_and_odd_rows(spark):
     assert texts_of(spark, [(1, "a.test", None)]) == [""]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "<a ", "<![", "<!", "--", "&#", "x", ";", "=", '"', " ", "\n", "<nav>"])))
+@given(st.lists(st.sampled_from([*'<>/px;=" \n', "<a ", "<![", "<!", "--", "&#", "<nav>"])))
 def test_any_markup_gives_trimmed_single_lines(parts):
     assert all(text and text == " ".join(text.split()) for _, text in visible_blocks("".join(parts)))
 
@@ -73,7 +77,8 @@ def test_the_report_on_the_sample(spark, sample_tables):
     expected = []
     for page_id, url, page in stored(sample_tables, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     report = main_text_report(spark, sample_tables).collect()
     assert_same_rows([row[:4] for row in report], expected)

@@ -20,7 +20,8 @@ def mentions(text):
 
 def test_every_mention_is_found_however_common_its_words(spark):
     texts = [*ODD_TEXTS, "MIT-License; cc/by CC BY", "license", "general public license", "gnu general public", "by cc"]
-    texts += ["mit licenses", "mİt license", "cc cc by by", f"{prose(1, 200_000)} Apache\nLicense", "mit license " * 20_000]
+    texts += ["mit licenses", "mİt license", "cc cc by by"]
+    texts += [f"{prose(1, 200_000)} Apache\nLicense", "mit license " * 20_000]
     rows = [*enumerate(texts), (None, "cc by")]
     found = scan_licenses(with_clashing_columns(table(spark, rows + rows[7:8])))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
@@ -39,7 +40,7 @@ def test_every_template_finds_its_own_wording(spark):
 
 def test_notices_may_vary_but_need_their_key_phrases_in_place(spark):
     texts = {
-        "Permission is hereby granted, free of charge, to any reader obtaining a copy of this software": {"mit": 15 / 16},
+        "Permission is hereby granted, free of charge, to any user obtaining a copy of this software": {"mit": 15 / 16},
         "hereby granted, free of charge, to any person obtaining a copy of this software": {"mit": 14 / 16},
         "Permission is hereby refused, free of charge, to any person obtaining a copy of this software": {},
         "software this of copy a obtaining person any to free of charge hereby granted is permission": {},

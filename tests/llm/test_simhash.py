@@ -9,13 +9,22 @@ import xxhash
 from bidtally.llm.queries import near_duplicate_report
 from bidtally.llm.simhash import VantageTree, near_duplicate_groups
 from tests.comparing import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, ascii_lower, blank_separated, prose, stored, table, windows, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    ascii_lower,
+    blank_separated,
+    prose,
+    stored,
+    table,
+    windows,
+    with_clashing_columns,
+)
 
 
 def simhash(text):
     words = blank_separated(ascii_lower(text))
     shingles = windows(words, min(3, len(words))) if words else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(" ".join(run).encode(), seed=42).intdigest() for run in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

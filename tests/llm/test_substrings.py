@@ -66,7 +66,7 @@ def test_shards_are_bounded_and_never_cut_a_key():
 @pytest.mark.parametrize(("window", "gram", "split_above"), [(20, 6, 1024), (20, 6, 2), (5, 2, 3), (1, 6, 4)])
 def test_overlaps_copies_and_periodic_texts(spark, window, gram, split_above):
     shared = prose(0, 70).split()
-    texts = [*ODD_TEXTS, "a " * 400, "a " * 20, "b " * 21, "c d e " * 90, "c d e " * 7, prose(1, 30) + "\n" + prose(1, 30)]
+    texts = [*ODD_TEXTS, "a " * 400, "a " * 20, "b " * 21, "c d e " * 90, "c d e " * 7, f"{prose(1, 30)}\n" * 2]
     texts += [f"{prose(n, n % 9)} {' '.join(shared[n % 30 : n % 30 + 15 + n % 11])} {prose(-n, 5)}" for n in range(80)]
     texts += [prose(2, 60)] * 12 + [prose(n, 200, vocabulary=2) for n in range(10)]
     rows = [((number * 37) % 211 - 100, text) for number, text in enumerate(texts)]

@@ -14,7 +14,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def sparse(matrix):
-    return Vectors.of(pa.array([[{"term": term, "weight": row[term]} for term in np.flatnonzero(row)] for row in matrix]))
+    entries = [[{"term": term, "weight": row[term]} for term in np.flatnonzero(row)] for row in matrix]
+    return Vectors.of(pa.array(entries))
 
 
 def test_the_index_finds_the_exact_neighbours_without_scoring_every_block(monkeypatch):
