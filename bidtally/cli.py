@@ -17,7 +17,7 @@ from bidtally.operators.checks import CheckFailed
 from bidtally.plans.runs.daily import daily_aggregates_run
 from bidtally.plans.runs.hourly import hourly_aggregates_run
 from bidtally.plans.runs.tasks import FAILED, WAITING
-from bidtally.session import build_session
+from bidtally.session import build_session, scratch_space
 from bidtally.sources.inputs import Inputs
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
 from bidtally.streaming.deliveries import Pace
@@ -26,7 +26,7 @@ NOT_READY = 3
 CHECK_FAILED = 4
 
 # Parameters that must be given here although their functions have a default, which only suits a trial.
-REQUIRED = ("warehouse", "run_day", "run_days", "mark", "first_scored_day", "reruns")
+REQUIRED = ("warehouse", "run_day", "run_days", "mark", "first_scored_day", "reruns", "days", "dated_rates")
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +72,8 @@ OPTIONS = {
     "warehouse": {"help": "folder of the tables that the jobs write"},
     "hours": {"type": hours, "help": "such as 2024-04-01T02, 2024-04-01T02..2024-04-01T09 or 2024-04-01"},
     "rate": {"type": rates, "help": "inverse sample rate, such as 10 or 10,2024-04-02T06=12.5"},
+    "dated_rates": {"type": rates, "help": "the inverse sample rates as now known, such as 10,2024-04-02T06=12.5"},
+    "table_name": {"help": "name of a table in the warehouse"},
     "min_rows": {"type": rows_per_hour, "help": "rows needed per hour: one number, or TABLE=ROWS,..."},
     "threshold": {"type": int, "help": "rows needed per hour"},
     "thresholds": {"type": int, "nargs": "+", "help": "rows needed per hour"},
@@ -110,6 +112,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bidtally").setLevel(logging.INFO)
     spark = spark or build_session()
+    with scratch_space(spark):
+        return _run(spark, job, options, output)
+
+
+def _run(spark: SparkSession, job: Callable, options: dict, output: str | None) -> int:
     try:
         result = job(spark, **_job_arguments(spark, job, options))
     except CheckFailed as failure:
@@ -143,10 +150,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--files-per-delivery", type=int)
             command.add_argument("--every", help="keep running, and look for new files this often, as in '5 minutes'")
         else:
-            required = name in REQUIRED or (parameter.default is parameter.empty and name != "today")
+            is_trial_value = name in REQUIRED or isinstance(parameter.default, Hours)
+            required = is_trial_value or (parameter.default is parameter.empty and name != "today")
             command.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
-    if {"source", "hours"} <= signature.parameters.keys():
-        command.add_argument("--horizon", type=int, help="read no input further than this many hours from --hours")
     if signature.return_annotation == DataFrame.__name__:
         command.add_argument("--output", help="write the result to this new folder as Parquet, in place of showing it")
 
@@ -154,10 +160,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _job_arguments(spark: SparkSession, job: Callable, options: dict) -> dict:
     parameters, now = inspect.signature(job).parameters, datetime.now(timezone.utc)
     if "source" in parameters:
-        folder, namespace, horizon = (options.pop(name, None) for name in ("folder", "namespace", "horizon"))
-        inputs = Inputs.from_folder(spark, folder) if folder else Inputs.from_namespace(spark, namespace)
-        is_limited = horizon is not None and "hours" in options
-        options["source"] = inputs.within(options["hours"].padded(horizon, horizon)) if is_limited else inputs
+        folder, namespace = options.pop("folder", None), options.pop("namespace", None)
+        options["source"] = Inputs.from_folder(spark, folder) if folder else Inputs.from_namespace(spark, namespace)
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_delivery", None), options.pop("every", None))
     clock = {"now": now, "today": now.date()}

@@ -5,18 +5,25 @@ Unlike ``from_json``, a variant cast turns only the ill-typed value into null an
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A key that no payload can know.
+_END_MARK = f"end_{uuid.uuid4().hex[:12]}"
+
 
 def payload(text: Column | str, schema: str) -> Column:
     """JSON text as a value of the declared type. Keys are case-sensitive.
 
     The result is null unless the text is one complete JSON value. An object that repeats a key is malformed.
-    Spark's parser stops after the first value, so the text is nested in a document to expose what trails it.
+    Spark's parser stops after the first value, so the text is nested in a document. There it must be followed at once
+    by an end mark, which shows that the parser got past the text and found nothing else in it.
     """
-    document = F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")))
-    return F.try_variant_get(document, "$[0].v", schema)
+    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')))
+    whole = F.filter(F.array(document), lambda parsed: F.try_variant_get(parsed, f"$[1].{_END_MARK}", "boolean"))
+    return F.try_variant_get(F.get(whole, 0), "$[0]", schema)
 
 
 def filled_text(value: Column) -> Column:

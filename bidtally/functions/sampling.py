@@ -30,6 +30,8 @@ class SampleRates:
         if not all(rate.is_finite() and rate > 0 for rate in rates):
             raise ValueError("inverse sample rates must be finite and above 0")
         self.are_whole = all(rate == rate.to_integral_value() for rate in rates)
+        # The most by which rounding can change a scaled count, as a share of it.
+        self.rounding_error = 0 if self.are_whole else 0.5 / float(min(rates))
 
     @classmethod
     def of(cls, rate: Rate) -> SampleRates:
@@ -45,6 +47,10 @@ class SampleRates:
         cases = [f"WHEN {run_hour} >= TIMESTAMP_NTZ '{since}' THEN {rate:f}" for since, rate in reversed(self.changes)]
         return f"CASE {' '.join(cases)} ELSE {self.initial:f} END" if cases else f"{self.initial:f}"
 
+    def weight(self, hour: str) -> str:
+        """A SQL expression for the requests that a sampled row of that hour stands for, in a type that sums exactly."""
+        return f"CAST({self.sql(hour)} AS {'bigint' if self.are_whole else 'decimal(28,8)'})"
+
     def scale(self, count: str, run_hour: str) -> Column:
         """A column of sampled counts times the rate of its run, exactly, then rounded half up."""
         return F.expr(f"bigint(round({count} * {self.sql(run_hour)}))")
@@ -58,6 +64,11 @@ def _exact(rate: Number) -> Decimal:
     return Decimal(str(rate)).normalize()
 
 
+def whole_count(weights: str) -> Column:
+    """A sum of weights, rounded half up."""
+    return F.expr(f"bigint(round({weights}))")
+
+
 def in_sample(identifier: Column | str, one_in: int) -> Column:
     """Whether an id is in a stable one-in-N sample: the first 32 bits of its MD5 are a multiple of N."""
     return F.conv(F.substring(F.md5(identifier), 1, 8), 16, 10).cast("bigint") % one_in == 0

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from bidtally.hours import HOURS_PER_DAY
 
-ISO_DATE_PREFIX = r"^\d{4}-\d\d-\d\d"
+# A date with an optional time of day, which is the first group, and after a time an optional zone.
+ISO_TIME = (
+    r"^(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))"
+    r"(?:Z|[-+](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+)
 
 # IANA zones that Spark resolves although Java leaves them out of its list.
 UNLISTED_ZONES = ("EST", "HST", "MST")
@@ -63,7 +67,7 @@ def tag_hour(tag: Column | str) -> Column:
 
 def try_timestamp(text: Column) -> Column:
     """ISO text as a time, with any zone suffix ignored; null for all other text."""
-    return F.when(text.rlike(ISO_DATE_PREFIX), text.try_cast("timestamp_ntz"))
+    return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def to_utc(local_time: Column | str, zone: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
 HOUR = timedelta(hours=1)
@@ -10,6 +10,10 @@ DAY = timedelta(days=1)
 HOURS_PER_DAY = 24
 EPOCH = datetime(1970, 1, 1)
 
+_ALMOST_HOUR = HOUR - timedelta.resolution
+# The calendar, in hours since the epoch.
+_FIRST, _END = (datetime.min - EPOCH) // HOUR, (datetime.max - EPOCH) // HOUR + 1
+
 
 def utc_hour(moment: datetime | str) -> datetime:
     """The full UTC hour of a time or of its ISO text. A time without a zone already is UTC."""
@@ -30,20 +34,25 @@ def last_hour(day: date) -> datetime:
     return datetime.combine(day, time(HOURS_PER_DAY - 1))
 
 
-class Hours(tuple[datetime, ...]):
-    """An ascending set of full hours, which may have gaps.
+class Hours(Sequence[datetime]):
+    """An ascending set of full hours, which may have gaps. It is held as ranges, so a long one costs nothing.
 
     Wherever a job takes ``hours``, ``None`` stands for all the data and an empty set for none.
     """
 
-    def __new__(cls, hours: Iterable[datetime | str] = ()) -> Hours:
-        return super().__new__(cls, sorted({utc_hour(hour) for hour in hours}))
+    def __init__(self, hours: Iterable[datetime | str] = ()):
+        self._ranges = _merged((number, number + 1) for number in map(_number, hours))
+
+    @classmethod
+    def _of_ranges(cls, ranges: Iterable[tuple[int, int]]) -> Hours:
+        hours = cls()
+        hours._ranges = _merged(ranges)
+        return hours
 
     @classmethod
     def between(cls, first: datetime | str, last: datetime | str | None = None) -> Hours:
         """One hour, or every hour from ``first`` through ``last``."""
-        start, end = utc_hour(first), utc_hour(last or first)
-        return cls(start + step * HOUR for step in range((end - start) // HOUR + 1))
+        return cls._of_ranges([(_number(first), _number(last or first) + 1)])
 
     @classmethod
     def between_days(cls, first: date, last: date | None = None) -> Hours:
@@ -53,56 +62,99 @@ class Hours(tuple[datetime, ...]):
     @classmethod
     def of_days(cls, days: Iterable[date]) -> Hours:
         """The hours of the given days, which need not be adjacent."""
-        return cls(hour for day in days for hour in cls.between_days(day))
+        return cls(map(midnight, days)).padded(after=HOURS_PER_DAY - 1)
 
     @classmethod
     def of_periods(cls, periods: Sequence[date]) -> Hours:
         """The given hours, or the hours of the given days."""
         return cls(periods) if all(isinstance(period, datetime) for period in periods) else cls.of_days(periods)
 
+    def __len__(self) -> int:
+        return sum(stop - start for start, stop in self._ranges)
+
+    def __iter__(self) -> Iterator[datetime]:
+        return (_hour(number) for bounds in self._ranges for number in range(*bounds))
+
+    def __getitem__(self, index):
+        return tuple(self)[index]
+
+    def __contains__(self, hour: datetime | str) -> bool:
+        number = _number(hour)
+        return any(start <= number < stop for start, stop in self._ranges)
+
+    def __eq__(self, other: object) -> bool:
+        return self._ranges == other._ranges if isinstance(other, Hours) else tuple(self) == other
+
+    def __or__(self, other: Hours) -> Hours:
+        return self._of_ranges(self._ranges + other._ranges)
+
+    def __and__(self, other: Hours) -> Hours:
+        return self.without(other._complement())
+
+    def __repr__(self) -> str:
+        return f"Hours({', '.join(f'{_hour(start)}..{_hour(stop - 1)}' for start, stop in self._ranges)})"
+
     @property
     def first(self) -> datetime:
-        return self[0]
+        return _hour(self._ranges[0][0])
 
     @property
     def last(self) -> datetime:
-        return self[-1]
+        return _hour(self._ranges[-1][1] - 1)
 
     @property
     def days(self) -> list[date]:
         """The days that these hours touch."""
-        return sorted({hour.date() for hour in self})
+        starts = (range(start, stop, HOURS_PER_DAY) for start, stop in self.since_midnight()._ranges)
+        return [_hour(number).date() for numbers in starts for number in numbers]
 
     def after(self, hour: datetime | None) -> Hours:
         """The hours later than ``hour``; all of them if it is ``None``."""
-        return Hours(own for own in self if hour is None or own > hour)
+        return self if hour is None else self.without(Hours.between(datetime.min, hour))
 
     def through(self, hour: datetime) -> Hours:
         """The hours up to and including ``hour``."""
-        return Hours(own for own in self if own <= hour)
+        return self & Hours.between(datetime.min, hour)
 
     def without(self, others: Iterable[datetime]) -> Hours:
         """The hours that are not among ``others``."""
-        return Hours(set(self).difference(others))
+        return (self._complement() | (others if isinstance(others, Hours) else Hours(others)))._complement()
 
     def padded(self, before: int = 0, after: int = 0) -> Hours:
         """These hours, each with so many earlier and later neighbours, as far as the calendar goes."""
-        steps = [count * HOUR for count in range(-before, after + 1)]
-        return Hours(
-            hour + step for hour in self for step in steps if datetime.min - hour <= step <= datetime.max - hour
-        )
+        return self._of_ranges((max(start - before, _FIRST), min(stop + after, _END)) for start, stop in self._ranges)
 
     def since_midnight(self) -> Hours:
         """These hours, each with all earlier hours of its day."""
-        last_of_day = {hour.date(): hour for hour in self}
-        return Hours(hour for last in last_of_day.values() for hour in Hours.between(midnight(last), last))
+        return self._of_ranges((start - start % HOURS_PER_DAY, stop) for start, stop in self._ranges)
 
     def cover(self, column: str) -> str:
         """A SQL condition that holds where the zone-less timestamp ``column`` lies in one of these hours."""
-        if not self:
-            return "false"
-        inside = f"{column} >= TIMESTAMP_NTZ '{self.first}' AND {column} < TIMESTAMP_NTZ '{self.last + HOUR}'"
-        if self.last - self.first == (len(self) - 1) * HOUR:
-            return inside
-        numbers = ", ".join(str((hour - EPOCH) // HOUR) for hour in self)
-        return f"{inside} AND unix_date(date({column})) * {HOURS_PER_DAY} + hour({column}) IN ({numbers})"
+        inside = [
+            f"{column} BETWEEN TIMESTAMP_NTZ '{_hour(start)}' AND TIMESTAMP_NTZ '{_hour(stop - 1) + _ALMOST_HOUR}'"
+            for start, stop in self._ranges
+        ]
+        return f"({' OR '.join(inside) or 'false'})"
+
+    def _complement(self) -> Hours:
+        bounds = [_FIRST, *(bound for pair in self._ranges for bound in pair), _END]
+        return self._of_ranges(zip(bounds[::2], bounds[1::2]))
+
+
+def _number(moment: datetime | str) -> int:
+    return (utc_hour(moment) - EPOCH) // HOUR
+
+
+def _hour(number: int) -> datetime:
+    return EPOCH + number * HOUR
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges of hour numbers, ascending, none of them empty or touching another."""
+    merged: list[tuple[int, int]] = []
+    for start, stop in sorted(pair for pair in ranges if pair[0] < pair[1]):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
+        else:
+            merged.append((start, stop))
+    return merged

@@ -2,7 +2,8 @@
 
 from bidtally.plans.buyer_reports.discrepancy import discrepancy_adjusted_revenue, dsp_discrepancy_adjustment
 from bidtally.plans.buyer_reports.lines import dsp_report_conform, dsp_report_delay_utc, dsp_report_upsert
-from bidtally.plans.deals.daily import deal_performance_daily, deal_performance_late_repair, deal_performance_window
+from bidtally.plans.deals.cutover import deal_load_cutover_check
+from bidtally.plans.deals.daily import deal_performance_daily, deal_performance_window
 from bidtally.plans.deals.hourly import (
     deal_performance_hourly,
     deal_performance_overlapping_runs,
@@ -11,6 +12,7 @@ from bidtally.plans.deals.hourly import (
     merge_strict_null_keys,
 )
 from bidtally.plans.deals.planning import batch_window_plan, dated_sample_rate_counts, lookup_window_coverage
+from bidtally.plans.deals.repairs import deal_performance_late_repair, sample_rate_restatement
 from bidtally.plans.deals.reports import deal_bid_compliance, deal_funnel_rates, idle_deals, top_deals_per_dsp
 from bidtally.plans.estimates.bid_models import bid_price_model, bid_propensity_model
 from bidtally.plans.estimates.forecast import hourly_volume_forecast
@@ -42,6 +44,7 @@ from bidtally.plans.facts.requests import (
     beacon_adserver_joined,
     beacon_pivot_by_request,
 )
+from bidtally.plans.landing.cycle import land_load_trim_cycle
 from bidtally.plans.landing.ingest import ingest_event_files
 from bidtally.plans.landing.reports import batch_tag_sql_report, payload_schema_drift
 from bidtally.plans.landing.retention import retention_dry_run, trim_statements, trim_three_day_tables
@@ -76,14 +79,17 @@ from bidtally.plans.quality.readiness import (
     hourly_inputs_ready,
     impression_requests_day_complete,
     is_day_ready,
+    is_loaded_day_ready,
 )
 from bidtally.plans.quality.spot_checks import daily_control_totals, preview_distinct_values, spot_check_slice
+from bidtally.plans.runs.beacon_chain import beacon_chain_run
 from bidtally.plans.runs.daily import daily_aggregates_run
 from bidtally.plans.runs.hourly import hourly_aggregates_run
 from bidtally.plans.runs.reconciliation import deal_aggregate_control_totals, post_load_warning_checks
+from bidtally.plans.runs.seat_restatement import seat_revenue_restatement
 from bidtally.streaming.beacons import stream_beacon_dedup, stream_request_beacon_join
 from bidtally.streaming.counts import stream_day_readiness, stream_hourly_counts
-from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments
+from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments, stream_late_repair
 
 _ENTRY_POINTS = (
     # Whole runs
@@ -91,10 +97,14 @@ _ENTRY_POINTS = (
     daily_aggregates_run,
     post_load_warning_checks,
     deal_aggregate_control_totals,
+    beacon_chain_run,
+    seat_revenue_restatement,
     # The deal aggregate
     deal_performance_daily,
     deal_performance_window,
     deal_performance_late_repair,
+    sample_rate_restatement,
+    deal_load_cutover_check,
     deal_performance_hourly,
     deal_performance_restart,
     deal_performance_rerun,
@@ -151,6 +161,7 @@ _ENTRY_POINTS = (
     discrepancy_adjusted_revenue,
     # Readiness and quality
     is_day_ready,
+    is_loaded_day_ready,
     impression_requests_day_complete,
     closed_day_complete,
     bid_request_fact_day_complete,
@@ -171,6 +182,7 @@ _ENTRY_POINTS = (
     ingest_event_files,
     trim_statements,
     trim_three_day_tables,
+    land_load_trim_cycle,
     retention_dry_run,
     batch_tag_sql_report,
     payload_schema_drift,
@@ -184,6 +196,7 @@ _ENTRY_POINTS = (
     hourly_volume_forecast,
     # Streams
     stream_deal_performance,
+    stream_late_repair,
     stream_experiment_assignments,
     stream_hourly_counts,
     stream_day_readiness,

@@ -1,10 +1,10 @@
-"""Day-over-day retention. Windows run over daily totals, so they see at most one row per entity and day."""
+"""Day-over-day retention."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.functions.numbers import ratio
@@ -30,9 +30,16 @@ def entity_retention(rows: DataFrame, entity: Sequence[str], day: str, measure:
     return totals.withColumn("retention_ratio", ratio(measure, previous))
 
 
-def retention_status(retention: DataFrame, entity: Sequence[str], day: str) -> DataFrame:
-    """Label the rows of ``entity_retention`` as new, retained, churned or returned."""
+def retention_status(
+    retention: DataFrame, entity: Sequence[str], day: str, history: DataFrame | None = None
+) -> DataFrame:
+    """Label the rows of ``entity_retention`` as new, retained, churned or returned.
+
+    If they cover only some days, ``history`` gives each entity's first day; just one row per entity leaves its scan.
+    """
     status = f"""CASE WHEN {day} = first_active_day THEN 'new' WHEN NOT is_active THEN 'churned'
                       WHEN was_active THEN 'retained' ELSE 'returned' END AS status"""
-    dated = retention.withColumn("first_active_day", F.min(day).over(Window.partitionBy(*entity)))
+    key = F.struct(*entity).alias("entity")
+    firsts = (retention if history is None else history).groupBy(*entity).agg(F.min(day).alias("first_active_day"))
+    dated = retention.select("*", key).join(firsts.select(key, "first_active_day"), "entity")
     return dated.selectExpr(day, *entity, "first_active_day", status)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.operators.aggregates import with_group_aggregate
-from bidtally.session import checkpointed
+from bidtally.session import checkpointed, scratch_folder, scratch_space
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,10 +18,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns without nulls. The roots themselves get no row.
     """
-    edges = checkpointed(_edges(links, *links.columns))
-    while not _is_forest_of_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    lasting = scratch_folder(links.sparkSession)
+    with scratch_space(links.sparkSession):
+        edges = checkpointed(_edges(links, *links.columns))
+        while not _is_forest_of_stars(edges):
+            edges = checkpointed(_small_star(_large_star(edges)))
+        return checkpointed(edges.toDF("node", "root"), lasting)
 
 
 def _edges(links: DataFrame, one: str, other: str) -> DataFrame:

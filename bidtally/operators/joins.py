@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.functions.payloads import payload
-from bidtally.session import spread
+from bidtally.operators.aggregates import SALTS
+
+# A key is salted once for every so many of its rows on the right side of a join.
+MATCHES_PER_SALT = 16
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: Mapping[str, str]) -> DataFrame:
@@ -23,6 +26,20 @@ def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: Mapp
     )
 
 
+def salted_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may be hot on both sides.
+
+    Spark splits skewed partitions by their input, so it overlooks two modest groups with a huge product. Here the
+    rows of a key with many matches are dealt over salts, and only those matches are copied, once to each salt.
+    """
+    sizes = others.groupBy(*on).agg(F.expr(f"int(least(count(*) DIV {MATCHES_PER_SALT}, {SALTS})) AS salts"))
+    hot = sizes.where("salts > 1")
+    salt = F.pmod(F.hash(*rows.columns), F.coalesce("salts", F.lit(1)))
+    dealt = rows.join(hot, list(on), "left").withColumn("salt", salt).drop("salts")
+    copied = others.join(hot, list(on), "left").withColumn("salt", F.expr("explode(sequence(0, nvl(salts, 1) - 1))"))
+    return dealt.join(copied.drop("salts"), [*on, "salt"], how).drop("salt")
+
+
 def wide_join(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-join sides that are each aggregated by ``key``, so that the joins reuse their partitioning."""
     return reduce(lambda rows, side: rows.join(side, key, "left"), sides, base)
@@ -39,4 +56,4 @@ def with_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
 
     The value comes from a generator. Spark would copy a plain expression into each later filter and parse again.
     """
-    return spread(rows).withColumn("payload", F.explode(F.array(payload(text, schema))))
+    return rows.withColumn("payload", F.explode(F.array(payload(text, schema))))

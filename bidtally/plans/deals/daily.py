@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
-from bidtally.functions.times import day_end, day_start, timestamp_literal
+from bidtally.functions.times import day_start, timestamp_literal
 from bidtally.hours import Hours
-from bidtally.operators.aggregates import stack
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.measures import deal_measures, deal_table
 from bidtally.sources.inputs import Inputs, Source
-from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, InputTable
+from bidtally.sources.schemas import InputTable
 from bidtally.sources.tables import Warehouse
 
 # An auction that starts just before midnight sends its bid requests on the next day.
 DAILY_LOOKBACK_HOURS = 1
 
-DEFAULT_WINDOW = Hours.between("2024-03-28T02:00", "2024-04-03T21:00")
+DAILY_TABLE = "deal_performance_daily"
 
-log = logging.getLogger(__name__)
+DEFAULT_WINDOW = Hours.between("2024-03-28T02:00", "2024-04-03T21:00")
 
 
 def deal_performance_daily(
@@ -42,7 +38,7 @@ def deal_performance_daily(
     days = None if hours is None else hours.days
     inputs = Inputs.of(spark, source)
     rows = deal_measures(inputs, hours and Hours.of_days(days), day_start, rate, DAILY_LOOKBACK_HOURS)
-    table = deal_table(Warehouse(spark, warehouse), "deal_performance_daily")
+    table = deal_table(Warehouse(spark, warehouse), DAILY_TABLE)
     table.replace(rows.withColumn(TAG, F.expr("string(event_day)")), days)
     return table.read()
 
@@ -67,38 +63,3 @@ def deal_performance_window(
     table = deal_table(Warehouse(spark, warehouse), "deal_performance_work")
     table.overwrite(window_measures(Inputs.of(spark, source), hours, rate))
     return table.read()
-
-
-def stale_days(inputs: Inputs, arrived_since: datetime | None = None) -> list[date]:
-    """The days with a bid request or fact row that was loaded on a later date, optionally only since some batch."""
-    late = stack(
-        inputs.read(table).where(f"date({TAG}) > {table.day}").selectExpr(f"{table.day} AS day", TAG)
-        for table in (BID_REQUESTS, BID_FACT, BEACON_FACT)
-    )
-    if arrived_since:
-        late = late.where(F.col(TAG) >= arrived_since.isoformat())
-    return sorted(day for (day,) in late.select("day").distinct().collect())
-
-
-def repair_late_days(
-    inputs: Inputs, warehouse: Warehouse, rate: Rate = LOG_SAMPLE_RATE, arrived_since: datetime | None = None
-) -> list[date]:
-    """Rebuild the ``stale_days`` of the hourly deal aggregate from all their input, and return them."""
-    days = stale_days(inputs, arrived_since)
-    log.info("stale days of the deal aggregate: %s", ", ".join(map(str, days)) or "none")
-    if days:
-        deal_table(warehouse).replace(deal_measures(inputs, Hours.of_days(days), day_end, rate), days)
-    return days
-
-
-def deal_performance_late_repair(
-    spark: SparkSession,
-    source: Source,
-    warehouse: str | None = None,
-    rate: Rate = LOG_SAMPLE_RATE,
-    arrived_since: datetime | None = None,
-) -> DataFrame:
-    """Rebuild just the days of the deal aggregate that received rows after they ended, and return their rows."""
-    target = Warehouse(spark, warehouse)
-    days = repair_late_days(Inputs.of(spark, source), target, rate, arrived_since)
-    return deal_table(target).read(days)

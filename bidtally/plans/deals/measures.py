@@ -20,10 +20,9 @@ from bidtally.functions.times import add_hours, batch_tag
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import dedup_with_flags, stack, sum_measures
 from bidtally.operators.conform import conform
-from bidtally.operators.joins import enrich
+from bidtally.operators.joins import salted_join
 from bidtally.operators.merges import TAG
 from bidtally.plans.logs import ATTRIBUTES, NO_DEAL, REQUEST_ID, UNKNOWN, listed_deal_ids
-from bidtally.session import spread
 from bidtally.sources.inputs import Inputs
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Table, Warehouse
@@ -76,7 +75,7 @@ def deal_offers(bid_requests: DataFrame, open_auction: str | None = NO_DEAL) ->
 
     A request without deals, and a listed deal without an id, give a row whose deal is ``open_auction``.
     """
-    listings = spread(bid_requests).withColumn("listed_id", F.explode_outer(listed_deal_ids()))
+    listings = bid_requests.withColumn("listed_id", F.explode_outer(listed_deal_ids()))
     return listings.withColumn("deal_id", F.coalesce("listed_id", F.lit(open_auction))).selectExpr(
         "bid_request_hour AS event_hour",
         "bid_request_day AS event_day",
@@ -87,32 +86,43 @@ def deal_offers(bid_requests: DataFrame, open_auction: str | None = NO_DEAL) ->
     )
 
 
+def own_hour(hour: Column) -> Column:
+    """The windows of forward runs, in which every hour is one."""
+    return hour
+
+
 def deal_measures(
-    inputs: Inputs,
-    hours: Hours | None,
-    window_of: WindowOf,
-    rate: Rate = LOG_SAMPLE_RATE,
-    lookback_hours: int = 0,
-    offers: DataFrame | None = None,
+    inputs: Inputs, hours: Hours | None, window_of: WindowOf, rate: Rate = LOG_SAMPLE_RATE, lookback_hours: int = 0
 ) -> DataFrame:
     """The deal aggregate's rows for some hours, each tagged with the last window that it has data in.
 
-    ``lookback_hours`` lets a window also see the impression requests of so many hours before it. ``offers`` stands
-    in for the ``deal_offers`` of the bid-request log. Computing the rows fails if they break the schema.
+    ``lookback_hours`` lets a window also see the impression requests of so many hours before it. Computing the rows
+    fails if they break the schema.
     """
-    if offers is None:
-        offers = deal_offers(inputs.read_by_day(BID_REQUESTS, hours))
-    window = window_of(F.col("event_hour"))
+    offers = deal_offers(inputs.read_by_day(BID_REQUESTS, hours))
+    return with_facts(request_counts(offers, inputs, hours, window_of, rate, lookback_hours), inputs, hours, window_of)
+
+
+def request_counts(
+    offers: DataFrame, inputs: Inputs, hours: Hours | None, window_of: WindowOf, rate: Rate, lookback_hours: int = 0
+) -> DataFrame:
+    """The request measures of the ``deal_offers`` of some hours, as rows to be summed by key or ``window_hour``."""
     # Deduplicating before the join cuts a hot request id down to one row per hour, buyer and deal.
-    requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS).withColumn("window_hour", window)
+    requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS)
+    requests = requests.withColumn("window_hour", window_of(F.col("event_hour"))).drop("event_hour")
     lookup = _attributes_by_window(inputs, hours, window_of, lookback_hours)
-    attributed = enrich(requests, lookup, [REQUEST_ID, "window_hour"], UNKNOWN)
+    attributed = salted_join(requests, lookup, [REQUEST_ID, "window_hour"], "left").fillna(UNKNOWN)
+    return _scaled_counts(attributed, SampleRates.of(rate))
+
+
+def with_facts(counts: DataFrame, inputs: Inputs, hours: Hours | None, window_of: WindowOf) -> DataFrame:
+    """The deal aggregate's rows from ``request_counts`` and the two facts of some hours."""
+    window = window_of(F.col("event_hour"))
     facts = [
         inputs.read_by_day(table, hours).withColumn("window_hour", window).selectExpr(*KEY, "window_hour", *measures)
         for table, measures in ((BID_FACT, BID_MEASURES), (BEACON_FACT, BEACON_MEASURES))
     ]
-    rows = stack([_scaled_counts(attributed, SampleRates.of(rate)), *facts])
-    totals = sum_measures(rows, KEY, MEASURES, F.expr("max(window_hour) AS window_hour"))
+    totals = sum_measures(stack([counts, *facts]), KEY, MEASURES, F.expr("max(window_hour) AS window_hour"))
     return conform(totals.withColumn(TAG, batch_tag("window_hour")), SCHEMA)
 
 

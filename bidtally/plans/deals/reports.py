@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from bidtally.functions.numbers import ratio
 from bidtally.functions.payloads import exact_number, payload
-from bidtally.functions.sampling import LOG_SAMPLE_RATE
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate, SampleRates, whole_count
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import align_facts, sum_measures, top_per_group
 from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES, OFFER_KEY, deal_offers
 from bidtally.plans.logs import NO_DEAL, REQUEST_ID, bids_of, distinct_responses
-from bidtally.session import spread
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
 
@@ -22,28 +21,27 @@ REVENUE = "exchange_gross_revenue_usd"
 BUYER_DEAL = ["source_id", "deal_id"]
 
 
-def offered_requests(bid_requests: DataFrame, open_auction: str | None) -> DataFrame:
+def offered_requests(bid_requests: DataFrame, open_auction: str | None, rates: SampleRates) -> DataFrame:
     """Each hour's distinct requests per buyer and deal, with the ``bid_request_count`` that each stands for.
 
     Requests without a deal count under ``open_auction``, or not at all if that is ``None``.
     """
     offers = deal_offers(bid_requests, open_auction).dropna(subset="deal_id").select(*OFFER_KEY).distinct()
-    return offers.selectExpr("*", f"{LOG_SAMPLE_RATE}L AS bid_request_count")
+    return offers.selectExpr("*", f"{rates.weight('event_hour')} AS bid_request_count")
 
 
 def deal_totals(inputs: Inputs, keys: Sequence[str], open_auction: str | None, hours: Hours | None = None) -> DataFrame:
     """Requests, bids, impressions and revenue by day, buyer or deal. Without attributes there is no lookup to join."""
-    requests = offered_requests(inputs.read_by_day(BID_REQUESTS, hours), open_auction).select(
-        *keys, "bid_request_count"
-    )
+    requests = offered_requests(inputs.read_by_day(BID_REQUESTS, hours), open_auction, inputs.rates)
     bids = inputs.read_by_day(BID_FACT, hours).select(*keys, *BID_MEASURES)
     impressions = inputs.read_by_day(BEACON_FACT, hours).select(*keys, *BEACON_MEASURES)
-    return align_facts([requests, bids, impressions], keys)
+    totals = align_facts([requests.select(*keys, "bid_request_count"), bids, impressions], keys)
+    return totals.withColumn("bid_request_count", whole_count("bid_request_count"))
 
 
-def deal_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
+def deal_funnel_rates(spark: SparkSession, source: Source, rate: Rate = LOG_SAMPLE_RATE) -> DataFrame:
     """Bid rate, win rate, render rate and revenue per thousand impressions for every buyer and deal."""
-    return deal_totals(Inputs.of(spark, source), BUYER_DEAL, NO_DEAL).select(
+    return deal_totals(Inputs.of(spark, source).sampled_at(rate), BUYER_DEAL, NO_DEAL).select(
         *BUYER_DEAL,
         "bid_request_count",
         "bid_count",
@@ -70,17 +68,17 @@ def top_deals_per_dsp(spark: SparkSession, source: Source, count: int = 5) -> Da
     )
 
 
-def idle_deals(spark: SparkSession, source: Source, recent_days: int = 3) -> DataFrame:
+def idle_deals(spark: SparkSession, source: Source, recent_days: int = 3, rate: Rate = LOG_SAMPLE_RATE) -> DataFrame:
     """Deals that were offered to a buyer on the log's last days, on none of which it bid for them."""
-    inputs = Inputs.of(spark, source)
+    inputs = Inputs.of(spark, source).sampled_at(rate)
     first_recent = F.lit(
         inputs.read(BID_REQUESTS).agg(F.date_sub(F.max("bid_request_day"), recent_days - 1)).first()[0]
     )
     recent = inputs.read(BID_REQUESTS).where(F.col("bid_request_day") >= first_recent)
     offered = (
-        offered_requests(recent, None)
+        offered_requests(recent, None, inputs.rates)
         .groupBy(*BUYER_DEAL)
-        .agg(F.sum("bid_request_count").alias("recent_request_count"))
+        .agg(whole_count("sum(bid_request_count)").alias("recent_request_count"))
     )
     last_bids = (
         inputs.read(BID_FACT)
@@ -103,8 +101,7 @@ def deal_bid_compliance(spark: SparkSession, source: Source) -> DataFrame:
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
     deals = payload("imp_pmp_json", "struct<deals: array<struct<id: string, bidfloor: variant>>>")["deals"]
     floors = (
-        spread(requests)
-        .select(*request, F.inline(deals).alias("deal_id", "bidfloor"))
+        requests.select(*request, F.inline(deals).alias("deal_id", "bidfloor"))
         .groupBy(*offer)
         .agg(F.min(exact_number(F.col("bidfloor"))).alias("floor"), F.lit(True).alias("is_offered"))
     )

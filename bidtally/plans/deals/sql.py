@@ -215,3 +215,35 @@ DEAL_BID_COMPLIANCE_SQL = f"""{WITH_LOGS}, judged AS (
 )
 SELECT *, count(*) AS bid_count FROM judged GROUP BY ALL
 """
+
+_HOUR_BY_HOUR = windowed_deal_sql("h")
+
+DEAL_LOAD_CUTOVER_CHECK_SQL = f"""
+WITH sides AS (
+    SELECT *, [bid_request_count, native_bid_request_count, video_bid_request_count, banner_bid_request_count] AS counts
+    FROM (SELECT 'daily' AS side, * FROM ({DEAL_PERFORMANCE_DAILY_SQL})
+          UNION ALL SELECT 'hourly', * FROM ({_HOUR_BY_HOUR}))
+), paired AS (
+    SELECT {KEY}, any_value(counts) FILTER (side = 'daily') AS daily,
+           any_value(counts) FILTER (side = 'hourly') AS hourly
+    FROM sides GROUP BY ALL
+)
+SELECT {KEY},
+       IF(hourly IS NULL, 'daily_only', IF(daily IS NULL, 'hourly_only', 'changed')) AS difference,
+       daily[1] AS daily_request_count, hourly[1] AS hourly_request_count
+FROM paired WHERE daily IS DISTINCT FROM hourly
+"""
+
+SAMPLE_RATE_RESTATEMENT_SQL = f"""{WITH_LOGS}, sampled AS (
+    SELECT bid_request_day AS event_day, bid_request_hour, source_id, coalesce(listed_id, '[no_deal_id]') AS deal_id,
+           {KNOWN_ATTRIBUTES}, count(DISTINCT [listings.adserver_request_id]) AS n
+    FROM listings LEFT JOIN impression_requests AS lookup
+        ON lookup.adserver_request_id = listings.adserver_request_id AND impression_request_hour = bid_request_hour
+    GROUP BY ALL
+)
+SELECT event_day, source_id, deal_id, sum(10 * n)::BIGINT AS old_request_count,
+       sum(CASE WHEN bid_request_hour >= '2024-04-02 06:00:00' THEN 20 * n
+                WHEN bid_request_hour >= '2024-03-30' THEN (25 * n + 1) // 2
+                ELSE 10 * n END)::BIGINT AS new_request_count
+FROM sampled GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ and they can score buyers and attributes that they have never seen.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bidtally.plans.estimates.evaluation import Metric, log_loss, model_folder, report_error, root_mean_squared_error
 from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, bid_count, bids_of, first_attributes, listed_deal_ids
-from bidtally.session import checkpointed, spread
+from bidtally.session import checkpointed
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, RESPONSES
 from bidtally.sources.tables import Warehouse
@@ -33,12 +34,14 @@ OFFER_FEATURES = {
     "has_native": "bool_or(has_native_bid_request)",
     "has_video": "bool_or(has_video_bid_request)",
     "has_banner": "bool_or(has_banner_bid_request)",
-    "deal_count": "string(least(coalesce(max(array_size(deals)), 0), 3))",
-    "leading_deal": "string(min(IF(get(deals, 0) IS NULL, NULL, xxhash64(get(deals, 0)))))",
+    "deal_count": "string(size(collect_set(deal_id)))",
 }
 FEATURES = ["source_id", *OFFER_FEATURES, *ATTRIBUTES]
 FEATURE_BUCKETS = 2**15
-MAX_ITERATIONS = 15
+# A fit ends when its loss has settled. One that has not after this many steps is reported.
+MAX_ITERATIONS = 300
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,15 @@ class BidModel:
         """Fit a model and save it, and return the mean label; ``None`` if there are no examples."""
         count, mean = examples.agg(F.count("*"), F.avg("label")).first()
         if count:
-            hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=FEATURE_BUCKETS)
+            hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_BUCKETS)
             ridge = self.learner(regParam=self.penalty / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-            Pipeline(stages=[hasher, ridge]).fit(examples).save(path)
+            model = Pipeline(stages=[hasher, ridge]).fit(examples)
+            model.save(path)
+            steps = model.stages[-1].summary.totalIterations
+            if steps < MAX_ITERATIONS:
+                log.info("%s converged after %d iterations", self.name, steps)
+            else:
+                log.warning("%s has not converged after %d iterations", self.name, steps)
         return mean
 
     def score(self, examples: DataFrame, path: str) -> DataFrame:
@@ -109,14 +118,17 @@ LOG_PRICE = BidModel(
 def offer_features(inputs: Inputs) -> DataFrame:
     """One row per request and buyer asked, with its first ``day`` and what was on offer."""
     requests = inputs.read(BID_REQUESTS).withColumnRenamed("endpoint_source_id", "source_id")
-    requests = spread(requests.dropna(subset=EXAMPLE)).withColumn("deals", listed_deal_ids())
+    requests = requests.dropna(subset=EXAMPLE).withColumn("deal_id", F.explode_outer(listed_deal_ids()))
     features = (F.expr(f"{aggregate} AS {name}") for name, aggregate in OFFER_FEATURES.items())
-    return requests.groupBy(*EXAMPLE).agg(F.min("bid_request_day").alias("day"), *features)
+    day, deals = F.min("bid_request_day").alias("day"), F.collect_set("deal_id").alias("deals")
+    return requests.groupBy(*EXAMPLE).agg(day, deals, *features)
 
 
 def with_request_features(inputs: Inputs, offers: DataFrame) -> DataFrame:
-    """Complete the features of offers with the attributes of their requests."""
-    return offers.join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left")
+    """Give offers their ``traits``: a text for each of their features, their request's attributes, and every deal."""
+    values = ", ".join(f"'{name}=' || string({name})" for name in FEATURES)
+    traits = f"array_compact(array({values})) || transform(coalesce(deals, array()), deal -> 'deal=' || deal)"
+    return offers.join(first_attributes(inputs, ATTRIBUTES), REQUEST_ID, "left").withColumn("traits", F.expr(traits))
 
 
 def bid_propensity_model(

@@ -12,7 +12,6 @@ from bidtally.hours import Hours
 from bidtally.plans.deals.measures import deal_offers
 from bidtally.plans.load import DAILY, Load
 from bidtally.plans.logs import OPTED_OUT, REQUEST_ID, bids_of, distinct_responses, listed_deal_ids
-from bidtally.session import spread
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse
@@ -41,7 +40,7 @@ def _reach_sketches(inputs: Inputs, hours: Hours | None) -> DataFrame:
     )
 
 
-REACH_SKETCHES = Load("deal_reach_sketches", DAILY, _reach_sketches)
+REACH_SKETCHES = Load("deal_reach_sketches", DAILY, _reach_sketches, requests_from=BID_REQUESTS)
 
 
 def deal_reach(warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def approx_heavy_deals(
     frequent items would be, and does not merge a whole day in one task as that would.
     """
     requests = Inputs.of(spark, source).read(BID_REQUESTS, hours)
-    listings = spread(requests).select(
+    listings = requests.select(
         F.col("bid_request_day").alias("event_day"), F.explode(F.array_distinct(listed_deal_ids())).alias("deal_id")
     )
     deals = listings.dropna().groupBy("event_day", "deal_id").agg(F.count("*").alias("listing_count"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.operators.json_paths import skeleton, skeleton_paths
 from bidtally.plans.landing.retention import KEEP_DAYS
-from bidtally.session import checkpointed, spread
+from bidtally.session import checkpointed
 from bidtally.sources.inputs import Inputs, Source, create_access_views
 from bidtally.sources.schemas import ADSERVER_EVENTS, REQUEST_BODIES
 
@@ -39,12 +41,14 @@ FROM compared
 
 
 def batch_tag_sql_report(
-    spark: SparkSession, folder: str, namespace: str = "sandbox", keep_days: int = KEEP_DAYS
+    spark: SparkSession, folder: str, namespace: str | None = None, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
     """Per batch and event type, its neighbour, its retention cutoff and its volume against the hour before.
 
-    This is the way in for SQL users: plain SQL over an access view, with the tag rules as functions.
+    This is the way in for SQL users: plain SQL over an access view, with the tag rules as functions. The view
+    is created over the folder only if the namespace lacks it. By default each folder has its own sandbox namespace.
     """
+    namespace = namespace or f"sandbox_{sha256(folder.encode()).hexdigest()[:12]}"
     register_sql_functions(spark)
     create_access_views(spark, folder, namespace, [ADSERVER_EVENTS])
     return spark.sql(BATCH_REPORT, args={"events": f"{namespace}.{ADSERVER_EVENTS.name}", "keep_days": keep_days})
@@ -54,7 +58,7 @@ def payload_schema_drift(spark: SparkSession, source: Source, hours: Hours | Non
     """Every JSON path and type in the landing tables, with its number of rows and its first and last hour."""
     inputs = Inputs.of(spark, source)
     payloads = stack(
-        spread(inputs.read(table, hours))
+        inputs.read(table, hours)
         .where("src IS NOT NULL")
         .select(F.lit(table.name).alias("table_name"), skeleton("src"), "event_hour")
         for table in (ADSERVER_EVENTS, REQUEST_BODIES)

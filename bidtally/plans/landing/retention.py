@@ -1,15 +1,16 @@
 """Retention of the landing and log tables.
 
-The tables are partitioned by the day that retention goes by, and by whether a row is exempt. The cutoff is always a
-midnight, so expired rows are whole partitions: a trim reads no row, never touches a kept one, and can stop anywhere.
+The cutoff is always a midnight, so tables that are kept by the day that retention goes by lose whole days: a trim
+reads no row, never touches a kept one, and can stop anywhere.
 
-The job deletes only from working copies that it has just made. For live tables with the same partitioning,
-``trim_statements`` gives their owner the statements to run.
+The jobs trim copies in the warehouse, and delete only files that the same run wrote; what earlier runs wrote leaves
+the table and is listed for its owner to delete. For live catalog tables that are partitioned by that day and by
+whether a row is exempt, ``trim_statements`` gives their owner the statements to run.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from bidtally.hours import DAY
 from bidtally.operators.aggregates import stack, sum_measures
-from bidtally.session import in_parallel, run_folder
+from bidtally.session import in_parallel
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACONS, BID_REQUESTS, REQUEST_BODIES, RESPONSES, InputTable
-from bidtally.sources.tables import NULL_PARTITION
+from bidtally.sources.tables import NULL_PARTITION, Table, Warehouse
 
 KEEP_DAYS = 3
 
@@ -32,6 +33,11 @@ DEFAULT_TODAY = date(2024, 4, 4)
 
 PARTITIONING = ("row_day", "is_exempt")
 
+# The column by which copies are sliced: a row's day, or null if it never expires.
+EXPIRY_DAY = "expiry_day"
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -47,6 +53,10 @@ class Policy:
             "*", f"date({self.aged_by}) AS row_day", f"{self.exempt} AS is_exempt"
         )
 
+    def rows_to_copy(self, inputs: Inputs) -> DataFrame:
+        """The classified rows with their ``expiry_day``."""
+        return self.classify(inputs).withColumn(EXPIRY_DAY, F.expr("IF(is_exempt, NULL, row_day)"))
+
 
 POLICIES = (
     Policy(REQUEST_BODIES),
@@ -79,6 +89,22 @@ class Retention:
         """A cutoff that is not before today comes from a mistaken run day, so nothing expires."""
         return self.cutoff < self.today
 
+    @property
+    def is_expired(self) -> str:
+        """A SQL condition on the rows of a copy."""
+        return f"({self.may_delete} AND {EXPIRY_DAY} < DATE '{self.cutoff}') IS TRUE"
+
+    def trim(self, copy: Table) -> None:
+        """Take the expired days out of a copy."""
+        if self.may_delete:
+            copy.expire(self.cutoff)
+
+
+def report_leftovers(copy: Table) -> None:
+    """Name the folders of a trimmed table that this run may not delete because it did not write them."""
+    if folders := copy.unused_folders():
+        log.warning("these folders are no longer part of their table and can be deleted: %s", ", ".join(folders))
+
 
 def trim_statement(spark: SparkSession, table: str, retention: Retention) -> str | None:
     """The statement that drops a catalog table's expired partitions, or ``None`` if it has none."""
@@ -102,47 +128,33 @@ def trim_statements(
     return [statement for statement in statements if statement]
 
 
-class WorkingCopies:
-    """Writable copies of the tables under retention, as managed tables in a new namespace in the shared folder."""
-
-    def __init__(self, inputs: Inputs):
-        self.spark, self.location = inputs.spark, run_folder(inputs.spark)
-        self.namespace = f"retention_{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE SCHEMA {self.namespace} LOCATION '{self.location}'")
-        self.names = {policy: f"{self.namespace}.{policy.table.name}" for policy in POLICIES}
-
-        def copy(policy: Policy) -> None:
-            policy.classify(inputs).write.partitionBy(*PARTITIONING).saveAsTable(self.names[policy], format="parquet")
-
-        in_parallel(self.spark, copy, POLICIES)
-
-    def trim(self, retention: Retention) -> None:
-        """Remove the expired rows from storage. After a stop, trimming again finishes the work."""
-        for name in self.names.values():
-            if statement := trim_statement(self.spark, name, retention):
-                self.spark.sql(statement)
-
-    def rows_per_day(self) -> DataFrame:
-        """What the copies hold now."""
-        rows = stack(
-            self.spark.table(name).selectExpr(f"'{policy.table.name}' AS table_name", "row_day")
-            for policy, name in self.names.items()
-        )
-        return rows.groupBy("table_name", "row_day").agg(F.count("*").alias("row_count"))
-
-
 def trim_three_day_tables(
     spark: SparkSession,
     source: Source,
+    warehouse: str | None = None,
     run_day: date = DEFAULT_RUN_DAY,
     keep_days: int = KEEP_DAYS,
     today: date = DEFAULT_TODAY,
 ) -> DataFrame:
-    """Trim copies of the five tables to their last days, sparing replayed beacons, and count what is left per day."""
+    """Trim copies of the five tables to their last days, sparing replayed beacons, and count what is left per day.
+
+    The copies last in the warehouse as ``trimmed_<table>``. One that is missing is made first, without the rows that
+    have expired already, so a stop leaves none of those behind and the next call finishes the work.
+    """
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
     retention = Retention(run_day, keep_days, today)
-    copies = WorkingCopies(Inputs.of(spark, source))
-    copies.trim(retention)
-    return copies.rows_per_day()
+
+    def trimmed(policy: Policy) -> DataFrame:
+        copy = target.table(f"trimmed_{policy.table.name}", EXPIRY_DAY)
+        if copy.latest().number:
+            retention.trim(copy)
+        else:
+            copy.append(policy.rows_to_copy(inputs).where(f"NOT {retention.is_expired}"))
+        report_leftovers(copy)
+        return copy.read().selectExpr(f"'{policy.table.name}' AS table_name", "row_day")
+
+    rows = stack(in_parallel(spark, trimmed, POLICIES))
+    return rows.groupBy("table_name", "row_day").agg(F.count("*").alias("row_count"))
 
 
 def retention_dry_run(

@@ -66,3 +66,31 @@ SELECT table_name, json_path,
        count(DISTINCT payload) AS row_count, min(event_hour) AS first_hour, max(event_hour) AS last_hour
 FROM nodes JOIN payloads USING (payload) GROUP BY 1, 2, 3
 """
+
+LAND_LOAD_TRIM_CYCLE_SQL = """
+WITH landed (table_name, arrived, aged) AS (
+    SELECT 'bidrequest_ingest_initial', event_hour::DATE, event_timestamp::DATE FROM bidrequest_ingest_initial
+    UNION ALL SELECT 'adserver_ingest_initial', event_hour::DATE, event_timestamp::DATE FROM adserver_ingest_initial
+    UNION ALL SELECT 'beacon_ingest_initial', event_hour::DATE, IF(source_bucket IS NULL, event_timestamp::DATE, NULL)
+    FROM beacon_ingest_initial
+    UNION ALL SELECT 'raw_log_enriched_bid_response_seat', etl_batch_tag::DATE, event_timestamp::DATE
+    FROM raw_log_enriched_bid_response_seat
+    UNION ALL SELECT 'raw_log_bid_request_imp', etl_batch_tag::DATE, etl_batch_tag::DATE FROM raw_log_bid_request_imp
+), runs AS (
+    SELECT DISTINCT arrived AS run_day FROM landed
+), lives AS (
+    SELECT *, (SELECT min(run_day) FROM runs WHERE run_day >= arrived AND aged < run_day - 2) AS deleted FROM landed
+), requests AS (
+    SELECT min(etl_batch_tag::DATE) AS loaded FROM raw_log_bid_request_imp
+    WHERE bid_request_hour >= etl_batch_tag::DATE - 2 GROUP BY bid_request_hour, adserver_request_id, endpoint_source_id
+)
+SELECT run_day, table_name, count(*) FILTER (arrived = run_day) AS appended_count,
+       count(*) FILTER (deleted = run_day) AS deleted_count,
+       count(*) FILTER (arrived <= run_day AND coalesce(deleted > run_day, true)) AS kept_count,
+       CASE WHEN table_name = 'raw_log_bid_request_imp'
+            THEN (SELECT 10 * count(*) FROM requests WHERE loaded <= run_day)
+       END AS loaded_request_count
+FROM (SELECT run_day, unnest(['bidrequest_ingest_initial', 'adserver_ingest_initial', 'beacon_ingest_initial',
+                              'raw_log_enriched_bid_response_seat', 'raw_log_bid_request_imp']) AS table_name FROM runs)
+LEFT JOIN lives USING (table_name) GROUP BY run_day, table_name
+"""

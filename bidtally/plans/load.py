@@ -8,9 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.hours import Hours
 from bidtally.operators.checks import WARNING, Check, expect_no_rows, reconcile_totals
+from bidtally.plans.history import RequestHistory
+from bidtally.session import scratch_space
 from bidtally.sources.inputs import Inputs, Source
+from bidtally.sources.schemas import InputTable
 from bidtally.sources.tables import Table, Warehouse
 
 HOURLY = "event_hour"
@@ -30,7 +34,8 @@ class Load:
 
     ``grain`` names the column of the hour or day that is replaced as a whole. ``source_totals`` computes some of
     the table's measures per hour or day in a simpler way, straight from the source, for a reconciliation;
-    ``violations`` instead finds bad rows in the table itself.
+    ``violations`` instead finds bad rows in the table itself. A query that looks up requests at any time names in
+    ``requests_from`` the log that gives it its requests. ``is_scaled`` marks rounded counts from a sample.
     """
 
     name: str
@@ -39,6 +44,8 @@ class Load:
     source_totals: Query | None = None
     violations: Callable[[DataFrame], DataFrame] | None = None
     severity: str = WARNING
+    requests_from: InputTable | None = None
+    is_scaled: bool = False
 
     def table(self, warehouse: Warehouse) -> Table:
         """The table that this load writes."""
@@ -52,12 +59,22 @@ class Load:
         """The hours, or for a daily table the days, that a run replaces."""
         return hours.days if hours is not None and self.grain == DAILY else hours
 
+    def narrowed(self, inputs: Inputs, hours: Hours | None) -> Inputs:
+        """The inputs without the history of requests that the given hours do not need."""
+        if hours is None or not self.requests_from or isinstance(inputs, RequestHistory):
+            return inputs
+        return RequestHistory(inputs, hours, [self.requests_from])
+
+    def rows(self, inputs: Inputs, hours: Hours | None = None) -> DataFrame:
+        """The table's rows for the given hours, computed from the inputs."""
+        return self.query(self.narrowed(inputs, hours), hours)
+
     def write(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> list[str]:
         """Replace the given hours or their days, or else all that the inputs hold, and return their keys.
 
         A given hour or day without rows is cleared.
         """
-        return self.table(warehouse).replace(self.query(inputs, hours), self.slices(hours))
+        return self.table(warehouse).replace(self.rows(inputs, hours), self.slices(hours))
 
     def read(self, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
         """The stored rows of the given hours or their days."""
@@ -68,19 +85,29 @@ class Load:
         if self.violations:
             return Check(self.name, self.severity, self.violations(stored))
         if self.source_totals:
-            source = self.source_totals(inputs, hours)
+            source = self.source_totals(self.narrowed(inputs, hours), hours)
             measures = [name for name in source.columns if name != self.grain]
-            return Check(self.name, self.severity, reconcile_totals(source, stored, [self.grain], measures))
+            tolerance = inputs.rates.rounding_error if self.is_scaled else 0
+            return Check(self.name, self.severity, reconcile_totals(source, stored, [self.grain], measures, tolerance))
         return None
 
     def run(self, inputs: Inputs, warehouse: Warehouse, hours: Hours | None = None) -> DataFrame:
         """Write and check the ``whole_periods`` of some hours, and return what was stored."""
         hours = self.whole_periods(hours)
-        stored = self.table(warehouse).read(self.write(inputs, warehouse, hours))
-        if check := self.check(inputs, stored, hours):
-            expect_no_rows([check], self.grain)
+        with scratch_space(inputs.spark):
+            inputs = self.narrowed(inputs, hours)
+            stored = self.table(warehouse).read(self.write(inputs, warehouse, hours))
+            if check := self.check(inputs, stored, hours):
+                expect_no_rows([check], self.grain)
         return stored
 
-    def run_from(self, spark: SparkSession, source: Source, warehouse: str | None, hours: Hours | None) -> DataFrame:
+    def run_from(
+        self,
+        spark: SparkSession,
+        source: Source,
+        warehouse: str | None,
+        hours: Hours | None,
+        rate: Rate = LOG_SAMPLE_RATE,
+    ) -> DataFrame:
         """``run`` with the arguments of an entry point."""
-        return self.run(Inputs.of(spark, source), Warehouse(spark, warehouse), hours)
+        return self.run(Inputs.of(spark, source).sampled_at(rate), Warehouse(spark, warehouse), hours)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ BEACON_IDENTITY = (
     "gross_revenue_usd",
 )
 
+# The beacons, belonging to the hour in which they happened and not to that of their arrival.
+BEACONS_BY_TIME = replace(BEACONS, time="event_timestamp")
+
 
 def listed_deal_ids() -> Column:
     """The id, or null, of each deal that a bid request lists; null without a well-formed array of deals."""
@@ -61,34 +65,13 @@ def on_days(rows: DataFrame, hours: Hours | None, column: str = "event_day") ->
     return rows if hours is None else rows.where(F.col(column).isin(hours.days))
 
 
-def _first_attributes(inputs: Inputs, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def first_attributes(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
+    """One row per request id with the attributes of its first impression request, of any hour. They break ties too."""
     requests = inputs.read(IMPRESSION_REQUESTS).dropna(subset=REQUEST_ID)
     firsts = first_per_key(requests, REQUEST_ID, ["impression_request_timestamp", *attributes])
     return firsts.drop("impression_request_timestamp")
 
 
-def _distinct_responses(inputs: Inputs) -> DataFrame:
-    return inputs.read(RESPONSES).distinct()
-
-
-def _distinct_beacons(inputs: Inputs) -> DataFrame:
-    return inputs.read(BEACONS).selectExpr(*BEACON_IDENTITY).distinct()
-
-
-# Each of these costs a shuffle of a whole log and is read by six or more tasks of the hourly run.
-COMMON_LOGS = (_first_attributes, _distinct_responses, _distinct_beacons)
-
-
-def first_attributes(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
-    """One row per request id with the attributes of its first impression request, of any hour.
-
-    Ties are broken by the attributes in order, so the first row by all four is also the first by the leading ones.
-    """
-    if _first_attributes in inputs.shared and tuple(attributes) == ATTRIBUTES[: len(attributes)]:
-        return inputs.derive(_first_attributes).select(REQUEST_ID, *attributes)
-    return _first_attributes(inputs, attributes)
-
-
 def first_requests(inputs: Inputs, columns: Sequence[str], hours: Hours | None = None) -> DataFrame:
     """Each request once, with the ``event_hour`` and columns of its first row that has an hour.
 
@@ -102,8 +85,7 @@ def first_requests(inputs: Inputs, columns: Sequence[str], hours: Hours | None =
 
 def distinct_responses(inputs: Inputs, hours: Hours | None = None) -> DataFrame:
     """Each response once, with the ``event_hour`` of its timestamp."""
-    responses = during(inputs.derive(_distinct_responses), hours, "event_timestamp")
-    return responses.withColumn("event_hour", batch_hour("event_timestamp"))
+    return inputs.read(RESPONSES, hours).distinct().withColumn("event_hour", batch_hour("event_timestamp"))
 
 
 def bid_count() -> Column:
@@ -119,7 +101,7 @@ def bids_of(responses: DataFrame) -> DataFrame:
 
 def distinct_beacons(inputs: Inputs, types: Sequence[str] = (), hours: Hours | None = None) -> DataFrame:
     """Each beacon once, of the given types or of all. Its ``event_hour`` is when it happened, not when it arrived."""
-    beacons = during(inputs.derive(_distinct_beacons), hours, "event_timestamp")
+    beacons = inputs.read(BEACONS_BY_TIME, hours).selectExpr(*BEACON_IDENTITY).distinct()
     if types:
         beacons = beacons.where(F.col("event_type").isin(*types))
     return beacons.withColumn("event_hour", batch_hour("event_timestamp"))

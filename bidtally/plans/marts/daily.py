@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtally.functions.numbers import ratio
-from bidtally.functions.sampling import LOG_SAMPLE_RATE
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate, whole_count
 from bidtally.hours import HOURS_PER_DAY, Hours
 from bidtally.operators.aggregates import align_facts, stack, sum_measures
 from bidtally.operators.checks import FATAL, key_violations
@@ -84,14 +84,14 @@ def primary_publisher_retention(
     return PUBLISHER_RETENTION.run_from(spark, source, warehouse, hours)
 
 
-def _seat_activity(fact: DataFrame) -> DataFrame:
+def seat_activity(fact: DataFrame) -> DataFrame:
+    """Each seat's revenue beside that of the day before, and on which of the two it was active."""
     seats = fact.dropna(subset="seat_id").withColumnRenamed(REVENUE, "revenue_usd")
     return entity_retention(seats, SEAT, "event_day", "revenue_usd")
 
 
 def _seat_retention(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    retention = _seat_activity(inputs.read_by_day(BEACON_FACT, _with_day_before(hours)))
-    return _due(retention, inputs, hours).drop("is_active", "was_active")
+    return _due(seat_activity(inputs.read_by_day(BEACON_FACT, _with_day_before(hours))), inputs, hours)
 
 
 SEAT_RETENTION = Load(
@@ -111,11 +111,11 @@ def trader_seat_retention(
     A seat is named by its buyer and its id, and has a row on each day that it is active and on the day after. The
     load fails if a key is repeated or null.
     """
-    return SEAT_RETENTION.run_from(spark, source, warehouse, hours)
+    return SEAT_RETENTION.run_from(spark, source, warehouse, hours).drop("is_active", "was_active")
 
 
 def _seat_status(inputs: Inputs, hours: Hours | None) -> DataFrame:
-    return _due(retention_status(_seat_activity(inputs.read(BEACON_FACT)), SEAT, "event_day"), inputs, hours)
+    return retention_status(_seat_retention(inputs, hours), SEAT, "event_day", history=inputs.read(BEACON_FACT))
 
 
 SEAT_STATUS = Load("trader_seat_retention_status", DAILY, _seat_status)
@@ -135,9 +135,8 @@ def trader_seat_retention_status(
 
 def _scans_and_renders(inputs: Inputs, hours: Hours | None) -> DataFrame:
     scans = distinct_beacons(inputs, ["qr_scan"], hours).dropna(subset="event_timestamp").fillna({"deal_id": NO_DEAL})
-    scaled = scans.selectExpr(
-        "date(event_timestamp) AS event_day", "source_id", "deal_id", f"{LOG_SAMPLE_RATE}L AS scan_count"
-    )
+    weight = inputs.rates.weight("event_hour")
+    scaled = scans.selectExpr("date(event_timestamp) AS event_day", "source_id", "deal_id", f"{weight} AS scan_count")
     return stack(
         [scaled, inputs.read_by_day(BEACON_FACT, hours).select(*DEAL_DAY, "impression_rendered_count", REVENUE)]
     )
@@ -145,6 +144,7 @@ def _scans_and_renders(inputs: Inputs, hours: Hours | None) -> DataFrame:
 
 def _qrcode_metrics(inputs: Inputs, hours: Hours | None) -> DataFrame:
     metrics = align_facts([_scans_and_renders(inputs, hours)], DEAL_DAY)
+    metrics = metrics.withColumn("scan_count", whole_count("scan_count"))
     return metrics.withColumn("scan_rate", ratio("scan_count", "impression_rendered_count"))
 
 
@@ -152,14 +152,18 @@ def _qrcode_totals(inputs: Inputs, hours: Hours | None) -> DataFrame:
     return _scans_and_renders(inputs, hours).drop("source_id", "deal_id")
 
 
-QRCODE_METRICS = Load("daily_qrcode_metrics", DAILY, _qrcode_metrics, _qrcode_totals)
+QRCODE_METRICS = Load("daily_qrcode_metrics", DAILY, _qrcode_metrics, _qrcode_totals, is_scaled=True)
 
 
 def daily_qrcode_metrics(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours | None = None,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """Load daily QR-code scans, scaled up from the log, beside impressions and revenue per buyer and deal."""
-    return QRCODE_METRICS.run_from(spark, source, warehouse, hours)
+    return QRCODE_METRICS.run_from(spark, source, warehouse, hours, rate)
 
 
 def _audience_performance(inputs: Inputs, hours: Hours | None) -> DataFrame:
@@ -173,7 +177,11 @@ AUDIENCE_PERFORMANCE = Load("audience_deal_bid_performance", DAILY, _audience_pe
 
 
 def audience_deal_bid_performance(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours | None = None,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """Load daily deal performance by the audiences that the deals target. A deal counts fully for each of them."""
-    return AUDIENCE_PERFORMANCE.run_from(spark, source, warehouse, hours)
+    return AUDIENCE_PERFORMANCE.run_from(spark, source, warehouse, hours, rate)

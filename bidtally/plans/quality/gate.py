@@ -63,9 +63,8 @@ def _report(inputs: Inputs, hours: Hours | None) -> DataFrame:
 
 def _examples(inputs: Inputs, hours: Hours | None) -> DataFrame:
     bids, impressions = inputs.read(BID_FACT, hours), inputs.read(BEACON_FACT, hours)
-    # At most twenty keys per hour, whatever the size of the fact, so they can always be broadcast.
     shown = top_per_group(_unknown_keys(inputs, hours), HOUR_CHECK, ["missing_key"], EXAMPLES_PER_CHECK, "place")
-    unknown = _used_keys(bids).join(F.broadcast(shown), ["event_hour", *CHECKED_KEY], "left_semi")
+    unknown = _used_keys(bids).join(shown, ["event_hour", *CHECKED_KEY], "left_semi")
     faulty = rule_violations(impressions, WARNING_FAULTS, "check_name")
     offences = stack(
         rows.select(*HOUR_CHECK, F.to_json(F.struct(*fact.columns)).alias("fact_row"))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import align_facts
 from bidtally.plans.buyer_reports.discrepancy import ADJUSTMENT_FACTORS
@@ -51,6 +52,7 @@ def daily_aggregates_run(
     hours: Hours | None = None,
     min_rows: MinRows = 1,
     reload: bool = False,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """The whole daily run, for the days that ``hours`` touch: readiness, the eight loads, and their checks.
 
@@ -58,7 +60,7 @@ def daily_aggregates_run(
     day and its status: ``loaded``, ``waiting`` for input, ``failed`` by a fatal check, or ``blocked`` by one. Days
     do not block each other.
     """
-    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
+    inputs, target = Inputs.of(spark, source).sampled_at(rate), Warehouse(spark, warehouse)
     days = (inputs.span(BEACON_FACT) if hours is None else hours).days
     record = TaskRecord(target, "daily_run_tasks", days, reload)
     incomplete = _incomplete_tables(inputs, days, min_rows)

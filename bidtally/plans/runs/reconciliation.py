@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.functions.times import batch_tag, timestamp_literal
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import align_facts, stack
@@ -12,11 +13,10 @@ from bidtally.operators.merges import high_water_mark
 from bidtally.plans.deals.hourly import HourlyDealLoad, deal_hours
 from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES, deal_table
 from bidtally.plans.load import HOURLY, Load
-from bidtally.plans.logs import COMMON_LOGS
 from bidtally.plans.quality.integrity import SAMPLED_MEASURES, fact_log_differences
 from bidtally.plans.runs.daily import NEEDS
 from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS
-from bidtally.session import in_parallel
+from bidtally.session import in_parallel, text_rows
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT
 from bidtally.sources.tables import Warehouse
@@ -25,19 +25,26 @@ RECONCILED_LOADS = tuple(load for load in (*FACT_LOADS, *AGGREGATE_LOADS, *NEEDS
 
 
 def post_load_warning_checks(
-    spark: SparkSession, source: Source, warehouse: str | None = None, hours: Hours | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    hours: Hours | None = None,
+    rate: Rate = LOG_SAMPLE_RATE,
 ) -> DataFrame:
     """Run every reconciliation of a fact or aggregate with its sources, and list the periods and measures that differ.
 
-    The warehouse's own tables must match exactly; any that it lacks are loaded first. The two upstream facts are
-    compared with their sampled logs, within the tolerance that sampling needs.
+    The warehouse's own tables must match exactly, and one that it lacks is listed with the measure ``missing_table``;
+    only a trial loads them first. The two upstream facts are compared with their sampled logs, within the tolerance
+    that sampling needs.
     """
-    inputs, target = Inputs.of(spark, source).sharing(COMMON_LOGS), Warehouse(spark, warehouse)
+    inputs, target = Inputs.of(spark, source).sampled_at(rate), Warehouse(spark, warehouse)
 
     def differences(load: Load) -> DataFrame:
         own_hours = load.whole_periods(hours)
-        if not load.table(target).latest().number:
+        if target.is_trial:
             load.write(inputs, target, own_hours)
+        elif not load.table(target).latest().number:
+            return text_rows(spark, [(load.name, "missing_table")], ["table_name", "measure"])
         period = batch_tag(HOURLY) if load.grain == HOURLY else F.col(load.grain).cast("string")
         check = load.check(inputs, load.read(target, own_hours), own_hours)
         return check.violations.withColumns({"table_name": F.lit(load.name), "period": period})
@@ -56,16 +63,16 @@ def deal_aggregate_control_totals(
 ) -> DataFrame:
     """Each day's bids, impressions and revenue in the hourly deal aggregate, beside those of the facts up to its mark.
 
-    A forward run passes over skipped hours and late rows, so a day that is not ``is_consistent`` needs a rerun. A
-    warehouse without the aggregate gets it loaded first.
+    A forward run passes over skipped hours and late rows, so a day that is not ``is_consistent`` needs a rerun. If
+    the aggregate is missing, all the facts' days stand beside zeros; only a trial loads it first.
     """
-    inputs, table = Inputs.of(spark, source), deal_table(Warehouse(spark, warehouse))
-    hours = hours and Hours.of_days(hours.days)
-    if not table.latest().number:
+    inputs, target = Inputs.of(spark, source), Warehouse(spark, warehouse)
+    table, hours = deal_table(target), hours and Hours.of_days(hours.days)
+    if target.is_trial:
         HourlyDealLoad(inputs, table).run(deal_hours(inputs) if hours is None else hours)
     version = table.latest()
     mark = high_water_mark(table, version)
-    is_loaded = F.col(HOURLY) <= timestamp_literal(mark) if mark else F.lit(False)
+    is_loaded = F.col(HOURLY) <= timestamp_literal(mark) if mark else F.lit(True)
     measures = (*BID_MEASURES, *BEACON_MEASURES)
     stored = table.read(hours and hours.days, version).select("event_day", *measures)
     facts = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from bidtally.plans.buyer_reports.sql import DSP_DISCREPANCY_ADJUSTMENT_SQL
 from bidtally.plans.marts import sql as marts
 from bidtally.plans.quality.sql import HOURLY_INPUTS_READY_SQL, INPUT_ROWS, UNKNOWN_USES
-from bidtally.plans.sql import BEACON_SUMS, BID_SUMS, WITH_LOGS, dollars
+from bidtally.plans.sql import ATTRIBUTES, BEACON_SUMS, BID_SUMS, WITH_LOGS, counts, dollars, first_request
 
 HOURLY_AGGREGATES_RUN_SQL = f"""{WITH_LOGS}, statuses AS (
     SELECT batch_hour, CASE WHEN batch_hour IN (SELECT event_hour FROM {UNKNOWN_USES}) THEN 'failed'
@@ -65,3 +65,48 @@ WITH complete AS (
 )
 {_TASK_REPORTS}
 """
+
+BEACON_CHAIN_RUN_SQL = f"""{WITH_LOGS}, joined AS (
+    SELECT *, uid <> '000000000000' AND ('0x' || md5(uid)[:8])::BIGINT % 10 = 0 AS is_sampled
+    FROM beacons LEFT JOIN {first_request(*ATTRIBUTES.split(", "), "uid")} USING (adserver_request_id)
+    WHERE event_type IN ('served', 'rendered', 'click') AND event_timestamp IS NOT NULL
+), placed AS (
+    SELECT *, unnest(['joined', 'fact', 'lite', 'users', 'targeting']) AS table_name,
+           unnest([[seat_id, deal_id, adserver_request_id], [seat_id, deal_id, {ATTRIBUTES}],
+                   [seat_id, placement_domain_key, user_agent_device_category], [uid], []]) AS grain
+    FROM joined
+), periods AS (
+    SELECT table_name, event_hour::DATE AS event_day, IF(table_name = 'targeting', NULL, event_hour) AS period,
+           count(DISTINCT (source_id, grain)) AS row_count,
+           sum(IF(table_name = 'targeting', 10, 1) * rendered_count) AS rendered_count,
+           sum(IF(table_name = 'targeting', 10, 1) * gross_revenue_usd) AS gross_revenue_usd
+    FROM placed WHERE is_sampled OR table_name NOT IN ('users', 'targeting') GROUP BY ALL
+)
+SELECT table_name, event_day, {counts("row_count", "rendered_count")}, {dollars("gross_revenue_usd")},
+       IF(table_name = 'targeting', NULL, count(*) FILTER (periods.row_count >= 7) = 24) AS is_ready
+FROM periods GROUP BY table_name, event_day
+"""
+
+SEAT_REVENUE_RESTATEMENT_SQL = """
+WITH active AS (
+    SELECT state, event_hour::DATE AS event_day, source_id, seat_id, sum(exchange_gross_revenue_usd) AS revenue,
+           1 AS seen
+    FROM (SELECT *, unnest(['old', 'new']) AS state FROM beacon_metric_fact WHERE seat_id IS NOT NULL)
+    WHERE state = 'new' OR etl_batch_tag::TIMESTAMP < event_hour::DATE + INTERVAL 26 HOUR GROUP BY ALL
+), records AS (
+    SELECT state, event_day, source_id, seat_id, coalesce(today.revenue, 0)::DECIMAL(16,5) AS revenue_usd,
+           coalesce(before.revenue, 0)::DECIMAL(16,5) AS previous_usd,
+           CASE WHEN event_day = min(event_day) OVER (PARTITION BY state, source_id, seat_id) THEN 'new'
+                WHEN today.seen = before.seen THEN 'retained' WHEN today.seen IS NULL THEN 'churned'
+                ELSE 'returned' END AS status
+    FROM active AS today FULL JOIN (SELECT * REPLACE (event_day + 1 AS event_day) FROM active) AS before
+        USING (state, event_day, source_id, seat_id)
+    WHERE event_day <= (SELECT max(event_hour)::DATE FROM beacon_metric_fact)
+)
+SELECT event_day, source_id, seat_id, o.revenue_usd AS old_revenue_usd, n.revenue_usd AS new_revenue_usd,
+       o.previous_usd AS old_previous_revenue_usd, n.previous_usd AS new_previous_revenue_usd,
+       o.status AS old_status, n.status AS new_status
+FROM (FROM records WHERE state = 'old') AS o FULL JOIN (FROM records WHERE state = 'new') AS n
+    USING (event_day, source_id, seat_id)
+WHERE (o.revenue_usd, o.previous_usd, o.status) IS DISTINCT FROM (n.revenue_usd, n.previous_usd, n.status)
+"""

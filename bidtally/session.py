@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,12 +18,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Room for the request ids of an hour, with which the hourly loads sift the logs' history where it lies.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # An hourly run has several hundred generated classes, and a stream reuses its own with every delivery.
@@ -31,6 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
@@ -62,28 +68,53 @@ def run_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="bidtally-")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself named and filled in this run."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_rows(spark: SparkSession, rows: Iterable[Sequence[str]], columns: Sequence[str]) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python process on the executors."""
     schema = pa.schema(dict.fromkeys(columns, pa.string()))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan's rows on all cores, ahead of costly parsing, if its files would keep a quarter or less busy.
+def scratch_folder(spark: SparkSession) -> str:
+    """Where intermediate tables go just now: the folder of the enclosing ``scratch_space``, or else a new one."""
+    return _scratch.get() or run_folder(spark)
 
-    JSON compresses so well that a few small files can hold minutes of work. A large scan is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for its intermediate tables, and delete that folder when the block ends."""
+    folder = run_folder(spark)
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        remove_own_folder(spark, folder)
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+
+def checkpointed(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """The same rows, read back from a copy in the shared folder, which cuts their lineage and outlives executors."""
-    path = f"{run_folder(rows.sparkSession)}/checkpoint"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of the block's queries as each ends, and not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for all that the block does with them. Spark recomputes what a lost executor held."""
@@ -100,5 +131,5 @@ def in_parallel(
 ) -> list[Result]:
     """Submit the Spark jobs of independent items side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

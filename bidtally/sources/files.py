@@ -17,6 +17,10 @@ class Folder:
         """Whether there is a file, and not a folder, of that name."""
         return self._system.isFile(self._child(name))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
     def count(self, name: str) -> int:
         """The number of entries in a subfolder, 0 if there is no such folder."""
         return len(self._entries(name))

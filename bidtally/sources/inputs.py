@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate, SampleRates
 from bidtally.functions.times import day_end, day_start
-from bidtally.hours import HOUR, Hours, last_hour, midnight
-from bidtally.session import checkpointed, in_parallel, run_folder
+from bidtally.hours import Hours, last_hour, midnight
 from bidtally.sources.files import Folder
 from bidtally.sources.schemas import INPUT_TABLES, InputTable
 
 
 class Inputs:
-    """The input tables of one run. Each is opened once, so a load and its check see the same files."""
+    """The input tables of one run. Each is opened once, so a load and its check see the same files.
+
+    ``rates`` says how many requests each one in the logs stands for.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        open_table: Callable[[InputTable], DataFrame],
-        horizon: Hours | None = None,
-        shared: Mapping[Derivation, DataFrame] | None = None,
+        self, spark: SparkSession, open_table: Callable[[InputTable], DataFrame], rate: Rate = LOG_SAMPLE_RATE
     ):
-        self.spark, self.horizon, self.shared = spark, horizon, shared or {}
+        self.spark, self.rates = spark, SampleRates.of(rate)
         self._open = cache(open_table)
 
     @classmethod
@@ -47,13 +45,13 @@ class Inputs:
 
     def read(self, table: InputTable, hours: Hours | None = None) -> DataFrame:
         """A table's rows, or only those that belong to the given hours."""
-        rows = self._open(table)
+        rows = self._open(INPUT_TABLES[table.name])
         if hours is None or table.time is None:
             return rows
         if table.day and hours:
             # Parquet cannot skip data by a zone-less timestamp, but the date prunes partitions and row groups.
             # A row from the hour before or after midnight may carry the date of the other side.
-            rows = rows.where(_days_between(table, hours.first - HOUR, hours.last + HOUR))
+            rows = rows.where(_days_between(table, hours.padded(1, 1)))
         return rows.where(hours.cover(table.time))
 
     def read_by_day(self, table: InputTable, hours: Hours | None = None) -> DataFrame:
@@ -69,30 +67,38 @@ class Inputs:
         rows = self.read(table).withColumn(table.time, F.when(is_astray, nearest).otherwise(F.col(table.time)))
         if hours is None:
             return rows
-        return rows.where(_days_between(table, hours.first, hours.last)).where(hours.cover(table.time))
+        return rows.where(_days_between(table, hours)).where(hours.cover(table.time))
 
     def within(self, hours: Hours) -> Inputs:
-        """These inputs with every row outside the given hours hidden, from lookups too."""
-        return Inputs(self.spark, lambda table: self.read(table, hours), hours)
+        """These inputs with every row outside the given hours hidden."""
+        return Inputs(self.spark, lambda table: self.read(table, hours), self.rates)
 
-    def derive(self, derivation: Derivation) -> DataFrame:
-        """What a function makes of these inputs, from its stored copy if it is shared."""
-        return self.shared[derivation] if derivation in self.shared else derivation(self)
+    def sampled_at(self, rate: Rate) -> Inputs:
+        """These inputs with another inverse sample rate, which may change over time."""
+        return Inputs(self.spark, self._open, rate)
 
-    def sharing(self, derivations: Sequence[Derivation]) -> Inputs:
-        """These inputs with some derived logs computed once and stored, for a run in which many loads read them."""
-        copies = in_parallel(self.spark, lambda derivation: checkpointed(derivation(self)), derivations)
-        return Inputs(self.spark, self._open, self.horizon, dict(zip(derivations, copies)))
+    def with_table(self, table: InputTable, rows: DataFrame) -> Inputs:
+        """These inputs with other rows, such as those that an earlier load stored, in place of one table."""
+        return Inputs(self.spark, lambda wanted: rows if wanted == table else self._open(wanted), self.rates)
 
     def span(self, *tables: InputTable) -> Hours:
         """Every hour from the first to the last in which any of the tables has a row."""
-        times = reduce(DataFrame.union, (self.read(table).selectExpr(f"{table.time} AS time") for table in tables))
-        first, last = times.agg(F.min("time"), F.max("time")).first()
+        first, last = self._times(tables).agg(F.min("time"), F.max("time")).first()
         return Hours.between(first, last) if first else Hours()
 
+    def busy_span(self, *tables: InputTable) -> Hours:
+        """The ``span`` without the days on which no table has a row, so that a stray date adds only its own day."""
+        days = self._times(tables).groupBy(F.to_date("time")).agg(F.min("time"), F.max("time")).dropna().collect()
+        if not days:
+            return Hours()
+        dates, firsts, lasts = zip(*days)
+        return Hours.of_days(dates) & Hours.between(min(firsts), max(lasts))
+
+    def _times(self, tables: Iterable[InputTable]) -> DataFrame:
+        return reduce(DataFrame.union, (self.read(table).selectExpr(f"{table.time} AS time") for table in tables))
+
 
 Source = str | Inputs
-Derivation = Callable[[Inputs], DataFrame]
 
 
 def read_stream(
@@ -112,15 +118,15 @@ def read_stream(
 def create_access_views(
     spark: SparkSession, folder: str, namespace: str, tables: Iterable[InputTable] = INPUT_TABLES.values()
 ) -> None:
-    """Give SQL users a view ``<namespace>.<table>`` of each table in a folder."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)} LOCATION '{run_folder(spark)}'")
+    """Give SQL users a view ``<namespace>.<table>`` of each table in a folder. A view that exists stays as it is."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)}")
     for table in tables:
         files = _quoted(_path(folder, table))
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{table.name} AS SELECT * FROM parquet.{files}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(namespace)}.{table.name} AS SELECT * FROM parquet.{files}")
 
 
-def _days_between(table: InputTable, first: datetime, last: datetime) -> str:
-    return f"{table.day} BETWEEN DATE '{first.date()}' AND DATE '{last.date()}' OR {table.day} IS NULL"
+def _days_between(table: InputTable, hours: Hours) -> str:
+    return f"{table.day} BETWEEN DATE '{hours.first.date()}' AND DATE '{hours.last.date()}' OR {table.day} IS NULL"
 
 
 def _path(folder: str, table: InputTable) -> str:

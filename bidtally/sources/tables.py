@@ -8,13 +8,14 @@ numbered version file that says which writes hold each *slice*, that is each hou
     <table>/versions/<number>/version.json
 
 Readers see a whole version or the one before it. Publishing takes one atomic folder rename, which HDFS and
-POSIX file systems offer. No file is ever changed or deleted.
+POSIX file systems offer. No file is ever changed, and none is deleted but by the run that wrote it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,7 +23,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from bidtally.session import run_folder
+from bidtally.hours import Hours
+from bidtally.session import remove_own_folder, run_folder
 from bidtally.sources.files import Folder
 
 # The key of the slice of rows without a time, and the name that Spark gives its folder.
@@ -80,11 +82,16 @@ class Table:
     ):
         self.spark, self.path, self.slice_by, self.schema, self.sort_by = spark, path, slice_by, schema, sort_by
         self.folder = Folder(spark, path)
+        self._own_writes: list[Write] = []
 
     def latest(self) -> Version:
         """The current version."""
         return _latest_version(self.folder)
 
+    def version(self, number: int) -> Version:
+        """An earlier version; 0 is the table before its first write."""
+        return _version(self.folder, number)
+
     def read(self, slices: Iterable[Slice] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all slices or of the given ones. Only the folders of their days are listed."""
         version = version or self.latest()
@@ -97,6 +104,8 @@ class Table:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
         folders = sorted({f"{self.path}/{_day_folder(write, key)}" for write, key in parts})
         slice_type = schema[self.slice_by].dataType.simpleString()
+        if slice_type == "date":
+            return self.spark.read.schema(schema).parquet(*folders)
         current = ", ".join(_part(write, _slice_literal(key, slice_type)) for write, key in parts)
         stored = self.spark.read.schema(schema.add("_part", "long")).parquet(*folders)
         return stored.where(f"_part IN ({current})").drop("_part")
@@ -109,6 +118,10 @@ class Table:
         If ``slices`` are given, those without rows are cleared, and a row of any other slice is refused.
         """
         write = self.write(rows)
+        if isinstance(slices, Hours) and slices:
+            # Inner days that have no rows and never had any need no entries.
+            known = Hours(key for key in (*write.slices, *self.latest().slices) if key != NO_TIME)
+            slices &= Hours.of_days([slices.first, *known.days, slices.last])
         keys = write.slices if slices is None else [slice_key(value) for value in slices]
         if strays := set(write.slices).difference(keys):
             raise ValueError(f"rows for {self.path} lie outside the slices being replaced: {sorted(strays)}")
@@ -129,12 +142,26 @@ class Table:
         self.publish(write, delivery=delivery)
         return write.slices
 
+    def expire(self, cutoff: date) -> None:
+        """Take the days before the cutoff out of a table that is sliced by day.
+
+        Their files are deleted if this object wrote them. Those of earlier runs join the ``unused_folders``.
+        """
+        latest = self.latest()
+        expired = {key for key, writes in latest.slices.items() if writes and key != NO_TIME and key < str(cutoff)}
+        if expired:
+            self.publish(Write(uuid.uuid4().hex, latest.schema, []), expired, delivery=latest.last_delivery)
+        for write in self._own_writes:
+            for key in expired.intersection(write.slices):
+                remove_own_folder(self.spark, f"{self.path}/{_day_folder(write.name, key)}")
+
     def write(self, rows: DataFrame) -> Write:
-        """Store rows in a new folder without showing them to readers."""
+        """Store rows in a new folder without showing them to readers. A day gets as many files as its size needs."""
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
         (
             rows.selectExpr("*", f"{_part(name, self.slice_by)} AS _part", f"date({self.slice_by}) AS _day")
+            .hint("rebalance", "_day")
             .sortWithinPartitions("_day", self.slice_by, *self.sort_by)
             .write.partitionBy("_day")
             .parquet(path)
@@ -143,7 +170,9 @@ class Table:
             keys = sorted(day.replace(NULL_PARTITION, NO_TIME) for day in self._days_of(name))
         else:
             keys = slice_keys(self.spark.read.schema(rows.schema).parquet(path), self.slice_by)
-        return Write(name, rows.schema.jsonValue(), keys)
+        write = Write(name, rows.schema.jsonValue(), keys)
+        self._own_writes.append(write)
+        return write
 
     def publish(
         self, write: Write, replacing: Iterable[str] = (), based_on: Version | None = None, delivery: int | None = None
@@ -181,11 +210,11 @@ class Table:
 class Warehouse:
     """The folder that holds the tables which the jobs write.
 
-    Without a ``root`` it is a new folder below the cluster's shared one, so a job then starts from empty tables.
+    Without a ``root`` it is a new folder below the cluster's shared one, in which a job makes a trial run.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark, self.is_trial = spark, not root
         self.root = root or run_folder(spark)
 
     def table(self, name: str, slice_by: str, schema: str | None = None, sort_by: Sequence[str] = ()) -> Table:
@@ -202,12 +231,16 @@ class Warehouse:
 
 
 def _version(table: Folder, number: int) -> Version:
-    return Version(**json.loads(table.read(f"versions/{number}/version.json")))
+    return Version(**json.loads(table.read(f"versions/{number}/version.json"))) if number else Version()
 
 
 def _latest_version(table: Folder) -> Version:
-    number = table.count("versions")
-    return _version(table, number) if number else Version()
+    """Versions are numbered without gaps, so the last is found by bisection and none is listed."""
+    limit = 1
+    while table.exists(f"versions/{limit}"):
+        limit *= 2
+    missing = bisect_left(range(limit), True, limit // 2 + 1, key=lambda number: not table.exists(f"versions/{number}"))
+    return _version(table, missing - 1)
 
 
 def _day_folder(write: str, key: str) -> str:

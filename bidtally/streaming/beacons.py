@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from bidtally.functions.times import add_hours, batch_hour
 from bidtally.hours import Hours
 from bidtally.operators.aggregates import stack
-from bidtally.operators.joins import not_yet_stored
+from bidtally.operators.joins import not_yet_stored, salted_join
 from bidtally.plans.logs import BEACON_IDENTITY, DOMAIN, REQUEST_ID
+from bidtally.session import staged
 from bidtally.sources.schemas import BEACONS, IMPRESSION_REQUESTS
 from bidtally.sources.tables import Warehouse, slice_keys
 from bidtally.streaming.deliveries import Pace
 
 LOG_SCHEMA = """event_type string, event_timestamp timestamp_ntz, adserver_request_id string, source_id string,
     seat_id string, deal_id string, creative_id string, duration_ms int, gross_revenue_usd decimal(16,5),
-    event_day date"""
+    event_hour timestamp_ntz"""
 IS_USABLE = f"event_type IS NOT NULL AND event_timestamp IS NOT NULL AND {REQUEST_ID} IS NOT NULL"
 
 EVENT_SCHEMA = """adserver_request_id string, event_type string, event_timestamp timestamp_ntz,
@@ -30,20 +31,22 @@ def stream_beacon_dedup(
 ) -> DataFrame:
     """Append each beacon to a raw log exactly once, however late a copy comes, and return the log.
 
-    A copy has the date of its original, so only the dates in a delivery are looked up. Rows without a type, a time
+    A copy has the time of its original, so only the hours in a delivery are looked up. Rows without a type, a time
     or a request id go to ``beacon_quarantine``.
     """
     target = Warehouse(spark, warehouse)
-    log = target.table("raw_log_beacons", "event_day", LOG_SCHEMA)
+    log = target.table("raw_log_beacons", "event_hour", LOG_SCHEMA)
     quarantine = target.table("beacon_quarantine", "arrival_day")
 
-    def apply(rows: DataFrame, delivery: int) -> None:
-        quarantine.append(rows.where(f"NOT ({IS_USABLE})").withColumn("arrival_day", F.to_date("event_hour")), delivery)
-        beacons = rows.where(IS_USABLE).selectExpr(*BEACON_IDENTITY, "date(event_timestamp) AS event_day")
-        stored = log.read(slice_keys(beacons, "event_day"))
-        log.append(not_yet_stored(beacons.distinct(), stored, BEACON_IDENTITY), delivery)
+    def apply(delivered: DataFrame, delivery: int) -> None:
+        with staged(delivered) as rows:
+            unusable = rows.where(f"NOT ({IS_USABLE})").withColumn("arrival_day", F.to_date("event_hour"))
+            quarantine.append(unusable, delivery)
+            beacons = rows.where(IS_USABLE).select(*BEACON_IDENTITY, batch_hour("event_timestamp").alias("event_hour"))
+            stored = log.read(slice_keys(beacons, "event_hour"))
+            log.append(not_yet_stored(beacons.distinct(), stored, BEACON_IDENTITY), delivery)
 
-    return pace.consume(pace.read(spark, folder, BEACONS), log, apply).drop("event_day")
+    return pace.consume(pace.read(spark, folder, BEACONS), log, apply).drop("event_hour")
 
 
 def match_beacons(with_requests: DataFrame, with_beacons: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def match_beacons(with_requests: DataFrame, with_beacons: DataFrame) -> DataFram
     beacons = with_beacons.where("event_type <> 'request'").drop(DOMAIN)
     delay = "(event_timestamp - impression_request_timestamp)"
     return (
-        beacons.join(requests, [REQUEST_ID, "event_hour"])
+        salted_join(beacons, requests, [REQUEST_ID, "event_hour"])
         .where(f"{delay} BETWEEN INTERVAL 0 HOURS AND INTERVAL 1 HOUR")
         .selectExpr(
             REQUEST_ID,

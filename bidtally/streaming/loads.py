@@ -9,14 +9,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.hours import HOUR, Hours
+from bidtally.operators.aggregates import dedup_with_flags, stack, sum_measures
 from bidtally.operators.merges import TAG
-from bidtally.plans.deals.measures import deal_measures, deal_offers, deal_table
+from bidtally.plans.deals.measures import (
+    FORMAT_COUNTS,
+    KEY,
+    OFFER_KEY,
+    REQUEST_MEASURES,
+    deal_offers,
+    deal_table,
+    own_hour,
+    request_counts,
+    with_facts,
+)
+from bidtally.plans.deals.repairs import rebuild_stale_days
 from bidtally.plans.experiments.assignments import announced_assignments, assignment_table, store_assignments
 from bidtally.sources.inputs import Inputs
-from bidtally.sources.schemas import ADSERVER_EVENTS, BID_REQUESTS
+from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BID_FACT, BID_REQUESTS
 from bidtally.sources.tables import Warehouse
 from bidtally.streaming.deliveries import Pace
 
@@ -24,22 +37,51 @@ from bidtally.streaming.deliveries import Pace
 def stream_deal_performance(
     spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace(), rate: Rate = LOG_SAMPLE_RATE
 ) -> DataFrame:
-    """Keep a deal aggregate current from a stream of bid requests, rebuilding the days that each delivery touches."""
+    """Keep a deal aggregate current from a stream of bid requests.
+
+    A delivery counts the requests of the hours that it touches again, and sums their days from the stored hourly
+    counts and the facts.
+    """
     target = Warehouse(spark, warehouse)
-    offers = target.table("streamed_deal_offers", "event_day")
+    offers = target.table("streamed_deal_offers", "event_hour")
+    counts = target.table("streamed_request_counts", "window_hour")
     aggregate = deal_table(target, "streamed_deal_performance")
 
     def apply(bid_requests: DataFrame, delivery: int) -> None:
-        days = offers.append(deal_offers(bid_requests), delivery)
-        hours = Hours.of_days(map(date.fromisoformat, days))
-        rows = deal_measures(
-            Inputs.from_folder(spark, folder), hours, lambda hour: hour, rate, offers=offers.read(days)
-        )
-        aggregate.replace(rows, days)
+        inputs = Inputs.from_folder(spark, folder)
+        hours = Hours(offers.append(dedup_with_flags(deal_offers(bid_requests), OFFER_KEY, FORMAT_COUNTS), delivery))
+        requests = request_counts(offers.read(hours), inputs, hours, own_hour, rate)
+        counts.replace(sum_measures(requests, [*KEY, "window_hour"], REQUEST_MEASURES), hours)
+        whole_days = Hours.of_days(hours.days)
+        aggregate.replace(with_facts(counts.read(whole_days), inputs, whole_days, own_hour), hours.days)
 
     return pace.consume(pace.read(spark, folder, BID_REQUESTS), aggregate, apply).drop(TAG)
 
 
+def stream_late_repair(
+    spark: SparkSession, folder: str, warehouse: str | None = None, pace: Pace = Pace(), rate: Rate = LOG_SAMPLE_RATE
+) -> DataFrame:
+    """Watch both facts, rebuild each day of the deal aggregate that gets rows after it ended, and return those days.
+
+    A day that is stale once is rebuilt for every further row of it, so the order of deliveries does not matter. One
+    whose bid requests retention has removed is reported and stays as it is.
+    """
+    target = Warehouse(spark, warehouse)
+    aggregate, stale = deal_table(target), target.table("streamed_stale_days", "event_day", "event_day date")
+    facts = stack(
+        pace.read(spark, folder, fact).selectExpr("event_day", f"date({TAG}) > event_day AS is_late")
+        for fact in (BID_FACT, BEACON_FACT)
+    )
+
+    def apply(rows: DataFrame, delivery: int) -> None:
+        was_stale = F.col("event_day").isin(*map(date.fromisoformat, stale.latest().slices))
+        days = stale.replace(rows.where(F.col("is_late") | was_stale).select("event_day").distinct())
+        rebuild_stale_days(Inputs.from_folder(spark, folder), aggregate, list(map(date.fromisoformat, days)), rate)
+
+    pace.consume(facts, stale, apply)
+    return aggregate.read(stale.latest().slices)
+
+
 def affected_batches(touched: Hours, stored: Hours) -> Hours:
     """The batches that new rows can change: their own, and those that follow them without a gap."""
     affected = set(touched)

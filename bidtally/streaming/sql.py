@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bidtally.plans.deals.sql import windowed_deal_sql
+from bidtally.plans.deals.sql import DAY_END, windowed_deal_sql
 
 _STREAMED_DAYS = windowed_deal_sql(
     "CASE WHEN h::DATE IN (SELECT bid_request_day FROM raw_log_bid_request_imp) THEN h END"
@@ -38,3 +38,7 @@ FROM impression_requests JOIN beacon_ingest_initial USING (adserver_request_id)
 WHERE event_type IN ('rendered', 'click')
   AND impression_request_timestamp BETWEEN event_timestamp - INTERVAL 1 HOUR AND event_timestamp
 """
+
+STREAM_LATE_REPAIR_SQL = windowed_deal_sql(
+    f"CASE WHEN h::DATE IN (SELECT event_day FROM facts WHERE etl_batch_tag::DATE > event_day) THEN {DAY_END} END"
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +24,8 @@ def stopped_in_write_to(name: str, after: int = 0) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "publish", publish_or_stop)
         yield
+
+
+def versions(warehouse) -> dict[str, int]:
+    """How often each table has been written, to see what a restart repeats."""
+    return {table.name: warehouse.existing(table.name).latest().number for table in Path(warehouse.root).iterdir()}

@@ -33,12 +33,16 @@ def test_a_load_takes_its_hours_and_rates(run, folder, warehouse):
     assert warehouse.read("deal_performance").groupBy().sum("bid_request_count").first()[0] == 23
 
 
-def test_a_horizon_limits_the_lookup(run, folder, warehouse):
-    for hour in ("02", "05"):
-        options = f"--hours 2024-04-01T{hour} --horizon 1"
-        run(f"bid_request_fact_load --folder {folder} --warehouse {warehouse.root} {options}")
+def test_a_load_of_one_hour_finds_a_request_that_is_weeks_old(run, folder, deliver, warehouse):
+    deliver({BID_REQUESTS: [bid_request("r1", at("05-20 05:00"))]})
+    run(f"bid_request_fact_load --folder {folder} --warehouse {warehouse.root} --hours 2024-05-20T05")
     countries = warehouse.read("bid_request_fact").select("event_hour", "country_code")
-    assert_same_rows(countries, [(at("02:00"), "US"), (at("05:00"), "unknown_country")])
+    assert_same_rows(countries, [(at("05-20 05:00"), "US")])
+
+
+def test_a_work_table_is_not_overwritten_with_the_hours_of_a_trial():
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(shlex.split("deal_performance_window --folder anywhere --warehouse w"))
 
 
 def test_a_report_reads_a_namespace_and_writes_parquet(spark, run, folder, tmp_path):
@@ -54,6 +58,8 @@ def test_a_stream_runs_until_its_files_are_consumed(run, folder, warehouse):
 
 def test_exit_codes_tell_a_scheduler_what_to_do(run, folder, warehouse):
     assert run(f"is_day_ready --folder {folder} --table bid_fact --day 2024-04-01 --threshold 1") == NOT_READY
+    sensor = f"is_loaded_day_ready --warehouse {warehouse.root} --day 2024-04-01 --threshold 1"
+    assert run(f"{sensor} --table-name bid_request_fact") == NOT_READY
     assert run(f"pass_quality_gate --folder {folder} --warehouse {warehouse.root} --hours 2024-04-01") == CHECK_FAILED
 
 

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, datetime
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from bidtally import Hours, Inputs, SampleRates
-from bidtally.plans.deals.daily import deal_performance_daily, deal_performance_late_repair, deal_performance_window
+from bidtally.plans.deals.cutover import deal_load_cutover_check
+from bidtally.plans.deals.daily import deal_performance_daily, deal_performance_window
 from bidtally.plans.deals.hourly import (
     HourlyDealLoad,
     deal_performance_hourly,
@@ -18,7 +20,9 @@ from bidtally.plans.deals.hourly import (
     rebuild_day,
 )
 from bidtally.plans.deals.measures import REQUEST_MEASURES, deal_table
+from bidtally.plans.deals.repairs import deal_performance_late_repair, sample_rate_restatement
 from bidtally.plans.deals.sql import DEAL_TOTAL_BOUNDS_SQL, MERGE_STRICT_NULL_KEYS_SQL
+from bidtally.plans.facts.hourly import bid_request_fact_load
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from tests.building import at, bid_request, fact_row, impression_request
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
@@ -145,13 +149,15 @@ def test_a_restart_rebuilds_only_the_interrupted_day(spark, morning, deliver, wa
     assert table.latest().slices == mended.slices
 
 
-def test_seven_hourly_runs_on_one_day_in_any_order_count_each_hour_once(spark, deliver, warehouse):
+def test_seven_hourly_runs_on_one_day_in_any_order_count_each_hour_once(spark, deliver, warehouse, caplog):
+    caplog.set_level(logging.INFO, "bidtally")
     hours = Hours.between(at("00:00"), at("06:00"))
     folder = deliver({BID_FACT: [fact_row(hour, bid_count=10**hour.hour) for hour in hours]})
     load = HourlyDealLoad(Inputs.from_folder(spark, folder), deal_table(warehouse))
     with_retries = [*hours, at("03:00"), at("06:00")]
     load.run_overlapping(Hours([hour]) for hour in Random(3).sample(with_retries, len(with_retries)))
     assert_same_rows(load.table.read().select("etl_batch_tag", "bid_count"), [("2024-04-01T06:00:00", 1_111_111)])
+    assert "starts over" in caplog.text
 
 
 def test_overlapping_runs_end_with_the_right_totals(spark, odd_tables):
@@ -173,8 +179,66 @@ def test_a_repair_rebuilds_stale_days_and_no_others(spark, morning, deliver, war
     repaired = deal_performance_late_repair(spark, morning, warehouse.root)
     assert summary(repaired)["d9", True] == ("23:00", 0, 0, 0, 0, 6)
     assert table.latest().slices["2024-04-02"] == punctual_day
+    after_repair = table.latest()
     assert_same_rows(deal_performance_late_repair(spark, morning, warehouse.root), repaired)
-    assert deal_performance_late_repair(spark, morning, warehouse.root, arrived_since=at("04-03 01:00")).isEmpty()
+    assert table.latest() == after_repair
+
+    deliver({BID_FACT: [fact_row(at("02:00"), "d9", bid_count=1, etl_batch_tag="2024-04-03T00:00:00")]})
+    assert summary(deal_performance_late_repair(spark, morning, warehouse.root))["d9", True][-1] == 7
+
+
+def test_a_day_whose_log_was_trimmed_is_reported_and_kept(spark, morning, deliver, warehouse, caplog):
+    deal_performance_hourly(spark, morning, warehouse.root)
+    loaded = deal_table(warehouse).latest()
+    deliver({BID_REQUESTS: [bid_request("late", at("02:00"), ["d1"], etl_batch_tag="2024-04-05T00:00:00")]})
+    inputs = Inputs.from_folder(spark, morning)
+    trimmed = inputs.with_table(BID_REQUESTS, inputs.read(BID_REQUESTS).where("etl_batch_tag >= '2024-04-03'"))
+    assert summary(deal_performance_late_repair(spark, trimmed, warehouse.root)) == ADDED_HOUR_BY_HOUR
+    sample_rate_restatement(spark, trimmed, warehouse.root, 20)
+    assert deal_table(warehouse).latest() == loaded
+    assert caplog.text.count("bid requests are gone: 2024-04-01") == 2
+
+
+def test_a_restatement_changes_only_request_counts_and_only_once(spark, morning, deliver, warehouse):
+    deliver({BID_REQUESTS: [bid_request("r0", at("03-31 05:00"))]})
+    deal_performance_hourly(spark, morning, warehouse.root)
+    bid_request_fact_load(spark, morning, warehouse.root)
+    table, rates = deal_table(warehouse), SampleRates(10, {at("02:00"): 12.5})
+    earlier_day = table.latest().slices["2024-03-31"]
+    with stopped_in_write_to("deal_performance"):
+        sample_rate_restatement(spark, morning, warehouse.root, rates)
+    report = sample_rate_restatement(spark, morning, warehouse.root, rates).where("event_day = '2024-04-01'")
+    assert_same_rows(report.drop("event_day", "source_id"), [("d1", 30, 33), ("d2", 10, 10), ("[no_deal_id]", 10, 13)])
+    changed = {("d1", False): ("02:00", 23, 10, 0, 13, 0), ("[no_deal_id]", False): ("02:00", 13, 0, 0, 13, 0)}
+    assert summary(table.read()) == ADDED_HOUR_BY_HOUR | changed
+    assert warehouse.read("bid_request_fact").groupBy().sum("bid_request_count").first()[0] == 30 + 2 * 13
+    restated = table.latest()
+    sample_rate_restatement(spark, morning, warehouse.root, rates)
+    assert table.latest() == restated and restated.slices["2024-03-31"] == earlier_day
+
+
+def test_the_cutover_check_lists_what_the_narrower_lookup_changes(spark, morning, warehouse):
+    deal_performance_daily(spark, morning, warehouse.root)
+    differences = deal_load_cutover_check(spark, morning, warehouse.root)
+    shown = differences.select("deal_id", "country_code", *differences.columns[-3:])
+    assert_same_rows(shown, [("d1", "US", "changed", 30, 10), ("d1", "unknown_country", "hourly_only", None, 20)])
+    assert warehouse.existing("deal_performance_daily").latest().number == 1
+    totals = warehouse.read("sandbox/cutover_day_totals").first()
+    assert (totals.daily_bid_request_count, totals.hourly_bid_request_count) == (50, 50)
+
+
+def test_a_stray_date_adds_only_its_own_day(spark, deliver, warehouse):
+    folder = deliver({BID_FACT: [fact_row(hour, bid_count=1) for hour in (datetime(1970, 1, 1), at("01:00"))]})
+    assert deal_performance_hourly(spark, folder, warehouse.root).count() == 2
+    assert list(deal_table(warehouse).latest().slices) == ["1970-01-01", "2024-04-01"]
+
+
+def test_a_strict_merge_takes_in_a_skipped_hour_once(spark, deliver, warehouse):
+    hours = list(map(at, ["01:00", "03:00", "02:00"]))
+    folder = deliver({BID_FACT: [fact_row(hour, bid_count=10**hour.hour) for hour in hours]})
+    for hour in [*hours, hours[0]]:
+        stored = merge_strict_null_keys(spark, folder, warehouse.root, Hours([hour]))
+    assert_same_rows(stored.select("etl_batch_tag", "bid_count"), [("2024-04-01T03:00:00", 1110)])
 
 
 def test_a_work_table_feeds_a_rebuild_or_a_merge(spark, morning, warehouse):

@@ -60,6 +60,8 @@ def test_tags_and_hours_ignore_a_clock_change_in_the_session_zone(apply):
 def test_only_iso_text_is_a_time_and_its_zone_is_ignored(apply):
     texts = ["2024-04-01T10:05:00.250Z", "2024-04-01T10:05:00+05:30", "2024-02-30T00:00:00", "2024", "171196", ""]
     assert apply(times.try_timestamp, texts) == [at("10:05:00.250"), at("10:05"), None, None, None, None]
+    texts = ["2024-04-01T10:05Z", "2024-04-01T10:05+02:00", "2024-04-01T1:2:3", "2024-04-01T10:00:00 PST"]
+    assert apply(times.try_timestamp, texts) == [at("10:05"), at("10:05"), None, None]
 
 
 def test_local_times_take_the_offset_from_before_a_clock_change(spark):
@@ -75,6 +77,7 @@ def test_local_times_take_the_offset_from_before_a_clock_change(spark):
 def test_a_payload_must_be_one_complete_value(apply):
     # Made-up JSON, corrupted on purpose.
     texts = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{"a":2}', '{"a":1,"a":2}', '[{"a":1}]', "", None]
+    texts += ['{"a":1},"x":1', '{"a":1}}] junk', '{"a":1},{"y":1', '{"a":1}]} junk', '{"a":1}],"x":[1']
     assert apply(lambda text: payload(text, "struct<a: int>"), texts) == [None] * len(texts)
 
 
@@ -108,3 +111,18 @@ def test_the_rules_work_from_sql_text(spark):
     ).first()
     tags = ("2024-03-31T02:00:00", "2024-03-31T23:00:00", date(2024, 2, 29), "2024-02-29T00:00:00")
     assert tuple(row) == (at("03-31 02:00"), *tags, 10, 12.5)
+
+
+@given(st.sets(st.integers(-60, 60)), st.sets(st.integers(-60, 60)))
+def test_ranges_of_hours_behave_like_sets(some, others):
+    one, other = ({at("00:00") + timedelta(hours=offset) for offset in offsets} for offsets in (some, others))
+    assert list(Hours(one) | Hours(other)) == sorted(one | other)
+    assert list(Hours(one) & Hours(other)) == sorted(one & other)
+    assert list(Hours(one).without(other)) == sorted(one - other)
+    assert Hours(one).days == sorted({hour.date() for hour in one})
+
+
+def test_two_thousand_years_are_one_range():
+    hours = Hours.between(datetime.min, at("05:00")).without([at("02:00")])
+    assert len(hours) > 17_000_000 and at("01:00") in hours and at("02:00") not in hours
+    assert len(hours.padded(1, 1).cover("event_hour")) < 200

@@ -7,11 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidtally import Hours, Inputs
+from bidtally.plans.landing.cycle import land_load_trim_cycle
 from bidtally.plans.landing.ingest import ingest_event_files
-from bidtally.plans.landing.retention import Retention, WorkingCopies, trim_statement, trim_statements
-from bidtally.sources.schemas import BEACONS, BID_REQUESTS
+from bidtally.plans.landing.reports import batch_tag_sql_report
+from bidtally.plans.landing.retention import (
+    PARTITIONING,
+    POLICIES,
+    Retention,
+    trim_statement,
+    trim_statements,
+    trim_three_day_tables,
+)
+from bidtally.sources.schemas import ADSERVER_EVENTS, BEACONS, BID_REQUESTS
 from tests.building import adserver_event, at, beacon, bid_request
 from tests.comparing import assert_same_rows
+from tests.stopping import stopped_in_write_to
 
 RUN_DAY, NEXT_DAY = date(2024, 4, 10), date(2024, 4, 11)
 KEPT = ["at the cutoff", "at the cutoff", "loaded late", "replayed", "untimed"]
@@ -19,7 +29,7 @@ EXPIRED = ["expired batch", "expired beacon"]
 
 
 @pytest.fixture
-def copies(spark, deliver) -> WorkingCopies:
+def folder(deliver) -> str:
     beacons = [
         beacon("served", "expired beacon", at("04-07 23:59:59.999999")),
         *[beacon("served", "at the cutoff", at("04-08 00:00"))] * 2,
@@ -30,37 +40,74 @@ def copies(spark, deliver) -> WorkingCopies:
         bid_request("expired batch", at("04-07 23:00")),
         bid_request("loaded late", at("00:00"), etl_batch_tag="2024-04-08T00:00:00"),
     ]
-    return WorkingCopies(Inputs.from_folder(spark, deliver({BEACONS: beacons, BID_REQUESTS: requests})))
+    return deliver({BEACONS: beacons, BID_REQUESTS: requests})
 
 
 def requests_in_storage(folder: str) -> list[str]:
     files = [
         pq.ParquetFile(path).read() for path in Path(folder.removeprefix("file:")).rglob("*.parquet") if path.is_file()
     ]
-    return sorted(row["adserver_request_id"] for file in files for row in file.to_pylist())
+    return sorted(filter(None, (row.get("adserver_request_id") for file in files for row in file.to_pylist())))
 
 
-def test_a_trim_removes_expired_rows_from_the_copies_and_not_from_the_inputs(copies, deliver):
-    copies.trim(Retention(RUN_DAY, 3, today=date(2024, 4, 8)))
-    assert requests_in_storage(copies.location) == sorted(KEPT + EXPIRED)
-    copies.trim(Retention(RUN_DAY, 3, NEXT_DAY))
-    assert requests_in_storage(copies.location) == KEPT
-    assert requests_in_storage(deliver({})) == sorted(KEPT + EXPIRED)
+def test_a_trim_that_stopped_is_finished_by_the_next_call_and_spares_the_inputs(spark, folder, warehouse):
+    with stopped_in_write_to("trimmed_adserver_ingest_initial"):
+        trim_three_day_tables(spark, folder, warehouse.root, RUN_DAY, 3, NEXT_DAY)
+    counts = trim_three_day_tables(spark, folder, warehouse.root, RUN_DAY, 3, NEXT_DAY)
+    assert counts.groupBy().sum().first()[0] == len(KEPT)
+    assert requests_in_storage(warehouse.root) == KEPT
+    assert requests_in_storage(folder) == sorted(KEPT + EXPIRED)
 
 
-def test_a_trim_that_stopped_midway_is_finished_by_the_next(spark, copies):
-    first, _ = trim_statements(spark, copies.namespace, RUN_DAY, NEXT_DAY)
-    spark.sql(first)
-    copies.trim(Retention(RUN_DAY, 3, NEXT_DAY))
-    assert requests_in_storage(copies.location) == KEPT
-    assert trim_statements(spark, copies.namespace, RUN_DAY, NEXT_DAY) == []
+def test_lasting_copies_are_trimmed_once_the_cutoff_is_before_today(spark, folder, warehouse, caplog):
+    def rows_left(today: date) -> int:
+        return trim_three_day_tables(spark, folder, warehouse.root, RUN_DAY, 3, today).groupBy().sum().first()[0]
 
+    assert rows_left(date(2024, 4, 8)) == len(KEPT + EXPIRED)
+    assert rows_left(NEXT_DAY) == len(KEPT)
+    (leftover,) = warehouse.existing("trimmed_beacon_ingest_initial").unused_folders()
+    assert leftover in caplog.text and requests_in_storage(leftover) == ["expired beacon"]
 
-def test_a_table_with_another_layout_is_refused(spark, copies):
-    table = f"{copies.namespace}.by_type"
-    spark.sql(f"CREATE TABLE {table} USING parquet PARTITIONED BY (kind) AS SELECT 1 AS n, 'click' AS kind")
+
+def test_statements_trim_live_tables_and_refuse_another_layout(spark, folder, tmp_path):
+    spark.sql(f"CREATE SCHEMA live LOCATION '{tmp_path}/live'")
+    for policy in POLICIES:
+        rows = policy.classify(Inputs.from_folder(spark, folder))
+        rows.write.partitionBy(*PARTITIONING).saveAsTable(f"live.{policy.table.name}")
+    for statement in trim_statements(spark, "live", RUN_DAY, NEXT_DAY):
+        spark.sql(statement)
+    assert requests_in_storage(f"{tmp_path}/live") == KEPT
+    assert trim_statements(spark, "live", RUN_DAY, NEXT_DAY) == []
+
+    spark.sql("CREATE TABLE live.by_type USING parquet PARTITIONED BY (kind) AS SELECT 1 AS n, 'click' AS kind")
     with pytest.raises(ValueError, match="partitioned by row_day, is_exempt"):
-        trim_statement(spark, table, Retention(RUN_DAY, 3, NEXT_DAY))
+        trim_statement(spark, "live.by_type", Retention(RUN_DAY, 3, NEXT_DAY))
+
+
+def test_the_daily_cycle_resumes_and_keeps_the_totals_of_trimmed_hours(spark, deliver, warehouse, caplog):
+    too_late = bid_request("too late", at("01:00"), etl_batch_tag="2024-04-02T05:00:00")
+    folder = deliver({BID_REQUESTS: [bid_request("r1", at("01:00")), too_late, bid_request("r2", at("04-02 01:00"))]})
+    with stopped_in_write_to("daily_cycle_runs", after=1):
+        land_load_trim_cycle(spark, folder, warehouse.root, keep_days=1)
+    runs = land_load_trim_cycle(spark, folder, warehouse.root, keep_days=1).dropna().drop("table_name")
+    assert_same_rows(runs, [(date(2024, 4, 1), 1, 0, 1, 10), (date(2024, 4, 2), 2, 1, 2, 20)])
+    assert "1 bid requests of 2024-04-02 are for hours before the cutoff" in caplog.text
+
+
+def test_a_run_deletes_the_expired_files_that_it_wrote_itself(spark, warehouse):
+    table = warehouse.table("landed", "day")
+    table.append(spark.sql("VALUES (DATE '2024-04-01', 'old'), (DATE '2024-04-02', 'new') t(day, adserver_request_id)"))
+    table.expire(date(2024, 4, 2))
+    assert requests_in_storage(warehouse.root) == ["new"] and table.read().count() == 1
+
+
+def test_the_batch_report_leaves_a_view_as_it_is_and_keeps_folders_apart(spark, deliver, sample_tables):
+    folder = deliver({ADSERVER_EVENTS: [adserver_event(kind, "r1", at("01:00")) for kind in ("shown", "hidden")]})
+    files = f"parquet.`{folder}/{ADSERVER_EVENTS.name}.parquet`"
+    spark.sql("CREATE SCHEMA restricted")
+    spark.sql(f"CREATE VIEW restricted.{ADSERVER_EVENTS.name} AS SELECT * FROM {files} WHERE event_type = 'shown'")
+    assert batch_tag_sql_report(spark, folder, "restricted").count() == 1
+    assert batch_tag_sql_report(spark, sample_tables).count() > batch_tag_sql_report(spark, folder).count() == 2
 
 
 def test_retention_keeps_at_least_one_day():

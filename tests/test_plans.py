@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from bidtally import Hours, Inputs
 from bidtally.operators.aggregates import with_group_aggregate
+from bidtally.operators.joins import salted_join
 from bidtally.plans.deals.daily import window_measures
 from bidtally.plans.deals.reports import top_deals_per_dsp
 from bidtally.plans.estimates.sketches import approx_heavy_deals
 from bidtally.plans.experiments.analysis import memberships
 from bidtally.plans.facts.requests import auction_bid_response_joined
+from bidtally.plans.marts.users import TARGETING_PERFORMANCE
 from bidtally.plans.runs.daily import NEEDS
 from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS
-from bidtally.session import run_folder
+from bidtally.session import checkpointed, in_parallel, run_folder, scratch_space
 from tests.building import at
 
 ONE_HOUR = Hours([at("02:00")])
@@ -50,14 +53,25 @@ def plan(capsys, as_on_a_cluster):
 
 @pytest.mark.parametrize("load", [*FACT_LOADS, *AGGREGATE_LOADS, *NEEDS], ids=lambda load: load.name)
 def test_a_load_stays_in_the_jvm_and_forces_no_broadcast_or_cross_join(inputs, plan, load):
-    assert not re.search("Python|Pandas|Broadcast|CartesianProduct", plan(load.query(inputs, ONE_HOUR)))
+    assert not re.search("Python|Pandas|Broadcast|CartesianProduct", plan(load.rows(inputs, ONE_HOUR)))
 
 
-def test_the_deal_measures_take_one_join_and_prune_every_scan(inputs, plan):
+@pytest.mark.parametrize("load", [*FACT_LOADS, *AGGREGATE_LOADS, TARGETING_PERFORMANCE], ids=lambda load: load.name)
+def test_loading_one_hour_of_a_week_moves_only_the_rows_of_its_requests(inputs, load):
+    """Every log of the sample has thousands of requests, of which an hour has a few dozen."""
+    rows = load.rows(inputs, ONE_HOUR)
+    rows.collect()
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    moved = [float(count) for count in re.findall(r"QueryStage .*rowCount=([\d.E+]+)", explained)]
+    assert moved and max(moved) < 400
+
+
+def test_the_deal_measures_take_one_salted_join_and_prune_every_scan(inputs, plan):
+    """Each side of that join first looks up the number of salts, which comes from a further scan of the lookup."""
     text = plan(window_measures(inputs, ONE_HOUR))
-    assert len(re.findall(r"^\(\d+\) \w+Join", text, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) \w+Join", text, re.MULTILINE)) == 3
     pushed = re.findall("PushedFilters: .*", text)
-    assert len(pushed) == 4 and all("_day,2024-04-01" in filters for filters in pushed)
+    assert len(pushed) == 6 and all("_day,2024-04-01" in filters for filters in pushed)
     assert not re.search("ReadSchema: .*(uid|seat_id|etl_batch_tag)", text)
 
 
@@ -85,6 +99,26 @@ def test_a_hot_group_is_spread_over_all_tasks(spark, as_on_a_cluster):
     assert max(task["count"] for task in tasks) < 2_000
 
 
+def test_a_key_that_is_hot_on_both_sides_of_a_join_is_spread_over_all_tasks(spark, as_on_a_cluster):
+    rows, others = (spark.range(3000).selectExpr(f"id AS {name}", "IF(id % 3 = 0, -1, id) AS key") for name in "ab")
+    joined = salted_join(rows, others.where("b <> 1"), ["key"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("b")).collect()
+    assert sum(task[1] for task in tasks) == 1000 * 1000 + 2000
+    assert sum(task[2] for task in tasks) == 999 * sum(range(0, 3000, 3)) + sum(range(3000)) - 1
+    assert max(task[1] for task in tasks) < 300_000
+
+
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    def is_stored(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    lasting = checkpointed(spark.range(3))
+    with scratch_space(spark):
+        (passing,) = in_parallel(spark, checkpointed, [lasting])
+        assert is_stored(passing)
+    assert is_stored(lasting) and not is_stored(passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, shared: str | None):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -7,23 +7,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from bidtally import Hours, Inputs
+from bidtally import Hours, Inputs, SampleRates
 from bidtally.operators.checks import CheckFailed
 from bidtally.plans.deals.hourly import deal_performance_hourly
 from bidtally.plans.estimates.sketches import REACH_SKETCHES
 from bidtally.plans.facts.hourly import LOGGED_BID_FACT
+from bidtally.plans.history import RequestHistory
 from bidtally.plans.load import DAILY, Load
 from bidtally.plans.logs import during, on_days
 from bidtally.plans.marts.daily import SEAT_EARNINGS, SEAT_RETENTION
 from bidtally.plans.marts.users import TARGETING_PERFORMANCE
+from bidtally.plans.quality.readiness import bid_request_fact_day_complete
 from bidtally.plans.runs.daily import NEEDS, daily_aggregates_run
 from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS, hourly_aggregates_run
-from bidtally.plans.runs.reconciliation import deal_aggregate_control_totals, post_load_warning_checks
+from bidtally.plans.runs.reconciliation import RECONCILED_LOADS, deal_aggregate_control_totals, post_load_warning_checks
+from bidtally.session import in_parallel
 from bidtally.sources import schemas
 from tests.building import at, beacon, bid_request, experiment_event, fact_row, impression_request, response
 from tests.comparing import assert_same_rows
 from tests.odd_rows import SAMPLED_UIDS
-from tests.stopping import stopped_in_write_to
+from tests.stopping import stopped_in_write_to, versions
 
 ALL_LOADS = [*FACT_LOADS, *AGGREGATE_LOADS, TARGETING_PERFORMANCE, *NEEDS, REACH_SKETCHES]
 
@@ -51,10 +54,6 @@ def traffic(hours: Hours) -> dict:
     return {table: [make(f"r{hour:%d%H}", hour) for hour in hours] for table, make in makers.items()}
 
 
-def versions(warehouse) -> dict[str, int]:
-    return {table.name: warehouse.existing(table.name).latest().number for table in Path(warehouse.root).iterdir()}
-
-
 @pytest.mark.parametrize("load", ALL_LOADS, ids=lambda load: load.name)
 def test_loading_some_hours_or_days_gives_their_rows_of_the_whole_table(spark, odd_tables, load):
     inputs = Inputs.from_folder(spark, odd_tables)
@@ -64,7 +63,7 @@ def test_loading_some_hours_or_days_gives_their_rows_of_the_whole_table(spark, o
         hours, select = Hours(map(at, ["03-28 00:00", "03-28 01:00", "03-29 23:00", "03-31 02:00", "00:00"])), during
     expected = select(load.query(inputs, None), hours).drop("users").collect()
     assert expected
-    assert_same_rows(load.query(inputs, hours).drop("users"), expected)
+    assert_same_rows(load.rows(inputs, hours).drop("users"), expected)
 
 
 def test_a_load_warns_of_lost_rows_and_a_fatal_check_fails_it(spark, deliver, warehouse, caplog):
@@ -115,24 +114,50 @@ def test_the_hourly_run_skips_bad_hours_and_restarts_where_it_stopped(spark, del
     assert warehouse.read("deal_performance").agg(F.sum("bid_count")).first()[0] == 30
 
 
-def test_a_run_that_is_overtaken_keeps_the_hour_of_the_other(spark, deliver, warehouse):
+def test_no_unchecked_hour_reaches_the_deal_aggregate_and_each_hour_has_its_rate(spark, deliver, warehouse):
+    tables = traffic(Hours.between(at("00:00"), at("05:00"))) | DIMENSIONS
+    for bad_hour in (0, 4):
+        tables[schemas.BID_REQUESTS][bad_hour]["endpoint_source_id"] = "stranger"
+    folder, rates = deliver(tables), SampleRates(10, {at("05:00"): 12.5})
+
+    def stored_after(*hours: str) -> tuple:
+        hourly_aggregates_run(spark, folder, warehouse.root, Hours(map(at, hours)), rate=rates)
+        return tuple(warehouse.read("deal_performance").groupBy().sum("bid_count", "bid_request_count").first())
+
+    # The first window takes in the sound 01:00, and the rebuild for 03:00 passes over 04:00.
+    assert stored_after("02:00", "05:00") == (30, 10 + 10 + 13)
+    assert stored_after("03:00") == (40, 40)
+    requests = warehouse.read("bid_request_fact").select("event_hour", "bid_request_count")
+    assert_same_rows(requests, [(at("02:00"), 10), (at("03:00"), 10), (at("05:00"), 13)])
+    assert warehouse.read("hourly_run_tasks").where("outcome <> 'done'").isEmpty()
+
+
+def test_a_run_that_is_overtaken_keeps_the_hour_of_the_other(spark, deliver, warehouse, monkeypatch):
     tables = traffic(Hours.between(at("01:00"), at("02:00"))) | DIMENSIONS
     for request in tables[schemas.IMPRESSION_REQUESTS]:
         request["uid"] = SAMPLED_UIDS[0]
     folder = deliver(tables)
 
-    class Overtaken(Inputs):
-        def sharing(self, derivations):
-            hourly_aggregates_run(spark, folder, warehouse.root, Hours([at("02:00")]))
-            return super().sharing(derivations)
+    def overtake(history: RequestHistory) -> RequestHistory:
+        monkeypatch.undo()
+        hourly_aggregates_run(spark, folder, warehouse.root, Hours([at("02:00")]))
+        return history.sift_once()
 
-    hourly_aggregates_run(spark, Overtaken.from_folder(spark, folder), warehouse.root, Hours([at("01:00")]))
+    monkeypatch.setattr(RequestHistory, "sift_once", overtake)
+    hourly_aggregates_run(spark, folder, warehouse.root, Hours([at("01:00")]))
     assert warehouse.read("deal_performance").agg(F.sum("bid_count")).first()[0] == 20
     assert warehouse.read("dsp_targeting_performance").first().rendered_count == 20
 
 
 def test_warning_checks_find_rows_that_arrived_after_the_load(spark, deliver, warehouse):
     folder = deliver(traffic(Hours.between(at("01:00"), at("02:00"))))
+    missing = post_load_warning_checks(spark, folder, warehouse.root).select("table_name", "measure")
+    assert_same_rows(missing, [(load.name, "missing_table") for load in RECONCILED_LOADS])
+    assert not deal_aggregate_control_totals(spark, folder, warehouse.root).first().is_consistent
+    assert bid_request_fact_day_complete(spark, folder, warehouse.root).isEmpty()
+    assert not Path(warehouse.root).exists()
+
+    in_parallel(spark, lambda load: load.write(Inputs.from_folder(spark, folder), warehouse), RECONCILED_LOADS)
     assert post_load_warning_checks(spark, folder, warehouse.root).isEmpty()
     deliver(
         {

@@ -7,12 +7,12 @@ import pytest
 
 from bidtally import Hours, Inputs
 from bidtally.plans.experiments.sql import EXPERIMENT_ASSIGNMENT_LOAD_SQL
-from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BEACONS, BID_REQUESTS, IMPRESSION_REQUESTS
+from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BEACONS, BID_FACT, BID_REQUESTS, IMPRESSION_REQUESTS
 from bidtally.streaming import sql
 from bidtally.streaming.beacons import stream_beacon_dedup, stream_request_beacon_join
 from bidtally.streaming.counts import WINDOW_SCHEMA, stream_day_readiness, stream_hourly_counts
 from bidtally.streaming.deliveries import Pace
-from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments
+from bidtally.streaming.loads import stream_deal_performance, stream_experiment_assignments, stream_late_repair
 from tests.building import at, beacon, experiment_event, fact_row
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_rows import OddRows
@@ -25,6 +25,7 @@ STREAMS = {
         [ADSERVER_EVENTS],
         EXPERIMENT_ASSIGNMENT_LOAD_SQL,
     ),
+    "streamed_stale_days": (stream_late_repair, [BID_FACT, BEACON_FACT], sql.STREAM_LATE_REPAIR_SQL),
     "hourly_request_counts": (stream_hourly_counts, [IMPRESSION_REQUESTS], sql.STREAM_HOURLY_COUNTS_SQL),
     "day_readiness": (stream_day_readiness, [BEACON_FACT], sql.STREAM_DAY_READINESS_SQL),
     "raw_log_beacons": (stream_beacon_dedup, [BEACONS], sql.STREAM_BEACON_DEDUP_SQL),

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from bidtally import Hours
 from bidtally.session import in_parallel
 from bidtally.sources.tables import WriteConflict
 from tests.building import at
@@ -104,3 +105,11 @@ def test_unused_folders_are_those_that_no_slice_reads(table, rows):
     first_write = table.latest().last_write
     table.replace(rows({"02:00": 20, "04-02 01:00": 30}))
     assert table.unused_folders() == [f"{table.path}/data/{first_write}/_day=2024-04-02"]
+
+
+def test_files_and_entries_follow_the_data_and_not_the_tasks_or_the_range(spark, warehouse):
+    table = warehouse.table("sparse", "event_hour")
+    rows = spark.range(0, 3200, numPartitions=32).selectExpr("id", "TIMESTAMP_NTZ '2024-04-01 02:00' AS event_hour")
+    table.replace(rows, Hours.between("1970-01-01T00", "2024-04-01T02"))
+    assert len(table.read().inputFiles()) == 1 and table.read().count() == 3200
+    assert len(table.latest().slices) == 24 + 3
