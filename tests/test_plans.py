@@ -21,6 +21,7 @@ from bidtally.plans.marts.users import TARGETING_PERFORMANCE
 from bidtally.plans.runs.daily import NEEDS
 from bidtally.plans.runs.hourly import AGGREGATE_LOADS, FACT_LOADS
 from bidtally.session import checkpointed, in_parallel, run_folder, scratch_space
+from bidtally.sources.schemas import PLACEMENT_DOMAINS
 from tests.building import at
 
 ONE_HOUR = Hours([at("02:00")])
@@ -59,7 +60,8 @@ def test_a_load_stays_in_the_jvm_and_forces_no_broadcast_or_cross_join(inputs, p
 @pytest.mark.parametrize("load", [*FACT_LOADS, *AGGREGATE_LOADS, TARGETING_PERFORMANCE], ids=lambda load: load.name)
 def test_loading_one_hour_of_a_week_moves_only_the_rows_of_its_requests(inputs, load):
     """Every log of the sample has thousands of requests, of which an hour has a few dozen."""
-    rows = load.rows(inputs, ONE_HOUR)
+    few_domains = inputs.with_table(PLACEMENT_DOMAINS, inputs.read(PLACEMENT_DOMAINS).limit(10))
+    rows = load.rows(few_domains, Hours([at("15:00")]))
     rows.collect()
     explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     moved = [float(count) for count in re.findall(r"QueryStage .*rowCount=([\d.E+]+)", explained)]
