@@ -18,7 +18,7 @@ from bidtally.llm.quality import keep_quality_documents
 from bidtally.llm.queries import default_vocabulary, read_table, round_trip, trusted_ids
 from bidtally.llm.secret_scan import redact_secrets
 from bidtally.llm.simhash import near_duplicate_groups
-from bidtally.session import build_session, checkpointed
+from bidtally.session import build_session, checkpointed, scratch_folder, scratch_space
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +66,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    docs, lasting = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_space(spark):
+        for stage in earlier:
+            docs = checkpointed(stage(spark, docs, sf_dir))
+        return checkpointed(last(spark, docs, sf_dir), lasting)
 
 
 if __name__ == "__main__":
@@ -77,4 +79,6 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     options = parser.parse_args()
-    run(build_session(), options.folder).write.parquet(options.output)
+    session = build_session()
+    with scratch_space(session):
+        run(session, options.folder).write.parquet(options.output)
