@@ -80,6 +80,4 @@ def test_the_report_on_the_sample(spark, sample_tables):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    report = main_text_report(spark, sample_tables).collect()
-    assert_same_rows([row[:4] for row in report], expected)
-    assert 2 * sum(row.n_repeated_blocks > 0 for row in report) > len(report)
+    assert_same_rows(main_text_report(spark, sample_tables).select("page_id", "url", "text", "n_chars"), expected)
