@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from bidtally.llm.arrays import Batches, covered, in_chunks, in_shards, offsets_of, ranges, run_bounds
 from bidtally.llm.suffixes import FmIndex
 from bidtally.llm.words import Words, blank_separated_words, winnow
-from bidtally.session import checkpointed
+from bidtally.session import checkpointed, releasing_shuffles, scratch_folder, scratch_space
 
 # A text that repeats one word has one anchor throughout; its passages are cut after this many windows.
 WINDOWS_PER_PASSAGE = 60
@@ -48,7 +48,10 @@ def remove_repeated_substrings(
     are one document: each gets a row, and they do not count as earlier than each other. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    wanted = checkpointed(_passages_worth_searching(texts, window, min(gram, window), split_above))
+    spark = docs.sparkSession
+    lasting = scratch_folder(spark)
+    with scratch_space(spark), releasing_shuffles(spark):
+        wanted = checkpointed(_passages_worth_searching(texts, window, min(gram, window), split_above), lasting)
     rows = _with_spans(texts, wanted).mapInArrow(_cut_passages, _PASSAGES)
     for _ in range(2):
         shards = rows.repartition("shard").sortWithinPartitions("shard")
@@ -62,7 +65,7 @@ def _passages_worth_searching(texts: DataFrame, window: int, gram: int, split_ab
     located = texts.dropna(subset="doc_id").mapInArrow(
         partial(_locate_passages, window=window, gram=gram), "anchor long, doc_id long, start int, length int, uses int"
     )
-    salted = located.withColumn("salt", F.pmod(F.hash("doc_id", "start"), F.lit(SALTS)))
+    salted = checkpointed(located).withColumn("salt", F.pmod(F.hash("doc_id", "start"), F.lit(SALTS)))
     anchors = salted.groupBy("anchor").agg(F.sum("uses").alias("total"), F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
     repeated = anchors.where("total > 1").selectExpr(
         "anchor",
