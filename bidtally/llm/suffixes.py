@@ -87,14 +87,19 @@ class FmIndex:
         self.shifts = first_rows - self.preceding.follow(np.arange(len(first_rows)), np.zeros_like(first_rows))
 
     def matching_statistics(self, stream: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each end in the stream of indexed symbols, the length of the longest match that also starts earlier."""
+        """For each end in the stream of indexed symbols, the length of the longest match that also starts earlier.
+
+        As long as a match's first occurrence extends along with it, that stays the first and needs no new look-up.
+        """
         lengths = np.zeros(len(ends), np.int64)
-        searches, rows = np.arange(len(ends)), np.tile([[0], [self.size]], len(ends))
+        searches, rows, firsts = np.arange(len(ends)), np.tile([[0], [self.size]], len(ends)), np.zeros_like(ends)
         while len(searches):
-            positions = ends[searches] - lengths[searches] - 1
+            positions, firsts = ends[searches] - lengths[searches] - 1, firsts - 1
             symbols = stream[positions]
             rows = self.preceding.follow(symbols, rows) + self.shifts[symbols]
-            going_on = np.flatnonzero((symbols != 0) & (self.starts.minimum(rows) < positions))
-            searches, rows = searches[going_on], rows.take(going_on, axis=1)
+            if len(lost := np.flatnonzero(stream[firsts] != symbols)):
+                firsts[lost] = self.starts.minimum(rows.take(lost, axis=1))
+            going_on = np.flatnonzero((symbols != 0) & (firsts < positions))
+            searches, rows, firsts = searches[going_on], rows.take(going_on, axis=1), firsts[going_on]
             lengths[searches] += 1
         return lengths
