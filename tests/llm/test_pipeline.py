@@ -69,7 +69,7 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     assert_same_rows(decoded.selectExpr("doc_id", "string(decoded)"), expected)
 
 
-@pytest.mark.parametrize(("number", "n_rows"), enumerate([0, 1, 4, 4, 4]))
+@pytest.mark.parametrize(("number", "n_rows"), list(enumerate([0, 1, 4, 4, 4])))
 def test_every_stage_takes_nulls_and_repeats_on_its_own(spark, empty_folder, number, n_rows):
     docs = table(spark, [(None, None), (1, None), (2, ""), (2, "")], SCHEMAS["documents"])
     assert len(corpus_pipeline.STAGES[number][1](spark, with_clashing_columns(docs), empty_folder).collect()) == n_rows
