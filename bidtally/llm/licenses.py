@@ -145,9 +145,11 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int) -> DataFrame:
     """Each template's words of highest inverse document frequency, among those that the corpus has at all.
 
-    A word with less than half the IDF of the template's rarest would cost many hits and add little evidence.
+    A word with less than half the IDF of the template's rarest would cost many hits and add little evidence. A
+    template with a key word that the corpus lacks can match nothing, and only its common words would be left to index.
     """
-    postings = known.selectExpr("template", "size(wording) AS length", "posexplode(wording) AS (offset, word)")
+    key_words = "array_remove(split(array_join(key_phrases, ''), ' '), '') AS key_words"
+    postings = known.selectExpr("template", key_words, "size(wording) length", "posexplode(wording) AS (offset, word)")
     present = texts.select(F.explode(F.array_distinct("words")).alias("word"))
     frequencies = present.join(F.broadcast(postings.select("word")), "word", "left_semi").groupBy("word").count()
     idf = F.log1p(texts.count() / F.col("count"))
@@ -156,7 +158,8 @@ def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int) -> DataF
     is_rare = (F.row_number().over(template.orderBy(F.desc("idf"), "offset")) <= rare_words) & (
         2 * F.col("idf") >= F.max("idf").over(template)
     )
-    rare = weighted.withColumn("is_rare", is_rare).where("is_rare")
+    can_match = F.size(F.array_except("key_words", F.collect_set("word").over(template))) == 0
+    rare = weighted.withColumn("is_indexed", is_rare & can_match).where("is_indexed")
     return rare.select("word", "template", "offset", "length", F.count("*").over(template).alias("n_postings"))
 
 
