@@ -61,6 +61,9 @@ def _kind_of(tag: str, attributes: dict[str, str | None], outer: str) -> str:
         return outer
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         return _UNSEEN
+    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+    if outer != ARTICLE and "main" in (tag, attributes.get("role")):
+        return MAIN
     # An article's own header holds its title.
     if outer == FURNITURE or (tag in _FURNITURE_TAGS and (tag, outer) != ("header", ARTICLE)):
         return FURNITURE
@@ -68,9 +71,7 @@ def _kind_of(tag: str, attributes: dict[str, str | None], outer: str) -> str:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
         if _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", _LAYOUT_NAME.sub("", names))):
             return FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return ARTICLE
-    return MAIN if outer == PLAIN and "main" in (tag, attributes.get("role")) else outer
+    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else outer
 
 
 class _BlockReader(HTMLParser):

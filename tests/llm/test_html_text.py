@@ -59,6 +59,7 @@ def test_markup_references_white_space_and_odd_rows(spark):
         "<p><a href=x>Only a link</a></p><p>A line with <a href=x>a link</a> in it</p>": "A line with a link in it",
         "</div></p>1 < 2<![broken><!-- c -->": "1 < 2",
         "<nav>Nothing else</nav>": "",
+        "<form><p>Search</p><main><article>Wrapped</article></main></form>": "Wrapped",
         "<div>" * 20_000 + prose(1, 200_000): prose(1, 200_000),
         "": "",
         None: "",
