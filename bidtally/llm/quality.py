@@ -19,6 +19,7 @@ from bidtally.llm.words import BLANK_SEPARATED
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
+FEW_REPEATS = 32
 SYMBOL = r"[#*$%&|<>]"
 
 # Words and runs of punctuation are separate tokens. Case is kept, because shouting is a sign of junk.
@@ -123,17 +124,35 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Sorting the windows by their 64-bit hash puts equal ones side by side, in n log n steps for any text."""
 
-    def among(windows: Column) -> Column:
+    def key_at(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(words[at + step] for step in range(1, REPEAT_WINDOW)))
+
+    def words_in_twins(windows: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
             return (window.key == F.get(windows, at - 1).key) | (window.key == F.get(windows, at + 1).key)
 
         starts = F.sort_array(F.filter(windows, has_twin).start)
-        return covered_length(F.transform(starts, lambda at: F.struct(at.alias("start"), (at + size).alias("end"))))
+        spans = F.transform(starts, lambda at: F.struct(at.alias("start"), (at + REPEAT_WINDOW).alias("end")))
+        return covered_length(spans)
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return bind(F.sort_array(bind(F.transform(firsts, key_at), _possible_twins)), words_in_twins)
+
+
+def _possible_twins(keys: Column) -> Column:
+    """The ``key`` and ``start`` of at least those windows whose key occurs again.
+
+    Plain numbers sort far faster than pairs, and most texts repeat so few that it pays to look each window up in them.
+    """
+
+    def repeats(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda key, at: key == F.get(ordered, at - 1)))
+
+    def windows(repeated: Column) -> Column:
+        def window(key: Column, at: Column) -> Column:
+            may_repeat = (F.size(repeated) > FEW_REPEATS) | F.array_contains(repeated, key)
+            return F.when(may_repeat, F.struct(key.alias("key"), at.alias("start")))
 
-    def window_at(word: Column, at: Column) -> Column:
-        key = F.xxhash64(word, *(words[at + step] for step in range(1, size)))
-        return F.struct(key.alias("key"), at.alias("start"))
+        return F.array_compact(F.transform(keys, window))
 
-    size = REPEAT_WINDOW
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
-    return bind(F.sort_array(F.transform(firsts, window_at)), among)
+    return bind(bind(F.sort_array(keys), repeats), windows)
