@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from bidtally.sources.schemas import INPUT_TABLES
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -19,11 +17,10 @@ SPARK_TYPES = {
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table in the folder."""
+    """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect(config={"threads": 4})
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
