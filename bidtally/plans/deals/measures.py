@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate, SampleRates
 from bidtally.functions.times import add_hours, batch_tag
 from bidtally.hours import Hours
-from bidtally.operators.aggregates import dedup_with_flags, stack, sum_measures
+from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.operators.conform import conform
 from bidtally.operators.joins import salted_join
 from bidtally.operators.merges import TAG
@@ -107,9 +107,8 @@ def request_counts(
     offers: DataFrame, inputs: Inputs, hours: Hours | None, window_of: WindowOf, rate: Rate, lookback_hours: int = 0
 ) -> DataFrame:
     """The request measures of the ``deal_offers`` of some hours, as rows to be summed by key or ``window_hour``."""
-    # Deduplicating before the join cuts a hot request id down to one row per hour, buyer and deal.
-    requests = dedup_with_flags(offers, OFFER_KEY, FORMAT_COUNTS)
-    requests = requests.withColumn("window_hour", window_of(F.col("event_hour"))).drop("event_hour")
+    # Counting before the join cuts a hot request id down to one row per window, buyer and deal.
+    requests = _sampled_counts(offers, window_of)
     lookup = _attributes_by_window(inputs, hours, window_of, lookback_hours)
     attributed = salted_join(requests, lookup, [REQUEST_ID, "window_hour"], "left").fillna(UNKNOWN)
     return _scaled_counts(attributed, SampleRates.of(rate))
@@ -126,6 +125,22 @@ def with_facts(counts: DataFrame, inputs: Inputs, hours: Hours | None, window_of
     return conform(totals.withColumn(TAG, batch_tag("window_hour")), SCHEMA)
 
 
+def _sampled_counts(offers: DataFrame, window_of: WindowOf) -> DataFrame:
+    """Per window, day, request id, buyer and deal: in how many hours it was offered, at all and with each format.
+
+    A day's hours are the bits of one integer, so a single aggregation both drops repeats and sums over hours.
+    """
+    conditions = ("true", *FORMAT_COUNTS)
+    counts = (
+        F.expr(f"bigint(bit_count(bit_or(IF({is_offered}, hour_bit, 0)))) AS {name}")
+        for is_offered, name in zip(conditions, REQUEST_MEASURES)
+    )
+    placed = offers.withColumns(
+        {"window_hour": window_of(F.col("event_hour")), "hour_bit": F.expr("shiftleft(1, hour(event_hour))")}
+    )
+    return placed.groupBy("window_hour", "event_day", REQUEST_ID, "source_id", "deal_id").agg(*counts)
+
+
 def _attributes_by_window(inputs: Inputs, hours: Hours | None, window_of: WindowOf, lookback_hours: int) -> DataFrame:
     """Each request's distinct attributes in every window that sees them. Conflicting rows all count."""
     hour = F.col("impression_request_hour")
@@ -141,8 +156,7 @@ def _attributes_by_window(inputs: Inputs, hours: Hours | None, window_of: Window
 
 def _scaled_counts(requests: DataFrame, rates: SampleRates) -> DataFrame:
     """Sampled requests as counts of all traffic, at the rate of each window."""
-    formats = (f"bigint({flag}) AS {count}" for flag, count in FORMAT_COUNTS.items())
-    counts = requests.selectExpr(*KEY, "window_hour", "1L AS bid_request_count", *formats)
+    counts = requests.select(*KEY, "window_hour", *REQUEST_MEASURES)
     if not rates.are_whole:
         # A fractional rate is rounded once per key and window, which takes a shuffle that whole rates can skip.
         counts = sum_measures(counts, [*KEY, "window_hour"], REQUEST_MEASURES)
