@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise, repeat
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,17 @@ LEAF_SIZE = 16
 QUERIES_AT_ONCE = 512
 SAMPLE_PER_SHARD = 32
 SALTS = 63
+ALL_BITS = -1
+
+_ROUTED = "node long, fingerprint long, shard long, free long, is_visitor boolean"
+
+
+class Probes(NamedTuple):
+    """For each visit to a leaf: the query's number, the leaf, and the bits in which a close point there can differ."""
+
+    queries: np.ndarray
+    leaves: np.ndarray
+    free: np.ndarray
 
 
 class VantageTree:
@@ -39,7 +51,7 @@ class VantageTree:
         while width * leaf_size < len(points):
             vantages, shuffled = np.zeros(width, np.int64), random.permutation(len(points))
             vantages[nodes[shuffled]] = points[shuffled]
-            distances = _hamming(points, vantages[nodes])
+            distances = _bit_count(points ^ vantages[nodes])
             within = np.bincount(nodes * 65 + distances, minlength=width * 65).reshape(width, 65).cumsum(axis=1)
             radii = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
             self.levels.append((vantages, radii))
@@ -47,26 +59,40 @@ class VantageTree:
         self.points, self.by_leaf = points, np.argsort(nodes)
         self.leaf_starts = offsets_of(np.bincount(nodes, minlength=width))
 
-    def leaves(self, queries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's number and a leaf that may hold a point within ``reach`` of it.
+    def leaves(self, queries: np.ndarray, reach: int, free: np.ndarray | int = ALL_BITS) -> Probes:
+        """The leaves that may hold a point which differs from a query in at most ``reach`` of its ``free`` bits.
 
-        By the triangle inequality, such a point's distance to a vantage is within ``reach`` of the query's.
+        By the triangle inequality, such a point's distance to a vantage is within ``reach`` of the query's. Each
+        differing bit moves that distance one step towards the node's boundary or away from it. Where the bound has no
+        room for a step away, only the former bits stay free beyond the boundary. That halves them, so a probe ends
+        after a few crossings however deep the tree is.
         """
         asking, nodes = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        free = np.broadcast_to(free, len(queries))
         for vantages, radii in self.levels:
-            beyond = _hamming(queries[asking], vantages[nodes]) - radii[nodes]
-            inner, outer = beyond <= reach, beyond > -reach
-            asking = np.concatenate([asking[inner], asking[outer]])
-            nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
-        return asking, nodes
-
-    def pairs(self, queries: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-        """All pairs within ``reach``, in portions: a row of query numbers above a row of point numbers."""
+            apart = queries[asking] ^ vantages[nodes]
+            beyond = _bit_count(apart) - radii[nodes]
+            is_outer = beyond > 0
+            steps, towards = np.where(is_outer, beyond, 1 - beyond), free & np.where(is_outer, apart, ~apart)
+            crossing = np.flatnonzero((steps <= reach) & (steps <= _bit_count(towards)))
+            children = 2 * nodes + is_outer
+            asking = np.concatenate([asking, asking[crossing]])
+            nodes = np.concatenate([children, children[crossing] ^ 1])
+            free = np.concatenate([free, np.where(steps + 2 > reach, towards, free)[crossing]])
+        return Probes(asking, nodes, free)
+
+    def pairs(self, queries: np.ndarray, reach: int, free: np.ndarray | int = ALL_BITS) -> Iterator[np.ndarray]:
+        """Pairs within ``reach``, in portions: a row of query numbers above a row of point numbers.
+
+        None is missed that differs only in its query's ``free`` bits.
+        """
+        free = np.broadcast_to(free, len(queries))
         for first in range(0, len(queries), QUERIES_AT_ONCE):
-            asking, leaves = self.leaves(queries[first : first + QUERIES_AT_ONCE], reach)
+            portion = slice(first, first + QUERIES_AT_ONCE)
+            asking, leaves, _ = self.leaves(queries[portion], reach, free[portion])
             sizes = self.leaf_starts[leaves + 1] - self.leaf_starts[leaves]
             asking, held = np.repeat(first + asking, sizes), self.by_leaf[ranges(self.leaf_starts[leaves], sizes)]
-            is_close = _hamming(queries[asking], self.points[held]) <= reach
+            is_close = _bit_count(queries[asking] ^ self.points[held]) <= reach
             yield np.stack([asking[is_close], held[is_close]])
 
 
@@ -109,15 +135,13 @@ def _links(points: DataFrame, max_distance: int) -> DataFrame:
     one_in = max(1, 16 * math.isqrt(points.count()) // SAMPLE_PER_SHARD)
     sample = points.where(f"pmod(xxhash64(fingerprint), {one_in}) = 0").select("fingerprint").toArrow()
     tree = VantageTree(np.sort(sample[0].to_numpy()), SAMPLE_PER_SHARD)
-    routed = points.select("node", "fingerprint").mapInArrow(
-        partial(_route, tree=tree, reach=max_distance), "node long, fingerprint long, shard long, is_visitor boolean"
-    )
+    routed = points.select("node", "fingerprint").mapInArrow(partial(_route, tree=tree, reach=max_distance), _ROUTED)
     shards = routed.repartition("shard").sortWithinPartitions("shard", "is_visitor", "node")
     return shards.mapInArrow(partial(_link_shards, reach=max_distance), "one long, other long")
 
 
-def _hamming(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((one ^ other).view(np.uint64)).view(np.int8)
+def _bit_count(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits.view(np.uint64)).view(np.int8)
 
 
 def _fingerprint(text: bytes, shingle: int) -> bytes:
@@ -138,11 +162,11 @@ def _route(batches: Batches, tree: VantageTree, reach: int) -> Iterator[pa.Recor
     """Send each point to its own shard and to those that it overlaps. Of two shards, only one visits the other."""
     for batch in batches:
         points, homes = batch["fingerprint"].to_numpy(), np.zeros(len(batch), np.int64)
-        rows, shards = tree.leaves(points, 0)
+        rows, shards, _ = tree.leaves(points, 0)
         homes[rows] = shards
-        rows, shards = tree.leaves(points, reach)
+        rows, shards, free = tree.leaves(points, reach)
         home = homes[rows]
-        routed = batch.take(rows).append_column("shard", pa.array(shards))
+        routed = batch.take(rows).append_column("shard", pa.array(shards)).append_column("free", pa.array(free))
         is_needed = (home < shards) == ((home + shards) % 2 == 1)
         yield routed.append_column("is_visitor", pa.array(shards != home)).filter(is_needed)
 
@@ -161,7 +185,7 @@ def _link_shards(batches: Batches, reach: int) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"one": nodes, "other": leaders}).filter(nodes != leaders)
         elif shard == resident_shard:
             for _, visitors in runs:
-                for asking, held in tree.pairs(visitors["fingerprint"].to_numpy(), reach):
+                for asking, held in tree.pairs(visitors["fingerprint"].to_numpy(), reach, visitors["free"].to_numpy()):
                     one, other = np.unique([visitors["node"].to_numpy()[asking], leaders[held]], axis=1)
                     yield pa.record_batch({"one": one, "other": other})
 

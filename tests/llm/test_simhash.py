@@ -50,6 +50,22 @@ def test_the_tree_finds_exactly_the_close_pairs_and_prunes(reach):
     assert len(tree.leaves(tree.points, 2)[0]) < 0.1 * len(points) * len(tree.leaf_starts)
 
 
+@pytest.mark.parametrize("reach", [1, 2, 3, 4])
+def test_a_deep_probe_reaches_every_close_point_with_its_differing_bits_still_free(reach):
+    random = np.random.default_rng(2)
+    tree = VantageTree(random.integers(0, 1 << 64, 1 << 16, np.uint64).view(np.int64), 1)
+    for query in tree.points[:20]:
+        flips = np.bitwise_or.reduce(1 << random.integers(0, 64, (reach, 5000)))
+        probes, homes = tree.leaves(np.array([query]), reach), tree.leaves(query ^ flips, 0)
+        free = dict(zip(probes.leaves, probes.free))
+        assert not any(flip & ~free[leaf] for flip, leaf in zip(flips[homes.queries], homes.leaves))
+
+
+def test_a_probe_without_free_bits_crosses_no_boundary():
+    tree = VantageTree(np.random.default_rng(3).integers(0, 1 << 63, 4096), 1)
+    assert len(tree.leaves(tree.points, 2, free=0).leaves) == len(tree.points)
+
+
 @pytest.mark.parametrize("max_distance", [2, 4])
 def test_chains_of_near_copies_across_shards(spark, max_distance):
     texts = [prose(family, 120 + extra) for family in range(150) for extra in range(10)]
