@@ -1,8 +1,10 @@
 """Benchmark decontamination by winnowing: find the words of training documents that quote a test item.
 
 Both sides keep the least k-gram hash of every window. A window that they share gives both the same fingerprint, so
-joining fingerprints misses none. Each fingerprint carries the words around it, and a hit is extended over those by
-comparing the words themselves. Whole documents are never shuffled, and the benchmark may have any size.
+joining fingerprints misses none. A hit is then extended to the windows that its fingerprint stands for, and those that
+an item has word for word are chained into spans. The extensions meet as join keys, so a stock phrase that many
+documents and many items share never pairs them all. Whole documents are not shuffled, and the benchmark may have any
+size.
 """
 
 from __future__ import annotations
@@ -16,14 +18,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtally.llm.arrays import Batches, in_chunks, offsets_of, run_bounds
-from bidtally.llm.columns import covered_length
-from bidtally.llm.words import Words, alphanumeric_words, winnow
+from bidtally.llm.columns import bind
+from bidtally.llm.words import alphanumeric_words, winnow
 from bidtally.session import checkpointed
 
-# A bit set of this fixed size (2 MB) keeps most training fingerprints that no test item has out of the join.
-FILTER_BITS = 1 << 24
+# The filter of the items' fingerprints has four 64-bit cells for each, and at most 32 MB.
+CELLS_PER_FINGERPRINT = 4
+MAX_CELLS = 1 << 22
 
-_SEEDS = "n_words long, seeds array<struct<window:int, fingerprint:long, anchor:int, before:string, after:string>>"
+_SEEDS = "n_words long, seeds array<struct<window:int, fingerprint:long, start:long, words:string>>"
+
+
+class FingerprintFilter:
+    """A Bloom filter of bounded size that keeps nearly all training fingerprints without a match out of the join.
+
+    A fingerprint's four lowest groups of six bits each name a bit, and its other bits the cell that holds them.
+    """
+
+    BIT_SHIFTS, CELL_SHIFT = (0, 6, 12, 18), 24
+
+    def __init__(self, fingerprints: DataFrame):
+        self.cells = np.zeros(min(CELLS_PER_FINGERPRINT * fingerprints.count() + 1, MAX_CELLS), np.int64)
+        cell = F.expr(f"pmod(shiftright(fingerprint, {self.CELL_SHIFT}), {len(self.cells)}) AS cell")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in self.BIT_SHIFTS)
+        filled = fingerprints.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def may_hold(self, fingerprints: np.ndarray) -> np.ndarray:
+        """True for every fingerprint that the filter was built from, and for few others."""
+        cells = self.cells[(fingerprints >> self.CELL_SHIFT) % len(self.cells)]
+        return np.all([cells >> (fingerprints >> shift & 63) & 1 for shift in self.BIT_SHIFTS], axis=0)
 
 
 def find_contamination(
@@ -32,95 +56,84 @@ def find_contamination(
     """For each document, the words that lie in a run of ``window`` words of a benchmark item.
 
     An item with fewer words must occur whole. Words are alphanumeric, with A to Z in lower case. Returns ``doc_id``,
-    ``n_words``, ``n_hit``, the sorted ``item_ids``, the ``spans`` of words that were hit (from 0, end excluded, may
-    overlap), and ``contaminated``: at least one word in ``one_word_in`` is hit. ``gram`` does not affect the result.
+    ``n_words``, ``n_hit``, the sorted ``item_ids``, the longest ``spans`` of words that were hit (from 0, end
+    excluded), and ``contaminated``: at least one word in ``one_word_in`` is hit. ``gram`` does not affect the result.
 
     A null text has no words, on either side. Every document row gets its own result, also if its id is null or
     repeated. An item without an id hits words but is not listed. Other columns are ignored.
     """
-    items = benchmark.select("item_id", "text")
-    item_seeds = checkpointed(_winnowed(items, range(1, window + 1), gram).select("item_id", F.inline("seeds")))
-    windows = sorted(row.window for row in item_seeds.select("window").distinct().collect()) or [window]
-    known = _bit_set(item_seeds)
+    items = _winnowed(benchmark.select("item_id", "text"), range(1, window + 1), gram)
+    item_windows = checkpointed(_extended(items.select("item_id", F.inline("seeds"))).drop("start").distinct())
+    item_prints = checkpointed(item_windows.select("window", "fingerprint").distinct())
+    windows = sorted(row.window for row in item_prints.select("window").distinct().collect()) or [window]
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    winnowed = checkpointed(_winnowed(texts, windows, gram, known)).withColumn("row", F.struct("doc_id", "digest"))
-    hits = _extended_hits(winnowed.select("row", F.inline("seeds")), item_seeds)
-    per_row = hits.groupBy("row").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sort_array(F.collect_set("span")).alias("spans")
+    winnowed = checkpointed(_winnowed(texts, windows, gram, FingerprintFilter(item_prints)))
+    rows = winnowed.withColumn("row", F.struct("doc_id", "digest"))
+
+    # The items' sides are stored, so Spark broadcasts them by their measured size, or else splits a skewed partition.
+    hits = rows.select("row", F.inline("seeds")).join(item_prints, ["window", "fingerprint"], "left_semi")
+    quotes = _extended(hits).join(item_windows, ["window", "fingerprint", "words"])
+    per_row = quotes.groupBy("row").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        _chained(F.collect_set(F.struct("start", "window"))).alias("spans"),
     )
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans"))
-    found = winnowed.join(per_row, "row", "left").select("doc_id", "n_words", *lists)
-    counted = found.select("doc_id", "n_words", covered_length(F.col("spans")).alias("n_hit"), "item_ids", "spans")
+    found = rows.join(per_row, "row", "left").select("doc_id", "n_words", *lists)
+    n_hit = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit"
+    counted = found.selectExpr("doc_id", "n_words", n_hit, "item_ids", "spans")
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND {one_word_in} * n_hit >= n_words"))
 
 
-def _winnowed(texts: DataFrame, windows: Sequence[int], gram: int, known: np.ndarray | None = None) -> DataFrame:
-    """Replace ``text`` by its number of words and its fingerprints, each with its place and the words around it."""
+def _winnowed(texts: DataFrame, windows: Sequence[int], gram: int, known: FingerprintFilter | None = None) -> DataFrame:
+    """Replace ``text`` by its number of words and its fingerprints, each with the words of its windows."""
     keys = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
     return texts.mapInArrow(partial(_winnow_texts, windows=windows, gram=gram, known=known), f"{keys}, {_SEEDS}")
 
 
 def _winnow_texts(
-    batches: Batches, windows: Sequence[int], gram: int, known: np.ndarray | None
+    batches: Batches, windows: Sequence[int], gram: int, known: FingerprintFilter | None
 ) -> Iterator[pa.RecordBatch]:
     """Documents are winnowed for every window length that items have, and an item only for its own."""
     for chunk in in_chunks(batches, "text"):
         words, owners, seeds = alphanumeric_words(chunk["text"]), [], []
         for window in windows:
-            _, anchors, fingerprints = winnow(words, window, min(gram, window))
-            picks = run_bounds(anchors)[:-1]
+            starts, anchors, fingerprints = winnow(words, window, min(gram, window))
+            runs = run_bounds(anchors)
             if known is None:
-                picks = picks[np.minimum(words.counts, windows[-1])[words.text_of(anchors[picks])] == window]
+                is_wanted = np.minimum(words.counts, windows[-1])[words.text_of(starts[runs[:-1]])] == window
             else:
-                slots = fingerprints[picks] % FILTER_BITS
-                picks = picks[known[slots >> 6] >> (slots & 63) & 1 == 1]
-            owners.append(words.text_of(anchors[picks]))
-            seeds.append(_seeds(words, owners[-1], anchors[picks], fingerprints[picks], window, min(gram, window)))
+                is_wanted = known.may_hold(fingerprints[runs[:-1]])
+            first, last = runs[:-1][is_wanted], runs[1:][is_wanted] - 1
+            owners.append(words.text_of(starts[first]))
+            fields = {
+                "window": np.full(len(first), window, np.int32),
+                "fingerprint": fingerprints[first],
+                "start": starts[first] - words.offsets[owners[-1]],
+                "words": words.passages(starts[first], starts[last] + window),
+            }
+            seeds.append(pa.record_batch(fields).to_struct_array())
         texts = np.concatenate(owners)
         by_text = pa.concat_arrays(seeds).take(np.argsort(texts, kind="stable"))
         lists = pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(chunk))), by_text)
         yield chunk.drop_columns("text").append_column("n_words", pa.array(words.counts)).append_column("seeds", lists)
 
 
-def _seeds(
-    words: Words, texts: np.ndarray, anchors: np.ndarray, fingerprints: np.ndarray, window: int, gram: int
-) -> pa.StructArray:
-    """Fingerprints with all the words, before the k-gram's start and from it on, that a window over it can hold."""
-    first, end = words.offsets[texts], words.offsets[texts + 1]
-    fields = {
-        "window": np.full(len(anchors), window, np.int32),
-        "fingerprint": fingerprints,
-        "anchor": (anchors - first).astype(np.int32),
-        "before": words.passages(np.maximum(anchors - window + gram, first), anchors),
-        "after": words.passages(anchors, np.minimum(anchors + window, end)),
-    }
-    return pa.record_batch(fields).to_struct_array()
+def _extended(seeds: DataFrame) -> DataFrame:
+    """Each fingerprint once for every window that it stands for, with that window's ``start`` and ``words``."""
+    listed = seeds.withColumn("words", F.split("words", " "))
+    shifted = listed.withColumn("shift", F.expr("explode(sequence(0, size(words) - window))"))
+    words = F.expr("array_join(slice(words, shift + 1, window), ' ')")
+    return shifted.withColumns({"start": F.expr("start + shift"), "words": words}).drop("shift")
 
 
-def _bit_set(item_seeds: DataFrame) -> np.ndarray:
-    slots = item_seeds.selectExpr(f"int(pmod(fingerprint, {FILTER_BITS})) AS slot")
-    parts = slots.groupBy(F.expr("slot DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
-    table, bits = parts.toArrow(), np.zeros(FILTER_BITS // 64, np.int64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return bits
+def _chained(quotes: Column) -> Column:
+    """The longest spans, in order, that some ``(start, window)`` structs cover without a gap."""
 
+    def spans(places: Column) -> Column:
+        firsts = F.filter(places, lambda place, at: ~F.get(places, at - 1).eqNullSafe(place - 1))
+        lasts = F.filter(places, lambda place, at: ~F.get(places, at + 1).eqNullSafe(place + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
-def _extended_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Extend each shared fingerprint to both sides, and keep the spans that reach a window's length.
-
-    Both sides come straight from stored tables, so Spark broadcasts a small benchmark by its measured size, and
-    otherwise splits the partition of a much-quoted fingerprint.
-    """
-    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), ["window", "fingerprint"])
-    left = _common_words(*(F.reverse(F.split(f"{side}.before", " ")) for side in ("doc", "item")))
-    right = _common_words(*(F.split(f"{side}.after", " ") for side in ("doc", "item")))
-    span = F.struct((F.col("doc.anchor") - left).alias("start"), (F.col("doc.anchor") + right).alias("end"))
-    extended = hits.select("row", "item_id", "window", F.explode(F.array(span)).alias("span"))
-    return extended.where("span.end - span.start >= window")
-
-
-def _common_words(one: Column, other: Column) -> Column:
-    """The number of words with which both lists begin."""
-    agrees = F.zip_with(one, other, lambda mine, theirs: mine.eqNullSafe(theirs) & (mine != ""))
-    return F.array_position(F.array_append(agrees, False), False) - 1
+    covered = F.flatten(F.transform(quotes, lambda quote: F.sequence(quote.start, quote.start + quote.window - 1)))
+    return bind(F.sort_array(F.array_distinct(covered)), spans)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from bidtally.llm.decontamination import find_contamination
+from bidtally.llm.decontamination import FingerprintFilter, find_contamination
 from bidtally.llm.queries import contamination_report
+from bidtally.session import session_like
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, alphanumeric, prose, stored, table, windows, with_clashing_columns
 
@@ -45,6 +48,29 @@ def test_quotes_of_every_length_and_odd_rows(spark, gram):
     assert_same_rows(find_contamination(docs, benchmark, gram=gram).drop("spans"), brute_force(rows, items))
 
 
+def test_overlapping_and_adjoining_quotes_are_one_span(spark):
+    items = table(spark, [(1, prose(1, 30)), (2, "red green"), (3, prose(3, 13))], ITEMS)
+    docs = table(spark, [(1, f"a b {prose(1, 30)} red green c {prose(3, 13)}")])
+    assert find_contamination(docs, items).first().spans == [(2, 34), (35, 48)]
+
+
+def test_a_stock_phrase_on_both_sides_does_not_pair_them_all(spark):
+    """Comparing each document with each item that shares a fingerprint would take 900 million steps."""
+    session = session_like(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    phrase = prose(1, 12)
+    items = [(number, f"q{number} {phrase} a{number}") for number in range(30_000)]
+    rows = [(number, f"x{number} {phrase} y{number}") for number in range(30_000)] + [(-1, f"z {phrase} a7")]
+    found = find_contamination(table(session, rows), table(session, items, ITEMS))
+    assert_same_rows(found.drop("spans"), brute_force(rows, items))
+
+
+def test_the_filter_of_a_large_benchmark_passes_its_fingerprints_and_few_others(spark):
+    held, others = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, (2, 500_000))
+    known = FingerprintFilter(spark.createDataFrame(pa.table({"fingerprint": held})))
+    assert known.may_hold(held).all()
+    assert known.may_hold(others).mean() < 1e-4
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(table(spark, [(1, prose(1, 30))]), table(spark, [], ITEMS))
     assert_same_rows(found, [(1, 30, 0, [], [], False)])
