@@ -8,7 +8,7 @@ shard builds a tree of its own points and searches it for them and for its visit
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise, repeat
 from operator import itemgetter
@@ -96,6 +96,21 @@ class VantageTree:
             yield np.stack([asking[is_close], held[is_close]])
 
 
+def first_connected(size: int, portions: Iterable[np.ndarray]) -> np.ndarray:
+    """For each of ``size`` points, the first point that some portions of pairs connect it to.
+
+    In a dense group of near copies a point has hundreds of partners, so pairs are merged as soon as they outnumber
+    the points, and memory follows the points alone.
+    """
+    firsts, waiting, n_waiting = np.arange(size), [], 0
+    for pairs in portions:
+        waiting.append(firsts[pairs])
+        n_waiting += pairs.shape[1]
+        if n_waiting > size:
+            firsts, waiting, n_waiting = _merged(firsts, waiting), [], 0
+    return _merged(firsts, waiting)
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit SimHash ``fingerprint`` of each text, as a signed long.
 
@@ -181,7 +196,7 @@ def _link_shards(batches: Batches, reach: int) -> Iterator[pa.RecordBatch]:
         if not are_visitors:
             residents, resident_shard = pa.concat_batches([rows for _, rows in runs]), shard
             nodes, tree = residents["node"].to_numpy(), VantageTree(residents["fingerprint"].to_numpy(), LEAF_SIZE)
-            leaders = nodes[_first_connected(len(nodes), np.hstack(list(tree.pairs(tree.points, reach))))]
+            leaders = nodes[first_connected(len(nodes), tree.pairs(tree.points, reach))]
             yield pa.record_batch({"one": nodes, "other": leaders}).filter(nodes != leaders)
         elif shard == resident_shard:
             for _, visitors in runs:
@@ -197,9 +212,9 @@ def _shard_runs(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBa
             yield divmod(keys[start], 2), batch[start:end]
 
 
-def _first_connected(size: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``size`` points, the first point that the pairs connect it to."""
-    firsts = np.arange(size)
+def _merged(firsts: np.ndarray, portions: list[np.ndarray]) -> np.ndarray:
+    """The first point of each point's group, once the groups that some pairs of first points link are one."""
+    pairs = np.hstack([np.empty((2, 0), np.int64), *portions])
     while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
         np.minimum.at(firsts, pairs.max(axis=0), pairs.min(axis=0))
         while (firsts != firsts[firsts]).any():

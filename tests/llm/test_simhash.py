@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 import xxhash
 
 from bidtally.llm.queries import near_duplicate_report
-from bidtally.llm.simhash import VantageTree, near_duplicate_groups
+from bidtally.llm.simhash import VantageTree, first_connected, near_duplicate_groups
 from tests.comparing import assert_same_rows
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -85,3 +87,15 @@ def test_the_report_on_the_sample(spark, sample_tables):
     expected = brute_force(stored(sample_tables, "documents", "doc_id", "text"))
     in_hex = [(doc_id, f"{bits % (1 << 64):016x}", component) for doc_id, bits, component in expected]
     assert_same_rows(near_duplicate_report(spark, sample_tables), in_hex)
+
+
+def test_a_dense_shard_is_linked_without_holding_its_pairs():
+    """Two cubes of near copies and a loner. Their 3.5 million close pairs alone would take 55 MB."""
+    cube = np.arange(1 << 14)
+    tree = VantageTree(np.concatenate([cube, ~cube, [0xFFFF << 24]]), 16)
+    tracemalloc.start()
+    firsts = first_connected(len(tree.points), tree.pairs(tree.points, 2))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert firsts.tolist() == [0] * len(cube) + [len(cube)] * len(cube) + [2 * len(cube)]
+    assert peak < 48e6
