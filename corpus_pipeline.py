@@ -28,10 +28,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id in each SimHash group: one row of it, if it has several, and none without an id."""
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("document")).join(firsts, "doc_id", "left_semi")
+    ids = near_duplicate_groups(docs).dropna(subset="doc_id").groupBy("doc_id")
+    verdicts = ids.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS is_repeated"))
+    # Only the ids that lose rows are stored, so that Spark knows their size and leaves the texts in place if it can.
+    losing = checkpointed(verdicts.where("NOT stays OR is_repeated"))
+    rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("document"))
+    repeated = rows.join(checkpointed(losing.where("stays")), "doc_id", "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("document.*")
+    first_copies = repeated.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return rows.join(losing, "doc_id", "left_anti").union(first_copies).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
