@@ -32,6 +32,9 @@ MAX_MATRIX_WIDTH = 128
 # Stands for no token, and as a rank for a pair that cannot merge.
 NO_TOKEN = (1 << 31) - 1
 
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits texts for them."""
@@ -67,8 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Every row gets its own result, whatever its id; a null or empty text has no tokens. Other columns are ignored.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    return texts.mapInArrow(partial(_encode_texts, vocabulary=vocabulary), "doc_id long, token_ids array<int>")
+    return _texts(docs).mapInArrow(partial(_encode_texts, vocabulary=vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -77,9 +79,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Those are null if the list is null or holds a null or an id that the vocabulary lacks.
     """
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(token_ids AS array<int>) AS token_ids")
-    return rows.mapInArrow(
-        partial(_decode_lists, tokens=vocabulary.tokens), "doc_id long, token_ids array<int>, decoded binary"
-    )
+    return rows.mapInArrow(partial(_decode_lists, tokens=vocabulary.tokens), _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``decode`` after ``encode``, from one Python process per task instead of two."""
+
+    def both_ways(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return _decode_lists(_encode_texts(batches, vocabulary), vocabulary.tokens)
+
+    return _texts(docs).mapInArrow(both_ways, _DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
 def _encode_texts(batches: Batches, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtally.llm.bpe import Vocabulary, decode, encode
+from bidtally.llm.bpe import Vocabulary, encode_and_decode
 from bidtally.llm.chat import rotate_perspectives
 from bidtally.llm.decontamination import find_contamination
 from bidtally.llm.html_text import extract_main_text
@@ -24,11 +24,21 @@ from bidtally.llm.toxicity import score_toxicity
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # A quarter of the labels is kept from the toxicity classifier, to measure it on.
 HELD_OUT = "(crc32(string(doc_id)) % 4 = 2) IS TRUE"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch, all of them outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -115,7 +125,7 @@ def main_text_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's token ids and their number, with digests of the ids and of the bytes that they decode to."""
-    return decode(encode(docs, vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -126,6 +136,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of BPE tokens and digests of both directions."""
+    limit_arrow_batches(spark)
     return round_trip(read_table(spark, folder, "documents"), default_vocabulary()).drop("token_ids")
 
 

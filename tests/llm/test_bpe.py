@@ -8,10 +8,10 @@ from hashlib import sha256
 import pytest
 import tiktoken
 
-from bidtally.llm.bpe import Vocabulary, decode, encode
+from bidtally.llm.bpe import Vocabulary, decode, encode, encode_and_decode
 from bidtally.llm.queries import default_vocabulary, token_report
 from tests.comparing import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, prose, stored, table, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, plan_of, prose, stored, table, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -28,8 +28,8 @@ def library_encoder(vocabulary):
 
 def assert_round_trip(spark, rows, vocabulary):
     expected, docs = library_encoder(vocabulary), with_clashing_columns(table(spark, rows))
-    decoded = decode(encode(docs, vocabulary), vocabulary)
-    assert_same_rows(decoded, [(doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in rows])
+    for decoded in (decode(encode(docs, vocabulary), vocabulary), encode_and_decode(docs, vocabulary)):
+        assert_same_rows(decoded, [(doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in rows])
 
 
 def test_odd_random_and_very_long_texts(spark, vocabulary):
@@ -53,6 +53,10 @@ def test_unknown_ids_decode_to_null(spark):
     assert [row.decoded for row in decoded.collect()] == [b"hi", b"", None, None, None, None, None]
 
 
+def test_the_report_takes_one_python_process_per_task(spark, sample_tables):
+    assert plan_of(token_report(spark, sample_tables)).count("MapInArrow") == 1
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})

@@ -50,6 +50,15 @@ def test_empty_tables_give_empty_results(spark, empty_folder, report):
     assert report(spark, empty_folder).collect() == []
 
 
+def test_arrow_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    session = spark.newSession()
+    queries.limit_arrow_batches(session)
+    assert session.conf.get(queries.ARROW_BATCH_SETTING) == queries.ARROW_BATCH_SIZE
+    session.conf.set(queries.ARROW_BATCH_SETTING, "32m")
+    queries.limit_arrow_batches(session)
+    assert session.conf.get(queries.ARROW_BATCH_SETTING) == "32m"
+
+
 def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     # The password is made up for the test.
     texts = [prose(1, 90), "too short", None, prose(1, 90).upper(), prose(2, 90), f"{prose(3, 90)} password=hunter22"]
