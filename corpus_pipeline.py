@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidtally.llm.decontamination import find_contamination
 from bidtally.llm.quality import keep_quality_documents
-from bidtally.llm.queries import default_vocabulary, read_table, round_trip, trusted_ids
+from bidtally.llm.queries import default_vocabulary, limit_arrow_batches, read_table, round_trip, trusted_ids
 from bidtally.llm.secret_scan import redact_secrets
 from bidtally.llm.simhash import near_duplicate_groups
 from bidtally.session import build_session, checkpointed, scratch_folder, scratch_space
@@ -28,6 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id in each SimHash group: one row of it, if it has several, and none without an id."""
+    limit_arrow_batches(spark)
     ids = near_duplicate_groups(docs).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = ids.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS is_repeated"))
     # Only the ids that lose rows are stored, so that Spark knows their size and leaves the texts in place if it can.
@@ -41,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote too much of the benchmark. Rows that share an id, or have none, go together."""
+    limit_arrow_batches(spark)
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     # Stored, so that Spark knows their size and leaves the texts in place if they are few.
     rejected = checkpointed(found.where("contaminated").select("doc_id"))
@@ -49,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a placeholder and its ``n_chars``, if any, up to date."""
+    limit_arrow_batches(spark)
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -57,6 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with digests of the ids and of what they decode to. A null text has no tokens."""
+    limit_arrow_batches(spark)
     return round_trip(docs, default_vocabulary())
 
 
