@@ -3,6 +3,9 @@
 A load finds a request's rows in the other logs however old or new they are. Shuffling those logs for every hour would
 cost more with each day that the exchange runs, and a time limit would lose matches. So the logs are first sifted for
 the request ids of the hours being loaded, and only the rows that remain are deduplicated, aggregated or joined.
+
+The landing tables name their requests inside JSON. So that a run need not parse all of it again, the warehouse keeps
+a narrow table of the requests in each hour of arrival, and only the hours with a wanted request are sifted.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidtally.functions.times import batch_hour
 from bidtally.hours import Hours
-from bidtally.operators.aggregates import stack
+from bidtally.operators.aggregates import stack, sum_measures
 from bidtally.plans.logs import REQUEST_ID
 from bidtally.session import checkpointed, in_parallel
 from bidtally.sources.inputs import Inputs
@@ -26,6 +30,7 @@ from bidtally.sources.schemas import (
     RESPONSES,
     InputTable,
 )
+from bidtally.sources.tables import Warehouse, slice_keys
 
 # Where the payloads of the landing tables name their request. The other logs have a column for it.
 ID_PATHS = {ADSERVER_EVENTS: "$.data.adserverRequestId", REQUEST_BODIES: "$.id"}
@@ -33,18 +38,21 @@ ID_PATHS = {ADSERVER_EVENTS: "$.data.adserverRequestId", REQUEST_BODIES: "$.id"}
 # Many loads look into each of these. Of the bid requests they need two narrow columns, which are cheaper to reread.
 MUCH_USED_LOGS = (IMPRESSION_REQUESTS, RESPONSES, BEACONS, *ID_PATHS)
 
+LANDED_REQUESTS_SCHEMA = "event_hour timestamp_ntz, adserver_request_id string, n_rows bigint, time_hash bigint"
+
 
 class RequestHistory(Inputs):
     """Inputs in which a whole log holds only the requests that the given logs have in the given hours.
 
     Reading some hours of a table gives all their rows, as ever. The ids are stored, so Spark knows their size: below
-    its broadcast threshold the history is sifted where it lies, and above it by a shuffled semi-join.
+    its broadcast threshold the history is sifted where it lies, and above it by a shuffled semi-join. With a
+    ``warehouse``, the landing tables are looked up through their ``landed_requests``.
     """
 
-    def __init__(self, inputs: Inputs, hours: Hours, logs: Iterable[InputTable]):
+    def __init__(self, inputs: Inputs, hours: Hours, logs: Iterable[InputTable], warehouse: Warehouse | None = None):
         super().__init__(inputs.spark, self._sifted, inputs.rates)
         seen = stack(inputs.read(log, hours).select(_request_id(log).alias("wanted_id")) for log in logs)
-        self._inputs, self._ids = inputs, checkpointed(seen.distinct())
+        self._inputs, self._warehouse, self._ids = inputs, warehouse, checkpointed(seen.distinct())
         self._copies: dict[InputTable, DataFrame] = {}
 
     def read(self, table: InputTable, hours: Hours | None = None) -> DataFrame:
@@ -62,11 +70,41 @@ class RequestHistory(Inputs):
         rows = self._inputs.read(table)
         if table not in (*MUCH_USED_LOGS, BID_REQUESTS):
             return rows
+        if self._warehouse and table in ID_PATHS:
+            landed = landed_requests(self._inputs, self._warehouse, table)
+            wanted = Hours(slice_keys(landed.join(self._ids.toDF(REQUEST_ID), REQUEST_ID, "left_semi"), "event_hour"))
+            rows = rows.where(f"{wanted.cover('event_hour')} OR event_hour IS NULL")
         # A generator keeps Spark from parsing the payload a second time for the join's test against null.
         named = rows.withColumn("wanted_id", F.explode(F.array(_request_id(table))))
         return named.join(self._ids, "wanted_id", "left_semi").drop("wanted_id")
 
 
+def landed_requests(inputs: Inputs, warehouse: Warehouse, log: InputTable) -> DataFrame:
+    """At least every pair of request id and hour of arrival in a landing table, stored as ``<table>_requests``.
+
+    Landed rows are added and trimmed but never edited. So the payloads of an hour are parsed only if the number of its
+    rows, or a hash of their times, differs from what is stored. Overlapping runs each see their own input's pairs.
+    """
+    table = warehouse.table(f"{log.name}_requests", "event_hour", LANDED_REQUESTS_SCHEMA)
+    stored, measures = table.read(), ("n_rows", "time_hash")
+
+    def entries(hours: Hours | None) -> DataFrame:
+        return inputs.read(log, hours).select(
+            batch_hour("event_hour").alias("event_hour"),
+            _request_id(log).alias(REQUEST_ID),
+            F.expr("1L AS n_rows"),
+            F.expr("bigint(hash(event_timestamp)) AS time_hash"),
+        )
+
+    balance = stack([entries(None), stored.withColumns({name: -F.col(name) for name in measures})])
+    changes = sum_measures(balance, ["event_hour"], measures).where("n_rows <> 0 OR time_hash <> 0")
+    if changed := Hours(slice_keys(changes.dropna(), "event_hour")):
+        fresh = checkpointed(sum_measures(entries(changed), ["event_hour", REQUEST_ID], measures))
+        table.replace(fresh, changed)
+        return stack([stored, fresh])
+    return stored
+
+
 def _request_id(log: InputTable) -> Column:
     if log in ID_PATHS:
         return F.try_variant_get(F.try_parse_json("src"), ID_PATHS[log], "string")

@@ -59,11 +59,11 @@ class Load:
         """The hours, or for a daily table the days, that a run replaces."""
         return hours.days if hours is not None and self.grain == DAILY else hours
 
-    def narrowed(self, inputs: Inputs, hours: Hours | None) -> Inputs:
+    def narrowed(self, inputs: Inputs, hours: Hours | None, warehouse: Warehouse | None = None) -> Inputs:
         """The inputs without the history of requests that the given hours do not need."""
         if hours is None or not self.requests_from or isinstance(inputs, RequestHistory):
             return inputs
-        return RequestHistory(inputs, hours, [self.requests_from])
+        return RequestHistory(inputs, hours, [self.requests_from], warehouse)
 
     def rows(self, inputs: Inputs, hours: Hours | None = None) -> DataFrame:
         """The table's rows for the given hours, computed from the inputs."""
@@ -95,7 +95,7 @@ class Load:
         """Write and check the ``whole_periods`` of some hours, and return what was stored."""
         hours = self.whole_periods(hours)
         with scratch_space(inputs.spark):
-            inputs = self.narrowed(inputs, hours)
+            inputs = self.narrowed(inputs, hours, warehouse)
             stored = self.table(warehouse).read(self.write(inputs, warehouse, hours))
             if check := self.check(inputs, stored, hours):
                 expect_no_rows([check], self.grain)
