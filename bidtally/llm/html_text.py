@@ -1,8 +1,12 @@
 """Main-text extraction from web pages, with a suffix array per host to find what its pages have in common.
 
 Pages are parsed where they lie, and only their visible text is shuffled, once. A host's pages are dealt into shards
-of bounded size. In each, their token streams are concatenated and sorted into a suffix array; long substrings that
-several distinct pages share are boilerplate, and the runs of blocks that they leave uncovered are kept.
+of bounded size. In each, their token streams are concatenated and sorted into a suffix array, which counts the distinct
+pages of every long substring. The counts are summed over the whole host; substrings that enough of its pages share are
+boilerplate, and the runs of blocks that they leave uncovered are kept.
+
+Most substrings are rare, and their hashes would outweigh the text. So counts are first summed by cells, each of which
+holds many hashes. No substring is on more pages than its cell, so only those of frequent cells need their own sums.
 
 Repetition cannot see an advert that changes with every page, and it would erase an article that a site publishes
 several times. So markup has the last word where it is explicit.
@@ -10,25 +14,33 @@ several times. So markup has the last word where it is explicit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidtally.llm.arrays import Batches, covered, in_chunks, offsets_of
+from bidtally.llm.arrays import Batches, covered, in_chunks, offsets_of, run_bounds
 from bidtally.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PLAIN, visible_blocks
 from bidtally.llm.suffixes import suffix_array
-from bidtally.llm.words import blank_separated_words
+from bidtally.llm.words import Words, blank_separated_words
 from bidtally.session import checkpointed
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
-# A substring is boilerplate on this many of a shard's distinct pages, and on this share of them.
+# A substring is boilerplate on this many of a host's distinct pages, and on this share of them.
 MIN_PAGES = 3
 MIN_PAGE_SHARE = 0.2
+# On this many it is boilerplate whatever its share, like the footer of one section of a large site.
+ENOUGH_PAGES = 1000
+
+CELLS_PER_BUCKET = 4096
+
+_SHARD = ["host", "shard"]
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 6, pages_per_shard: int = 64) -> DataFrame:
@@ -38,6 +50,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, pages_per_shard: in
     host; the end of a block is a token too. A page that declares an article keeps that, without the furniture in it.
     Any other keeps the blocks that are neither repeated nor furniture, within its main region if it has one, and the
     repeated ones too if it has nothing else. ``n_blocks`` and ``n_repeated_blocks`` count all visible blocks.
+    ``pages_per_shard`` bounds the suffix arrays and has no effect on the result.
 
     A null or empty page has an empty text, and pages without a host are one host. Every row gets its own result,
     whatever its id, and copies of a page count as one page. Other columns are ignored.
@@ -50,12 +63,23 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, pages_per_shard: in
 
     parsed = hosted.mapInArrow(_parse, "page_id long, url string, host string, kinds string, lines string")
     dealt = F.expr("pmod(xxhash64(page_id, url, lines), nvl(n_shards, 1))")
-    shards = parsed.join(large_hosts, "host", "left").withColumn("shard", dealt).groupBy("host", "shard")
+    sharded = parsed.join(large_hosts, "host", "left").withColumns({"shard": dealt, "digest": F.xxhash64("lines")})
+    # Every pass hands all these columns to Python, so that all passes read one shuffle and pages are parsed once.
+    shards = sharded.drop("n_shards").repartition(*_SHARD)
 
-    def extract(shard: pa.Table) -> pa.Table:
-        return _extract_shard(shard, min_tokens)
+    def per_shard(step: Callable[[pa.Table, pa.Table, int], pa.Table], given: DataFrame, schema: str) -> DataFrame:
+        both = shards.groupBy(*_SHARD).cogroup(given.groupBy(*_SHARD))
+        return both.applyInArrow(lambda shard, rows: step(shard, rows, min_tokens), schema)
 
-    return shards.applyInArrow(extract, "page_id long, url string, text string, n_blocks long, n_repeated_blocks long")
+    duties = _counting_duties(shards)
+    cells = per_shard(_count_cells, duties, "host string, shard long, min_pages long, bucket long, counts binary")
+    frequent = cells.groupBy("host", "bucket").applyInArrow(_frequent_cells, "host string, shard long, cell long")
+    wanted = duties.join(frequent.groupBy(*_SHARD).agg(F.collect_list("cell").alias("cells")), _SHARD)
+    counts = per_shard(_count_substrings, wanted, "host string, shard long, min_pages long, hash long, n_pages long")
+    totals = counts.withColumn("total", F.sum("n_pages").over(Window.partitionBy("host", "hash")))
+    boilerplate = totals.where("total >= min_pages").groupBy(*_SHARD).agg(F.collect_list("hash").alias("hashes"))
+    schema = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long"
+    return per_shard(_extract_shard, boilerplate, schema)
 
 
 def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -67,13 +91,119 @@ def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield chunk.drop_columns("html").append_column("kinds", kinds).append_column("lines", lines)
 
 
-def _extract_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
-    lines = shard["lines"].combine_chunks()
-    lists = pc.split_pattern(lines, "\n")
-    blocks, pages = lists.flatten(), lists.value_parent_indices().to_numpy()
+def _counting_duties(shards: DataFrame) -> DataFrame:
+    """Per shard, the ``digests`` of the pages that it counts, and its host's ``min_pages`` and number of cells.
+
+    Copies of a page are spread over shards like any other pages, and only the first of these shards counts it.
+    """
+    pages = shards.mapInArrow(_measure, "host string, shard long, digest long, size long")
+    distinct = pages.groupBy("host", "digest").agg(F.min("shard").alias("shard"), F.max("size").alias("size"))
+    owned = distinct.groupBy(*_SHARD).agg(F.collect_list("digest").alias("digests"))
+    min_pages = f"bigint(greatest({MIN_PAGES}, least({ENOUGH_PAGES}, ceil({MIN_PAGE_SHARE} * count(*)))))"
+    # A token takes several bytes, so the average cell stays well below the threshold.
+    n_cells = f"ceil(sum(size) / {min_pages})"
+    hosts = distinct.groupBy("host").agg(F.expr(min_pages).alias("min_pages"), F.expr(n_cells).alias("n_cells"))
+    return pages.select(*_SHARD).distinct().join(hosts, "host").join(owned, _SHARD, "left")
+
+
+def _measure(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The ``size`` in bytes of each page that has any text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["lines"]).cast(pa.int64())
+        yield batch.select([*_SHARD, "digest"]).append_column("size", sizes).filter(sizes.is_valid())
+
+
+def _count_cells(shard: pa.Table, duty: pa.Table, min_tokens: int) -> pa.Table:
+    """The shard's page counts by cell, packed into a row for each bucket of cells."""
+    buckets, packed = [], []
+    if len(duty):
+        hashes, n_pages = _substrings(shard, duty, min_tokens)
+        cells, cell_of = np.unique(hashes % duty["n_cells"][0].as_py(), return_inverse=True)
+        counts = np.bincount(cell_of, n_pages)
+        for start, end in pairwise(run_bounds(cells // CELLS_PER_BUCKET)):
+            buckets.append(cells[start] // CELLS_PER_BUCKET)
+            packed.append(_pack(cells[start:end] % CELLS_PER_BUCKET, counts[start:end]))
+    return _labelled(duty, bucket=pa.array(buckets, pa.int64()), counts=pa.array(packed, pa.binary()))
+
+
+def _pack(slots: np.ndarray, counts: np.ndarray) -> bytes:
+    """Gaps and counts are small numbers, so ordered by the place of their bytes they compress to a few bits each."""
+    numbers = np.concatenate([np.diff(slots, prepend=0), counts]).astype("<u4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8).reshape(4, -1)
+    gaps, counts = places.T.copy().view("<u4").reshape(2, -1)
+    return np.cumsum(gaps, dtype=np.int64), counts
+
+
+def _frequent_cells(bucket: pa.Table) -> pa.Table:
+    """The cells of a bucket that reach their host's threshold, once for each shard that has them."""
+    totals = np.zeros(CELLS_PER_BUCKET, np.int64)
+    for slots, counts in map(_unpack, bucket["counts"]):
+        totals[slots] += counts
+    is_frequent = totals >= bucket["min_pages"][0].as_py()
+    found = [slots[is_frequent[slots]] for slots, _ in map(_unpack, bucket["counts"])]
+    rows = bucket.select(_SHARD).take(np.repeat(np.arange(len(found)), list(map(len, found))))
+    return rows.append_column("cell", pa.array(bucket["bucket"][0].as_py() * CELLS_PER_BUCKET + np.concatenate(found)))
+
+
+def _count_substrings(shard: pa.Table, duty: pa.Table, min_tokens: int) -> pa.Table:
+    """The shard's page count of each substring that lies in one of the duty's ``cells``."""
+    hashes = n_pages = np.zeros(0, np.int64)
+    if len(duty):
+        hashes, n_pages = _substrings(shard, duty, min_tokens)
+        is_wanted = np.isin(hashes % duty["n_cells"][0].as_py(), _flat(duty["cells"]))
+        hashes, n_pages = hashes[is_wanted], n_pages[is_wanted]
+    return _labelled(duty, hash=pa.array(hashes), n_pages=pa.array(n_pages))
+
+
+def _labelled(duty: pa.Table, **columns: pa.Array) -> pa.Table:
+    """The columns, with the duty's host, shard and threshold on every row."""
+    labels = duty.select([*_SHARD, "min_pages"]).take(np.zeros(len(pa.table(columns)), np.int64))
+    return pa.table(dict(zip(labels.column_names, labels.columns)) | columns)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _substrings(shard: pa.Table, duty: pa.Table, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each distinct substring of a shard, and on how many of the pages that it counts it stands, if any."""
+    blocks, pages = _blocks(shard)
+    words = blank_separated_words(blocks)
+    digests, versions = np.unique(shard["digest"].to_numpy(), return_inverse=True)
+    starts, groups = suffix_array(words.symbols(), min_tokens)
+
+    page_at = np.pad(np.repeat(pages, words.counts + 1), (0, min_tokens), constant_values=-1)
+    on_one_page = page_at[starts] == page_at[starts + min_tokens - 1]
+    starts, groups = starts[on_one_page], groups[on_one_page]
+    version_at = versions[page_at[starts]]
+    is_counted = np.isin(digests, _flat(duty["digests"]))[version_at]
+    sightings = np.sort((groups * len(digests) + version_at)[is_counted])
+    n_sharing = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] // len(digests), minlength=len(page_at))
+    firsts = run_bounds(groups)[:-1]
+    return _hashes(words, min_tokens)[starts[firsts]], n_sharing[groups[firsts]]
+
+
+def _blocks(shard: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """All blocks of a shard, and the row that each stands on."""
+    lists = pc.split_pattern(shard["lines"].combine_chunks(), "\n")
+    return lists.flatten(), lists.value_parent_indices().to_numpy()
+
+
+def _hashes(words: Words, min_tokens: int) -> np.ndarray:
+    """A hash of the substring from each token on, the same in every shard. An empty word stands for a block's end."""
+    ended = pa.concat_arrays([words.values, pa.array([b""])])
+    tokens = ended.take(np.insert(np.arange(len(words.values)), words.offsets[1:], len(words.values)))
+    return Words(tokens, offsets_of(words.counts + 1)).gram_hashes(min_tokens).view(np.int64)
+
+
+def _extract_shard(shard: pa.Table, boilerplate: pa.Table, min_tokens: int) -> pa.Table:
+    blocks, pages = _blocks(shard)
     kinds = np.array(list("".join(shard["kinds"].to_pylist())), str)
-    versions = lines.fill_null("").dictionary_encode().indices.to_numpy()
-    is_repeated = _repeated_blocks(blocks, versions[pages], min_tokens)
+    is_repeated = _repeated_blocks(blocks, pages, boilerplate, min_tokens)
 
     def per_page(is_counted: np.ndarray) -> np.ndarray:
         return np.bincount(pages[is_counted], minlength=len(shard))
@@ -94,21 +224,15 @@ def _extract_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
     )
 
 
-def _repeated_blocks(blocks: pa.Array, pages: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Whether boilerplate covers most of each block, given the number of the distinct page that it stands on."""
-    n_pages = pages.max(initial=0) + 1
-    if n_pages < MIN_PAGES:
+def _repeated_blocks(blocks: pa.Array, pages: np.ndarray, boilerplate: pa.Table, min_tokens: int) -> np.ndarray:
+    """Whether the ``hashes`` of boilerplate cover most of each block, given the number of the page that it is on."""
+    if not len(boilerplate):
         return np.zeros(len(blocks), bool)
     words = blank_separated_words(blocks)
-    tokens, owners = words.symbols(), np.repeat(np.arange(len(blocks)), words.counts + 1)
-    starts, groups = suffix_array(tokens, min_tokens)
-
-    page_at = np.pad(pages[owners], (0, min_tokens), constant_values=-1)
-    on_one_page = page_at[starts] == page_at[starts + min_tokens - 1]
-    starts, groups = starts[on_one_page], groups[on_one_page]
-    sightings = np.sort(groups * n_pages + page_at[starts])
-    n_sharing = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] // n_pages)
-    shared = starts[n_sharing[groups] >= max(MIN_PAGES, MIN_PAGE_SHARE * n_pages)]
+    owners = np.repeat(np.arange(len(blocks)), words.counts + 1)
+    shared = np.flatnonzero(np.isin(_hashes(words, min_tokens), _flat(boilerplate["hashes"])))
+    shared = shared[pages[owners[shared]] == pages[owners[shared + min_tokens - 1]]]
 
-    is_covered = covered(len(tokens), shared, shared + min_tokens) & (tokens != 0)
+    is_word = np.diff(owners, append=len(blocks)) == 0
+    is_covered = covered(len(owners), shared, shared + min_tokens) & is_word
     return 2 * np.bincount(owners[is_covered], minlength=len(blocks)) > words.counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -38,6 +39,23 @@ def test_what_a_host_repeats_goes_without_any_help_from_markup(spark):
     assert texts_of(spark, rows) == expected
 
 
+@pytest.mark.parametrize("pages_per_shard", [1, 16, 1000])
+def test_pages_are_counted_over_the_whole_host_whatever_the_size_of_its_shards(spark, pages_per_shard):
+    rows, expected = [], []
+    # A fifth of the pages is just enough, and copies do not make up for the one that the other host lacks.
+    for host, n_greeting in (("enough.test", 20), ("short.test", 19)):
+        for number in [*range(100), *[0] * 30]:
+            blocks = [prose(number, 30), *[GREETING] * (number < n_greeting)]
+            rows.append((len(rows), f"https://{host}/{len(rows)}", "<p>".join(blocks)))
+            expected.append(blocks[0] if host == "enough.test" else "\n".join(blocks))
+    assert texts_of(spark, rows, pages_per_shard=pages_per_shard) == expected
+
+
+def test_the_footer_of_one_section_of_a_large_host_goes(spark):
+    rows = [(number, "https://big.test/", f"Story {number}<p>{GREETING * (number < 1000)}") for number in range(10_000)]
+    assert texts_of(spark, rows) == [f"Story {number}" for number in range(10_000)]
+
+
 def test_copies_and_republished_articles_keep_their_text(spark):
     story = prose(1, 40)
     rows = [(number, "http://copies.test/", f"<p>{story}</p><p>{GREETING}</p>") for number in range(5)]
