@@ -99,14 +99,15 @@ def scan_licenses(
 
     A finding has a ``start`` (words from 0), a ``label``, ``is_mention`` and a ``score``. It needs all key phrases of
     a template and at least ``min_agreement`` of its words in their places, which share is its score. Every mention is
-    found. Words are alphanumeric, with A to Z in lower case, and at most ``rare_words`` per template are indexed.
+    found. Words are alphanumeric, with A to Z in lower case. Up to ``rare_words`` per template are indexed, and more
+    where a finding could lack all of these, so neither that number nor the other documents affect the findings.
 
     A null text has no words. Rows that share an id, or have none, are one document with each finding once and the
     longest row's number of words. Other columns are ignored.
     """
     texts = docs.select("doc_id", alphanumeric_words(F.col("text")).alias("words"))
     known = _template_table(docs.sparkSession, templates)
-    postings = checkpointed(_rare_postings(texts, known, rare_words))
+    postings = checkpointed(_rare_postings(texts, known, rare_words, min_agreement))
 
     # Each document's first word stays, hit or not, so that one scan also gives the documents without findings.
     tokens = texts.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
@@ -115,12 +116,12 @@ def scan_licenses(
         "doc_id",
         "bigint(size(words)) AS n_words",
         "template",
-        "n_postings",
+        "min_votes",
         "offset",
         "position - offset AS start",
         "slice(words, greatest(start, 0) + 1, length + least(start, 0)) AS passage",
     )
-    candidates = aligned.groupBy("doc_id", "n_words", "template", "n_postings", "start", "passage").agg(
+    candidates = aligned.groupBy("doc_id", "n_words", "template", "min_votes", "start", "passage").agg(
         F.count_distinct("offset").alias("votes")
     )
     judged = candidates.join(F.broadcast(known), "template", "left").withColumn("finding", _verified(min_agreement))
@@ -142,10 +143,13 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     )
 
 
-def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int) -> DataFrame:
+def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int, min_agreement: float) -> DataFrame:
     """Each template's words of highest inverse document frequency, among those that the corpus has at all.
 
-    A word with less than half the IDF of the template's rarest would cost many hits and add little evidence. A
+    A finding can miss only so many of these words. At least one more is indexed, and ``min_votes`` is the number that
+    remain if all misses fall on indexed words, so the index loses no finding.
+
+    A further word with less than half the IDF of the template's rarest would cost many hits and add little evidence. A
     template with a key word that the corpus lacks can match nothing, and only its common words would be left to index.
     """
     key_words = "array_remove(split(array_join(key_phrases, ''), ' '), '') AS key_words"
@@ -155,12 +159,14 @@ def _rare_postings(texts: DataFrame, known: DataFrame, rare_words: int) -> DataF
     idf = F.log1p(texts.count() / F.col("count"))
     weighted = frequencies.join(F.broadcast(postings), "word").withColumn("idf", idf)
     template = Window.partitionBy("template")
-    is_rare = (F.row_number().over(template.orderBy(F.desc("idf"), "offset")) <= rare_words) & (
-        2 * F.col("idf") >= F.max("idf").over(template)
-    )
-    can_match = F.size(F.array_except("key_words", F.collect_set("word").over(template))) == 0
-    rare = weighted.withColumn("is_indexed", is_rare & can_match).where("is_indexed")
-    return rare.select("word", "template", "offset", "length", F.count("*").over(template).alias("n_postings"))
+    n_needed = F.size(F.filter(F.sequence(F.lit(0), "length"), lambda count: count / F.col("length") < min_agreement))
+    rank, n_spare = F.row_number().over(template.orderBy(F.desc("idf"), "offset")), F.col("n_spare")
+    is_rare = (rank <= n_spare + 1) | ((rank <= rare_words) & (2 * F.col("idf") >= F.max("idf").over(template)))
+    can_match = (n_spare >= 0) & (F.size(F.array_except("key_words", F.collect_set("word").over(template))) == 0)
+    counted = weighted.withColumn("n_spare", F.count("*").over(template) - n_needed)
+    rare = counted.withColumn("is_indexed", is_rare & can_match).where("is_indexed")
+    min_votes = F.count("*").over(template) - n_spare
+    return rare.select("word", "template", "offset", "length", min_votes.alias("min_votes"))
 
 
 def _verified(min_agreement: float) -> Column:
@@ -171,7 +177,7 @@ def _verified(min_agreement: float) -> Column:
     has_key_phrases = F.forall("key_phrases", lambda phrase: _spaced(F.col("passage")).contains(phrase))
     score = F.when(F.col("is_mention"), MENTION_SCORE).otherwise(agreement)
     finding = F.struct(F.expr("bigint(greatest(start, 0)) AS start"), "label", "is_mention", score.alias("score"))
-    return F.when(F.expr("2 * votes >= n_postings") & has_key_phrases & (agreement >= min_agreement), finding)
+    return F.when(F.expr("votes >= min_votes") & has_key_phrases & (agreement >= min_agreement), finding)
 
 
 def _spaced(words: Column) -> Column:

@@ -50,6 +50,17 @@ def test_notices_may_vary_but_need_their_key_phrases_in_place(spark):
     assert [{one.label: one.score for one in row.findings} for row in found] == list(texts.values())
 
 
+def test_a_notice_is_found_without_the_rarest_words_of_its_template(spark):
+    notices = {
+        "Released under the Apache License, Version 2.0": {"apache": 0.5, "apache-2.0": 7 / 8},
+        # One key phrase stands a word early.
+        "This is free, unencumbered, open software released into the public domain": {"unlicense": 9 / 11},
+    }
+    texts = [*notices] * 30 + ["licensed and"]
+    found = scan_licenses(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [{one.label: one.score for one in row.findings} for row in found] == [*notices.values()] * 30 + [{}]
+
+
 def test_the_report_on_the_sample(spark, sample_tables):
     expected = []
     for doc_id, text in stored(sample_tables, "documents", "doc_id", "text"):
