@@ -56,6 +56,23 @@ def test_scores_evidence_and_odd_rows(spark):
             assert 0 < row.score < 0.05 and row.evidence == []
 
 
+def test_the_weakest_term_of_a_large_toxic_vocabulary_still_counts(spark):
+    # The insults are made up for the test.
+    tirade = " ".join(f"grumpkin{number}" for number in range(3000))
+    texts = [tirade] * 20 + ["snarkle"] * 10 + ["hello"] * 100
+    examples = [(number, f"{text} {number}") for number, text in enumerate(texts)]
+    labels = table(spark, [(number, int(text != "hello")) for number, text in enumerate(texts)], LABELS)
+    row = score_toxicity(table(spark, [*examples, (500, "snarkle")]), labels).where("doc_id = 500").first()
+    assert sorted(example.doc_id for example in row.evidence) == list(range(20, 30))
+    assert row.score > 0.9
+
+
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    size = 6400
+    index = BlockMaxIndex(Vectors(size, np.arange(size), np.arange(size), np.ones(size)), size)
+    assert sum(np.asarray(part).nbytes for part in vars(index).values()) < 100 * size
+
+
 def test_without_labels_nothing_is_toxic(spark):
     assert_same_rows(score_toxicity(table(spark, [(1, "grumpkin")]), table(spark, [], LABELS)), [(1, 0.0, [])])
 
