@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -47,25 +47,31 @@ def seat_revenue_restatement(spark: SparkSession, source: Source, warehouse: str
         punctual = inputs.with_table(BEACON_FACT, fact.where(f"NOT ({MISSED_DAILY_RUN})"))
         _carry_through(punctual, target, inputs.busy_span(BEACON_FACT), last_day)
 
-    before = _versions(target)
+    before = _values(target, "old")
     late_rows = fact.where(MISSED_DAILY_RUN).withColumn("late_hour", F.col(HOURLY))
     with arrivals.new_hours({BEACON_FACT.name: late_rows}) as hours:
         if hours:
             before = _first_seen(arrivals, before)
             _carry_through(inputs, target, hours, last_day)
-    return _changes(target, before, _versions(target))
+    return _changes(before, _values(target, "new"))
 
 
-def _versions(warehouse: Warehouse) -> dict[str, int]:
-    return {load.name: load.table(warehouse).latest().number for load in VALUES}
+def _values(warehouse: Warehouse, state: str) -> DataFrame:
+    """The reported values as they are stored just now, with the state before their names."""
+    return stack(
+        load.table(warehouse).read().selectExpr(DAILY, *SEAT, *(f"{name} AS {state}_{name}" for name in values))
+        for load, values in VALUES.items()
+    )
 
 
-def _first_seen(arrivals: LateArrivals, versions: dict[str, int]) -> dict[str, int]:
-    """The versions that the first attempt at this restatement started from, so that a rerun reports all of it."""
-    folder, name = arrivals.table.folder, f"started_from/{arrivals.table.latest().number}.json"
+def _first_seen(arrivals: LateArrivals, rows: DataFrame) -> DataFrame:
+    """The rows that the first attempt at this restatement started from, stored so that a rerun reports all of it."""
+    folder, name = arrivals.table.folder, f"started_from/{arrivals.table.latest().number}"
     if not folder.exists(name):
-        folder.create(name, json.dumps(versions))
-    return json.loads(folder.read(name) or "null") or versions
+        draft = f"started_from/_{uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder.path}/{draft}")
+        folder.rename(draft, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
 
 
 def _carry_through(inputs: Inputs, warehouse: Warehouse, hours: Hours, last_day: date) -> None:
@@ -97,13 +103,8 @@ def _replace_changed(load: Load, warehouse: Warehouse, rows: DataFrame, days: It
             table.replace(new.where(F.col(DAILY).isin(*map(date.fromisoformat, changed))), changed)
 
 
-def _changes(warehouse: Warehouse, before: dict[str, int], after: dict[str, int]) -> DataFrame:
-    keys, names, parts = [DAILY, *SEAT], [name for names in VALUES.values() for name in names], []
-    for load, values in VALUES.items():
-        table = load.table(warehouse)
-        for state, versions in (("old", before), ("new", after)):
-            rows = table.read(version=table.version(versions[load.name])) if versions[load.name] else table.read([])
-            parts.append(rows.selectExpr(*keys, *(f"{name} AS {state}_{name}" for name in values)))
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    keys, names = [DAILY, *SEAT], [name for names in VALUES.values() for name in names]
     columns = [f"{state}_{name}" for name in names for state in ("old", "new")]
-    both = stack(parts).groupBy(*keys).agg(*(F.max(column).alias(column) for column in columns))
+    both = stack([before, after]).groupBy(*keys).agg(*(F.max(column).alias(column) for column in columns))
     return both.where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in names))

@@ -88,10 +88,6 @@ class Table:
         """The current version."""
         return _latest_version(self.folder)
 
-    def version(self, number: int) -> Version:
-        """An earlier version; 0 is the table before its first write."""
-        return _version(self.folder, number)
-
     def read(self, slices: Iterable[Slice] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all slices or of the given ones. Only the folders of their days are listed."""
         version = version or self.latest()
