@@ -1,37 +1,51 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over a block-max inverted index.
 
-A few words make a long text toxic, so over all words its nearest neighbours would merely share its language and
-topic. The vectors therefore use the terms that the labels tie to toxicity. The examples are a bounded sample and are
-broadcast; document frequencies and scores cover all documents, whose texts are never shuffled.
+Every word of the examples is a term, and every document is searched. A few words make a long text toxic, so under
+plain weights its nearest neighbours would merely share its language and topic. Terms that the labels tie to toxicity
+therefore weigh more. The examples are a bounded sample and are broadcast; document frequencies and scores cover all
+documents, of which only the examples are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidtally.llm.arrays import Batches, in_chunks, offsets_of, ranges, run_bounds
+from bidtally.llm.arrays import Batches, in_chunks, offsets_of
 from bidtally.llm.columns import matches, stable_sample
 from bidtally.session import checkpointed
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 BLOCK_SIZE = 64
-TERMS_AT_ONCE = 4096
+QUERIES_AT_ONCE = 128
+WORDS_AT_ONCE = 1 << 18
 
-# A term counts if its G statistic is significant at 0.001 and toxic examples have it this many times as often.
+# A term is frequent if more than this share of the examples have it.
+FREQUENT_SHARE = 1 / 16
+
+# Weights are multiples of this, so that their products add up exactly, in whatever order or batch.
+WEIGHT_STEP = 2.0**-24
+
+# A term is telling if its G statistic is significant at 0.001 and toxic examples have it this many times as often.
 MIN_G_STATISTIC = 10.83
 MIN_LIFT = 10
 
+# A telling term weighs this many times its TF-IDF, which lets it stand out among the other words of a long text.
+EMPHASIS = 100.0
+
 # Votes are divided by their total weight plus this, so that a few distant neighbours cannot decide a score.
 ABSTAINING_WEIGHT = 1.0
 
 _EVIDENCE = "evidence array<struct<doc_id:long, toxic:int, similarity:double>>"
+_VECTOR = "vector array<struct<term:int, weight:float>>"
 
 
 class Vectors(NamedTuple):
@@ -45,108 +59,156 @@ class Vectors(NamedTuple):
     @classmethod
     def of(cls, lists: pa.ListArray) -> Vectors:
         """Normalise lists of ``(term, weight)``."""
-        rows, entries = lists.value_parent_indices().to_numpy(), lists.flatten()
-        weights = entries.field("weight").to_numpy()
-        norms = np.sqrt(np.bincount(rows, weights**2))
-        return cls(len(lists), rows, entries.field("term").to_numpy().astype(np.int64), weights / norms[rows])
+        sizes, entries = lists.value_lengths().to_numpy(), lists.flatten()
+        weights = entries.field("weight").to_numpy().astype(np.float32)
+        for start, end in pairwise(offsets_of(sizes).tolist()):
+            vector = weights[start:end].astype(float)
+            weights[start:end] = np.ceil(vector / np.sqrt(np.sum(vector**2)) / WEIGHT_STEP) * WEIGHT_STEP
+        rows = np.repeat(np.arange(len(lists), dtype=np.int32), sizes)
+        return cls(len(lists), rows, entries.field("term").to_numpy(), weights)
+
+
+class Vocabulary(NamedTuple):
+    """The hashes of the examples' words, ascending, which numbers them as terms, and the weight of each."""
+
+    words: np.ndarray
+    weights: np.ndarray
+
+    def tf_idf(self, texts: pa.ListArray) -> pa.ListArray:
+        """Lists of word hashes as lists of ``(term, weight)``. The repeats of a term count logarithmically."""
+        words, rows = texts.flatten().to_numpy(), np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        terms = np.searchsorted(self.words, words)
+        is_term = terms < len(self.words)
+        is_term[is_term] = self.words[terms[is_term]] == words[is_term]
+        pairs, counts = np.unique(rows[is_term] << 32 | terms[is_term], return_counts=True)
+        terms = pairs.astype(np.int32)
+        entries = {"term": terms, "weight": ((1 + np.log(counts)) * self.weights[terms]).astype(np.float32)}
+        sizes = np.bincount(pairs >> 32, minlength=len(texts))
+        return pa.ListArray.from_arrays(offsets_of(sizes), pa.record_batch(entries).to_struct_array())
 
 
 class BlockMaxIndex:
-    """Posting lists of examples, cut into blocks that know their greatest weight.
+    """Posting lists of examples, of which the long ones are cut into blocks that know their greatest weight.
 
-    A cell is one term in one block. Only cells with postings are stored, so the size follows that of the examples.
-    See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
+    A query reads the short lists of its rare terms whole. The lists of frequent terms are stored densely, and are read
+    only in the blocks whose maxima could still lift an example among the nearest. The size follows that of the
+    examples. See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
     """
 
     def __init__(self, examples: Vectors, n_terms: int):
         self.n_blocks = -(-examples.count // BLOCK_SIZE)
-        cells = examples.terms * self.n_blocks + examples.rows // BLOCK_SIZE
-        order = np.argsort(cells, kind="stable")
-        self.slots, self.weights = examples.rows[order] % BLOCK_SIZE, examples.weights[order]
-        self.starts = run_bounds(cells[order])
-        self.cells = cells[order[self.starts[:-1]]]
-        self.maxima = np.maximum.reduceat(self.weights, self.starts[:-1])
-        self.first_cells = np.searchsorted(self.cells, np.arange(n_terms + 1) * self.n_blocks)
+        lengths = np.bincount(examples.terms, minlength=n_terms)
+        self.is_frequent = lengths > FREQUENT_SHARE * examples.count
+        self.columns = np.cumsum(self.is_frequent, dtype=np.int32) - 1
+        dense = self._frequent_part(examples, self.n_blocks * BLOCK_SIZE)
+        self.blocks = dense.reshape(self.n_blocks, BLOCK_SIZE, dense.shape[1])
+        self.maxima = self.blocks.max(axis=1).astype(float)
+        is_rare = ~self.is_frequent[examples.terms]
+        order = np.argsort(examples.terms[is_rare], kind="stable")
+        self.examples = examples.rows[is_rare].astype(np.min_scalar_type(examples.count))[order]
+        self.weights = examples.weights[is_rare][order]
+        self.starts = offsets_of(np.where(self.is_frequent, 0, lengths))
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples of each query and their cosines. Earlier ones win ties, and -1 fills up.
 
-        Each query scores blocks in falling order of their upper bound, and stops at one that cannot reach its k-th.
+        A query first scores the block with the highest upper bound, and skips those that cannot reach its k-th.
         """
-        bounds = self._bounds(queries)
+        scores, frequent = self._score_rare_terms(queries), self._frequent_part(queries, queries.count).astype(float)
+        peaks = scores.max(axis=2)
+        bounds, reached = peaks + frequent @ self.maxima.T, np.zeros((queries.count, BLOCK_SIZE))
+        for query in np.flatnonzero(bounds.any(axis=1)):
+            block = bounds[query].argmax()
+            reached[query] = scores[query, block] + self.blocks[block] @ frequent[query]
+        is_open = bounds >= np.maximum(_thresholds(peaks, k), _thresholds(reached, k))[:, None]
+        for block in np.flatnonzero(is_open.any(axis=0)):
+            scores[is_open[:, block], block] += self._score_blocks(frequent, block, is_open[:, block])
+
         best, cosines = np.full((queries.count, k), -1), np.zeros((queries.count, k))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[np.arange(queries.count), blocks]
-            is_open = (bound > 0) & (bound >= cosines[:, -1])
-            if not is_open.any():
-                break
-            examples = np.hstack([best[is_open], blocks[is_open, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)])
-            scores = np.hstack([cosines[is_open], self._score_blocks(queries, blocks, is_open)])
-            top = np.lexsort((examples, -scores))[:, :k]
-            best[is_open], cosines[is_open] = np.take_along_axis(examples, top, 1), np.take_along_axis(scores, top, 1)
+        for query, threshold in enumerate(_thresholds(scores.max(axis=2), k)):
+            own = scores[query].ravel()
+            close = np.flatnonzero(own >= threshold)
+            top = close[np.argsort(-own[close], kind="stable")[:k]]
+            best[query, : len(top)], cosines[query, : len(top)] = top, own[top]
         return best, cosines
 
-    def _bounds(self, queries: Vectors) -> np.ndarray:
-        """For each query and block, a cosine that no example of the block exceeds."""
-        firsts = self.first_cells[queries.terms]
-        sizes = self.first_cells[queries.terms + 1] - firsts
-        cells = ranges(firsts, sizes)
-        targets = np.repeat(queries.rows, sizes) * self.n_blocks + self.cells[cells] % self.n_blocks
-        products = np.repeat(queries.weights, sizes) * self.maxima[cells]
-        return np.bincount(targets, products, queries.count * self.n_blocks).reshape(queries.count, self.n_blocks)
-
-    def _score_blocks(self, queries: Vectors, blocks: np.ndarray, is_open: np.ndarray) -> np.ndarray:
-        """The cosines of each open query with all examples of its current block."""
-        entries = np.flatnonzero(is_open[queries.rows])
-        cells = queries.terms[entries] * self.n_blocks + blocks[queries.rows[entries]]
-        starts, ends = self.starts[np.searchsorted(self.cells, [cells, cells + 1])]
-        entries, postings = np.repeat(entries, ends - starts), ranges(starts, ends - starts)
-        targets = (np.cumsum(is_open) - 1)[queries.rows[entries]] * BLOCK_SIZE + self.slots[postings]
-        products = queries.weights[entries] * self.weights[postings]
-        return np.bincount(targets, products, is_open.sum() * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)
+    def _frequent_part(self, vectors: Vectors, n_rows: int) -> np.ndarray:
+        """The weights of the frequent terms, with a row for each vector."""
+        kept = self.is_frequent[vectors.terms]
+        dense = np.zeros((n_rows, np.count_nonzero(self.is_frequent)), np.float32)
+        dense[vectors.rows[kept], self.columns[vectors.terms[kept]]] = vectors.weights[kept]
+        return dense
+
+    def _score_rare_terms(self, queries: Vectors) -> np.ndarray:
+        """What the rare terms add to the cosine, by query, block and example."""
+        scores = np.zeros((queries.count, self.n_blocks * BLOCK_SIZE))
+        kept = ~self.is_frequent[queries.terms]
+        starts, ends = self.starts[queries.terms[kept]], self.starts[queries.terms[kept] + 1]
+        weights, bounds = queries.weights[kept].astype(float), offsets_of(np.bincount(queries.rows[kept]))
+        for own, (first, last) in zip(scores, pairwise(bounds)):
+            if lists := list(map(slice, starts[first:last].tolist(), ends[first:last].tolist())):
+                products = np.repeat(weights[first:last], ends[first:last] - starts[first:last])
+                products *= np.concatenate([self.weights[postings] for postings in lists])
+                np.add.at(own, np.concatenate([self.examples[postings] for postings in lists]), products)
+        return scores.reshape(queries.count, self.n_blocks, BLOCK_SIZE)
+
+    def _score_blocks(self, frequent: np.ndarray, block: int, is_open: np.ndarray) -> np.ndarray:
+        """What the frequent terms add to the cosines of each open query with all examples of a block."""
+        return frequent[is_open] @ self.blocks[block].astype(float).T
+
+
+def _thresholds(known: np.ndarray, k: int) -> np.ndarray:
+    """For each query, a positive cosine that its neighbours all reach, given what some distinct examples reach."""
+    kth = np.partition(known, -k)[:, -k] if 0 < k <= known.shape[1] else np.zeros(len(known))
+    return np.maximum(kth, WEIGHT_STEP**2)
+
+
+class Classifier(NamedTuple):
+    """What a task needs to find neighbours. ``doc_ids`` and ``labels`` are in the order of the index."""
+
+    vocabulary: Vocabulary
+    index: BlockMaxIndex
+    doc_ids: np.ndarray
+    labels: np.ndarray
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 30_000) -> DataFrame:
     """``doc_id``, the calibrated probability ``score`` that its text is toxic, and its neighbours as ``evidence``.
 
     ``labels`` gives ``toxic`` (0 or 1) for some ids of ``docs``. The classifier is fitted to a stable sample of at most
-    ``max_examples`` of them, which bounds its size, and keeps every term that they tie to toxicity. Neighbours vote
-    with the square of their cosine. A score depends on nothing of a row but its text.
+    ``max_examples`` of them, which bounds its size, and keeps every word that they have. Neighbours vote with the
+    square of their cosine. A score depends on nothing of a row but its text.
 
-    Null labels are skipped, conflicting ones count as toxic, and copies of a text are one example. A text without
-    any of the terms, such as a null one, has no evidence and the score of such examples; without any examples that
-    is 0. Every row gets its own result, whatever its id. Other columns are ignored.
+    Null labels are skipped, conflicting ones count as toxic, and copies of a text are one example. A text that shares
+    no word with an example, such as a null one, has no evidence and the score of no toxic votes; without any examples
+    that is 0. Every row gets its own result, whatever its id. Other columns are ignored.
     """
+    broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    words = _words("text").alias("words")
     rows = checkpointed(texts.drop("text"))
-    examples = checkpointed(_examples(rows, labels, max_examples))
-    terms = checkpointed(_telling_terms(texts, examples))
-    vectors = checkpointed(_tf_idf(texts, terms, rows.count()))
-
-    # Examples with the same strongest term share blocks, which keeps the bounds of the other blocks low.
-    indexed = vectors.join(F.broadcast(examples), ["doc_id", "digest"])
-    strongest = F.expr("array_max(transform(vector, entry -> struct(entry.weight, entry.term))).term")
-    table = indexed.withColumn("strongest", strongest).toArrow()
-    table = table.sort_by([("strongest", "ascending"), ("digest", "ascending")])
-    index = BlockMaxIndex(Vectors.of(table["vector"].combine_chunks()), terms.count())
-    lookup = partial(_search, index=index, doc_ids=table["doc_id"].to_numpy(), labels=table["toxic"].to_numpy())
+    labelled = texts.join(F.broadcast(_examples(rows, labels, max_examples)), ["doc_id", "digest"])
+    examples = checkpointed(labelled.distinct().select("doc_id", "digest", "toxic", words))
+    terms = _term_weights(texts, examples, rows.count()).toArrow().sort_by("word")
+    vocabulary = Vocabulary(terms["word"].to_numpy(), terms["weight"].to_numpy())
+    classifier = broadcast(_fit_index(examples, vocabulary))
 
     def search(queries: DataFrame, k: int) -> DataFrame:
-        return queries.mapInArrow(partial(lookup, k=k), f"doc_id long, digest long, {_EVIDENCE}")
+        schema = f"{queries.drop('words').schema.toDDL()}, {_EVIDENCE}"
+        return queries.mapInArrow(partial(_search, classifier=classifier, k=k), schema)
 
     # An example is calibrated by the votes of the others.
-    found = examples.join(search(indexed.drop("toxic"), neighbours + 1), ["doc_id", "digest"], "left")
+    found = search(examples, neighbours + 1)
     others = F.expr(f"slice(filter(evidence, example -> example.doc_id <> doc_id), 1, {neighbours})")
     intercept, slope = _fit_sigmoid(found.select(_vote(others).alias("vote"), "toxic").toArrow())
 
-    row = F.struct("doc_id", "digest").alias("row")
-    scored = rows.select(row).join(search(vectors, neighbours).select(row, "evidence"), "row", "left")
     score = 1 / (1 + F.exp(-(intercept + slope * _vote(F.col("evidence")))))
-    return scored.select("row.doc_id", score.alias("score"), F.coalesce("evidence", F.array()).alias("evidence"))
+    return search(texts.select("doc_id", words), neighbours).select("doc_id", score.alias("score"), "evidence")
 
 
-def _terms(text: str) -> Column:
-    return matches(F.lower(text), TERM)
+def _words(text: str) -> Column:
+    """A text's words in lower case, each as a 64-bit hash."""
+    return F.transform(matches(F.lower(text), TERM), lambda word: F.xxhash64(word))
 
 
 def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -156,11 +218,10 @@ def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame) -> DataFrame:
-    """All words that significantly go with toxic examples, numbered from 0 as ``term``."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Every ``word`` of the examples, and as ``is_telling`` whether it significantly goes with the toxic ones."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    labelled = texts.join(F.broadcast(examples), ["doc_id", "digest"])
-    words = labelled.select("toxic", F.explode(F.array_distinct(_terms("text"))).alias("word"))
+    words = examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
     counts = words.groupBy("word").agg(F.expr("count_if(toxic = 1) AS toxic"), F.expr("count_if(toxic = 0) AS clean"))
 
     def n_log_n(*numbers: Column) -> Column:
@@ -169,30 +230,48 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> DataFrame:
     toxic, clean, total = F.col("toxic"), F.col("clean"), F.lit(n_toxic + n_clean)
     cells = n_log_n(toxic, clean, n_toxic - toxic, n_clean - clean, total)
     margins = n_log_n(toxic + clean, total - toxic - clean, F.lit(n_toxic), F.lit(n_clean))
-    tested = counts.where(toxic * n_clean >= MIN_LIFT * clean * n_toxic).withColumn("g", 2 * (cells - margins))
-    telling = tested.where(F.col("g") >= MIN_G_STATISTIC)
-    return telling.select(F.posexplode(F.sort_array(F.collect_list("word"))).alias("term", "word"))
-
-
-def _tf_idf(texts: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
-    """The ``vector`` of each text that has any of the terms. Repeating a row scales it, which no cosine notices."""
-    words = texts.select("doc_id", "digest", F.explode(_terms("text")).alias("word"))
-    counts = checkpointed(words.join(F.broadcast(terms), "word").groupBy("doc_id", "digest", "term").count())
-    rarity = counts.groupBy("term").agg(F.log1p(n_docs / F.count("*")).alias("idf"))
-    entries = counts.join(F.broadcast(rarity), "term").withColumn("weight", F.col("count") * F.col("idf"))
-    vector = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    return entries.groupBy("doc_id", "digest").agg(vector.alias("vector"))
-
-
-def _search(
-    batches: Batches, index: BlockMaxIndex, doc_ids: np.ndarray, labels: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, "vector", TERMS_AT_ONCE):
-        best, cosines = index.nearest(Vectors.of(chunk["vector"]), k)
+    is_telling = (toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (2 * (cells - margins) >= MIN_G_STATISTIC)
+    return counts.select("word", is_telling.alias("is_telling"))
+
+
+def _term_weights(texts: DataFrame, examples: DataFrame, n_docs: int) -> DataFrame:
+    """The ``weight`` of every ``word`` of the examples: its IDF among all texts, with emphasis if it is telling."""
+    words = texts.select(F.explode(F.array_distinct(_words("text"))).alias("word"))
+    frequencies = words.join(F.broadcast(_telling_terms(examples)), "word").groupBy("word", "is_telling").count()
+    weight = F.log1p(n_docs / F.col("count")) * F.when(F.col("is_telling"), EMPHASIS).otherwise(1.0)
+    return frequencies.select("word", weight.alias("weight"))
+
+
+def _fit_index(examples: DataFrame, vocabulary: Vocabulary) -> Classifier:
+    """Examples with the same label and commonest word share blocks, which keeps the bounds of the other blocks low."""
+
+    def vectors(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "words", WORDS_AT_ONCE):
+            tallies = (np.unique(words.values.to_numpy(), return_counts=True) for words in chunk["words"])
+            commonest = pa.array([words[counts.argmax()] if len(words) else 0 for words, counts in tallies], pa.int64())
+            described = chunk.drop_columns("words").append_column("commonest", commonest)
+            yield described.append_column("vector", vocabulary.tf_idf(chunk["words"]))
+
+    table = examples.mapInArrow(vectors, f"doc_id long, digest long, toxic int, commonest long, {_VECTOR}").toArrow()
+    table = table.combine_chunks()
+    table = table.sort_by([(name, "ascending") for name in ("toxic", "commonest", "digest")])
+    doc_ids, labels = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    normalised = Vectors.of(table["vector"].combine_chunks())
+    del table
+    pa.default_memory_pool().release_unused()
+    return Classifier(vocabulary, BlockMaxIndex(normalised, len(vocabulary.words)), doc_ids, labels)
+
+
+def _search(batches: Batches, classifier: Broadcast[Classifier], k: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with their ``evidence`` in place of their ``words``."""
+    vocabulary, index, doc_ids, labels = classifier.value
+    parts = in_chunks(batches, "words", WORDS_AT_ONCE)
+    for chunk in (part.slice(at, QUERIES_AT_ONCE) for part in parts for at in range(0, len(part), QUERIES_AT_ONCE)):
+        best, cosines = index.nearest(Vectors.of(vocabulary.tf_idf(chunk["words"])), k)
         is_found = cosines > 0
         found = {"doc_id": doc_ids[best[is_found]], "toxic": labels[best[is_found]], "similarity": cosines[is_found]}
         evidence = pa.ListArray.from_arrays(offsets_of(is_found.sum(axis=1)), pa.record_batch(found).to_struct_array())
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": chunk["digest"], "evidence": evidence})
+        yield chunk.drop_columns("words").append_column("evidence", evidence)
 
 
 def _vote(evidence: Column) -> Column:

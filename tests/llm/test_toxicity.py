@@ -52,6 +52,8 @@ def test_scores_evidence_and_odd_rows(spark):
     for row in scored:
         if row.doc_id in (None, 300, 301):
             assert row.score > 0.9 and [example.doc_id % 5 for example in row.evidence] == [0] * 15
+        elif row.doc_id == 1000:
+            assert 0 < row.score < 0.05 and [example.toxic for example in row.evidence] == [0] * 15
         elif row.doc_id >= 400:
             assert 0 < row.score < 0.05 and row.evidence == []
 
@@ -67,6 +69,15 @@ def test_the_weakest_term_of_a_large_toxic_vocabulary_still_counts(spark):
     assert row.score > 0.9
 
 
+def test_words_that_are_too_rare_to_be_significant_still_find_neighbours(spark):
+    # The insult is made up for the test.
+    texts = ["snarkle one", "snarkle two", "hello three", "hello four", "snarkle", "hello"]
+    labels = table(spark, [(0, 1), (1, 1), (2, 0), (3, 0)], LABELS)
+    rude, polite = score_toxicity(table(spark, enumerate(texts)), labels).orderBy("doc_id").collect()[-2:]
+    assert [{example.doc_id for example in row.evidence} for row in (rude, polite)] == [{0, 1}, {2, 3}]
+    assert rude.score > 0.5 > polite.score
+
+
 def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
     size = 6400
     index = BlockMaxIndex(Vectors(size, np.arange(size), np.arange(size), np.ones(size)), size)
