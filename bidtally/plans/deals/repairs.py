@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate, SampleRates
 from bidtally.functions.times import batch_tag, day_end, day_start
 from bidtally.hours import Hours, midnight
-from bidtally.operators.aggregates import align_facts, stack, sum_measures
+from bidtally.operators.aggregates import align_facts, stack
 from bidtally.operators.conform import conform
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.hourly import deal_hours, load_forward
@@ -23,13 +23,14 @@ from bidtally.plans.deals.measures import (
     REQUEST_MEASURES,
     SCHEMA,
     deal_measures,
-    deal_offers,
     deal_table,
+    logged_request_counts,
     own_hour,
-    request_counts,
 )
 from bidtally.plans.deals.planning import DEFAULT_RATES
 from bidtally.plans.facts.hourly import BID_REQUEST_FACT
+from bidtally.plans.history import WholeHistory, is_most_of_history
+from bidtally.plans.logs import sum_by_attributes
 from bidtally.plans.runs.hourly import released_and_held_back
 from bidtally.session import scratch_space, text_rows
 from bidtally.sources.arrivals import LateArrivals
@@ -135,7 +136,8 @@ def _hourly_rates(rate: Rate, day: date) -> str:
 def _restate_fact(inputs: Inputs, warehouse: Warehouse, days: Sequence[date]) -> None:
     if loaded := Hours(BID_REQUEST_FACT.table(warehouse).latest().slices) & Hours.of_days(days):
         with scratch_space(inputs.spark):
-            BID_REQUEST_FACT.write(inputs, warehouse, loaded)
+            history = WholeHistory(inputs) if is_most_of_history(inputs, loaded) else inputs
+            BID_REQUEST_FACT.write(history, warehouse, loaded)
 
 
 def _restate_aggregate(inputs: Inputs, warehouse: Warehouse, days: Sequence[date], rates: SampleRates) -> None:
@@ -147,7 +149,7 @@ def _restate_aggregate(inputs: Inputs, warehouse: Warehouse, days: Sequence[date
         marks = stored.groupBy("event_day").agg(F.max(TAG)).collect()
         hours = Hours(hour for day, mark in marks for hour in Hours.between(midnight(day), mark))
         hours = hours.without(released_and_held_back(warehouse, hours)[1])
-        counts = request_counts(deal_offers(inputs.read_by_day(BID_REQUESTS, hours)), inputs, hours, own_hour, rates)
+        counts = logged_request_counts(inputs, hours, own_hour, rates)
         with suppress(WriteConflict):
             table.replace(_with_request_counts(stored, counts), days, version)
             return
@@ -157,6 +159,7 @@ def _with_request_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """Stored rows with other request counts. A key goes if it had nothing but requests, and these now lie elsewhere."""
     kept = stored.withColumn("had_requests", F.col("bid_request_count") > 0).drop(*REQUEST_MEASURES)
     tag = F.coalesce(F.max(TAG), batch_tag(F.max("window_hour"))).alias(TAG)
-    totals = sum_measures(stack([kept, counts]), KEY, MEASURES, tag, F.bool_or("had_requests").alias("had_requests"))
+    had_requests = F.bool_or("had_requests").alias("had_requests")
+    totals = sum_by_attributes(stack([kept, counts]), KEY, MEASURES, tag, had_requests)
     is_empty = " AND ".join(f"{name} = 0" for name in MEASURES)
     return conform(totals.where(f"NOT (had_requests IS TRUE AND {is_empty})"), SCHEMA)
