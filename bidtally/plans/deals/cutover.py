@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.hours import Hours
-from bidtally.operators.aggregates import align_facts
+from bidtally.operators.aggregates import align_facts, stack
 from bidtally.plans.deals.daily import DAILY_TABLE, deal_performance_daily
 from bidtally.plans.deals.hourly import deal_hours, load_forward
 from bidtally.plans.deals.measures import KEY, MEASURES, deal_table
+from bidtally.plans.logs import ATTRIBUTES
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.tables import Warehouse
 
@@ -54,4 +55,6 @@ def deal_load_cutover_check(
     difference = f"""CASE WHEN hourly_rows = 0 THEN 'daily_only' WHEN daily_rows = 0 THEN 'hourly_only'
                           WHEN {differs} THEN 'changed' END AS difference"""
     requests = (f"IF({side}_rows = 0, NULL, {side}_bid_request_count) AS {side}_request_count" for side in tables)
-    return align_facts(sides, KEY).selectExpr(*KEY, difference, *requests).where(F.col("difference").isNotNull())
+    # A table has each key once, so no task could combine rows. Shuffled in their stored order, they compress well.
+    both = stack(sides).repartition("event_day", *ATTRIBUTES)
+    return align_facts([both], KEY).selectExpr(*KEY, difference, *requests).where(F.col("difference").isNotNull())
