@@ -30,7 +30,10 @@ class DailyCycle:
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         self.inputs, self.warehouse = inputs, warehouse
-        self.tables = {policy.table: warehouse.table(f"landed_{policy.table.name}", EXPIRY_DAY) for policy in POLICIES}
+        self.tables = {
+            policy.table: warehouse.table(f"landed_{policy.table.name}", EXPIRY_DAY, rebalance=False)
+            for policy in POLICIES
+        }
         self.record = warehouse.table("daily_cycle_runs", "run_day", RECORD_SCHEMA)
 
     def arrival_days(self) -> list[date]:
