@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidtally.functions.sampling import LOG_SAMPLE_RATE, Rate
 from bidtally.hours import HOUR, Hours
-from bidtally.operators.aggregates import dedup_with_flags, stack, sum_measures
+from bidtally.operators.aggregates import dedup_with_flags, stack
 from bidtally.operators.merges import TAG
 from bidtally.plans.deals.measures import (
     FORMAT_COUNTS,
@@ -28,6 +28,7 @@ from bidtally.plans.deals.measures import (
 )
 from bidtally.plans.deals.repairs import rebuild_stale_days
 from bidtally.plans.experiments.assignments import announced_assignments, assignment_table, store_assignments
+from bidtally.plans.logs import ATTRIBUTES, REQUEST_ID, sum_by_attributes
 from bidtally.sources.inputs import Inputs
 from bidtally.sources.schemas import ADSERVER_EVENTS, BEACON_FACT, BID_FACT, BID_REQUESTS
 from bidtally.sources.tables import Warehouse
@@ -43,15 +44,15 @@ def stream_deal_performance(
     counts and the facts.
     """
     target = Warehouse(spark, warehouse)
-    offers = target.table("streamed_deal_offers", "event_hour")
-    counts = target.table("streamed_request_counts", "window_hour")
+    offers = target.table("streamed_deal_offers", "event_hour", sort_by=[REQUEST_ID], rebalance=False)
+    counts = target.table("streamed_request_counts", "window_hour", sort_by=ATTRIBUTES, rebalance=False)
     aggregate = deal_table(target, "streamed_deal_performance")
 
     def apply(bid_requests: DataFrame, delivery: int) -> None:
         inputs = Inputs.from_folder(spark, folder)
         hours = Hours(offers.append(dedup_with_flags(deal_offers(bid_requests), OFFER_KEY, FORMAT_COUNTS), delivery))
         requests = request_counts(offers.read(hours), inputs, hours, own_hour, rate)
-        counts.replace(sum_measures(requests, [*KEY, "window_hour"], REQUEST_MEASURES), hours)
+        counts.replace(sum_by_attributes(requests, [*KEY, "window_hour"], REQUEST_MEASURES), hours)
         whole_days = Hours.of_days(hours.days)
         aggregate.replace(with_facts(counts.read(whole_days), inputs, whole_days, own_hour), hours.days)
 
