@@ -67,7 +67,7 @@ WindowOf = Callable[[Column], Column]
 
 def deal_table(warehouse: Warehouse, name: str = "deal_performance") -> Table:
     """A table with the deal aggregate's schema, sliced by day and sorted so that it compresses well in a shuffle."""
-    return warehouse.table(name, "event_day", SCHEMA, ATTRIBUTES, rebalance=False)
+    return warehouse.table(name, "event_day", SCHEMA, ATTRIBUTES, rebalance=False, is_fine=True)
 
 
 def deal_offers(bid_requests: DataFrame, open_auction: str | None = NO_DEAL) -> DataFrame:

@@ -17,6 +17,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from bidtally.hours import Hours
-from bidtally.session import remove_own_folder, run_folder
+from bidtally.session import remove_own_folder, run_folder, small_tasks
 from bidtally.sources.files import Folder
 
 # The key of the slice of rows without a time, and the name that Spark gives its folder.
@@ -75,7 +76,8 @@ class Table:
 
     ``schema`` lets jobs read the table before its first write. ``sort_by`` orders the rows of a slice, so that
     filters on these columns skip data. Without ``rebalance``, rows are written by the tasks that computed them, which
-    saves a shuffle of all rows and gives a day one file per task.
+    saves a shuffle of all rows and gives a day one file per task. ``is_fine`` marks an aggregate with about as many
+    rows as its input, which is computed in ``small_tasks``.
     """
 
     def __init__(
@@ -86,9 +88,10 @@ class Table:
         schema: str | None = None,
         sort_by: Sequence[str] = (),
         rebalance: bool = True,
+        is_fine: bool = False,
     ):
         self.spark, self.path, self.slice_by, self.schema, self.sort_by = spark, path, slice_by, schema, sort_by
-        self.folder, self.rebalance = Folder(spark, path), rebalance
+        self.folder, self.rebalance, self.is_fine = Folder(spark, path), rebalance, is_fine
         self._own_writes: list[Write] = []
 
     def latest(self) -> Version:
@@ -165,7 +168,8 @@ class Table:
         dated = rows.selectExpr("*", f"{_part(name, self.slice_by)} AS _part", f"date({self.slice_by}) AS _day")
         if self.rebalance:
             dated = dated.hint("rebalance", "_day")
-        dated.sortWithinPartitions("_day", self.slice_by, *self.sort_by).write.partitionBy("_day").parquet(path)
+        with small_tasks(rows.sparkSession) if self.is_fine else nullcontext():
+            dated.sortWithinPartitions("_day", self.slice_by, *self.sort_by).write.partitionBy("_day").parquet(path)
         if rows.schema[self.slice_by].dataType == DateType():
             keys = sorted(day.replace(NULL_PARTITION, NO_TIME) for day in self._days_of(name))
         else:

@@ -44,8 +44,8 @@ def stream_deal_performance(
     counts and the facts.
     """
     target = Warehouse(spark, warehouse)
-    offers = target.table("streamed_deal_offers", "event_hour", sort_by=[REQUEST_ID], rebalance=False)
-    counts = target.table("streamed_request_counts", "window_hour", sort_by=ATTRIBUTES, rebalance=False)
+    offers = target.table("streamed_deal_offers", "event_hour", sort_by=[REQUEST_ID], rebalance=False, is_fine=True)
+    counts = target.table("streamed_request_counts", "window_hour", sort_by=ATTRIBUTES, rebalance=False, is_fine=True)
     aggregate = deal_table(target, "streamed_deal_performance")
 
     def apply(bid_requests: DataFrame, delivery: int) -> None:
