@@ -12,6 +12,7 @@ from bidtally.operators.aggregates import align_facts, stack
 from bidtally.operators.merges import high_water_mark
 from bidtally.plans.deals.hourly import HourlyDealLoad, deal_hours
 from bidtally.plans.deals.measures import BEACON_MEASURES, BID_MEASURES, deal_table
+from bidtally.plans.history import WholeHistory
 from bidtally.plans.load import HOURLY, Load
 from bidtally.plans.quality.integrity import SAMPLED_MEASURES, fact_log_differences
 from bidtally.plans.runs.daily import NEEDS
@@ -38,6 +39,8 @@ def post_load_warning_checks(
     that sampling needs.
     """
     inputs, target = Inputs.of(spark, source).sampled_at(rate), Warehouse(spark, warehouse)
+    if hours is None:
+        inputs = WholeHistory(inputs)
 
     def differences(load: Load) -> DataFrame:
         own_hours = load.whole_periods(hours)
