@@ -32,7 +32,7 @@ from bidtally.plans.facts.hourly import BID_REQUEST_FACT
 from bidtally.plans.history import WholeHistory, is_most_of_history
 from bidtally.plans.logs import sum_by_attributes
 from bidtally.plans.runs.hourly import released_and_held_back
-from bidtally.session import scratch_space, text_rows
+from bidtally.session import scratch_space, small_tasks, text_rows
 from bidtally.sources.arrivals import LateArrivals
 from bidtally.sources.inputs import Inputs, Source
 from bidtally.sources.schemas import BEACON_FACT, BID_FACT, BID_REQUESTS
@@ -56,7 +56,8 @@ def days_with_their_log(inputs: Inputs, table: Table, days: Sequence[date], rate
         stored = table.read(doubtful).selectExpr("event_day", "bid_request_count AS stored")
         left = deal_measures(inputs, Hours.of_days(doubtful), day_end, rate).select("event_day", "bid_request_count")
         shrunk = align_facts([stored, left], ["event_day"]).where("bid_request_count < stored")
-        trimmed = slice_keys(shrunk, "event_day")
+        with small_tasks(inputs.spark):
+            trimmed = slice_keys(shrunk, "event_day")
     if trimmed:
         log.warning("these days stay as they are, because their bid requests are gone: %s", ", ".join(trimmed))
     return [day for day in days if str(day) not in trimmed]
